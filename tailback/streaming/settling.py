@@ -1,0 +1,176 @@
+"""Jobs whose results depend on neighbouring rows in event time: episodes, matches and state changes.
+
+Spark's session windows, stream joins and keyed state send all rows of a key to one task, and the
+join also pairs them. These jobs instead run a parallel batch operator on each micro-batch together
+with the rows carried over from earlier ones. Results that no on-time row can change any more are
+settled; the others are provisional, and readable too.
+"""
+
+from abc import abstractmethod
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tailback.analytics import episodes
+from tailback.defaults import LATENESS
+from tailback.functions.times import DAY, shift
+from tailback.messages import decode
+from tailback.operators.groups import latest_instant, lookup, stack
+from tailback.schemas import ALERTS, BOOLEAN, DOUBLE, JAMS, LONG, STREET, STRING, TIMESTAMP, schema_of, text_columns
+from tailback.session import cached
+from tailback.sinks.tables import AppendTable
+from tailback.streaming.workspace import StreamingJob, Workspace
+
+
+class SettlingJob(StreamingJob):
+    """The horizon lies ``lateness`` before the newest ``timestamp`` seen.
+
+    Within a batch, and so within a backlog, order does not matter. A row of a later batch that is
+    at or before the horizon goes to ``late_rows`` instead of into the results.
+    """
+
+    NAME: str
+    ROWS: StructType
+    RESULT: StructType
+
+    def __init__(self, workspace: Workspace, lateness: timedelta = LATENESS):
+        super().__init__(workspace)
+        if lateness <= timedelta(0):
+            raise ValueError("lateness must be positive")
+        self.lateness = lateness
+        path = workspace.path(self.NAME)
+        self.late_rows = AppendTable(self.spark, f"{path}_late", self.ROWS)
+        self._carried = AppendTable(self.spark, f"{path}_carried", self.ROWS)
+        self._results = AppendTable(self.spark, path, schema_of(self.RESULT, settled=BOOLEAN))
+
+    @abstractmethod
+    def _select(self, messages: DataFrame) -> DataFrame:
+        """The stream of ``ROWS`` that the job works on."""
+
+    @abstractmethod
+    def _evaluate(self, rows: DataFrame, previous_horizon: Column, horizon: Column) -> DataFrame:
+        """The results that the previous horizon left open, with ``settled``."""
+
+    @abstractmethod
+    def _carry(self, rows: DataFrame, results: DataFrame, horizon: Column) -> DataFrame:
+        """What later batches need to know of ``rows``, which are all at or before the horizon."""
+
+    def start(self, messages: DataFrame) -> None:
+        self.workspace.each_batch(self._select(messages).to(self.ROWS), self.NAME, self._process)
+
+    def read(self) -> DataFrame:
+        """All settled results, and the provisional ones of the newest batch."""
+        newest = self._results.commits()[-1:]
+        commit = F.col("commit")
+        current = (commit == newest[0]) | ((commit < newest[0]) & F.col("settled")) if newest else F.lit(False)
+        return self._results.read_labelled().where(current).select(self.RESULT.fieldNames())
+
+    def _process(self, batch: DataFrame, tag: str) -> None:
+        # The carried rows are written last, so a batch that failed halfway starts from the same ones.
+        if self._carried.find(tag):
+            return
+        previous = self._carried.commits()[-1:]
+        carried = self._carried.read(previous)
+        previous_horizon = self._horizon(carried) if previous else F.timestamp_micros(F.lit(-(2**62)))
+        is_fresh = F.col("timestamp") > previous_horizon
+        with cached(batch):
+            if previous:
+                self.late_rows.append(batch.where(~is_fresh), tag)
+            rows = carried.unionByName(batch.where(is_fresh))
+            horizon = self._horizon(rows)
+            commit = self._results.append(self._evaluate(rows, previous_horizon, horizon), tag)
+            is_recent = F.col("timestamp") > horizon
+            past = self._carry(rows.where(~is_recent), self._results.read([commit]), horizon)
+            self._carried.append(stack(rows.where(is_recent), past), tag)
+
+    def _horizon(self, rows: DataFrame) -> Column:
+        return shift(latest_instant(rows, "timestamp"), -self.lateness)
+
+
+class StreetEpisodes(SettlingJob):
+    """Extends and merges each street's congestion episodes as slow sightings come in.
+
+    The past of an open episode is carried as one row per jam, so a road closed for months stays cheap.
+    """
+
+    NAME = "street_episodes"
+    ROWS = schema_of(
+        text_columns(*STREET, "idjam"), first_seen=TIMESTAMP, timestamp=TIMESTAMP, sightings=LONG, speedkmh=DOUBLE
+    )
+    RESULT = schema_of(
+        text_columns(*STREET), first_seen=TIMESTAMP, last_seen=TIMESTAMP, sightings=LONG, jams=LONG, min_speed=DOUBLE
+    )
+
+    def _select(self, messages: DataFrame) -> DataFrame:
+        return episodes.slow_stretches(decode(messages, JAMS))
+
+    def _evaluate(self, rows: DataFrame, previous_horizon: Column, horizon: Column) -> DataFrame:
+        return episodes.merge_stretches(rows).withColumn("settled", shift("last_seen", episodes.EPISODE_GAP) <= horizon)
+
+    def _carry(self, rows: DataFrame, results: DataFrame, horizon: Column) -> DataFrame:
+        open_since = results.where(~F.col("settled")).groupBy(*STREET).agg(F.min("first_seen").alias("open_since"))
+        return (
+            lookup(rows, open_since, STREET)
+            .where(F.col("first_seen") >= F.col("open_since"))
+            .transform(episodes.distinct_stretches)
+            .groupBy(*STREET, "idjam")
+            .agg(*episodes.stretch_totals())
+        )
+
+
+class AccidentMatches(SettlingJob):
+    """Joins the two streams: how many slow jams were on an accident's street around the time it was seen."""
+
+    NAME = "accident_matches"
+    ROWS = schema_of(text_columns(*STREET, "idalert", "idjam"), timestamp=TIMESTAMP, speedkmh=DOUBLE)
+    RESULT = schema_of(text_columns(*STREET, "idalert"), timestamp=TIMESTAMP, slow_jams=LONG, min_speed=DOUBLE)
+
+    def _select(self, messages: DataFrame) -> DataFrame:
+        return stack(episodes.accidents(decode(messages, ALERTS)), episodes.slow_sightings(decode(messages, JAMS)))
+
+    def _evaluate(self, rows: DataFrame, previous_horizon: Column, horizon: Column) -> DataFrame:
+        matches_until = shift("timestamp", episodes.ACCIDENT_RADIUS)
+        accidents = rows.where(F.col("idalert").isNotNull() & (matches_until > previous_horizon))
+        matched = episodes.match_accidents(accidents, rows.where(F.col("idjam").isNotNull()))
+        return matched.withColumn("settled", matches_until <= horizon)
+
+    def _carry(self, rows: DataFrame, results: DataFrame, horizon: Column) -> DataFrame:
+        return rows.where(shift("timestamp", 2 * episodes.ACCIDENT_RADIUS) > horizon)
+
+
+class JamStateChanges(SettlingJob):
+    """Reports when a jam turns slow and when it flows again.
+
+    A jam's last change is carried until the jam has been unseen for ``memory``.
+    """
+
+    NAME = "jam_state_changes"
+    ROWS = schema_of(idjam=STRING, timestamp=TIMESTAMP, speedkmh=DOUBLE, last_seen=TIMESTAMP)
+    RESULT = schema_of(idjam=STRING, timestamp=TIMESTAMP, state=STRING, speedkmh=DOUBLE, previous_change=TIMESTAMP)
+
+    def __init__(self, workspace: Workspace, lateness: timedelta = LATENESS, memory: timedelta = 30 * DAY):
+        super().__init__(workspace, lateness)
+        self.memory = memory
+
+    def _select(self, messages: DataFrame) -> DataFrame:
+        return episodes.speed_readings(decode(messages, JAMS))
+
+    def _evaluate(self, rows: DataFrame, previous_horizon: Column, horizon: Column) -> DataFrame:
+        changes = episodes.state_changes(rows).where(F.col("timestamp") > previous_horizon)
+        return changes.withColumn("settled", F.col("timestamp") <= horizon)
+
+    def _carry(self, rows: DataFrame, results: DataFrame, horizon: Column) -> DataFrame:
+        is_change = F.col("last_seen").isNotNull() | F.col("settled")
+        changed_at = F.when(is_change, F.col("timestamp"))
+        return (
+            stack(rows, results.where("settled"))
+            .groupBy("idjam")
+            .agg(
+                F.max(changed_at).alias("timestamp"),
+                F.max_by("speedkmh", changed_at).alias("speedkmh"),
+                F.max(F.greatest("timestamp", "last_seen")).alias("last_seen"),
+            )
+            .where(shift("last_seen", self.memory) > horizon)
+        )
