@@ -1,0 +1,140 @@
+"""Collect, stream and analyse road-traffic observations."""
+
+import argparse
+import inspect
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tailback.defaults import COUNT_WINDOW, LATENESS, SLOW_BELOW_KMH
+from tailback.ingest.collector import publish_captures, publish_listed_views
+from tailback.messages import as_text
+from tailback.plans import catalog
+from tailback.schemas import KINDS, TABLES, TOPICS
+from tailback.session import build_session
+from tailback.sinks.external import Cassandra, Elasticsearch, create_table_statement
+from tailback.sources.tables import read_view_files
+from tailback.sources.topics import FileTopics, KafkaTopics, Topics
+from tailback.streaming.application import JobSettings, TrafficApplication
+from tailback.streaming.workspace import Workspace
+
+_KAFKA_SCHEME = "kafka://"
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = _parser().parse_args(argv)
+    arguments.command(arguments)
+
+
+def _collect(arguments: argparse.Namespace) -> None:
+    """Publish the jams and alerts of captured visits."""
+    spark = _session()
+    topics = _topics(spark, arguments.topics)
+    captures = spark.read.schema(TABLES["captures"]).parquet(arguments.captures)
+    if arguments.views:
+        _deliver(publish_listed_views(read_view_files(spark, arguments.views), captures, topics, arguments.tag), arguments)
+    else:
+        publish_captures(captures, topics, arguments.tag)
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    """Stream both topics into raw indices, keyed tables and windowed counts."""
+    spark = _session()
+    settings = JobSettings(
+        slow_below_kmh=arguments.slow_below,
+        window=arguments.window,
+        lateness=arguments.lateness,
+        random_ids=arguments.random_ids,
+        index_store=Elasticsearch(arguments.elasticsearch) if arguments.elasticsearch else None,
+        table_store=Cassandra(arguments.cassandra, arguments.keyspace) if arguments.cassandra else None,
+    )
+    application = TrafficApplication(Workspace(spark, arguments.workspace, arguments.every), settings)
+    topics = _topics(spark, arguments.topics, "latest" if arguments.from_latest else "earliest")
+    messages = topics.stream(*TOPICS)
+    if arguments.from_latest and isinstance(topics, FileTopics):
+        for job in application.jobs.values():
+            job.raw.skip_backlog(messages)
+    application.run(messages)
+
+
+def _replay(arguments: argparse.Namespace) -> None:
+    """Read both topics from the beginning as text."""
+    _deliver(as_text(_topics(_session(), arguments.topics).read(*TOPICS)), arguments)
+
+
+def _cql(arguments: argparse.Namespace) -> None:
+    """Print the statements that create the Cassandra tables."""
+    for kind in KINDS:
+        keys = kind.table_keys(history=not arguments.random_ids)
+        print(create_table_statement(arguments.keyspace, kind.topic, kind.schema, keys))
+
+
+def _list(arguments: argparse.Namespace) -> None:
+    """List the plans that 'run' knows."""
+    for name, plan in sorted(catalog().items()):
+        print(f"{name:28}{inspect.getdoc(plan).splitlines()[0]}")
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    """Run a job or report over a folder of tables."""
+    _deliver(catalog()[arguments.plan](_session(), arguments.data), arguments)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tailback", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    topics, output, tables = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    topics.add_argument("--topics", required=True, help=f"a folder, or {_KAFKA_SCHEME}HOST:PORT[,HOST:PORT...]")
+    output.add_argument("--output", help="a new folder for the whole result as Parquet; else a preview is printed")
+    tables.add_argument("--keyspace", default="traffic", help="the Cassandra keyspace")
+    tables.add_argument("--random-ids", action="store_true", help="give each message a new id instead of the feed's")
+
+    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    collect = add("collect", _collect, topics, output)
+    collect.add_argument("--captures", required=True, help="Parquet file or folder of captured responses")
+    collect.add_argument("--views", help="CSV file or folder of map views; only their visits are published")
+    collect.add_argument("--tag", required=True, help="names this batch; a folder of topics takes each tag once")
+
+    stream = add("stream", _stream, topics, tables)
+    stream.add_argument("--workspace", required=True, help="folder for outputs and progress; reuse it to resume")
+    stream.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running; else stop when caught up")
+    stream.add_argument("--from-latest", action="store_true", help="on the first start, skip what the topics hold")
+    stream.add_argument("--slow-below", type=float, default=SLOW_BELOW_KMH, metavar="KMH")
+    stream.add_argument("--window", type=_seconds, default=COUNT_WINDOW, metavar="SECONDS")
+    stream.add_argument("--lateness", type=_seconds, default=LATENESS, metavar="SECONDS")
+    stream.add_argument("--elasticsearch", metavar="NODES", help="mirror the raw indices and the counts there")
+    stream.add_argument("--cassandra", metavar="HOST", help="mirror the keyed tables there")
+
+    add("replay", _replay, topics, output)
+    add("cql", _cql, tables)
+    add("list", _list)
+    run = add("run", _run, output)
+    run.add_argument("plan", choices=sorted(catalog()), metavar="PLAN")
+    run.add_argument("--data", required=True, help="folder that holds the input tables as NAME.parquet")
+    return parser
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _topics(spark: SparkSession, address: str, starting_offsets: str = "earliest") -> Topics:
+    if address.startswith(_KAFKA_SCHEME):
+        return KafkaTopics(spark, address.removeprefix(_KAFKA_SCHEME), starting_offsets)
+    return FileTopics(spark, address)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=80)

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tailback.functions.columns import ColumnOrName, as_column, with_column_once
 from tailback.schemas import BOOLEAN, schema_of
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 
 def _framed(text: ColumnOrName) -> Column:
@@ -25,13 +25,14 @@ def _holds_one_value(frame: Column) -> Column:
 
 def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, fields: StructType) -> DataFrame:
     """Add a struct of ``fields``, null unless the text is one JSON object. A mistyped field spoils no other."""
-    frame_schema = schema_of(items=ArrayType(fields), complete=BOOLEAN)
+    frame_schema = schema_of(items=ArrayType(fields), complete=BOOLEAN, faulty=STRING)
     items = F.col("_frame.items")
-    return (
-        with_column_once(rows, "_frame", F.from_json(_framed(text), frame_schema, _STRICT))
-        .withColumn(name, F.when(F.col("_frame.complete") & (F.size(items) == 1), F.get(items, 0)))
-        .drop("_frame")
-    )
+    # Spark recovers from a syntax error inside a field as it does from a wrong type. The few texts
+    # with either fault are parsed again, to tell which it was.
+    well_formed = F.col("_frame.faulty").isNull() | is_json(text)
+    record = F.when(F.col("_frame.complete") & (F.size(items) == 1) & well_formed, F.get(items, 0))
+    framed = with_column_once(rows, "_frame", F.from_json(_framed(text), frame_schema, _STRICT))
+    return with_column_once(framed, name, record).drop("_frame")
 
 
 def with_json_value(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:

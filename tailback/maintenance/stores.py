@@ -14,14 +14,15 @@ def observation_table(spark: SparkSession, root: str, kind: RecordKind, history:
     Rows keep the position of their message, so the winner of a key does not depend on the order of
     writing. Rows loaded without a position lose ties against messages.
     """
-    keys = [kind.id_column, "timestamp"] if history else [kind.id_column]
+    keys = kind.table_keys(history)
     newest_by = DELIVERY_ORDER if history else ("timestamp", *DELIVERY_ORDER)
     return KeyedTable(spark, f"{root}/{kind.topic}", schema_of(kind.schema, DELIVERY), keys, newest_by)
 
 
 def load_stored_rows(table: KeyedTable, stored: DataFrame) -> None:
     """Fill a table from an export that has one row per id. A second load changes nothing."""
-    table.upsert(stored, "stored-rows", unique=True)
+    if not table.find("stored-rows"):
+        table.upsert(stored, "stored-rows", unique=True)
 
 
 def statistics_name(kind: RecordKind) -> str:

@@ -38,7 +38,9 @@ def daily_profiles(jams: DataFrame, min_sightings: int = 20) -> DataFrame:
 def cluster_streets(jams: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """k-means over the daily profiles, with each street's distance from the mean of its cluster."""
     streets = materialize(daily_profiles(jams)).withColumn("features", array_to_vector("profile"))
-    if streets.isEmpty():
+    least, greatest = streets.agg(F.min("profile"), F.max("profile")).first()
+    if least == greatest:
+        # Spark's k-means fails unless there are two different points.
         assigned = streets.withColumn("cluster_no", F.lit(0))
     else:
         assigned = KMeans(k=clusters, seed=seed, tol=1e-3, predictionCol="cluster_no").fit(streets).transform(streets)

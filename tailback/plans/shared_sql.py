@@ -11,11 +11,14 @@ HAS_SPEED = "isfinite(speedkmh) AND speedkmh >= 0"
 JAM_COLUMNS = "idjam, commune, country, streetname, streetend, speedkmh, length, timestamp"
 ALERT_COLUMNS = "idalert, commune, country, typealert, streetname, timestamp"
 JSON_NUMBERS = "('UBIGINT', 'BIGINT', 'DOUBLE')"
+# DuckDB also accepts NaN, Infinity and trailing commas, which JSON does not.
+IS_JSON = r"""json_valid({0})
+    AND NOT regexp_matches(regexp_replace({0}, '"(\\.|[^"\\])*"', '""', 'g'), '(?i)nan|inf|,\s*[\]}}]')"""
 
 # decoded: every message with its fields. jams and alerts: the two topics.
 MESSAGES = f"""
 texts AS (SELECT *, try(decode(value)) AS text FROM topic_messages),
-parsed AS (SELECT *, CASE WHEN json_valid(text) THEN text END AS doc FROM texts),
+parsed AS (SELECT *, CASE WHEN {IS_JSON.format("text")} THEN text END AS doc FROM texts),
 decoded AS (
     SELECT topic, partition_no, offset_no, arrived_at, value, doc,
         CASE topic WHEN 'jams' THEN doc ->> '$.idJam' ELSE doc ->> '$.idAlert' END AS id,
@@ -31,7 +34,7 @@ alerts AS (SELECT *, id AS idalert FROM decoded WHERE topic = 'alerts')"""
 # responses: distinct captures. chosen: each visit's last candidate. elements: the non-null array elements.
 RESPONSES = f"""
 responses AS (
-    SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS doc, contains(url, '/api/georss') AS is_feed,
+    SELECT DISTINCT *, CASE WHEN {IS_JSON.format("body")} THEN body END AS doc, contains(url, '/api/georss') AS is_feed,
         is_feed AND response_ts >= listen_start AND response_ts < listen_start + INTERVAL 10 SECOND AS is_candidate,
         coalesce(json(doc)::VARCHAR NOT IN ('null', 'false', '0', '0.0', '""'), false) AS usable
     FROM captures),

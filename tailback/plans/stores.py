@@ -7,7 +7,7 @@ from tailback.analytics import counts, quality
 from tailback.maintenance import archives, stores
 from tailback.maintenance.documents import DocumentIndices
 from tailback.operators.groups import stack
-from tailback.plans.shared_sql import MESSAGES, UTC_DAY, WINDOW_BOUNDS
+from tailback.plans.shared_sql import IS_JSON, MESSAGES, UTC_DAY, WINDOW_BOUNDS
 from tailback.schemas import ALERTS, JAMS, KINDS, TOPICS, RecordKind
 from tailback.session import scratch_path
 from tailback.sinks.tables import AppendTable
@@ -54,9 +54,9 @@ def documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return indices.read()
 
 
-DOCUMENTS_UPSERT_SQL = """
+DOCUMENTS_UPSERT_SQL = f"""
 SELECT request_id, index_name, doc_id, body, count(*) OVER document AS version
-FROM index_requests WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END
+FROM index_requests WHERE CASE WHEN {IS_JSON.format("body")} THEN json_type(body) = 'OBJECT' END
 WINDOW document AS (PARTITION BY index_name, doc_id, CASE WHEN doc_id IS NULL THEN request_id END)
 QUALIFY row_number() OVER (document ORDER BY sent_at DESC, request_id DESC) = 1"""
 

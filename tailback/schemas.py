@@ -77,6 +77,10 @@ class RecordKind:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def table_keys(self, history: bool) -> list[str]:
+        """The key of a table with a row per observation, or with one per id."""
+        return [self.id_column, "timestamp"] if history else [self.id_column]
+
 
 # The JSON keys of the feed's records and of the messages made from them.
 JAMS = RecordKind(

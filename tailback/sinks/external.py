@@ -62,8 +62,9 @@ class Cassandra:
             format="org.apache.spark.sql.cassandra", mode="append", **{**options, **self.options}
         )
 
-    def create_statement(self, name: str, schema: StructType, keys: Sequence[str]) -> str:
-        """The CQL that creates the table for ``write``."""
-        columns = [f"{column.name} {column.dataType.simpleString().replace('string', 'text')}" for column in schema]
-        body = ", ".join([*columns, f"PRIMARY KEY ({', '.join(keys)})"])
-        return f"CREATE TABLE IF NOT EXISTS {self.keyspace}.{name} ({body});"
+
+def create_table_statement(keyspace: str, name: str, schema: StructType, keys: Sequence[str]) -> str:
+    """The CQL that creates a table for ``Cassandra.write``."""
+    columns = [f"{column.name} {column.dataType.simpleString().replace('string', 'text')}" for column in schema]
+    body = ", ".join([*columns, f"PRIMARY KEY ({', '.join(keys)})"])
+    return f"CREATE TABLE IF NOT EXISTS {keyspace}.{name} ({body});"

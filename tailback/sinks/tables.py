@@ -53,6 +53,9 @@ class AppendTable:
             draft = self.folder / f"_drafts/{uuid.uuid4().hex}"
             rows.to(self.schema).write.partitionBy(self.partition_by).parquet(draft.uri)
             draft.move_to(self.folder / f"commit={commit}")
+        else:
+            # A stateful query saves its state only when its batch is computed, on a replay too.
+            rows.write.save(format="noop", mode="append")
         return commit
 
     def read(self, commits: Sequence[str] | None = None) -> DataFrame:
@@ -112,6 +115,10 @@ class KeyedTable:
         if self.definition != wanted:
             raise ValueError(f"{path} already holds a different table: {self.definition}")
 
+    def find(self, tag: str) -> str | None:
+        """The commit that was made under this tag."""
+        return self._log.find(tag)
+
     def upsert(self, rows: DataFrame, tag: str, unique: bool = False) -> str:
         """Merge a batch in, once per tag. ``unique`` promises one row per key, which saves a shuffle."""
         rows = rows.to(self.schema)

@@ -92,7 +92,8 @@ class SlowerThanUsual(StreamingJob):
         self._usual = AppendTable(self.spark, workspace.path("usual_speeds"), baseline)
 
     def start(self, messages: DataFrame) -> None:
-        self._usual.append(usual_speeds(self.archive), "archive")
+        if not self._usual.commits():
+            self._usual.append(usual_speeds(self.archive), "archive")
         jams = lookup(decode(messages, JAMS).where(has_speed() & present(*STREET)), self._usual.read(), STREET)
         flagged = jams.where(F.col("speedkmh") < F.col("usual_speed") * self.ratio)
         self.workspace.append(flagged.to(self.SCHEMA), self.NAME)

@@ -73,7 +73,7 @@ class SettlingJob(StreamingJob):
             return
         previous = self._carried.commits()[-1:]
         carried = self._carried.read(previous)
-        previous_horizon = self._horizon(carried) if previous else F.timestamp_micros(F.lit(-(2**62)))
+        previous_horizon = self._horizon(carried)
         is_fresh = F.col("timestamp") > previous_horizon
         with cached(batch):
             if previous:
@@ -86,7 +86,8 @@ class SettlingJob(StreamingJob):
             self._carried.append(stack(rows.where(is_recent), past), tag)
 
     def _horizon(self, rows: DataFrame) -> Column:
-        return shift(latest_instant(rows, "timestamp"), -self.lateness)
+        before_all = F.timestamp_micros(F.lit(-(2**62)))
+        return F.coalesce(shift(latest_instant(rows, "timestamp"), -self.lateness), before_all)
 
 
 class StreetEpisodes(SettlingJob):
