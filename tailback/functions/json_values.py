@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tailback.functions.columns import ColumnOrName, as_column, with_column_once
-from tailback.schemas import BOOLEAN, schema_of
+from tailback.schemas import BOOLEAN, STRING, schema_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
