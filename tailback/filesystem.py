@@ -18,6 +18,9 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
+    def scheme(self) -> str:
+        return self._fs.getUri().getScheme()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

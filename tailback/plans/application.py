@@ -19,7 +19,7 @@ from tailback.plans.shared_sql import (
     WINDOW_START,
 )
 from tailback.schemas import ALERTS, JAMS, TOPICS, RecordKind
-from tailback.sources.tables import read_store, read_table, stream_table
+from tailback.sources.tables import read_log, read_store, read_table, stream_log
 from tailback.sources.topics import FileTopics
 from tailback.streaming.application import JobSettings, RawIndex, TableFeed, TopicJob, TrafficApplication
 from tailback.streaming.workspace import Workspace
@@ -61,7 +61,7 @@ def alerts_job_random_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both jobs together, and count the rows of all six outputs per day."""
-    app = TrafficApplication(Workspace.scratch(spark, "app")).run(stream_table(spark, data_dir, "topic_messages"))
+    app = TrafficApplication(Workspace.scratch(spark, "app")).run(stream_log(spark, data_dir))
     outputs = {}
     for job in app.jobs.values():
         outputs[job.raw.name] = job.raw.read()
@@ -90,7 +90,7 @@ def traffic_app_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 3, 31, 12, tzinfo=UTC)
 ) -> DataFrame:
     """Rehearse an outage: stop the application, resume it, restart it idle, and account for its outputs."""
-    log = read_table(spark, data_dir, "topic_messages")
+    log = read_log(spark, data_dir)
     workspace = Workspace.scratch(spark, "restart")
     topics = FileTopics(spark, workspace.path("topics"))
 
@@ -202,7 +202,7 @@ def stream_from_latest(
     spark: SparkSession, data_dir: str, subscribe_at: datetime = datetime(2025, 3, 27, tzinfo=UTC)
 ) -> DataFrame:
     """Subscribe to the jams topic at its end, and tell per partition what was skipped and what consumed."""
-    log = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == JAMS.topic)
+    log = read_log(spark, data_dir).where(F.col("topic") == JAMS.topic)
     workspace = Workspace.scratch(spark, "latest")
     topics, index = FileTopics(spark, workspace.path("topics")), RawIndex(workspace, JAMS)
     topics.restore(log.where(F.col("arrived_at") < subscribe_at), "backlog")
@@ -232,16 +232,16 @@ FROM (SELECT *, arrived_at >= TIMESTAMPTZ '2025-03-27 00:00:00+00' AS live FROM
 
 def _run_topic(spark: SparkSession, data_dir: str, kind: RecordKind, random_ids: bool = False) -> TopicJob:
     app = TrafficApplication(Workspace.scratch(spark, kind.topic), JobSettings(random_ids=random_ids), [kind])
-    return app.run(stream_table(spark, data_dir, "topic_messages")).jobs[kind.topic]
+    return app.run(stream_log(spark, data_dir)).jobs[kind.topic]
 
 
 def _fill_raw_index(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
     index = RawIndex(Workspace.scratch(spark, kind.topic), kind)
-    return index.run(stream_table(spark, data_dir, "topic_messages")).read().select(kind.columns)
+    return index.run(stream_log(spark, data_dir)).read().select(kind.columns)
 
 
 def _feed_table(spark: SparkSession, data_dir: str, kind: RecordKind, history: bool) -> DataFrame:
     workspace = Workspace.scratch(spark, kind.topic)
     table = observation_table(spark, workspace.root, kind, history)
     load_stored_rows(table, read_store(spark, data_dir, kind))
-    return TableFeed(workspace, kind, table).run(stream_table(spark, data_dir, "topic_messages")).read()
+    return TableFeed(workspace, kind, table).run(stream_log(spark, data_dir)).read()

@@ -11,17 +11,17 @@ from tailback.plans.application import ALERTS_JOB_SQL, JAMS_JOB_SQL
 from tailback.plans.shared_sql import ALERT_COLUMNS, JAM_COLUMNS, MESSAGES, WINDOW_BOUNDS
 from tailback.schemas import ALERTS, JAMS, TOPICS
 from tailback.session import scratch_path
-from tailback.sources.tables import read_table
+from tailback.sources.tables import read_log, read_table
 
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay both topics from the beginning as text, with each message's position."""
-    return as_text(_log(spark, data_dir).where(F.col("topic").isin(*TOPICS)))
+    return as_text(read_table(spark, data_dir, "topic_messages").where(F.col("topic").isin(*TOPICS)))
 
 
 def jams_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the jams topic in batch, keeping each message's position."""
-    return decode(_log(spark, data_dir), JAMS).select("partition_no", "offset_no", *JAMS.columns)
+    return decode(read_log(spark, data_dir), JAMS).select("partition_no", "offset_no", *JAMS.columns)
 
 
 JAMS_DECODE_SQL = f"WITH {MESSAGES} SELECT partition_no, offset_no, {JAM_COLUMNS} FROM jams"
@@ -29,7 +29,7 @@ JAMS_DECODE_SQL = f"WITH {MESSAGES} SELECT partition_no, offset_no, {JAM_COLUMNS
 
 def alerts_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the alerts topic in batch, keeping each message's position."""
-    return decode(_log(spark, data_dir), ALERTS).select("partition_no", "offset_no", *ALERTS.columns)
+    return decode(read_log(spark, data_dir), ALERTS).select("partition_no", "offset_no", *ALERTS.columns)
 
 
 ALERTS_DECODE_SQL = f"WITH {MESSAGES} SELECT partition_no, offset_no, {ALERT_COLUMNS} FROM alerts"
@@ -62,7 +62,7 @@ ALERTS_WINDOW_COUNTS_SQL = ALERTS_JOB_SQL
 def messages_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the log into valid and bad messages, and list the bad ones with their reason."""
     sorter = MessageSorter(spark, scratch_path(spark, "sorted"))
-    sorter.sort(_log(spark, data_dir), "log")
+    sorter.sort(read_log(spark, data_dir), "log")
     return sorter.quarantined().select("topic", "partition_no", "offset_no", "reason", value_bytes().alias("value_bytes"))
 
 
@@ -83,7 +83,7 @@ FROM decoded WHERE reason IS NOT NULL"""
 
 def topic_offsets_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each partition for missing offsets and uneven load."""
-    return deliveries.offsets_audit(_log(spark, data_dir))
+    return deliveries.offsets_audit(read_table(spark, data_dir, "topic_messages"))
 
 
 TOPIC_OFFSETS_AUDIT_SQL = """
@@ -99,7 +99,7 @@ FROM steps GROUP BY 1, 2"""
 
 def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure hour by hour how long observations take to reach the broker."""
-    return deliveries.delivery_lag(_log(spark, data_dir))
+    return deliveries.delivery_lag(read_log(spark, data_dir))
 
 
 DELIVERY_LAG_SQL = f"""
@@ -117,7 +117,7 @@ FROM lags GROUP BY 1, 2"""
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find messages that were sent more than once, and how far apart their copies came."""
-    return deliveries.redeliveries(_log(spark, data_dir))
+    return deliveries.redeliveries(read_table(spark, data_dir, "topic_messages"))
 
 
 REDELIVERED_MESSAGES_SQL = """
@@ -131,7 +131,7 @@ GROUP BY topic, value HAVING count(*) > 1"""
 
 def lateness_loss_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many messages the counts would lose under each of several lateness limits."""
-    return deliveries.lateness_loss(_log(spark, data_dir))
+    return deliveries.lateness_loss(read_log(spark, data_dir))
 
 
 LATENESS_LOSS_BY_DELAY_SQL = f"""
@@ -146,7 +146,3 @@ judged AS (
 SELECT topic, delay_minutes, count(*) AS messages, count(*) FILTER (is_lost) AS lost, lost / messages AS lost_share,
     count(DISTINCT window_start) FILTER (is_lost) AS windows_hit
 FROM judged GROUP BY 1, 2"""
-
-
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "topic_messages")

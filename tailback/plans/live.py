@@ -8,7 +8,7 @@ from tailback.functions.times import DAY
 from tailback.plans.shared_sql import ALERT_COLUMNS, HAS_SPEED, JAM_COLUMNS, MESSAGES, ON_STREET, WINDOW_BOUNDS
 from tailback.schemas import ALERTS
 from tailback.session import scratch_path
-from tailback.sources.tables import read_table, stream_table
+from tailback.sources.tables import read_table, stream_log
 from tailback.streaming.filters import Deduplicator, NewAlerts, SlowerThanUsual
 from tailback.streaming.on_time import OnTimeCounts
 from tailback.streaming.replay import replay_in_deliveries
@@ -26,13 +26,19 @@ judged AS (
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove redeliveries from both topics as they stream in; return the position of each survivor."""
-    survivors = Deduplicator(Workspace.scratch(spark, "dedup")).run(_messages(spark, data_dir)).read()
+    survivors = Deduplicator(Workspace.scratch(spark, "dedup")).run(stream_log(spark, data_dir)).read()
     return survivors.select("topic", "id", "timestamp", "partition_no", "offset_no")
 
 
+STREAM_DEDUP_SQL = f"""
+WITH {MESSAGES}
+SELECT topic, id, timestamp, partition_no, offset_no FROM decoded WHERE topic IN ('jams', 'alerts')
+QUALIFY row_number() OVER (PARTITION BY topic, id, timestamp ORDER BY arrived_at, partition_no, offset_no) = 1"""
+
+
 def stream_counts_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count slow jams per commune under the lateness limit, next to the number that came too late."""
-    return OnTimeCounts(Workspace.scratch(spark, "on-time")).run(_messages(spark, data_dir)).read()
+    return OnTimeCounts(Workspace.scratch(spark, "on-time")).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_COUNTS_ON_TIME_SQL = f"""
@@ -44,7 +50,7 @@ FROM judged GROUP BY ALL"""
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the slow-jam messages that the lateness limit kept out of the counts."""
-    return OnTimeCounts(Workspace.scratch(spark, "on-time")).run(_messages(spark, data_dir)).late_messages.read()
+    return OnTimeCounts(Workspace.scratch(spark, "on-time")).run(stream_log(spark, data_dir)).late_messages.read()
 
 
 STREAM_LATE_DATA_SQL = f"""
@@ -77,7 +83,7 @@ FROM firsts"""
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each commune's slow-jam figures once their window can no longer change."""
-    return ClosedWindows(Workspace.scratch(spark, "closed")).run(_messages(spark, data_dir)).read()
+    return ClosedWindows(Workspace.scratch(spark, "closed")).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_CLOSED_WINDOWS_SQL = f"""
@@ -89,7 +95,7 @@ FROM slow WHERE window_end + INTERVAL 10 MINUTE <= (SELECT max(timestamp) FROM s
 
 def stream_sliding_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each commune's jam speeds over the last 15 minutes, refreshed every 5."""
-    return SlidingSpeeds(Workspace.scratch(spark, "sliding")).run(_messages(spark, data_dir)).read()
+    return SlidingSpeeds(Workspace.scratch(spark, "sliding")).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_SLIDING_SPEED_SQL = f"""
@@ -103,7 +109,7 @@ FROM (SELECT *, unnest([0, 5, 10]) AS back FROM readings) GROUP BY 1, 2, 3, 4"""
 
 def stream_street_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each street's slow sightings into congestion episodes as they stream in."""
-    return StreetEpisodes(Workspace.scratch(spark, "episodes")).run(_messages(spark, data_dir)).read()
+    return StreetEpisodes(Workspace.scratch(spark, "episodes")).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_STREET_EPISODES_SQL = f"""
@@ -122,7 +128,7 @@ FROM numbered GROUP BY country, commune, streetname, episode"""
 
 def stream_accident_jam_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the two live streams to tell which accidents have slow traffic on their street."""
-    return AccidentMatches(Workspace.scratch(spark, "accidents")).run(_messages(spark, data_dir)).read()
+    return AccidentMatches(Workspace.scratch(spark, "accidents")).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_ACCIDENT_JAM_MATCH_SQL = f"""
@@ -140,7 +146,7 @@ GROUP BY ALL"""
 def stream_speed_vs_usual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag live jams that are less than half as fast as is usual for their street."""
     job = SlowerThanUsual(Workspace.scratch(spark, "usual"), read_table(spark, data_dir, "jam_archive"))
-    return job.run(_messages(spark, data_dir)).read()
+    return job.run(stream_log(spark, data_dir)).read()
 
 
 STREAM_SPEED_VS_USUAL_SQL = f"""
@@ -154,7 +160,7 @@ FROM jams JOIN usual USING (country, commune, streetname) WHERE speedkmh >= 0 AN
 
 def stream_jam_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each jam, and report when it turns slow and when it flows again."""
-    return JamStateChanges(Workspace.scratch(spark, "states")).run(_messages(spark, data_dir)).read()
+    return JamStateChanges(Workspace.scratch(spark, "states")).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_JAM_STATE_CHANGES_SQL = f"""
@@ -169,14 +175,10 @@ SELECT *, lag(timestamp) OVER (PARTITION BY idjam ORDER BY timestamp) AS previou
 def stream_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each alert once, when it first arrives, unless the alert table knows it."""
     job = NewAlerts(Workspace.scratch(spark, "new-alerts"), read_table(spark, data_dir, "alert_store"))
-    return job.run(_messages(spark, data_dir)).read()
+    return job.run(stream_log(spark, data_dir)).read()
 
 
 STREAM_NEW_ALERTS_SQL = f"""
 WITH {MESSAGES}
 SELECT {ALERT_COLUMNS}, arrived_at FROM alerts ANTI JOIN alert_store USING (idalert) WHERE idalert IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY idalert ORDER BY arrived_at, partition_no, offset_no) = 1"""
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_messages")

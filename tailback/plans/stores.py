@@ -11,7 +11,7 @@ from tailback.plans.shared_sql import IS_JSON, MESSAGES, UTC_DAY, WINDOW_BOUNDS
 from tailback.schemas import ALERTS, JAMS, KINDS, TOPICS, RecordKind
 from tailback.session import scratch_path
 from tailback.sinks.tables import AppendTable
-from tailback.sources.tables import read_archive, read_store, read_table
+from tailback.sources.tables import read_archive, read_log, read_store, read_table
 from tailback.sources.topics import FileTopics
 
 _ARCHIVES = """
@@ -67,7 +67,7 @@ def archive_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     def catch_up(kind: RecordKind) -> DataFrame:
         archive = AppendTable(spark, scratch_path(spark, f"{kind.topic}-archive"), kind.schema)
         archive.append(read_archive(spark, data_dir, kind), "copy")
-        report = archives.catch_up(archive, read_table(spark, data_dir, "topic_messages"), kind)
+        report = archives.catch_up(archive, read_log(spark, data_dir), kind)
         return report.select(F.lit(kind.topic).alias("topic"), "*")
 
     return stack(*map(catch_up, KINDS))

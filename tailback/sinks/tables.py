@@ -10,6 +10,7 @@ import json
 import re
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,34 @@ from pyspark.sql.types import StructType
 from tailback.filesystem import Location
 from tailback.schemas import schema_of, text_columns
 
-_SNAPSHOT = "_snapshot"
+# Starts the tag of a commit that replaces earlier ones: "_merged-<level>-<number of the first batch it holds>".
+_MERGED = "_merged"
+
+
+class Commit(NamedTuple):
+    """One batch of a table. Commits are numbered in the order of writing."""
+
+    number: int
+    tag: str
+
+    @classmethod
+    def parse(cls, name: str) -> Self:
+        number, _, tag = name.partition(".")
+        return cls(int(number), tag)
+
+    @property
+    def name(self) -> str:
+        return f"{self.number:012d}.{self.tag}"
+
+    @property
+    def level(self) -> int:
+        """How often its rows have been merged; 0 for a batch as it came."""
+        return int(self.tag.split("-")[1]) if self.tag.startswith(_MERGED) else 0
+
+    @property
+    def first(self) -> int:
+        """The number of the earliest batch whose rows it holds."""
+        return int(self.tag.split("-")[2]) if self.level else self.number
 
 
 class AppendTable:
@@ -31,49 +59,51 @@ class AppendTable:
         self.partition_by = list(partition_by)
         self.folder.make_folder()
 
-    def commits(self) -> list[str]:
+    def commits(self) -> list[Commit]:
         """The commits, oldest first."""
-        return self.folder.partitions("commit")
+        return [Commit.parse(name) for name in self.folder.partitions("commit")]
 
-    def find(self, tag: str) -> str | None:
+    def find(self, tag: str) -> Commit | None:
         """The commit that was made under this tag."""
-        return next((commit for commit in self.commits() if commit.endswith(f".{tag}")), None)
+        return next((commit for commit in self.commits() if commit.tag == tag), None)
 
     def next_number(self) -> int:
-        commits = self.commits()
-        return int(commits[-1].partition(".")[0]) + 1 if commits else 0
+        return max((commit.number + 1 for commit in self.commits()), default=0)
 
-    def append(self, rows: DataFrame, tag: str) -> str:
+    def path_of(self, commit: Commit) -> str:
+        return f"{self.folder.uri}/commit={commit.name}"
+
+    def append(self, rows: DataFrame, tag: str) -> Commit:
         """Add the rows unless a batch with this tag is in the table. Returns the batch's commit."""
         if not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"A tag consists of letters, digits, '_' and '-': {tag!r}")
-        commit = self.find(tag)
-        if commit is None:
-            commit = f"{self.next_number():012d}.{tag}"
-            draft = self.folder / f"_drafts/{uuid.uuid4().hex}"
-            rows.to(self.schema).write.partitionBy(self.partition_by).parquet(draft.uri)
-            draft.move_to(self.folder / f"commit={commit}")
-        else:
+        if commit := self.find(tag):
             # A stateful query saves its state only when its batch is computed, on a replay too.
             rows.write.save(format="noop", mode="append")
+            return commit
+        commit = Commit(self.next_number(), tag)
+        draft = self.folder / f"_drafts/{uuid.uuid4().hex}"
+        rows.to(self.schema).write.partitionBy(self.partition_by).parquet(draft.uri)
+        draft.move_to(Location(self.spark, self.path_of(commit)))
         return commit
 
-    def read(self, commits: Sequence[str] | None = None) -> DataFrame:
+    def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, or of all that exist now."""
         return self.read_labelled(commits).select(self.schema.fieldNames())
 
-    def read_labelled(self, commits: Sequence[str] | None = None) -> DataFrame:
-        """Like ``read``, with a column ``commit`` that sorts in the order of writing."""
+    def read_labelled(self, commits: Sequence[Commit] | None = None) -> DataFrame:
+        """Like ``read``, with the name of each row's ``commit``, which sorts in the order of writing."""
         commits = self.commits() if commits is None else commits
         if not commits:
-            return self.spark.range(0).select().to(self._stored_schema())
+            return self.spark.range(1).limit(0).select().to(self._stored_schema())
         # Commits are named one by one: Spark takes two reads of one folder for the same data.
-        paths = [f"{self.folder.uri}/commit={commit}" for commit in commits]
-        return self.spark.read.schema(self._stored_schema()).option("basePath", self.folder.uri).parquet(*paths)
+        reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.folder.uri)
+        return reader.parquet(*map(self.path_of, commits))
 
-    def stream(self) -> DataFrame:
-        """Follow the table as batches are added."""
-        rows = self.spark.readStream.schema(self._stored_schema()).parquet(self.folder.uri)
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        """Follow the table as batches are added, taking about ``max_bytes`` of files at a time."""
+        options = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+        rows = self.spark.readStream.schema(self._stored_schema()).options(**options).parquet(self.folder.uri)
         return rows.select(self.schema.fieldNames())
 
     def _stored_schema(self) -> StructType:
@@ -84,8 +114,9 @@ class AppendTable:
 class KeyedTable:
     """A table with one row per key; null keys equal each other.
 
-    An upsert writes only the batch, so its cost does not grow with the table. Reading merges the
-    batches, and after ``compact_after`` of them they are folded into a snapshot.
+    An upsert writes only the batch, so its cost does not grow with the table, and reading merges
+    the commits. To keep those few, every ``fan_in`` commits of one level are merged into one of the
+    next. After n batches a row has been rewritten only log(n) times.
 
     Of two rows with one key, the greater in the ``newest_by`` columns wins (null is least), then the
     one written later. The ``counters`` columns are added up instead of replaced.
@@ -99,11 +130,16 @@ class KeyedTable:
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
         counters: Sequence[str] = (),
-        compact_after: int = 64,
+        fan_in: int = 16,
     ):
         """Open the table, creating it if it is absent."""
-        self.schema, self.keys, self.newest_by, self.counters = schema, list(keys), list(newest_by), list(counters)
-        self.compact_after = compact_after
+        if fan_in < 2:
+            raise ValueError("fan_in must be at least 2")
+        self.schema = schema
+        self.keys = list(keys)
+        self.newest_by = list(newest_by)
+        self.counters = list(counters)
+        self.fan_in = fan_in
         self._log = AppendTable(spark, path, schema)
         wanted = {
             "columns": [[field.name, field.dataType.simpleString()] for field in schema],
@@ -111,46 +147,74 @@ class KeyedTable:
             "newest_by": self.newest_by,
             "counters": self.counters,
         }
-        self.definition = json.loads((self._log.folder / "_definition.json").write_if_absent(json.dumps(wanted)))
+        self.definition = json.loads(_definition_file(spark, path).write_if_absent(json.dumps(wanted)))
         if self.definition != wanted:
             raise ValueError(f"{path} already holds a different table: {self.definition}")
 
-    def find(self, tag: str) -> str | None:
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self | None:
+        """The keyed table at a path, as it was defined; None if there is none."""
+        file = _definition_file(spark, path)
+        if not file.exists():
+            return None
+        definition = json.loads(file.read_text())
+        schema = StructType.fromDDL(", ".join(f"`{name}` {dtype}" for name, dtype in definition.pop("columns")))
+        return cls(spark, path, schema, **definition)
+
+    def find(self, tag: str) -> Commit | None:
         """The commit that was made under this tag."""
         return self._log.find(tag)
 
-    def upsert(self, rows: DataFrame, tag: str, unique: bool = False) -> str:
+    def upsert(self, rows: DataFrame, tag: str, unique: bool = False) -> Commit:
         """Merge a batch in, once per tag. ``unique`` promises one row per key, which saves a shuffle."""
+        if tag.startswith(_MERGED):
+            raise ValueError(f"Tags that start with {_MERGED!r} are reserved: {tag!r}")
         rows = rows.to(self.schema)
         commit = self._log.append(rows if unique else self._merge(rows, self.newest_by), tag)
-        if len(self._live_commits()) > self.compact_after:
-            self.compact()
+        while due := self._full_level():
+            self._replace(due)
         return commit
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = self._live_commits()
-        if len(live) <= 1:
-            return self._log.read(live)
-        return self._merge(self._log.read_labelled(live), [*self.newest_by, "commit"])
+        """The current row of every key. Filters on the keys are applied before commits are merged."""
+        return self._read(self._live_commits())
 
-    def changes(self, commits: Sequence[str] | None = None) -> DataFrame:
+    def changes(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """What the given upserts, or all of them, wrote."""
         if commits is None:
-            commits = [commit for commit in self._log.commits() if not _is_snapshot(commit)]
+            commits = [commit for commit in self._log.commits() if commit.level == 0]
         return self._log.read(commits)
 
     def compact(self) -> None:
-        self._log.append(self.read(), f"{_SNAPSHOT}-{self._log.next_number()}")
+        """Merge all commits into one, so that reading needs no shuffle until the next upsert."""
+        live = self._live_commits()
+        if len(live) > 1:
+            self._replace(live)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that a snapshot has replaced, for a retention policy to remove."""
-        live = set(self._live_commits())
-        return [f"{self._log.folder.uri}/commit={commit}" for commit in self._log.commits() if commit not in live]
+        """Folders that merges have replaced, for a retention policy to remove.
 
-    def _live_commits(self) -> list[str]:
+        The newest batch is never among them: it may yet be replayed, and is recognised by its folder.
+        """
         commits = self._log.commits()
-        return commits[max((index for index, commit in enumerate(commits) if _is_snapshot(commit)), default=0) :]
+        batches = [commit for commit in commits if commit.level == 0]
+        needed = {*_not_replaced(commits), *batches[-1:]}
+        return [self._log.path_of(commit) for commit in commits if commit not in needed]
+
+    def _live_commits(self) -> list[Commit]:
+        return _not_replaced(self._log.commits())
+
+    def _full_level(self) -> list[Commit]:
+        newest = self._live_commits()[-self.fan_in :]
+        return newest if len(newest) == self.fan_in and newest[0].level == newest[-1].level else []
+
+    def _replace(self, newest: Sequence[Commit]) -> None:
+        self._log.append(self._read(newest), f"{_MERGED}-{newest[0].level + 1}-{newest[0].first}")
+
+    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+        if len(commits) <= 1:
+            return self._log.read(commits)
+        return self._merge(self._log.read_labelled(commits), [*self.newest_by, "commit"])
 
     def _merge(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
         replaced = [name for name in self.schema.fieldNames() if name not in self.keys + self.counters]
@@ -161,5 +225,13 @@ class KeyedTable:
         return merged.select([f"_winner.{name}" if name in replaced else name for name in self.schema.fieldNames()])
 
 
-def _is_snapshot(commit: str) -> bool:
-    return commit.partition(".")[2].startswith(f"{_SNAPSHOT}-")
+def _definition_file(spark: SparkSession, path: str) -> Location:
+    return Location(spark, path) / "_definition.json"
+
+
+def _not_replaced(commits: Sequence[Commit]) -> list[Commit]:
+    live: list[Commit] = []
+    for commit in reversed(commits):
+        if not live or commit.number < live[-1].first:
+            live.append(commit)
+    return live[::-1]

@@ -7,6 +7,8 @@ from pyspark.sql.types import StructType
 from tailback.filesystem import Location
 from tailback.schemas import TABLES, RecordKind
 
+_LOG = "topic_messages"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -27,18 +29,27 @@ def read_store(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFram
     return read_table(spark, data_dir, f"{kind.name}_store")
 
 
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broker's recorded log, in enough tasks to be decoded on all cores."""
+    return _spread_log(read_table(spark, data_dir, _LOG), data_dir)
+
+
+def stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``read_log``, as a stream."""
+    return _spread_log(stream_table(spark, data_dir, _LOG), data_dir)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table: what it holds now is the first batch, and files added later follow."""
     return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """Stream a Parquet file or folder in place, at most ``max_files`` files per batch."""
+def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream a Parquet file or folder in place."""
     if Location(spark, path).is_file():
         # The file source takes only folders and globs.
         path = f"{path[:-1]}[{path[-1]}]"
-    options = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def read_view_files(spark: SparkSession, path: str) -> DataFrame:
@@ -48,3 +59,12 @@ def read_view_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("csv_text"),
     )
+
+
+def _spread_log(messages: DataFrame, data_dir: str) -> DataFrame:
+    # A single file may be a single row group, which only one task can read. Decoding a message
+    # costs far more than moving it, so such a log is dealt out first. A folder is read as it lies.
+    spark = messages.sparkSession
+    if Location(spark, table_path(data_dir, _LOG)).is_file():
+        return messages.repartition(spark.sparkContext.defaultParallelism, "partition_no", "offset_no")
+    return messages

@@ -25,8 +25,8 @@ from tailback.schemas import DELIVERY, DELIVERY_ORDER, KINDS, RecordKind, schema
 from tailback.sinks.external import Store
 from tailback.sinks.tables import KeyedTable
 from tailback.sources.tables import stream_parquet
-from tailback.streaming.state import with_window_clock
-from tailback.streaming.workspace import NO_IDLE_BATCHES, StreamingJob, Workspace
+from tailback.streaming.state import drop_copies, with_window_clock
+from tailback.streaming.workspace import StreamingJob, Workspace
 
 
 @dataclass(frozen=True)
@@ -97,21 +97,17 @@ class TopicJob:
         rows = kept(self.raw.stream(), self.kind, self.settings.slow_below_kmh)
         self.workspace.each_batch(rows, self.kind.topic, self._store_rows)
         counts = self._running_counts(rows)
-        self.workspace.each_batch(counts, statistics_name(self.kind), self._store_counts, "update", NO_IDLE_BATCHES)
+        self.workspace.each_batch(counts, statistics_name(self.kind), self._store_counts, "update")
         if self.settings.index_store:
             self.workspace.each_batch(self.raw.stream(), f"{self.raw.name}_mirror", self._mirror_raw)
 
     def _running_counts(self, rows: DataFrame) -> DataFrame:
-        # A group is one id in one window, so its state is a handful of instants, and never more
-        # than the window has milliseconds. Unlike ``dropDuplicates``, the set absorbs repeats
-        # before the shuffle, and needs no second state store.
-        count = F.count("*") if self.settings.random_ids else F.size(F.collect_set("timestamp")).cast("long")
-        return (
-            with_window_clock(rows, self.settings.window, self.settings.lateness)
-            .groupBy("clock", "window_start", *self.kind.count_keys)
-            .agg(count.alias("count"))
-            .select(*self.kind.count_keys, "count", *window_bounds(self.settings.window))
-        )
+        group = ["clock", "window_start", *self.kind.count_keys]
+        sightings = with_window_clock(rows, self.settings.window, self.settings.lateness)
+        if not self.settings.random_ids:
+            sightings = drop_copies(sightings, [*group, "timestamp"])
+        counts = sightings.groupBy(*group).count()
+        return counts.select(*self.kind.count_keys, "count", *window_bounds(self.settings.window))
 
     def _store_rows(self, batch: DataFrame, tag: str) -> None:
         commit = self.table.upsert(batch, tag, unique=self.settings.random_ids)

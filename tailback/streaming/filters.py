@@ -7,67 +7,58 @@ from tailback.analytics.speeds import usual_speeds
 from tailback.functions.columns import present
 from tailback.functions.traffic import has_speed
 from tailback.messages import decode, decode_observations
-from tailback.operators.groups import first_per_group, lookup
-from tailback.schemas import (
-    ALERTS,
-    DELIVERY,
-    DELIVERY_ORDER,
-    DOUBLE,
-    JAMS,
-    LONG,
-    OBSERVATION,
-    STREET,
-    TIMESTAMP,
-    schema_of,
-    text_columns,
-)
+from tailback.operators.groups import lookup, stack
+from tailback.schemas import ALERTS, DELIVERY, DOUBLE, JAMS, LONG, OBSERVATION, STREET, TIMESTAMP, schema_of, text_columns
 from tailback.sinks.tables import AppendTable
-from tailback.streaming.state import drop_copies
+from tailback.streaming.state import first_arrivals
 from tailback.streaming.workspace import StreamingJob, Workspace
 
 
 class Deduplicator(StreamingJob):
-    """Appends one message per topic, id and time.
+    """Appends the first message of each topic, id and time.
 
     Copies are removed however far apart they arrive, so keys are remembered for good.
     """
 
     NAME = "observations"
-    SCHEMA = schema_of(OBSERVATION, DELIVERY)
+
+    def __init__(self, workspace: Workspace):
+        super().__init__(workspace)
+        self.table = AppendTable(self.spark, workspace.path(self.NAME), schema_of(OBSERVATION, DELIVERY))
 
     def start(self, messages: DataFrame) -> None:
-        survivors = drop_copies(decode_observations(messages), ["topic", "id", "timestamp"])
-        self.workspace.append(survivors.to(self.SCHEMA), self.NAME)
+        survivors = first_arrivals(decode_observations(messages), ["topic", "id", "timestamp"])
+        self.workspace.each_batch(survivors, self.NAME, self.table.append, "update")
 
     def read(self) -> DataFrame:
-        return self.workspace.appended(self.NAME, self.SCHEMA)
+        return self.table.read()
 
 
 class NewAlerts(StreamingJob):
     """Announces each alert with its first message, unless it is among the ``known`` alerts.
 
-    The announcements are the job's own memory. ``dropDuplicates`` would not do, since it passes on
-    an arbitrary message of a batch rather than the first.
+    The known ids enter the job's state once, with the first batch, so that no later batch has to
+    read them, or the earlier announcements, again.
     """
 
     NAME = "new_alerts"
-    SCHEMA = schema_of(ALERTS.schema, arrived_at=TIMESTAMP)
 
     def __init__(self, workspace: Workspace, known: DataFrame):
         super().__init__(workspace)
-        self._known = known.select("idalert")
-        self._announced = AppendTable(self.spark, workspace.path(self.NAME), self.SCHEMA)
+        self.known = known
+        self.table = AppendTable(self.spark, workspace.path(self.NAME), schema_of(ALERTS.schema, arrived_at=TIMESTAMP))
+        self._known_ids = AppendTable(self.spark, workspace.path("known_alerts"), text_columns("idalert"))
 
     def start(self, messages: DataFrame) -> None:
-        self.workspace.each_batch(decode(messages, ALERTS).where(present("idalert")), self.NAME, self._announce)
+        if not self._known_ids.commits():
+            self._known_ids.append(self.known, "known")
+        # A known id has no arrival time, so it comes before any message.
+        alerts = stack(decode(messages, ALERTS).drop("topic"), self._known_ids.stream()).where(present("idalert"))
+        announcements = first_arrivals(alerts, ["idalert"]).where(present("arrived_at"))
+        self.workspace.each_batch(announcements, self.NAME, self.table.append, "update")
 
     def read(self) -> DataFrame:
-        return self._announced.read()
-
-    def _announce(self, alerts: DataFrame, tag: str) -> None:
-        seen = self._known.union(self.read().select("idalert"))
-        first_messages = first_per_group(alerts, ["idalert"], DELIVERY_ORDER)
-        self._announced.append(first_messages.join(seen, "idalert", "left_anti"), tag)
+        return self.table.read()
 
 
 class SlowerThanUsual(StreamingJob):

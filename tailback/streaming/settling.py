@@ -62,7 +62,7 @@ class SettlingJob(StreamingJob):
 
     def read(self) -> DataFrame:
         """All settled results, and the provisional ones of the newest batch."""
-        newest = self._results.commits()[-1:]
+        newest = [commit.name for commit in self._results.commits()[-1:]]
         commit = F.col("commit")
         current = (commit == newest[0]) | ((commit < newest[0]) & F.col("settled")) if newest else F.lit(False)
         return self._results.read_labelled().where(current).select(self.RESULT.fieldNames())

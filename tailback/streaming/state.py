@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.times import floor_time, interval_text
+from tailback.schemas import DELIVERY_ORDER
+
+# By default Spark judges lateness by the watermark of the batch before; this makes it use the current one.
+PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 def clock_time(instant: str) -> Column:
@@ -34,12 +38,29 @@ def with_window_clock(stream: DataFrame, window: timedelta, lateness: timedelta)
     return with_clock(timed, "window_start", lateness + window)
 
 
-def drop_copies(stream: DataFrame, keys: Sequence[str], lanes: int = 256) -> DataFrame:
-    """Pass on one message per key, across batches and restarts.
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on each key's first message, across batches and restarts. Must be written in update mode.
+
+    Unlike ``dropDuplicates`` this is an aggregate, so copies are combined before the shuffle and
+    the survivor is the first in delivery order. On a stream ``current_timestamp`` is the time of
+    the batch, also when it is replayed, so a key is new while all its rows have the same one.
+    """
+    others = [name for name in dict.fromkeys([*DELIVERY_ORDER, *stream.columns]) if name in stream.drop(*keys).columns]
+    first = [F.min(F.struct(*others)).alias("_first")] if others else []
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*keys)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"), *first)
+        .where("_is_new")
+        .select([name if name in keys else f"_first.{name}" for name in stream.columns])
+    )
+
+
+def drop_copies(stream: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), lanes: int = 256) -> DataFrame:
+    """The distinct ``keys``, each with the ``keep`` columns of one copy, in a form that an aggregate may follow.
 
     Streaming de-duplication has no map-side step, so a flood of copies of one message would all
-    go to one task. They are first thinned out in ``lanes`` chosen by offset; 1 skips that stage.
+    go to one task. They are first thinned out in ``lanes`` chosen by offset.
     """
-    if lanes > 1:
-        stream = stream.withColumn("_lane", F.pmod("offset_no", F.lit(lanes))).dropDuplicates([*keys, "_lane"])
-    return stream.drop("_lane").dropDuplicates(list(keys))
+    in_lanes = stream.select(*keys, *keep, F.pmod(F.xxhash64("offset_no"), F.lit(lanes)).alias("_lane"))
+    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tailback.analytics.counts import kept, window_bounds
 from tailback.defaults import COUNT_WINDOW, LATENESS
-from tailback.functions.times import floor_time, interval_text, micros_between, utc_date
+from tailback.functions.times import interval_text, utc_date
 from tailback.functions.traffic import has_speed, is_slow
 from tailback.messages import decode
-from tailback.schemas import COMMUNE, DATE, DOUBLE, JAMS, LONG, WINDOW, RecordKind, schema_of, text_columns
+from tailback.schemas import COMMUNE, DATE, DOUBLE, JAMS, LONG, TIMESTAMP, WINDOW, RecordKind, schema_of, text_columns
 from tailback.sinks.tables import KeyedTable
-from tailback.streaming.state import drop_copies, with_window_clock
-from tailback.streaming.workspace import NO_IDLE_BATCHES, StreamingJob, Workspace
+from tailback.streaming.state import PROMPT_WATERMARK, drop_copies, first_arrivals, with_window_clock
+from tailback.streaming.workspace import StreamingJob, Workspace
 
 
 class WindowedJob(StreamingJob):
@@ -42,13 +42,13 @@ class RunningAreaCounts(WindowedJob):
         group = ["clock", "window_start", *self.kind.area_keys]
         observations = self._clocked(kept(decode(messages, self.kind), self.kind))
         counts = (
-            drop_copies(observations, [*group, self.kind.id_column, "timestamp"])
+            drop_copies(observations, [*group, self.kind.id_column, "timestamp"], keep=["arrived_at"])
             .groupBy(*group)
             .agg(F.count("*").alias("count"), F.max(utc_date("arrived_at")).alias("delivery_day"))
             .select("delivery_day", *self.kind.area_keys, "count", *window_bounds(self.window))
         )
-        # Idle batches stay on: without one, Spark's cut-off for late rows trails a delivery behind.
-        self.workspace.each_batch(counts, self.name, partial(self.table.upsert, unique=True), "update")
+        store = partial(self.table.upsert, unique=True)
+        self.workspace.each_batch(counts, self.name, store, "update", PROMPT_WATERMARK)
 
     def updates(self) -> DataFrame:
         """Every running total that was emitted, with the day on which its newest message arrived."""
@@ -78,33 +78,44 @@ class ClosedWindows(WindowedJob):
 
 
 class SlidingSpeeds(WindowedJob):
-    """Keeps jam speeds per commune over the last ``panes`` windows, moving on by one window at a time."""
+    """Keeps jam speeds per commune over the last ``panes`` windows, moving on by one window at a time.
+
+    The table holds sums, to which each batch adds those of its new readings.
+    """
 
     NAME = "sliding_speeds"
-    SCHEMA = schema_of(text_columns(*COMMUNE), WINDOW, sightings=LONG, mean_speed=DOUBLE, slow_share=DOUBLE)
+    _KEYS = schema_of(text_columns(*COMMUNE), window_start=TIMESTAMP)
+    _SUMS = schema_of(sightings=LONG, slow_sightings=LONG, speed_sum=DOUBLE)
 
     def __init__(self, workspace: Workspace, panes: int = 3, **timing: timedelta):
         super().__init__(workspace, **timing)
         self.span = panes * self.window
-        self.table = KeyedTable(self.spark, workspace.path(self.NAME), self.SCHEMA, [*COMMUNE, "window_start"])
+        self.table = KeyedTable(
+            self.spark,
+            workspace.path(self.NAME),
+            schema_of(self._KEYS, self._SUMS),
+            keys=self._KEYS.fieldNames(),
+            counters=self._SUMS.fieldNames(),
+        )
 
     def start(self, messages: DataFrame) -> None:
-        records = self._clocked(decode(messages, JAMS).where(has_speed()))
-        # Zero except before the epoch, where the clock stands still.
-        clock_error = micros_between("window_start", floor_time("clock", self.window))
-        speeds = (
-            drop_copies(records, ["clock", *JAMS.columns])
-            .withColumn("span", F.window("clock", interval_text(self.span), interval_text(self.window)))
-            .withColumn("window_start", F.timestamp_micros(F.unix_micros("span.start") - clock_error))
-            .groupBy("span", "window_start", *COMMUNE)
-            .agg(
-                F.count("*").alias("sightings"),
-                F.avg("speedkmh").alias("mean_speed"),
-                F.avg(is_slow().cast("double")).alias("slow_share"),
-            )
-            .select(*COMMUNE, *window_bounds(self.span), "sightings", "mean_speed", "slow_share")
-        )
-        self.workspace.each_batch(speeds, self.NAME, partial(self.table.upsert, unique=True), "update", NO_IDLE_BATCHES)
+        readings = self._clocked(decode(messages, JAMS).where(has_speed())).select("clock", *JAMS.columns)
+        self.workspace.each_batch(first_arrivals(readings, readings.columns), self.NAME, self._add, "update")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().select(
+            *COMMUNE,
+            *window_bounds(self.span),
+            "sightings",
+            (F.col("speed_sum") / F.col("sightings")).alias("mean_speed"),
+            (F.col("slow_sightings") / F.col("sightings")).alias("slow_share"),
+        )
+
+    def _add(self, readings: DataFrame, tag: str) -> None:
+        sliding = F.window("timestamp", interval_text(self.span), interval_text(self.window))
+        sums = readings.groupBy(*COMMUNE, sliding).agg(
+            F.count("*").alias("sightings"),
+            F.count_if(is_slow()).alias("slow_sightings"),
+            F.sum("speedkmh").alias("speed_sum"),
+        )
+        self.table.upsert(sums.withColumn("window_start", F.col("window.start")), tag, unique=True)

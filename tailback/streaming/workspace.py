@@ -13,18 +13,10 @@ from pyspark.sql.types import StructType
 
 from tailback.filesystem import Location
 from tailback.functions.times import interval_text
-from tailback.session import scratch_path, session_settings
-
-# State goes to RocksDB rather than the executors' heaps, unless the session has chosen otherwise.
-STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-# A query in update mode has nothing to emit without input; its next batch evicts old state anyway.
-NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+from tailback.session import is_local, scratch_path, session_settings
+
+_STREAMING = "spark.sql.streaming"
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -75,8 +67,10 @@ class Workspace:
         tags, so that its batch 0 is not mistaken for the old one.
         """
         lineage = (self.progress_folder(name) / "lineage").write_if_absent(uuid.uuid4().hex[:12])
-        writer = stream.writeStream.outputMode(mode)
-        self._start(writer.foreachBatch(lambda batch, no: handle(batch, f"{lineage}-{no}")), name, settings or {})
+        writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, no: handle(batch, f"{lineage}-{no}"))
+        # In update mode there is nothing to emit without input, and the next batch evicts old state anyway.
+        idle_batches = {f"{_STREAMING}.noDataMicroBatches.enabled": str(mode == "append").lower()}
+        self._start(writer, name, {**idle_batches, **(settings or {})})
 
     def catch_up(self) -> None:
         """Let the queries started so far finish, if they ever do, before others read their output."""
@@ -116,10 +110,26 @@ class Workspace:
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         writer = writer.option("checkpointLocation", (self.progress_folder(name) / "checkpoint").uri)
-        defaults = {key: value for key, value in STREAM_DEFAULTS.items() if self.spark.conf.get(key, None) is None}
-        with session_settings(self.spark, {**defaults, **settings}):
+        with session_settings(self.spark, {**self._default_settings(), **settings}):
             self.queries.append(writer.start())
 
+    def _default_settings(self) -> dict[str, str]:
+        """Settings for new queries, wherever the session has made no choice of its own."""
+        defaults = {
+            # State is kept on disk rather than on the executors' heaps.
+            f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+            f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+            f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+        }
+        if is_local(self.spark):
+            # State partitions are never coalesced, and Spark's 200 would each open a store on this one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        if Location(self.spark, self.root).scheme() == "file":
+            # On a mounted disk the default manager starts several processes for every file it renames.
+            manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+            defaults[f"{_STREAMING}.checkpointFileManagerClass"] = manager
+        return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+
 
 class StreamingJob(ABC):
     """A job that reads one stream and keeps its outputs and progress in a workspace."""

@@ -1,5 +1,8 @@
 """Tables, and the options that are handed to the connectors."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
@@ -34,9 +37,9 @@ def test_a_read_keeps_seeing_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(before.union(table.read().groupBy("key").count()), [("k", 1), ("k", 2)])
 
 
-@pytest.mark.parametrize("compact_after", [1, 64])
-def test_the_newest_whole_row_wins_and_counters_add_up(spark, tmp_path, compact_after):
-    table = KeyedTable(spark, tmp_path, ROW, ["key"], ["time"], ["hits"], compact_after)
+@pytest.mark.parametrize("fan_in", [2, 3, 16])
+def test_the_newest_whole_row_wins_and_counters_add_up(spark, tmp_path, fan_in):
+    table = KeyedTable(spark, tmp_path, ROW, ["key"], ["time"], ["hits"], fan_in)
     batches = [
         [("a", 5, "z", 1), ("a", 4, "older", 1), (None, None, "untimed", 1), ("tie", 1, "z", 1)],
         [("a", 3, "late", 1), (None, 0, None, 1), ("tie", 1, "later write", 1)],
@@ -47,7 +50,24 @@ def test_the_newest_whole_row_wins_and_counters_add_up(spark, tmp_path, compact_
     expected = [("a", 5, "z", 3), (None, 0, None, 2), ("tie", 1, "later write", 2), ("b", None, "new", 1)]
     assert_same_rows(table.read(), expected)
     assert table.changes().count() == 7
-    assert len(table.obsolete_folders()) == (4 if compact_after == 1 else 0)
+    assert len(table.obsolete_folders()) == (0 if fan_in == 16 else 2)
+    table.compact()
+    assert_same_rows(KeyedTable.open(spark, tmp_path).read(), expected)
+
+
+def test_merging_rewrites_a_row_once_per_level_and_old_folders_can_go(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path / "table", ROW, ["key"], counters=["hits"], fan_in=3)
+    batches = [frame(spark, ROW, [(str(number), 0, "own", 1), (None, 0, str(number), 1)]) for number in range(12)]
+    for number, batch in enumerate(batches):
+        table.upsert(batch, f"batch-{number}")
+    stored = spark.read.parquet(str(tmp_path / "table"))
+    assert [stored.where(stored.key == key).count() for key in ("0", "8", "9")] == [3, 3, 2]
+
+    obsolete = shutil.ignore_patterns(*(Path(folder).name for folder in table.obsolete_folders()))
+    trimmed = KeyedTable.open(spark, shutil.copytree(tmp_path / "table", tmp_path / "trimmed", ignore=obsolete))
+    trimmed.upsert(batches[-1], "batch-11")
+    assert_same_rows(trimmed.read(), [*((str(number), 0, "own", 1) for number in range(12)), (None, 0, "11", 12)])
+    assert KeyedTable.open(spark, tmp_path / "nothing") is None
 
 
 def test_a_failed_upsert_leaves_the_table_whole_and_can_be_repeated(spark, tmp_path):
