@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tailback.analytics.counts import in_hours
 from tailback.defaults import COUNT_WINDOW
 from tailback.functions.columns import floor_div, is_finite, present, total
 from tailback.functions.times import (
@@ -26,17 +27,23 @@ from tailback.functions.times import (
 from tailback.functions.traffic import has_length, has_speed, is_slow
 from tailback.operators.groups import first_per_group, lookup, stack, top_per_group
 from tailback.operators.scans import with_running_sum
+from tailback.operators.skew import per_group
 from tailback.schemas import COMMUNE, STREET
 from tailback.session import materialize
 
+_COMMUNE_HOUR = (*COMMUNE, "hour_start")
+
 
 def lifecycles(jams: DataFrame) -> DataFrame:
     """One row per jam: when it began and ended, how slow and long it got, and where it was last."""
+    return per_group(jams.where(present("idjam", "timestamp")), ["idjam"], _lifecycles)
+
+
+def _lifecycles(jams: DataFrame) -> DataFrame:
     speed = F.when(has_speed(), F.col("speedkmh"))
     newest_street = F.when(present("streetname"), F.struct(-F.unix_micros("timestamp"), "streetname"))
     sightings = (
-        jams.where(present("idjam", "timestamp"))
-        .distinct()
+        jams.distinct()
         .groupBy("idjam", "timestamp")
         .agg(
             F.bool_or(is_slow()).alias("is_slow"),
@@ -91,18 +98,16 @@ def top_streets(jams: DataFrame, limit: int = 10) -> DataFrame:
 
 def rollup(jams: DataFrame) -> DataFrame:
     """Congestion at four depths: everything, countries, communes and streets."""
+    jam = [*STREET, "idjam"]
     weight = F.when(has_speed() & has_length(), F.col("length"))
+    sums = [
+        F.count("*").alias("sightings"),
+        F.count_if(is_slow()).alias("slow_sightings"),
+        F.sum(weight * F.col("speedkmh")).alias("weighted_sum"),
+        F.sum(weight).alias("weight"),
+    ]
     # Reduced to one row per street and jam first, since the rollup makes four rows of each.
-    per_jam = (
-        jams.distinct()
-        .groupBy(*STREET, "idjam")
-        .agg(
-            F.count("*").alias("sightings"),
-            F.count_if(is_slow()).alias("slow_sightings"),
-            F.sum(weight * F.col("speedkmh")).alias("weighted_sum"),
-            F.sum(weight).alias("weight"),
-        )
-    )
+    per_jam = per_group(jams, jam, lambda rows: rows.distinct().groupBy(jam).agg(*sums))
     return (
         per_jam.rollup(*STREET)
         .agg(
@@ -229,33 +234,11 @@ def surges(jams: DataFrame, days: int = 7, factor: int = 3, min_jams: int = 5) -
 
 def dashboard(jams: DataFrame, alerts: DataFrame) -> DataFrame:
     """Jams and alerts side by side per commune and hour."""
-    keys = [*COMMUNE, "hour_start"]
-    jams, alerts = (
-        rows.where(present("timestamp")).withColumn("hour_start", floor_time("timestamp", HOUR))
-        for rows in (jams, alerts)
-    )
-    speed = F.when(has_speed(), F.col("speedkmh"))
-    per_jam = (
-        jams.distinct()
-        .groupBy(*keys, "idjam")
-        .agg(F.bool_or(is_slow()).alias("is_slow"), F.sum(speed).alias("speed_sum"), F.count(speed).alias("speeds"))
-    )
-    typed_alerts = alerts.select(*keys, "idalert", "typealert").distinct()
-    per_type = (
-        typed_alerts.groupBy(*keys, "typealert")
-        .agg(F.count("idalert").alias("of_type"))
-        .where(present("typealert") & (F.col("of_type") > 0))
-        .select(*keys, F.struct(-F.col("of_type"), "typealert").alias("ranking"))
-    )
-    jam_figures = per_jam.groupBy(*keys).agg(
-        F.count("idjam").alias("jams"),
-        F.count_if(present("idjam") & F.col("is_slow")).alias("slow_jams"),
-        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_speed"),
-    )
-    alert_figures = typed_alerts.groupBy(*keys).agg(F.count_distinct("idalert").alias("alerts"))
+    jam_figures = per_group(in_hours(jams), _COMMUNE_HOUR, _hourly_jam_figures)
+    alert_figures = per_group(in_hours(alerts), _COMMUNE_HOUR, _hourly_alert_figures)
     return (
-        stack(jam_figures, alert_figures, per_type)
-        .groupBy(*keys)
+        stack(jam_figures, alert_figures)
+        .groupBy(*_COMMUNE_HOUR)
         .agg(
             total("jams").alias("jams"),
             total("slow_jams").alias("slow_jams"),
@@ -264,3 +247,30 @@ def dashboard(jams: DataFrame, alerts: DataFrame) -> DataFrame:
             F.min("ranking")["typealert"].alias("top_alert_type"),
         )
     )
+
+
+def _hourly_jam_figures(jams: DataFrame) -> DataFrame:
+    speed = F.when(has_speed(), F.col("speedkmh"))
+    return (
+        jams.distinct()
+        .groupBy(*_COMMUNE_HOUR, "idjam")
+        .agg(F.bool_or(is_slow()).alias("is_slow"), F.sum(speed).alias("speed_sum"), F.count(speed).alias("speeds"))
+        .groupBy(*_COMMUNE_HOUR)
+        .agg(
+            F.count("idjam").alias("jams"),
+            F.count_if(present("idjam") & F.col("is_slow")).alias("slow_jams"),
+            F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_speed"),
+        )
+    )
+
+
+def _hourly_alert_figures(alerts: DataFrame) -> DataFrame:
+    """A row with the hour's ``alerts``, and one per type with a ``ranking`` that is least for the commonest."""
+    typed = alerts.select(*_COMMUNE_HOUR, "idalert", "typealert").distinct()
+    per_type = (
+        typed.groupBy(*_COMMUNE_HOUR, "typealert")
+        .agg(F.count("idalert").alias("of_type"))
+        .where(present("typealert") & (F.col("of_type") > 0))
+        .select(*_COMMUNE_HOUR, F.struct(-F.col("of_type"), "typealert").alias("ranking"))
+    )
+    return stack(typed.groupBy(*_COMMUNE_HOUR).agg(F.count_distinct("idalert").alias("alerts")), per_type)

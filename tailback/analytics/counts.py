@@ -1,14 +1,16 @@
 """De-duplication and counts in tumbling windows: the batch form of the application's statistics."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.defaults import COUNT_WINDOW, SLOW_BELOW_KMH
 from tailback.functions.columns import present
-from tailback.functions.times import floor_time, shift
+from tailback.functions.times import HOUR, floor_time, shift
 from tailback.functions.traffic import is_slow
+from tailback.operators.skew import per_group
 from tailback.schemas import JAMS, RecordKind
 
 
@@ -22,41 +24,53 @@ def in_windows(observations: DataFrame, window: timedelta = COUNT_WINDOW) -> Dat
     return observations.where(present("timestamp")).withColumn("window_start", floor_time("timestamp", window))
 
 
+def in_hours(observations: DataFrame) -> DataFrame:
+    """Add ``hour_start``. Rows without a time are in no hour."""
+    return observations.where(present("timestamp")).withColumn("hour_start", floor_time("timestamp", HOUR))
+
+
 def window_bounds(window: timedelta = COUNT_WINDOW) -> list[Column]:
     return [F.col("window_start"), shift("window_start", window).alias("window_end")]
 
 
 def deduplicate(observations: DataFrame, kind: RecordKind) -> DataFrame:
     """One whole row per id and time, with how many ``copies`` and distinct ``variants`` there were."""
+    keys = [kind.id_column, "timestamp"]
     attributes = [field.column for field in kind.attributes]
-    return (
-        observations.groupBy(kind.columns)
-        .count()
-        .groupBy(kind.id_column, "timestamp")
-        .agg(
+
+    def fold(rows: DataFrame) -> DataFrame:
+        variants = rows.groupBy(kind.columns).count()
+        return variants.groupBy(keys).agg(
             F.max(F.struct(*attributes)).alias("survivor"),
             F.sum("count").alias("copies"),
             F.count("*").alias("variants"),
         )
-        .select(kind.id_column, "survivor.*", "timestamp", "copies", "variants")
-    )
+
+    return per_group(observations, keys, fold).select(kind.id_column, "survivor.*", "timestamp", "copies", "variants")
 
 
 def window_counts(observations: DataFrame, kind: RecordKind, window: timedelta = COUNT_WINDOW) -> DataFrame:
     """How often each jam or alert was seen per window. Repeats of an observation count once."""
-    return (
-        in_windows(observations, window)
-        .groupBy(*kind.count_keys, "window_start")
-        .agg(F.count_distinct("timestamp").alias("count"))
-        .select(*kind.count_keys, "count", *window_bounds(window))
-    )
+    counts = _count_sightings(in_windows(observations, window), kind)
+    return counts.select(*kind.count_keys, "count", *window_bounds(window))
+
 
+def archive_window_counts(archive: DataFrame, kind: RecordKind, window: timedelta = COUNT_WINDOW) -> DataFrame:
+    """``window_counts`` with a single shuffle, for stored rows, which are cheap to read twice."""
+    area = [*kind.area_keys, "window_start"]
+    counts = per_group(in_windows(archive, window), area, partial(_count_sightings, kind=kind))
+    return counts.select(*kind.count_keys, "count", *window_bounds(window))
 
-def area_counts(observations: DataFrame, kind: RecordKind, window: timedelta = COUNT_WINDOW) -> DataFrame:
+
+def area_counts(archive: DataFrame, kind: RecordKind, window: timedelta = COUNT_WINDOW) -> DataFrame:
     """``window_counts`` without the id as a key; the number of ids is in a column named after the topic."""
     return (
-        window_counts(observations, kind, window)
+        archive_window_counts(archive, kind, window)
         .groupBy(*kind.area_keys, "window_start")
         .agg(F.sum("count").alias("count"), F.count(kind.id_column).alias(kind.topic))
         .select(*kind.area_keys, "count", kind.topic, *window_bounds(window))
     )
+
+
+def _count_sightings(windowed: DataFrame, kind: RecordKind) -> DataFrame:
+    return windowed.groupBy(*kind.count_keys, "window_start").agg(F.count_distinct("timestamp").alias("count"))

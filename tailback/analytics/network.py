@@ -9,12 +9,15 @@ from tailback.analytics.counts import in_windows
 from tailback.functions.columns import fingerprint, present
 from tailback.functions.times import MICROSECOND, MINUTE, micros_between, shift, utc_date
 from tailback.functions.traffic import is_slow
-from tailback.operators.graphs import nearest_origins, page_rank, with_component
+from tailback.operators.graphs import components_in_array, nearest_origins, page_rank, with_component
 from tailback.operators.groups import lookup
+from tailback.operators.skew import by_group_size
 from tailback.operators.temporal import with_latest_event
 from tailback.schemas import COMMUNE, STREET
 from tailback.session import materialize
 
+_GRAPH = (*COMMUNE, "window_start")
+
 
 def spillback(jams: DataFrame, within: timedelta = 10 * MINUTE) -> DataFrame:
     """Per link, how often and how fast a jam follows one on the street that it leads into."""
@@ -44,21 +47,45 @@ def spillback(jams: DataFrame, within: timedelta = 10 * MINUTE) -> DataFrame:
     )
 
 
-def gridlock_clusters(jams: DataFrame) -> DataFrame:
-    """Per commune and window, the groups of streets that slow jams connect."""
-    graph = [*COMMUNE, "window_start"]
-    node, other_end = fingerprint(*graph, "streetname"), F.when(present("streetend"), fingerprint(*graph, "streetend"))
-    links = materialize(
-        in_windows(jams.where(present(*STREET) & is_slow()))
-        .select(*graph, "streetname", "streetend", "idjam")
-        .distinct()
-        .withColumns({"source": node, "target": other_end})
+def gridlock_clusters(jams: DataFrame, max_rows_in_array: int = 500) -> DataFrame:
+    """Per commune and window, the groups of streets that slow jams connect.
+
+    Nearly all of these graphs are tiny, and are solved in one row each after a single shuffle. Those
+    with more than ``max_rows_in_array`` sightings go through the distributed algorithm.
+    """
+    links = in_windows(jams.where(present(*STREET) & is_slow())).select(*_GRAPH, "streetname", "streetend", "idjam")
+    return by_group_size(links, _GRAPH, max_rows_in_array, small=_small_gridlocks, large=_large_gridlocks)
+
+
+def _small_gridlocks(links: DataFrame) -> DataFrame:
+    edges = F.array_distinct(F.transform("links", lambda link: F.array_compact(F.array(link.streetname, link.streetend))))
+    own_links = F.filter("links", lambda link: F.array_contains("cluster", link.streetname))
+    return (
+        links.groupBy(*_GRAPH)
+        .agg(F.collect_set(F.struct("streetname", "streetend", "idjam")).alias("links"))
+        .withColumn("cluster", F.explode(components_in_array(edges)))
+        .withColumns(
+            {
+                "cluster_name": F.array_min("cluster"),
+                "cluster_size": F.size("cluster").cast("long"),
+                "cluster_jams": F.size(F.array_distinct(F.array_compact(own_links["idjam"]))).cast("long"),
+            }
+        )
+        .select(*_GRAPH, F.explode("cluster").alias("streetname"), "cluster_name", "cluster_size", "cluster_jams")
     )
+
+
+def _large_gridlocks(links: DataFrame) -> DataFrame:
+    nodes = {
+        "source": fingerprint(*_GRAPH, "streetname"),
+        "target": F.when(present("streetend"), fingerprint(*_GRAPH, "streetend")),
+    }
+    links = materialize(links.distinct().withColumns(nodes))
     ends = F.array(
         F.struct("streetname", F.col("source").alias("node")),
         F.struct(F.col("streetend").alias("streetname"), F.col("target").alias("node")),
     )
-    streets = links.select(*graph, "idjam", F.inline(ends)).where(present("node"))
+    streets = links.select(*_GRAPH, "idjam", F.inline(ends)).where(present("node"))
     streets = materialize(with_component(streets, links.select("source", "target")).drop("node"))
     clusters = streets.groupBy("component").agg(
         F.min("streetname").alias("cluster_name"),

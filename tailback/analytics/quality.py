@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tailback.analytics.counts import kept
 from tailback.functions.columns import is_finite, present, total
 from tailback.functions.times import MINUTE, millis_between, period_no, shift, utc_date
+from tailback.operators.skew import per_group
 from tailback.schemas import DOUBLE, RecordKind
 
 
@@ -25,18 +26,19 @@ def reconcile(store: DataFrame, archive: DataFrame, kind: RecordKind) -> DataFra
         .when(F.col("stored_at") > F.col("archived_at"), "ahead")
         .when(~F.col("agrees"), "differs")
     )
-    return (
-        store.withColumn("stored", F.lit(True))
-        .unionByName(archived.withColumn("stored", F.lit(False)))
-        .groupBy(kind.columns)
-        .agg(F.bool_or(stored).alias("stored"), F.bool_or(~stored).alias("archived"))
-        .groupBy(F.col(kind.id_column).alias("id"))
-        .agg(
+
+    def compare(rows: DataFrame) -> DataFrame:
+        versions = rows.groupBy(kind.columns).agg(F.bool_or(stored).alias("stored"), F.bool_or(~stored).alias("archived"))
+        return versions.groupBy(F.col(kind.id_column).alias("id")).agg(
             F.bool_or(stored).alias("stored"),
             F.bool_or(stored & in_archive).alias("agrees"),
             F.max(F.when(stored, time)).alias("stored_at"),
             F.max(F.when(in_archive, time)).alias("archived_at"),
         )
+
+    both = store.withColumn("stored", F.lit(True)).unionByName(archived.withColumn("stored", F.lit(False)))
+    return (
+        per_group(both, [kind.id_column], compare)
         .select(F.lit(kind.topic).alias("kind"), "id", problem.alias("problem"), "stored_at", "archived_at")
         .where(present("problem"))
     )

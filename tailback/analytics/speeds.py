@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tailback.functions.columns import is_finite, present, total
 from tailback.functions.times import hour_of_day, iso_weekday, utc_date
 from tailback.functions.traffic import has_length, has_speed, is_slow
-from tailback.operators.quantiles import interpolated, mean, nearest_rank, rank_values
+from tailback.operators.quantiles import interpolated, mean, nearest_rank, rank_distinct_rows
 from tailback.schemas import COMMUNE, STREET
 
 
@@ -18,9 +18,9 @@ def weekly_profile(jams: DataFrame) -> DataFrame:
         "hour_of_day": hour_of_day("timestamp"),
         "utc_day": utc_date("timestamp"),
     }
-    readings = jams.where(present("timestamp") & has_speed()).distinct().withColumns(calendar)
+    readings = jams.where(present("timestamp") & has_speed()).withColumns(calendar)
     return (
-        rank_values(readings, keys, "speedkmh", split_by=["utc_day"])
+        rank_distinct_rows(readings, keys, "speedkmh", split_by=["utc_day"])
         .groupBy(*keys)
         .agg(
             F.sum("copies").alias("sightings"),
@@ -54,10 +54,11 @@ def histogram(jams: DataFrame, width: int = 5, top: int = 100) -> DataFrame:
 
 def street_reliability(jams: DataFrame, min_sightings: int = 20) -> DataFrame:
     """How much slower than its good speed (the 85th percentile) a street usually and at worst gets."""
-    readings = jams.where(present(*STREET) & is_finite("speedkmh") & (F.col("speedkmh") > 0)).distinct()
+    readings = jams.where(present(*STREET) & is_finite("speedkmh") & (F.col("speedkmh") > 0))
     crossing = F.when(has_length(), 3.6 * F.col("length") / F.col("speedkmh"))
+    crossings = [F.sum(crossing).alias("seconds"), F.count(crossing).alias("crossings")]
     return (
-        rank_values(readings, STREET, "speedkmh", F.sum(crossing).alias("seconds"), F.count(crossing).alias("crossings"))
+        rank_distinct_rows(readings, STREET, "speedkmh", *crossings)
         .where(F.col("group_sum") >= min_sightings)
         .groupBy(*STREET)
         .agg(
@@ -83,7 +84,7 @@ def street_reliability(jams: DataFrame, min_sightings: int = 20) -> DataFrame:
 def usual_speeds(jams: DataFrame, min_sightings: int = 10) -> DataFrame:
     """The median speed of each street that has enough readings; of an even number, the lower middle one."""
     return (
-        rank_values(jams.where(present(*STREET) & has_speed()).distinct(), STREET, "speedkmh")
+        rank_distinct_rows(jams.where(present(*STREET) & has_speed()), STREET, "speedkmh")
         .where(F.col("group_sum") >= min_sightings)
         .groupBy(*STREET)
         .agg(nearest_rank("speedkmh", 50).alias("usual_speed"))

@@ -5,13 +5,13 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.analytics.counts import kept, window_counts
-from tailback.functions.columns import present, total
-from tailback.functions.times import utc_date
+from tailback.analytics.counts import archive_window_counts, kept
+from tailback.functions.columns import present
+from tailback.functions.times import HOUR, period_no, utc_date
 from tailback.messages import as_observations, decode, encode
-from tailback.operators.groups import stack_counts
+from tailback.operators.groups import broadcast_if_few, stack_counts
 from tailback.schemas import DELIVERY_ORDER, RecordKind
-from tailback.session import spill_to_table
+from tailback.session import materialize, spill_to_table
 from tailback.sinks.tables import AppendTable, KeyedTable
 from tailback.sources.topics import Topics
 
@@ -23,31 +23,39 @@ def catch_up(archive: AppendTable, messages: DataFrame, kind: RecordKind) -> Dat
     """
     keys = [kind.id_column, "timestamp"]
     attributes = [field.column for field in kind.attributes]
-    before = archive.read()
-    offered = (
+    offered = spill_to_table(
         decode(messages, kind)
         .where(present(*keys))
         .groupBy(*keys)
         .agg(F.count("*").alias("messages"), F.min(F.struct(*DELIVERY_ORDER, *attributes)).alias("first"))
+        .select(*keys, "messages", *(f"first.{name}" for name in attributes)),
+        "offered",
     )
-    archived = before.select(*keys).distinct().withColumn("known", F.lit(True))
-    checked = offered.join(archived, keys, "left").select(*keys, "messages", "known", "first.*")
-    checked = spill_to_table(checked.drop(*DELIVERY_ORDER), "catch-up")
-    is_new = F.col("known").isNull()
-    archive.append(checked.where(is_new), f"catch-up-{archive.next_number()}")
+    before = archive.read()
+    known = spill_to_table(offered.join(_keys_near(before, offered, keys), keys).select(*keys, "messages"), "known")
+    commit = archive.append(offered.join(known, keys, "left_anti"), f"catch-up-{archive.next_number()}")
 
     day = utc_date("timestamp").alias("utc_day")
     return stack_counts(
         ["utc_day"],
-        before.groupBy(day).agg(F.count("*").alias("rows_before")),
-        checked.groupBy(day).agg(total("messages", ~is_new).alias("known_messages"), F.count_if(is_new).alias("added")),
-        archive.read().groupBy(day).agg(F.count("*").alias("rows_after")),
+        before.select(day, F.lit(1).alias("rows_before")),
+        known.select(day, F.col("messages").alias("known_messages")),
+        archive.read([commit]).select(day, F.lit(1).alias("added")),
+        archive.read().select(day, F.lit(1).alias("rows_after")),
     )
 
 
+def _keys_near(archive: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
+    """The archive's distinct keys in the hours that the offered rows touch; years of others are never shuffled."""
+    hour = period_no("timestamp", HOUR).alias("hour")
+    hours = materialize(offered.select(hour).distinct())
+    near = archive.select(*keys, hour).join(broadcast_if_few(hours, hours.count()), "hour", "left_semi")
+    return near.select(keys).distinct()
+
+
 def backfill_statistics(statistics: KeyedTable, archive: DataFrame, kind: RecordKind) -> None:
     """Recount an archive, late rows included, and replace the stored counts of its windows."""
-    counts = window_counts(kept(archive, kind), kind)
+    counts = archive_window_counts(kept(archive, kind), kind)
     statistics.upsert(counts, f"backfill-{uuid.uuid4().hex}", unique=True)
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailback.analytics.counts import in_hours
 from tailback.functions.columns import present, total
-from tailback.functions.times import HOUR, floor_time
 from tailback.models.features import log_length, plausible_speed
 from tailback.operators.groups import lookup, stack, with_group_aggregates
+from tailback.operators.skew import per_group
 from tailback.schemas import STREET
 from tailback.session import materialize
 
@@ -23,19 +24,13 @@ def street_hours(jams: DataFrame, alerts: DataFrame) -> DataFrame:
     ``rarest_alert`` is the hour's alert type that the street sees least, and ``rarest_alert_share``
     that type's share among the street's alert types over all hours.
     """
-    jams, alerts = (
-        rows.where(present(*STREET, "timestamp")).withColumn("hour_start", floor_time("timestamp", HOUR))
-        for rows in (jams, alerts)
-    )
-    traffic = (
-        jams.distinct()
-        .groupBy(*_KEYS)
-        .agg(
-            F.count_distinct("idjam").alias("jams"),
-            F.avg(plausible_speed()).alias("mean_speed"),
-            F.expm1(F.avg(log_length())).alias("typical_length"),
-        )
-    )
+    jams, alerts = (in_hours(rows.where(present(*STREET))) for rows in (jams, alerts))
+    figures = [
+        F.count_distinct("idjam").alias("jams"),
+        F.avg(plausible_speed()).alias("mean_speed"),
+        F.expm1(F.avg(log_length())).alias("typical_length"),
+    ]
+    traffic = per_group(jams, _KEYS, lambda rows: rows.distinct().groupBy(*_KEYS).agg(*figures))
     alerts = alerts.select(*_KEYS, "idalert", F.upper(F.trim("typealert")).alias("type")).distinct()
     types = materialize(alerts.where(F.col("type") != "").select(*_KEYS, "type").distinct())
     mix = with_group_aggregates(types.groupBy(*STREET, "type").count(), STREET, F.sum("count").alias("all_types"))

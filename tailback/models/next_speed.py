@@ -3,7 +3,7 @@
 from datetime import datetime
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import present
@@ -12,6 +12,7 @@ from tailback.functions.traffic import has_speed
 from tailback.models.features import MAX_PLAUSIBLE_KMH, feature_vector, log_length, plausible_speed
 from tailback.operators.groups import lookup
 from tailback.operators.scans import with_previous
+from tailback.operators.skew import per_group
 from tailback.session import materialize
 
 # Jams slow down at first and recover later; a linear model gets that curve from ages capped at these minutes.
@@ -20,15 +21,8 @@ _AGE_KNOTS = (2, 5, 10, 20, 60, 240)
 
 def examples(jams: DataFrame) -> DataFrame:
     """Every sighting but a jam's first, with ``features`` taken from its earlier sightings only."""
-    sightings = materialize(
-        jams.where(present("idjam", "timestamp") & has_speed())
-        .groupBy("idjam", "timestamp")
-        .agg(F.min("speedkmh").alias("speedkmh"), F.max(log_length()).alias("log_length"))
-    )
-    state = F.struct("timestamp", "speedkmh", plausible_speed().alias("speed"), "log_length")
-    steps = with_previous(sightings, ["idjam"], ["timestamp"], period_no("timestamp", HOUR), state, "previous")
-    beginnings = sightings.groupBy("idjam").agg(F.min(state).alias("first"))
-    steps = lookup(steps.where(present("previous")), beginnings, ["idjam"])
+    readings = jams.where(present("idjam", "timestamp") & has_speed())
+    steps = per_group(readings, ["idjam"], _with_past, if_hot=_with_past_in_parallel).where(present("previous"))
     speed = F.coalesce("previous.speed", "first.speed")
     age = micros_between("first.timestamp", "previous.timestamp") / micros(MINUTE)
     stages = [F.least(age, F.lit(knot)) / knot for knot in _AGE_KNOTS]
@@ -57,3 +51,25 @@ def forecast_speeds(jams: DataFrame, cut: datetime) -> DataFrame:
         scored = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(later)
     predicted = F.greatest(F.least("prediction", F.lit(MAX_PLAUSIBLE_KMH)), F.lit(0.0))
     return scored.select("idjam", "timestamp", "previous_speed", "actual_speed", predicted.alias("predicted_speed"))
+
+
+def _sightings(readings: DataFrame) -> DataFrame:
+    return (
+        readings.groupBy("idjam", "timestamp")
+        .agg(F.min("speedkmh").alias("speedkmh"), F.max(log_length()).alias("log_length"))
+        .withColumn("state", F.struct("timestamp", "speedkmh", plausible_speed().alias("speed"), "log_length"))
+    )
+
+
+def _with_past(readings: DataFrame) -> DataFrame:
+    """Each sighting with the state of its jam's ``previous`` and ``first`` one."""
+    so_far = Window.partitionBy("idjam").orderBy("timestamp")
+    past = {"previous": F.lag("state").over(so_far), "first": F.first("state").over(so_far)}
+    return _sightings(readings).withColumns(past)
+
+
+def _with_past_in_parallel(readings: DataFrame) -> DataFrame:
+    """``_with_past`` for jams with too many sightings for one task."""
+    sightings = materialize(_sightings(readings))
+    steps = with_previous(sightings, ["idjam"], ["timestamp"], period_no("timestamp", HOUR), "state", "previous")
+    return lookup(steps, sightings.groupBy("idjam").agg(F.min("state").alias("first")), ["idjam"])

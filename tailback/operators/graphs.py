@@ -1,6 +1,6 @@
 """Graph algorithms as joins and aggregations over edge tables with the columns ``source`` and ``target``.
 
-No neighbourhood is ever gathered into a list, and every pass is saved in the shared folder, so a
+They gather no neighbourhood into a list, and every pass is saved in the shared folder, so a
 hub costs no more than its edges and a lost executor repeats at most one pass.
 """
 
@@ -8,13 +8,16 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import total
-from tailback.operators.groups import lookup, with_group_aggregates
+from tailback.operators.groups import broadcast_if_few, lookup, with_group_aggregates
 from tailback.session import materialize, spill_to_table
 
+# A search saves what it has reached this often, so that its plan stays small on a long chain.
+_HOPS_PER_SAVE = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node with an edge to another. The label is one of its nodes.
@@ -44,6 +47,20 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _relabel(nodes.withColumn("component", F.col("node")), "component", connected_components(edges))
 
 
+def components_in_array(edges: Column) -> Column:
+    """The components of a graph so small that one array holds its ``edges``, each an array of nodes.
+
+    Gives an array of nodes per component. Work is quadratic in the number of edges.
+    """
+
+    def add(components: Column, edge: Column) -> Column:
+        joined = F.flatten(F.filter(components, lambda nodes: F.arrays_overlap(nodes, edge)))
+        apart = F.filter(components, lambda nodes: ~F.arrays_overlap(nodes, edge))
+        return F.concat(apart, F.array(F.array_union(edge, joined)))
+
+    return F.aggregate(edges, F.slice(edges, 1, 0), add)
+
+
 def nearest_origins(links: DataFrame, origins: DataFrame, graph: Sequence[str], search: Sequence[str]) -> DataFrame:
     """Breadth-first search along the links from all ``origins`` (rows with a ``node``) at once.
 
@@ -65,6 +82,8 @@ def nearest_origins(links: DataFrame, origins: DataFrame, graph: Sequence[str],
         if frontier.isEmpty():
             return reached
         reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
+        if hops % _HOPS_PER_SAVE == 0:
+            reached = materialize(reached.hint("rebalance"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -81,12 +100,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     resting = nodes.withColumn("inflow", F.lit(0.0))
     scores = nodes.withColumn("score", F.lit(1.0 / size))
     for _ in range(iterations):
-        sent = shares.join(scores, "node").select(
+        sent = shares.join(broadcast_if_few(scores, size), "node").select(
             F.col("target").alias("node"), (F.col("score") * F.col("share") * damping).alias("inflow")
         )
-        inflows = materialize(sent.unionByName(resting).groupBy("node").agg(F.sum("inflow").alias("inflow")))
+        inflows = sent.unionByName(resting).groupBy("node").agg(F.sum("inflow").alias("inflow"))
+        flowed = Observation()
+        inflows = materialize(inflows.observe(flowed, total("inflow").alias("total")))
         # Whatever did not flow along an edge, by damping or from a dead end, is spread evenly.
-        spread = (1.0 - inflows.agg(total("inflow")).first()[0]) / size
+        spread = (1.0 - flowed.get["total"]) / size
         scores = inflows.select("node", (F.col("inflow") + spread).alias("score"))
     return scores
 

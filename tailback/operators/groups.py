@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tailback.functions.columns import ColumnOrName, all_of, total
 
+# At some 50 bytes a row, about 10 MB.
+_MAX_BROADCAST_ROWS = 200_000
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``rank_no``.
@@ -36,6 +39,11 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` rows of a few fixed-width columns for broadcast, unless they are too many."""
+    return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows
+
+
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group: an unordered window, without its one task per group."""
     return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)

@@ -7,30 +7,49 @@ Spark's ``percentile`` holds all distinct values of a group in the memory of one
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import floor_div
 from tailback.operators.scans import with_running_sum
+from tailback.operators.skew import per_group
 
 # Bands about 3% wide: fine enough to spread a group, and fewer than 50,000 over all doubles.
 _BANDS_PER_E_FOLD = 32
 
 
 def rank_values(
-    rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column, split_by: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    *aggregates: Column,
+    split_by: Sequence[str] = (),
+    small_groups: bool = False,
 ) -> DataFrame:
     """One row per group, distinct ``value`` and ``split_by`` columns, with its number of rows in ``copies``.
 
     Values must be finite or null; nulls keep their rows but take no rank. ``aggregates`` are
-    computed along the way, so that the caller needs no second pass for them.
+    computed along the way, so that the caller needs no second pass for them. Each group is ranked
+    in narrow bands of values, unless the caller vouches for ``small_groups``.
     """
     counted = rows.groupBy(*keys, value, *split_by).agg(F.count("*").alias("copies"), *aggregates)
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+    band = None if small_groups else F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
     return with_running_sum(counted, keys, [value], band, F.when(F.col(value).isNotNull(), F.col("copies")))
 
 
+def rank_distinct_rows(
+    rows: DataFrame, keys: Sequence[str], value: str, *aggregates: Column, split_by: Sequence[str] = ()
+) -> DataFrame:
+    """``rank_values`` with exact repeats of a row counting once. All but hot groups take one shuffle."""
+
+    def rank(part: DataFrame, small_groups: bool = False) -> DataFrame:
+        return rank_values(part.distinct(), keys, value, *aggregates, split_by=split_by, small_groups=small_groups)
+
+    return per_group(rows, keys, partial(rank, small_groups=True), if_hot=rank)
+
+
 def nearest_rank(value: str, percent: int) -> Column:
     """The smallest value that at least ``percent`` percent of the values do not exceed."""
     return F.min(F.when(F.col("running_sum") * 100 >= F.col("group_sum") * percent, F.col(value)))

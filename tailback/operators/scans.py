@@ -6,7 +6,8 @@ inherits from those before it. That is put in front of the bucket's rows as a se
 buckets are then scanned in parallel.
 
 ``bucket`` must not fall as ``order`` rises. Rows should be reduced to one per key and ``order``
-value first, which is what bounds the size of a bucket.
+value first, which is what bounds the size of a bucket. Where groups are known to be small, pass
+None as the bucket to get the plain window.
 """
 
 from collections.abc import Sequence
@@ -18,9 +19,11 @@ from tailback.functions.columns import ColumnOrName, as_column
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: ColumnOrName, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | None, value: ColumnOrName, name: str
 ) -> DataFrame:
     """Add ``value`` of the group's previous row as ``name``; null in its first row."""
+    if bucket is None:
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
     rows = rows.withColumns({"_bucket": bucket, "_value": as_column(value)})
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     seeds = (
@@ -33,23 +36,34 @@ def with_previous(
 
 
 def with_running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, value: ColumnOrName
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | None, value: ColumnOrName
 ) -> DataFrame:
     """Add ``running_sum``, the sum of ``value`` up to and including the row, and ``group_sum``."""
+    if bucket is None:
+        group = Window.partitionBy(*keys).orderBy(*order)
+        sums = {"running_sum": F.sum(value).over(_so_far(group)), "group_sum": F.sum(value).over(_whole(group))}
+        return rows.withColumns(sums)
     rows = rows.withColumns({"_bucket": bucket, "_value": as_column(value)})
     across = _across_buckets(keys)
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    whole = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier, whole = across.rowsBetween(Window.unboundedPreceding, -1), _whole(across)
     seeds = (
         rows.groupBy(*keys, "_bucket")
         .agg(F.sum("_value").alias("_sum"))
         .select(*keys, "_bucket", F.sum("_sum").over(earlier).alias("_value"), F.sum("_sum").over(whole).alias("_all"))
     )
-    so_far = _within_bucket(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _so_far(_within_bucket(keys, order))
     sums = {"running_sum": F.sum("_value").over(so_far), "group_sum": F.max("_all").over(so_far)}
     return _scan(rows, seeds, sums).drop("_all")
 
 
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def _across_buckets(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_bucket")
 

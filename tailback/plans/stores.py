@@ -11,7 +11,7 @@ from tailback.plans.shared_sql import IS_JSON, MESSAGES, UTC_DAY, WINDOW_BOUNDS
 from tailback.schemas import ALERTS, JAMS, KINDS, TOPICS, RecordKind
 from tailback.session import scratch_path
 from tailback.sinks.tables import AppendTable
-from tailback.sources.tables import read_archive, read_log, read_store, read_table
+from tailback.sources.tables import read_archive, read_log, read_spread, read_store, read_table
 from tailback.sources.topics import FileTopics
 
 _ARCHIVES = """
@@ -104,7 +104,8 @@ FROM archived WHERE timestamp IS NOT NULL AND (topic = 'alerts' OR speedkmh < 20
 def archive_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archives as messages again, and read back each one's id, time, keys and text."""
     topics = FileTopics(spark, scratch_path(spark, "topics"))
-    archives.republish(read_archive(spark, data_dir, JAMS), read_archive(spark, data_dir, ALERTS), topics, "archives")
+    jams, alerts = read_spread(spark, data_dir, "jam_archive"), read_spread(spark, data_dir, "alert_archive")
+    archives.republish(jams, alerts, topics, "archives")
     published = topics.read(*TOPICS).select("topic", F.col("value").cast("string"))
     fields = F.from_json("value", "map<string, string>")
     return published.withColumn("fields", fields).select(

@@ -8,6 +8,8 @@ from tailback.filesystem import Location
 from tailback.schemas import TABLES, RecordKind
 
 _LOG = "topic_messages"
+# Dealing rows out by columns that tell them apart saves the sort that a round robin needs.
+_UNIQUE_COLUMNS = {_LOG: ("partition_no", "offset_no")}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,14 +31,19 @@ def read_store(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFram
     return read_table(spark, data_dir, f"{kind.name}_store")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, but in enough tasks to keep all cores busy parsing or writing JSON."""
+    return _spread(read_table(spark, data_dir, name), data_dir, name)
+
+
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The broker's recorded log, in enough tasks to be decoded on all cores."""
-    return _spread_log(read_table(spark, data_dir, _LOG), data_dir)
+    """The broker's recorded log, ready to be decoded."""
+    return read_spread(spark, data_dir, _LOG)
 
 
 def stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``read_log``, as a stream."""
-    return _spread_log(stream_table(spark, data_dir, _LOG), data_dir)
+    return _spread(stream_table(spark, data_dir, _LOG), data_dir, _LOG)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,10 +68,10 @@ def read_view_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _spread_log(messages: DataFrame, data_dir: str) -> DataFrame:
-    # A single file may be a single row group, which only one task can read. Decoding a message
-    # costs far more than moving it, so such a log is dealt out first. A folder is read as it lies.
-    spark = messages.sparkSession
-    if Location(spark, table_path(data_dir, _LOG)).is_file():
-        return messages.repartition(spark.sparkContext.defaultParallelism, "partition_no", "offset_no")
-    return messages
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    # A single file may be a single row group, which only one task can read. JSON costs far more
+    # than moving a row, so such a table is dealt out first. A folder of files is read as it lies.
+    spark = rows.sparkSession
+    if not Location(spark, table_path(data_dir, name)).is_file():
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, *_UNIQUE_COLUMNS.get(name, ()))
