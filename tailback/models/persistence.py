@@ -2,9 +2,9 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import present
@@ -41,8 +41,15 @@ def predict_persistence(jams: DataFrame, cut: datetime, duration: timedelta = 15
     later = rows.where(F.col("first_seen") >= cut)
     size, lasting = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < lasting < size:
-        model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4, probabilityCol="chances").fit(training)
-        scored = model.transform(later).withColumn("probability", vector_to_array("chances")[1])
+        probability = _probability(LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training))
     else:
-        scored = later.withColumn("probability", F.lit((lasting + 1) / (size + 2)))
-    return scored.select("idjam", "first_seen", "lasted", "probability")
+        probability = F.lit((lasting + 1) / (size + 2))
+    return later.select("idjam", "first_seen", "lasted", probability.alias("probability"))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    # ``model.transform`` would ship the model's training summary, and with it the session, to the
+    # executors. That fails in any session that has used an ``Observation``.
+    features = vector_to_array("features")
+    margin = sum(features[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-margin - model.intercept))

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tailback.models.anomalies import score_hours
@@ -71,6 +72,14 @@ def test_lasting_jams_rank_above_passing_ones(spark, data_dir):
     assert (np.sign(margins).mean() + 1) / 2 >= 0.6
 
 
+@pytest.mark.parametrize(
+    "plan", [learning.jam_persistence_model, learning.jam_speed_forecast, learning.street_profile_clusters]
+)
+def test_models_score_in_a_session_that_has_observed_metrics(spark, awkward_dir, plan):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert rows_of(plan(spark, awkward_dir))
+
+
 def test_every_commune_gets_every_hour(spark, tables_dir):
     result = learning.commune_jam_forecast(spark, tables_dir)
     assert_matches_sql(result.drop("forecast"), f"SELECT * EXCLUDE (flat) FROM ({VOLUMES})", tables_dir)
