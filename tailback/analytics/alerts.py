@@ -1,15 +1,17 @@
 """Alerts: how long they last, which kinds occur where, and how they relate to jams."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import present
 from tailback.functions.times import MINUTE, millis_between
-from tailback.functions.traffic import has_speed, is_slow
-from tailback.operators.groups import lookup
+from tailback.functions.traffic import has_speed, is_alert_type, is_slow, street_key
+from tailback.operators.groups import lookup, slim
 from tailback.operators.quantiles import interpolated, mean, rank_values
+from tailback.operators.skew import per_group
 from tailback.operators.temporal import with_latest_event, with_run_start, with_sums_around
 from tailback.schemas import ALERTS, COMMUNE, STREET
 from tailback.session import materialize
@@ -57,20 +59,20 @@ def type_mix(alerts: DataFrame) -> DataFrame:
 def incidents(alerts: DataFrame, gap: timedelta = 10 * MINUTE) -> DataFrame:
     """Merge alerts of one type on one street whose spans overlap or lie at most ``gap`` apart."""
     keys = [*STREET, "typealert"]
-    spans = (
-        alerts.where(present(*ALERTS.columns))
-        .groupBy(*keys, "idalert")
-        .agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end"))
-    )
-    return (
-        with_run_start(spans, keys, "start", "end", gap)
-        .groupBy(*keys, F.col("run_start").alias("first_seen"))
-        .agg(
-            F.max("end").alias("last_seen"),
-            F.count("*").alias("alerts"),
-            F.min(F.struct("start", "idalert"))["idalert"].alias("lead_alert"),
+
+    def merge(rows: DataFrame, small_groups: bool = False) -> DataFrame:
+        spans = rows.groupBy(*keys, "idalert").agg(F.min("timestamp").alias("start"), F.max("timestamp").alias("end"))
+        return (
+            with_run_start(spans, keys, "start", "end", gap, small_groups)
+            .groupBy(*keys, F.col("run_start").alias("first_seen"))
+            .agg(
+                F.max("end").alias("last_seen"),
+                F.count("*").alias("alerts"),
+                F.min(F.struct("start", "idalert"))["idalert"].alias("lead_alert"),
+            )
         )
-    )
+
+    return per_group(alerts.where(present(*ALERTS.columns)), keys, partial(merge, small_groups=True), if_hot=merge)
 
 
 def jam_causes(jams: DataFrame, alerts: DataFrame, within: timedelta = 10 * MINUTE) -> DataFrame:
@@ -80,9 +82,10 @@ def jam_causes(jams: DataFrame, alerts: DataFrame, within: timedelta = 10 * MINU
         .groupBy(*STREET, "idjam")
         .agg(F.min("timestamp").alias("onset"))
     )
-    candidates = alerts.where(present(*STREET, "idalert", "timestamp") & (F.upper("typealert") != "JAM"))
+    candidates = alerts.where(present(*STREET, "idalert", "timestamp") & ~is_alert_type("JAM"))
     cause = F.struct("idalert", "typealert", F.col("timestamp").alias("alert_seen"))
-    matched = with_latest_event(onsets, candidates, STREET, F.col("onset"), F.col("timestamp"), within, cause, "cause")
+    probes, events = (rows.withColumn("street", street_key()) for rows in (onsets, candidates))
+    matched = with_latest_event(probes, events, ["street"], F.col("onset"), F.col("timestamp"), within, cause, "cause")
     return matched.select(*onsets.columns, "cause.*")
 
 
@@ -93,9 +96,15 @@ def speed_impact(alerts: DataFrame, jams: DataFrame, span: timedelta = 15 * MINU
         .groupBy(*STREET, "idalert", "typealert")
         .agg(F.min("timestamp").alias("first_seen"))
     )
-    readings = jams.where(present(*STREET, "timestamp") & has_speed()).distinct()
+    readings = jams.where(present(*STREET, "timestamp") & has_speed()).withColumn("street", street_key()).drop(*STREET)
     summed = with_sums_around(
-        appearances, readings, STREET, F.col("first_seen"), F.col("timestamp"), span, F.col("speedkmh")
+        appearances.withColumn("street", street_key()),
+        slim(readings, "street", "timestamp", "speedkmh").distinct(),
+        ["street"],
+        probe_time=F.col("first_seen"),
+        event_time=F.col("timestamp"),
+        span=span,
+        value=F.col("speedkmh"),
     )
     figures = []
     for side in ("before", "after"):

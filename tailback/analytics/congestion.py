@@ -25,7 +25,7 @@ from tailback.functions.times import (
     utc_date,
 )
 from tailback.functions.traffic import has_length, has_speed, is_slow
-from tailback.operators.groups import first_per_group, lookup, stack, top_per_group
+from tailback.operators.groups import first_per_group, lookup, slim, stack, top_per_group
 from tailback.operators.scans import with_running_sum
 from tailback.operators.skew import per_group
 from tailback.schemas import COMMUNE, STREET
@@ -36,7 +36,8 @@ _COMMUNE_HOUR = (*COMMUNE, "hour_start")
 
 def lifecycles(jams: DataFrame) -> DataFrame:
     """One row per jam: when it began and ended, how slow and long it got, and where it was last."""
-    return per_group(jams.where(present("idjam", "timestamp")), ["idjam"], _lifecycles)
+    timed = jams.where(present("idjam", "timestamp"))
+    return per_group(slim(timed, "idjam", "timestamp", "speedkmh", "length", "streetname"), ["idjam"], _lifecycles)
 
 
 def _lifecycles(jams: DataFrame) -> DataFrame:
@@ -97,27 +98,36 @@ def top_streets(jams: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def rollup(jams: DataFrame) -> DataFrame:
-    """Congestion at four depths: everything, countries, communes and streets."""
-    jam = [*STREET, "idjam"]
+    """Congestion at four depths: everything, countries, communes and streets.
+
+    Spark's ``rollup`` would shuffle each jam once per depth to count distinct jams. With the rows
+    partitioned by jam they are counted where they are, and only partial sums move.
+    """
+    jam_sums = per_group(slim(jams, "idjam", *STREET, "speedkmh", "length"), ["idjam"], _jam_sums_by_depth)
+    return jam_sums.groupBy("depth", *STREET).agg(
+        F.sum("sightings").alias("sightings"),
+        F.sum("slow_sightings").alias("slow_sightings"),
+        F.count("idjam").alias("jams"),
+        (F.sum("weighted_sum") / F.sum("weight")).alias("weighted_speed"),
+    )
+
+
+def _jam_sums_by_depth(jams: DataFrame) -> DataFrame:
     weight = F.when(has_speed() & has_length(), F.col("length"))
-    sums = [
-        F.count("*").alias("sightings"),
-        F.count_if(is_slow()).alias("slow_sightings"),
-        F.sum(weight * F.col("speedkmh")).alias("weighted_sum"),
-        F.sum(weight).alias("weight"),
-    ]
-    # Reduced to one row per street and jam first, since the rollup makes four rows of each.
-    per_jam = per_group(jams, jam, lambda rows: rows.distinct().groupBy(jam).agg(*sums))
+    sums = {
+        "sightings": F.count("*"),
+        "slow_sightings": F.count_if(is_slow()),
+        "weighted_sum": F.sum(weight * F.col("speedkmh")),
+        "weight": F.sum(weight),
+    }
+    places = [F.when(F.col("depth") > level, F.col(name)).alias(name) for level, name in enumerate(STREET)]
     return (
-        per_jam.rollup(*STREET)
-        .agg(
-            (len(STREET) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("sightings").alias("sightings"),
-            F.sum("slow_sightings").alias("slow_sightings"),
-            F.count_distinct("idjam").alias("jams"),
-            (F.sum("weighted_sum") / F.sum("weight")).alias("weighted_speed"),
-        )
-        .select("depth", *STREET, "sightings", "slow_sightings", "jams", "weighted_speed")
+        jams.distinct()
+        .groupBy("idjam", *STREET)
+        .agg(*(column.alias(name) for name, column in sums.items()))
+        .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(STREET)))))
+        .groupBy("idjam", "depth", *places)
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
 
 
@@ -234,7 +244,8 @@ def surges(jams: DataFrame, days: int = 7, factor: int = 3, min_jams: int = 5) -
 
 def dashboard(jams: DataFrame, alerts: DataFrame) -> DataFrame:
     """Jams and alerts side by side per commune and hour."""
-    jam_figures = per_group(in_hours(jams), _COMMUNE_HOUR, _hourly_jam_figures)
+    readings = slim(in_hours(jams), *_COMMUNE_HOUR, "idjam", "speedkmh")
+    jam_figures = per_group(readings, _COMMUNE_HOUR, _hourly_jam_figures)
     alert_figures = per_group(in_hours(alerts), _COMMUNE_HOUR, _hourly_alert_figures)
     return (
         stack(jam_figures, alert_figures)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tailback.analytics.counts import in_windows
 from tailback.defaults import COUNT_WINDOW
-from tailback.functions.columns import floor_div, present, total
+from tailback.functions.columns import fingerprint, floor_div, present, total
 from tailback.functions.times import HOUR, MICROSECOND, MILLISECOND, MINUTE, floor_time, micros, millis_between
 from tailback.functions.traffic import is_slow
 from tailback.messages import decode_observations, value_bytes
@@ -20,25 +20,35 @@ from tailback.schemas import ALERTS, DELIVERY_ORDER, TOPICS
 from tailback.session import materialize
 
 DELAYS = tuple(minutes * MINUTE for minutes in (0, 1, 5, 10, 30, 60, 1440))
-_OFFSETS_PER_BUCKET = 1 << 18
+_OFFSETS_PER_WORD = 64
+_WORDS_PER_BUCKET = 1 << 14
 
 
 def offsets_audit(messages: DataFrame) -> DataFrame:
-    """Per topic and partition: its range of offsets, the gaps in it, and its share of the load."""
+    """Per topic and partition: its range of offsets, the gaps in it, and its share of the load.
+
+    Offsets are packed into the bits of words before the shuffle, so a dense log shrinks 64-fold.
+    """
     keys = ["topic", "partition_no"]
-    positions = messages.select(*keys, "offset_no", value_bytes().alias("value_bytes"))
-    bucket = floor_div("offset_no", _OFFSETS_PER_BUCKET)
-    absent = F.coalesce(F.col("offset_no") - F.col("previous") - 1, F.lit(0))
+    words = messages.groupBy(*keys, floor_div("offset_no", _OFFSETS_PER_WORD).alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, int(pmod(offset_no, {_OFFSETS_PER_WORD})))")).alias("bits"),
+        F.count("*").alias("messages"),
+        F.min("offset_no").alias("first"),
+        F.max("offset_no").alias("last"),
+        F.sum(value_bytes()).alias("value_bytes"),
+    )
+    absent_before = F.coalesce(F.col("first") - F.col("previous") - 1, F.lit(0))
     partitions = (
-        with_previous(positions, keys, ["offset_no"], bucket, "offset_no", "previous")
+        with_previous(words, keys, ["word"], floor_div("word", _WORDS_PER_BUCKET), "last", "previous")
+        .withColumn("inner_gaps", F.regexp_extract_all(F.bin("bits"), F.lit("0++(?=1)"), 0))
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("messages"),
-            F.min("offset_no").alias("first_offset"),
-            F.max("offset_no").alias("last_offset"),
-            F.count_if(absent > 0).alias("gaps"),
-            F.sum(absent).alias("missing"),
-            F.max(absent).alias("largest_gap"),
+            F.sum("messages").alias("messages"),
+            F.min("first").alias("first_offset"),
+            F.max("last").alias("last_offset"),
+            (F.count_if(absent_before > 0) + F.sum(F.size("inner_gaps"))).alias("gaps"),
+            (F.max("last") - F.min("first") + 1 - F.sum("messages")).alias("missing"),
+            F.max(F.greatest(absent_before, F.length(F.array_max("inner_gaps")))).alias("largest_gap"),
             F.sum("value_bytes").alias("value_bytes"),
         )
     )
@@ -73,17 +83,17 @@ def delivery_lag(messages: DataFrame) -> DataFrame:
 def redeliveries(messages: DataFrame) -> DataFrame:
     """The first of each set of byte-identical messages, and how many and how far apart they were.
 
-    Values are compared by SHA-256, so that they need not be shuffled.
+    Values are compared by their fingerprints, so that they need not be shuffled.
     """
     return (
         messages.where(F.col("topic").isin(*TOPICS) & (value_bytes() > 0))
-        .groupBy("topic", F.unhex(F.sha2("value", 256)).alias("digest"), "partition_no")
+        .groupBy(fingerprint("value").alias("digest"), "topic", "partition_no")
         .agg(
             F.count("*").alias("copies"),
             F.min(F.struct(*DELIVERY_ORDER)).alias("first"),
             F.max("arrived_at").alias("last_arrival"),
         )
-        .groupBy("topic", "digest")
+        .groupBy("digest", "topic")
         .agg(
             F.sum("copies").alias("copies"),
             F.count("*").alias("partition_count"),

@@ -3,15 +3,19 @@
 These run on an archive as they are, and on each micro-batch in ``streaming.settling``.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import present
 from tailback.functions.times import HOUR, MINUTE, period_no
-from tailback.functions.traffic import is_slow
+from tailback.functions.traffic import is_alert_type, is_slow, street_key
 from tailback.operators.scans import with_previous
+from tailback.operators.skew import per_group
 from tailback.operators.temporal import with_members_near, with_run_start
 from tailback.schemas import STREET
+from tailback.session import materialize
 
 EPISODE_GAP = 10 * MINUTE
 ACCIDENT_RADIUS = 5 * MINUTE
@@ -43,8 +47,12 @@ def stretch_totals() -> list[Column]:
 
 def merge_stretches(stretches: DataFrame) -> DataFrame:
     """Each street's episodes: stretches with no more than ``EPISODE_GAP`` between them."""
+    return per_group(stretches, STREET, partial(_merge_stretches, small_groups=True), if_hot=_merge_stretches)
+
+
+def _merge_stretches(stretches: DataFrame, small_groups: bool = False) -> DataFrame:
     return (
-        with_run_start(distinct_stretches(stretches), STREET, "first_seen", "timestamp", EPISODE_GAP)
+        with_run_start(distinct_stretches(stretches), STREET, "first_seen", "timestamp", EPISODE_GAP, small_groups)
         .groupBy(*STREET, "run_start")
         .agg(*stretch_totals(), F.count_distinct("idjam").alias("jams"))
         .withColumnsRenamed({"timestamp": "last_seen", "speedkmh": "min_speed"})
@@ -58,22 +66,25 @@ def speed_readings(jams: DataFrame) -> DataFrame:
 
 def state_changes(readings: DataFrame) -> DataFrame:
     """Each jam's first sighting, and those at which it turns 'slow' or 'flowing'."""
-    sightings = (
-        readings.groupBy("idjam", "timestamp")
-        .agg(F.min("speedkmh").alias("speedkmh"))
-        .withColumn("is_slow", is_slow())
-    )
-    hour = period_no("timestamp", HOUR)
-    sightings = with_previous(sightings, ["idjam"], ["timestamp"], hour, "is_slow", "was_slow")
-    changes = sightings.where(~F.col("is_slow").eqNullSafe(F.col("was_slow")))
-    changes = with_previous(changes, ["idjam"], ["timestamp"], hour, "timestamp", "previous_change")
-    state = F.when(F.col("is_slow"), "slow").otherwise("flowing")
+    changes = per_group(readings, ["idjam"], partial(_state_changes, small_groups=True), if_hot=_state_changes)
+    state = F.when(is_slow(), "slow").otherwise("flowing")
     return changes.select("idjam", "timestamp", state.alias("state"), "speedkmh", "previous_change")
 
 
+def _state_changes(readings: DataFrame, small_groups: bool = False) -> DataFrame:
+    bucket = None if small_groups else period_no("timestamp", HOUR)
+    sightings = readings.groupBy("idjam", "timestamp").agg(F.min("speedkmh").alias("speedkmh"))
+    sightings = with_previous(sightings, ["idjam"], ["timestamp"], bucket, is_slow(), "was_slow")
+    changes = sightings.where(~is_slow().eqNullSafe(F.col("was_slow")))
+    if not small_groups:
+        # A scan in buckets reads its input twice.
+        changes = materialize(changes)
+    return with_previous(changes, ["idjam"], ["timestamp"], bucket, "timestamp", "previous_change")
+
+
 def accidents(alerts: DataFrame) -> DataFrame:
     columns = [*STREET, "idalert", "timestamp"]
-    return alerts.where(present(*columns) & (F.upper("typealert") == "ACCIDENT")).select(columns)
+    return alerts.where(present(*columns) & is_alert_type("ACCIDENT")).select(columns)
 
 
 def slow_sightings(jams: DataFrame) -> DataFrame:
@@ -84,5 +95,6 @@ def slow_sightings(jams: DataFrame) -> DataFrame:
 def match_accidents(accident_rows: DataFrame, slow_rows: DataFrame) -> DataFrame:
     """Per accident sighting, the slow jams on its street within ``ACCIDENT_RADIUS``, and their lowest speed."""
     sightings = accident_rows.select(*STREET, "idalert", "timestamp").distinct()
-    matched = with_members_near(sightings, slow_rows, STREET, "timestamp", ACCIDENT_RADIUS, "idjam", "speedkmh")
-    return matched.withColumnsRenamed({"members": "slow_jams", "least": "min_speed"})
+    probes, events = (rows.withColumn("street", street_key()) for rows in (sightings, slow_rows))
+    matched = with_members_near(probes, events, ["street"], "timestamp", ACCIDENT_RADIUS, "idjam", "speedkmh")
+    return matched.drop("street").withColumnsRenamed({"members": "slow_jams", "least": "min_speed"})

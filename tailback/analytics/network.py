@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tailback.analytics.counts import in_windows
 from tailback.functions.columns import fingerprint, present
 from tailback.functions.times import MICROSECOND, MINUTE, micros_between, shift, utc_date
-from tailback.functions.traffic import is_slow
+from tailback.functions.traffic import is_alert_type, is_slow, street_key
 from tailback.operators.graphs import components_in_array, nearest_origins, page_rank, with_component
 from tailback.operators.groups import lookup
 from tailback.operators.skew import by_group_size
@@ -29,9 +29,9 @@ def spillback(jams: DataFrame, within: timedelta = 10 * MINUTE) -> DataFrame:
         .drop("idjam")
     )
     followed = with_latest_event(
-        onsets.where(F.col("streetend") != F.col("streetname")),
-        onsets.select(*COMMUNE, F.col("streetname").alias("streetend"), "onset"),
-        [*COMMUNE, "streetend"],
+        onsets.where(F.col("streetend") != F.col("streetname")).withColumn("street", street_key("streetend")),
+        onsets.withColumn("street", street_key()),
+        ["street"],
         # A leader begins strictly earlier.
         probe_time=shift("onset", -MICROSECOND),
         event_time=F.col("onset"),
@@ -58,12 +58,12 @@ def gridlock_clusters(jams: DataFrame, max_rows_in_array: int = 500) -> DataFram
 
 
 def _small_gridlocks(links: DataFrame) -> DataFrame:
-    edges = F.array_distinct(F.transform("links", lambda link: F.array_compact(F.array(link.streetname, link.streetend))))
+    edges = F.transform("links", lambda link: F.array_compact(F.array(link.streetname, link.streetend)))
     own_links = F.filter("links", lambda link: F.array_contains("cluster", link.streetname))
     return (
         links.groupBy(*_GRAPH)
         .agg(F.collect_set(F.struct("streetname", "streetend", "idjam")).alias("links"))
-        .withColumn("cluster", F.explode(components_in_array(edges)))
+        .withColumn("cluster", F.explode(components_in_array(F.array_distinct(edges))))
         .withColumns(
             {
                 "cluster_name": F.array_min("cluster"),
@@ -102,7 +102,7 @@ def bottleneck_rank(jams: DataFrame, iterations: int = 20, damping: float = 0.85
         jams.where(is_link)
         .groupBy(*STREET, "streetend")
         .agg(F.count_distinct("idjam").alias("weight"))
-        .withColumns({"source": fingerprint(*STREET), "target": fingerprint(*COMMUNE, "streetend")})
+        .withColumns({"source": street_key(), "target": street_key("streetend")})
     )
     streets = (
         links.select(*STREET, F.col("source").alias("node"), F.lit(0).alias("weight"))
@@ -119,7 +119,7 @@ def closure_reach(alerts: DataFrame, jams: DataFrame) -> DataFrame:
     upstream = jams.where(present(*STREET, "streetend")).select(
         *COMMUNE, F.col("streetend").alias("source"), F.col("streetname").alias("target")
     )
-    closures = alerts.where(present(*STREET, "timestamp") & (F.upper("typealert") == "ROAD_CLOSED")).select(
+    closures = alerts.where(present(*STREET, "timestamp") & is_alert_type("ROAD_CLOSED")).select(
         *COMMUNE, utc_date("timestamp").alias("utc_day"), F.col("streetname").alias("node")
     )
     return nearest_origins(upstream, closures, COMMUNE, ["utc_day"]).select(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tailback.functions.columns import is_finite, present, total
 from tailback.functions.times import hour_of_day, iso_weekday, utc_date
 from tailback.functions.traffic import has_length, has_speed, is_slow
+from tailback.operators.groups import slim
 from tailback.operators.quantiles import interpolated, mean, nearest_rank, rank_distinct_rows
 from tailback.schemas import COMMUNE, STREET
 
@@ -20,7 +21,7 @@ def weekly_profile(jams: DataFrame) -> DataFrame:
     }
     readings = jams.where(present("timestamp") & has_speed()).withColumns(calendar)
     return (
-        rank_distinct_rows(readings, keys, "speedkmh", split_by=["utc_day"])
+        rank_distinct_rows(slim(readings, *keys, "utc_day", "speedkmh"), keys, "speedkmh", split_by=["utc_day"])
         .groupBy(*keys)
         .agg(
             F.sum("copies").alias("sightings"),
@@ -39,7 +40,7 @@ def histogram(jams: DataFrame, width: int = 5, top: int = 100) -> DataFrame:
     bins = Window.partitionBy("country")
     country_rows = F.sum("sightings").over(bins)
     return (
-        jams.where(is_finite("speedkmh"))
+        slim(jams.where(is_finite("speedkmh")), "country", "speedkmh")
         .distinct()
         .groupBy("country", bin_start.alias("bin_start"))
         .count()
@@ -58,7 +59,7 @@ def street_reliability(jams: DataFrame, min_sightings: int = 20) -> DataFrame:
     crossing = F.when(has_length(), 3.6 * F.col("length") / F.col("speedkmh"))
     crossings = [F.sum(crossing).alias("seconds"), F.count(crossing).alias("crossings")]
     return (
-        rank_distinct_rows(readings, STREET, "speedkmh", *crossings)
+        rank_distinct_rows(slim(readings, *STREET, "speedkmh", "length"), STREET, "speedkmh", *crossings)
         .where(F.col("group_sum") >= min_sightings)
         .groupBy(*STREET)
         .agg(
@@ -84,7 +85,7 @@ def street_reliability(jams: DataFrame, min_sightings: int = 20) -> DataFrame:
 def usual_speeds(jams: DataFrame, min_sightings: int = 10) -> DataFrame:
     """The median speed of each street that has enough readings; of an even number, the lower middle one."""
     return (
-        rank_distinct_rows(jams.where(present(*STREET) & has_speed()), STREET, "speedkmh")
+        rank_distinct_rows(slim(jams.where(present(*STREET) & has_speed()), *STREET, "speedkmh"), STREET, "speedkmh")
         .where(F.col("group_sum") >= min_sightings)
         .groupBy(*STREET)
         .agg(nearest_rank("speedkmh", 50).alias("usual_speed"))

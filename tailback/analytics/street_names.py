@@ -7,6 +7,7 @@ from tailback.functions.columns import fingerprint, present
 from tailback.functions.text import fold_name
 from tailback.operators.graphs import with_component
 from tailback.operators.groups import lookup, with_group_aggregates
+from tailback.operators.skew import spread
 from tailback.schemas import COMMUNE, STREET
 from tailback.session import materialize
 
@@ -49,9 +50,9 @@ def _single_edits(names: DataFrame) -> DataFrame:
     position = F.col("position")
     rest = F.concat(F.substr("lower", F.lit(1), position - 1), F.substr("lower", position + 1))
     cuts = materialize(
-        names.withColumn("position", F.explode(F.sequence(F.lit(1), F.length("lower")))).select(
-            F.col("node").alias("source"), "position", fingerprint(*COMMUNE, rest).alias("rest")
-        )
+        spread(names, "node")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("lower"))))
+        .select(F.col("node").alias("source"), "position", fingerprint(*COMMUNE, rest).alias("rest"))
     )
     deletions = lookup(cuts, names.select(F.col("node").alias("rest")), ["rest"]).select("source", "rest")
     hubs = (

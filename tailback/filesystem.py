@@ -27,6 +27,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The length of a file in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -42,9 +42,10 @@ def total(number: ColumnOrName, where: Column | None = None) -> Column:
 
 
 def fingerprint(*columns: ColumnOrName) -> Column:
-    """128 bits that stand for a long composite key. Unlike ``xxhash64``, it tells where the nulls are."""
-    record = F.struct(*(as_column(column).alias(f"_{index}") for index, column in enumerate(columns)))
-    return F.unhex(F.md5(F.to_json(record, {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})))
+    """128 bits that stand for a long composite value. Unlike a bare ``xxhash64``, it tells where the nulls are."""
+    parts = [part for column in map(as_column, columns) for part in (column, column.isNull())]
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *parts)), 16, "0") for seed in (0, 1)]
+    return F.unhex(F.concat(*halves))
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

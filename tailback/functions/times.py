@@ -61,10 +61,6 @@ def iso_weekday(instant: ColumnOrName) -> Column:
     return F.weekday(utc_date(instant)) + 1
 
 
-def is_weekend(instant: ColumnOrName) -> Column:
-    return iso_weekday(instant) >= 6
-
-
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

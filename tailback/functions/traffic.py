@@ -1,10 +1,11 @@
-"""Predicates on jam observations."""
+"""Expressions on jam and alert observations."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tailback.defaults import SLOW_BELOW_KMH
-from tailback.functions.columns import is_finite
+from tailback.functions.columns import fingerprint, is_finite
+from tailback.schemas import COMMUNE
 
 
 def is_slow(below_kmh: float = SLOW_BELOW_KMH) -> Column:
@@ -19,3 +20,13 @@ def has_speed() -> Column:
 
 def has_length() -> Column:
     return is_finite("length") & (F.col("length") > 0)
+
+
+def is_alert_type(name: str) -> Column:
+    """The alert has this upper-case type, in whatever case the feed spelt it."""
+    return F.upper("typealert") == name
+
+
+def street_key(name: str = "streetname") -> Column:
+    """16 bytes that identify the street in column ``name``. Names run to kilobytes, and are slow to sort."""
+    return fingerprint(*COMMUNE, name)

@@ -1,6 +1,7 @@
 """Jobs between the archives, the topics and the statistics."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,49 +9,54 @@ from pyspark.sql import functions as F
 from tailback.analytics.counts import archive_window_counts, kept
 from tailback.functions.columns import present
 from tailback.functions.times import HOUR, period_no, utc_date
-from tailback.messages import as_observations, decode, encode
-from tailback.operators.groups import broadcast_if_few, stack_counts
-from tailback.schemas import DELIVERY_ORDER, RecordKind
+from tailback.messages import as_observations, decode_observations, encode, of_kind
+from tailback.operators.groups import broadcast_if_few, stack, stack_counts
+from tailback.schemas import DELIVERY_ORDER, KINDS, OBSERVATION, RecordKind
 from tailback.session import materialize, spill_to_table
 from tailback.sinks.tables import AppendTable, KeyedTable
 from tailback.sources.topics import Topics
 
 
-def catch_up(archive: AppendTable, messages: DataFrame, kind: RecordKind) -> DataFrame:
-    """Add to an archive the observations in a replayed topic that it lacks, and account for them per day.
+def catch_up(jams: AppendTable, alerts: AppendTable, messages: DataFrame) -> DataFrame:
+    """Add to both archives the replayed observations that they lack, and account for them per topic and day.
 
     An observation is an id and a time, so running this again adds nothing.
     """
-    keys = [kind.id_column, "timestamp"]
-    attributes = [field.column for field in kind.attributes]
-    offered = spill_to_table(
-        decode(messages, kind)
-        .where(present(*keys))
+    keys = ["timestamp", "id", "topic"]
+    attributes = [name for name in OBSERVATION.fieldNames() if name not in keys]
+    offered = spill_to_table(decode_observations(messages).where(present(*keys)), "offered")
+    before = as_observations(jams.read(), alerts.read())
+    judged = spill_to_table(
+        stack(offered, _keys_near(before, offered, keys))
         .groupBy(*keys)
-        .agg(F.count("*").alias("messages"), F.min(F.struct(*DELIVERY_ORDER, *attributes)).alias("first"))
-        .select(*keys, "messages", *(f"first.{name}" for name in attributes)),
-        "offered",
+        .agg(
+            F.count("arrived_at").alias("messages"),
+            F.bool_or(F.col("arrived_at").isNull()).alias("is_known"),
+            F.min(F.struct(*DELIVERY_ORDER, *attributes)).alias("first"),
+        )
+        .where(F.col("messages") > 0)
+        .select(*keys, "messages", "is_known", *(f"first.{name}" for name in attributes)),
+        "judged",
     )
-    before = archive.read()
-    known = spill_to_table(offered.join(_keys_near(before, offered, keys), keys).select(*keys, "messages"), "known")
-    commit = archive.append(offered.join(known, keys, "left_anti"), f"catch-up-{archive.next_number()}")
+    missing = judged.where(~F.col("is_known"))
+    for kind, archive in zip(KINDS, (jams, alerts)):
+        archive.append(of_kind(missing, kind), f"catch-up-{archive.next_number()}")
 
-    day = utc_date("timestamp").alias("utc_day")
+    day = ["topic", utc_date("timestamp").alias("utc_day")]
     return stack_counts(
-        ["utc_day"],
-        before.select(day, F.lit(1).alias("rows_before")),
-        known.select(day, F.col("messages").alias("known_messages")),
-        archive.read([commit]).select(day, F.lit(1).alias("added")),
-        archive.read().select(day, F.lit(1).alias("rows_after")),
+        ["topic", "utc_day"],
+        before.select(*day, F.lit(1).alias("rows_before")),
+        judged.where("is_known").select(*day, F.col("messages").alias("known_messages")),
+        missing.select(*day, F.lit(1).alias("added")),
+        as_observations(jams.read(), alerts.read()).select(*day, F.lit(1).alias("rows_after")),
     )
 
 
-def _keys_near(archive: DataFrame, offered: DataFrame, keys: list[str]) -> DataFrame:
-    """The archive's distinct keys in the hours that the offered rows touch; years of others are never shuffled."""
+def _keys_near(archive: DataFrame, offered: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The archive's keys in the hours that the offered rows touch; years of others are never shuffled."""
     hour = period_no("timestamp", HOUR).alias("hour")
     hours = materialize(offered.select(hour).distinct())
-    near = archive.select(*keys, hour).join(broadcast_if_few(hours, hours.count()), "hour", "left_semi")
-    return near.select(keys).distinct()
+    return archive.select(*keys, hour).join(broadcast_if_few(hours, hours.count()), "hour", "left_semi").select(*keys)
 
 
 def backfill_statistics(statistics: KeyedTable, archive: DataFrame, kind: RecordKind) -> None:

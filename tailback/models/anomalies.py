@@ -1,17 +1,22 @@
 """Scoring the hours in which a street departs from its own normal."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tailback.analytics.counts import in_hours
 from tailback.functions.columns import present, total
 from tailback.models.features import log_length, plausible_speed
-from tailback.operators.groups import lookup, stack, with_group_aggregates
+from tailback.operators.groups import slim, stack, with_group_aggregates
 from tailback.operators.skew import per_group
 from tailback.schemas import STREET
-from tailback.session import materialize
+from tailback.session import spill_to_table
+
+# The alert types that the feed knows, and a last one for whatever else it sends.
+ALERT_TYPES = ("ACCIDENT", "HAZARD", "JAM", "POLICE", "ROAD_CLOSED", "ROADWORKS", "WEATHER", "OTHER")
 
 _KEYS = [*STREET, "hour_start"]
+# The measures by the name under which they are given as a reason. They are compared as logarithms.
+_MEASURES = {"speed": "mean_speed", "length": "typical_length", "jam_count": "jams", "alert_count": "alerts"}
 # A street's normal starts from the network's, which counts as this many of its own hours.
 _PRIOR_HOURS = 5
 # On the logarithmic scale of the measures, differences of less than about 10% never stand out.
@@ -21,64 +26,46 @@ _MIN_VARIANCE = 0.01
 def street_hours(jams: DataFrame, alerts: DataFrame) -> DataFrame:
     """What happened on each street in each hour with a jam or an alert.
 
-    ``rarest_alert`` is the hour's alert type that the street sees least, and ``rarest_alert_share``
-    that type's share among the street's alert types over all hours.
+    Bit n of ``type_bits`` says that there was an alert of type ``ALERT_TYPES[n]``.
     """
     jams, alerts = (in_hours(rows.where(present(*STREET))) for rows in (jams, alerts))
-    figures = [
-        F.count_distinct("idjam").alias("jams"),
-        F.avg(plausible_speed()).alias("mean_speed"),
-        F.expm1(F.avg(log_length())).alias("typical_length"),
-    ]
-    traffic = per_group(jams, _KEYS, lambda rows: rows.distinct().groupBy(*_KEYS).agg(*figures))
-    alerts = alerts.select(*_KEYS, "idalert", F.upper(F.trim("typealert")).alias("type")).distinct()
-    types = materialize(alerts.where(F.col("type") != "").select(*_KEYS, "type").distinct())
-    mix = with_group_aggregates(types.groupBy(*STREET, "type").count(), STREET, F.sum("count").alias("all_types"))
-    rarity = F.struct((F.col("count") / F.col("all_types")).alias("share"), "type").alias("rarity")
-    return (
-        stack(
-            traffic,
-            alerts.groupBy(*_KEYS).agg(F.count_distinct("idalert").alias("alerts")),
-            lookup(types, mix, [*STREET, "type"]).select(*_KEYS, rarity),
-        )
-        .groupBy(*_KEYS)
-        .agg(
-            total("jams").alias("jams"),
-            F.max("mean_speed").alias("mean_speed"),
-            F.max("typical_length").alias("typical_length"),
-            total("alerts").alias("alerts"),
-            F.min("rarity")["type"].alias("rarest_alert"),
-            F.min("rarity")["share"].alias("rarest_alert_share"),
-        )
+    position = F.array_position(F.lit(list(ALERT_TYPES)), F.upper(F.trim("typealert")))
+    type_bit = F.call_function("shiftleft", F.lit(1), F.pmod(position - 1, F.lit(len(ALERT_TYPES))).cast("int"))
+    sightings = stack(
+        slim(jams, *_KEYS, "idjam", "speedkmh", "length"), alerts.select(*_KEYS, "idalert", type_bit.alias("type_bits"))
     )
+    return per_group(sightings, _KEYS, _hourly_figures)
 
 
 def score_hours(jams: DataFrame, alerts: DataFrame, review_above: float = 4.0) -> DataFrame:
     """Every street hour with a ``score``, the ``reason`` that adds most to it, and whether it ``needs_review``.
 
-    The score is the length of the hour's vector of z-scores for speed, length, jams, alerts and
-    rarity of alert types. An hour is compared with its street's other hours, so that an extreme
-    one cannot hide by widening the normal it is measured against.
+    The score is the length of the hour's vector of z-scores for speed, length, jams and alerts, and
+    of the surprise at its ``rarest_alert``: the type that the street's other hours with alerts have
+    least often. An hour is left out of the normal that it is measured against, so that an extreme
+    one cannot hide by widening it.
     """
-    measures = {
-        "speed": F.log1p("mean_speed"),
-        "length": F.log1p("typical_length"),
-        "jam_count": F.log1p("jams"),
-        "alert_count": F.log1p("alerts"),
-        "alert_type": -F.log("rarest_alert_share"),
-    }
-    hours = street_hours(jams, alerts)
-    measured = materialize(hours.withColumns(measures))
-    network = measured.agg(*(_moments(name).alias(name) for name in measures)).first()
-    compared = with_group_aggregates(measured, STREET, *(_moments(name).alias(f"{name}_moments") for name in measures))
-    departures = F.array(
-        *(F.struct(_squared_z(name, *network[name]).alias("size"), F.lit(name).alias("name")) for name in measures)
-    )
+    hours = spill_to_table(street_hours(jams, alerts), "street-hours")
+    normal = [_moments(column).alias(f"{name}_moments") for name, column in _MEASURES.items()]
+    normal += [
+        F.count("type_bits").alias("alert_hours"),
+        F.array(*(total(_has_type(number)) for number in range(len(ALERT_TYPES)))).alias("type_hours"),
+    ]
+    network = hours.agg(*normal).first()
+    departures = {name: _squared_z(name, network) for name in _MEASURES}
+    # Twice the negative log-likelihood is on the same scale as a squared z-score.
+    departures["alert_type"] = F.coalesce(-2 * F.log("rarest.share"), F.lit(0.0))
+    by_size = F.array(*(F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in departures.items()))
     return (
-        compared.withColumn("departures", departures)
-        .withColumn("score", F.sqrt(F.aggregate("departures", F.lit(0.0), lambda so_far, one: so_far + one["size"])))
+        with_group_aggregates(hours, STREET, *normal)
+        .withColumn("rarest", _rarest_type(network))
+        .withColumn("departures", by_size)
+        .withColumn("score", F.sqrt(sum(F.col("departures")[number]["size"] for number in range(len(departures)))))
         .select(
-            *hours.columns,
+            *_KEYS,
+            *_MEASURES.values(),
+            F.col("rarest.type").alias("rarest_alert"),
+            F.col("rarest.share").alias("rarest_alert_share"),
             "score",
             F.array_max("departures")["name"].alias("reason"),
             (F.col("score") > review_above).alias("needs_review"),
@@ -86,15 +73,51 @@ def score_hours(jams: DataFrame, alerts: DataFrame, review_above: float = 4.0) -
     )
 
 
-def _moments(name: str) -> Column:
-    value = F.col(name)
+def _hourly_figures(sightings: DataFrame) -> DataFrame:
+    per_id = (
+        sightings.distinct()
+        .groupBy(*_KEYS, "idjam", "idalert")
+        .agg(
+            F.sum(plausible_speed()).alias("speed_sum"),
+            F.count(plausible_speed()).alias("speeds"),
+            F.sum(log_length()).alias("log_length_sum"),
+            F.count(log_length()).alias("lengths"),
+            F.bit_or("type_bits").alias("type_bits"),
+        )
+    )
+    return per_id.groupBy(*_KEYS).agg(
+        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_speed"),
+        F.expm1(F.try_divide(F.sum("log_length_sum"), F.sum("lengths"))).alias("typical_length"),
+        F.count("idjam").alias("jams"),
+        F.count("idalert").alias("alerts"),
+        F.bit_or("type_bits").alias("type_bits"),
+    )
+
+
+def _moments(column: str) -> Column:
+    value = F.log1p(column)
     return F.struct(F.count(value).alias("n"), total(value).alias("sum"), total(value * value).alias("squares"))
 
 
-def _squared_z(name: str, network_n: int, network_sum: float, network_squares: float) -> Column:
-    value, street = F.col(name), F.col(f"{name}_moments")
-    prior = _PRIOR_HOURS / max(network_n, 1)
+def _squared_z(name: str, network: Row) -> Column:
+    value, street, everywhere = F.log1p(_MEASURES[name]), F.col(f"{name}_moments"), network[f"{name}_moments"]
+    prior = _PRIOR_HOURS / max(everywhere["n"], 1)
     weight = street["n"] - 1 + _PRIOR_HOURS
-    mean = (street["sum"] - value + prior * network_sum) / weight
-    variance = (street["squares"] - value * value + prior * network_squares) / weight - mean * mean
+    mean = (street["sum"] - value + prior * everywhere["sum"]) / weight
+    variance = (street["squares"] - value * value + prior * everywhere["squares"]) / weight - mean * mean
     return F.coalesce(F.pow(value - mean, 2) / F.greatest(variance, F.lit(_MIN_VARIANCE)), F.lit(0.0))
+
+
+def _has_type(number: int) -> Column:
+    return F.getbit("type_bits", F.lit(number))
+
+
+def _rarest_type(network: Row) -> Column:
+    """``type`` and ``share`` of the hour's least usual alert type; null in an hour without any."""
+
+    def candidate(number: int, name: str) -> Column:
+        prior = _PRIOR_HOURS * network["type_hours"][number] / max(network["alert_hours"], 1)
+        share = (F.col("type_hours")[number] - 1 + prior) / (F.col("alert_hours") - 1 + _PRIOR_HOURS)
+        return F.when(_has_type(number) == 1, F.struct(share.alias("share"), F.lit(name).alias("type")))
+
+    return F.least(*(candidate(number, name) for number, name in enumerate(ALERT_TYPES)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tailback.functions.columns import present
 from tailback.functions.times import hour_of_day
 from tailback.functions.traffic import is_slow
-from tailback.operators.groups import with_group_aggregates
+from tailback.operators.groups import slim, with_group_aggregates
 from tailback.schemas import STREET
 from tailback.session import materialize
 
@@ -20,7 +20,7 @@ def daily_profiles(jams: DataFrame, min_sightings: int = 20) -> DataFrame:
         F.sequence(F.lit(0), F.lit(23)), lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)) / F.col("sightings")
     )
     return (
-        jams.where(present(*STREET, "timestamp") & is_slow())
+        slim(jams.where(present(*STREET, "timestamp") & is_slow()), *STREET, "timestamp")
         .distinct()
         .groupBy(*STREET, hour_of_day("timestamp").alias("hour"))
         .count()

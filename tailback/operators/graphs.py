@@ -8,15 +8,15 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import total
-from tailback.operators.groups import broadcast_if_few, lookup, with_group_aggregates
-from tailback.session import materialize, spill_to_table
+from tailback.operators.groups import broadcast_if_few, lookup, stack, with_group_aggregates
+from tailback.session import materialize, materialize_measured, spill_to_table
 
-# A search saves what it has reached this often, so that its plan stays small on a long chain.
-_HOPS_PER_SAVE = 8
+# Finished searches are set aside this often, so that a few long chains do not drag all others along.
+_HOPS_PER_SWEEP = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -68,22 +68,25 @@ def nearest_origins(links: DataFrame, origins: DataFrame, graph: Sequence[str],
     in one graph. Gives every reachable ``node`` with its fewest ``hops`` and the least ``origin``
     at that distance.
     """
-    keys = [*graph, *search, "node"]
-    links = materialize(links.withColumnRenamed("source", "node").distinct())
+    searches = [*graph, *search]
+    keys = ["node", *searches]
+    links = spill_to_table(links.withColumnRenamed("source", "node").distinct(), "links")
     frontier = materialize(origins.select(*keys, F.col("node").alias("origin")).distinct())
-    reached = frontier.withColumn("hops", F.lit(0))
+    reached, finished = frontier.withColumn("hops", F.lit(0)), []
     for hops in count(1):
         frontier = materialize(
             frontier.join(links, [*graph, "node"])
-            .groupBy(*graph, *search, F.col("target").alias("node"))
+            .groupBy(*searches, F.col("target").alias("node"))
             .agg(F.min("origin").alias("origin"))
             .join(reached, keys, "left_anti")
         )
         if frontier.isEmpty():
-            return reached
+            return stack(reached, *finished)
         reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
-        if hops % _HOPS_PER_SAVE == 0:
-            reached = materialize(reached.hint("rebalance"))
+        if hops % _HOPS_PER_SWEEP == 0:
+            going = frontier.select(searches).distinct()
+            finished.append(materialize(lookup(reached, going, searches, "left_anti").hint("rebalance")))
+            reached = materialize(lookup(reached, going, searches, "left_semi").hint("rebalance"))
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -104,11 +107,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             F.col("target").alias("node"), (F.col("score") * F.col("share") * damping).alias("inflow")
         )
         inflows = sent.unionByName(resting).groupBy("node").agg(F.sum("inflow").alias("inflow"))
-        flowed = Observation()
-        inflows = materialize(inflows.observe(flowed, total("inflow").alias("total")))
+        inflows, flowed = materialize_measured(inflows, total("inflow"))
         # Whatever did not flow along an edge, by damping or from a dead end, is spread evenly.
-        spread = (1.0 - flowed.get["total"]) / size
-        scores = inflows.select("node", (F.col("inflow") + spread).alias("score"))
+        scores = inflows.select("node", (F.col("inflow") + (1.0 - flowed) / size).alias("score"))
     return scores
 
 

@@ -6,19 +6,24 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailback.functions.columns import ColumnOrName, all_of, total
+from tailback.functions.columns import ColumnOrName, all_of, fingerprint, total
 
 # At some 50 bytes a row, about 10 MB.
 _MAX_BROADCAST_ROWS = 200_000
 
 
+def slim(rows: DataFrame, *keep: str) -> DataFrame:
+    """Keep some columns and a fingerprint of the rest, so that ``distinct`` tells rows apart with a narrow shuffle."""
+    return rows.select(*keep, fingerprint(*(name for name in rows.columns if name not in keep)).alias("_rest"))
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``rank_no``.
 
     Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), Spark applies the limit in
     every task before the shuffle, so a hot group sends only its candidates.
     """
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    rank = F.row_number().over(Window.partitionBy(*_finest_first(keys)).orderBy(*order))
     return rows.withColumn("rank_no", rank).where(F.col("rank_no") <= limit)
 
 
@@ -34,7 +39,7 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     on the keys. That is the shape in which adaptive execution can split a hot key over many tasks,
     or broadcast ``other`` once it has measured it.
     """
-    aliases = {key: f"_other_{key}" for key in keys}
+    aliases = {key: f"_other_{key}" for key in _finest_first(keys)}
     same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
     return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
@@ -63,3 +68,8 @@ def stack_counts(keys: Sequence[str], *parts: DataFrame) -> DataFrame:
 def latest_instant(rows: DataFrame, column: str) -> Column:
     """Run a job for the greatest value of a time column, and return it as a literal; null without rows."""
     return F.timestamp_micros(F.lit(rows.agg(F.max(F.unix_micros(column))).first()[0]).cast("long"))
+
+
+def _finest_first(keys: Sequence[str]) -> Sequence[str]:
+    # Keys are listed from coarse to fine, but a sort is fastest when its first column tells rows apart.
+    return keys[::-1]

@@ -69,7 +69,7 @@ def _across_buckets(keys: Sequence[str]) -> WindowSpec:
 
 
 def _within_bucket(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, "_bucket").orderBy(F.desc("_seed"), *order)
+    return Window.partitionBy("_bucket", *keys).orderBy(F.desc("_seed"), *order)
 
 
 def _scan(rows: DataFrame, seeds: DataFrame, outputs: dict[str, Column]) -> DataFrame:

@@ -41,14 +41,14 @@ def minimal_cover(members: DataFrame) -> DataFrame:
     """Owners that together hold every item, each of them one that no other of them holds.
 
     In each pass every uncovered item votes for its largest owner, and owners without a vote drop
-    out. An owner that is then the last to hold some item is kept, and its items are covered. Every
-    pass drops or keeps at least one owner, and in practice most of them.
+    out. An owner that is then the last to hold some item is kept, and its items are covered. Among
+    owners of about one size the lot decides, so a chain of ever larger ones does not take a pass each.
     """
     kept = members.select("owner").limit(0)
     for seed in count():
         if members.isEmpty():
             return kept
-        sized = with_group_aggregates(members, ["owner"], F.count("*").alias("size"))
+        sized = with_group_aggregates(members, ["owner"], F.floor(F.log2(F.count("*"))).alias("size"))
         merit = F.struct("size", F.xxhash64(F.lit(seed), "owner").alias("lot"), "owner")
         elected = sized.groupBy("item").agg(F.max(merit)["owner"].alias("owner")).select("owner").distinct()
         members = spill_to_table(lookup(members, elected, ["owner"], "left_semi"), "cover")

@@ -12,7 +12,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # Keys are counted in this many hash buckets, which bounds the counts that reach the application.
 _BUCKETS = 1 << 12
-# Fewer rows than this are never worth a plan of their own.
+# A key with no more rows than this setting says is never worth a plan of its own.
+MIN_HOT_ROWS_SETTING = "spark.tailback.minHotKeyRows"
 _MIN_HOT_ROWS = 25_000
 
 
@@ -42,12 +43,21 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], limit: int, small: Trans
     return small(within_limit).unionByName(large(beyond_limit))
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out over all cores, by columns that tell them apart, ahead of a step that costs far more than a row.
+
+    Spark sizes tasks by the bytes they read, so it would give such a step too few of them.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A test for keys that may hold over half a shuffle partition's fair share of the rows; None if there are none."""
     bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
     counts = dict(rows.groupBy(bucket).count().collect())
     size = sum(counts.values())
-    fair_share = size / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limit = max(size / _BUCKETS + fair_share / 2, _MIN_HOT_ROWS)
+    conf = rows.sparkSession.conf
+    fair_share = size / int(conf.get("spark.sql.shuffle.partitions"))
+    limit = max(size / _BUCKETS + fair_share / 2, int(conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))))
     hot = [number for number, count in counts.items() if count > limit]
     return bucket.isin(hot) if hot else None

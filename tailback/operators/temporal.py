@@ -168,23 +168,24 @@ def with_members_near(
     return lookup(probes, answers.drop("_probe"), [*keys, "_at"]).drop("_at")
 
 
-def with_run_start(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta) -> DataFrame:
+def with_run_start(
+    spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta, small_groups: bool = False
+) -> DataFrame:
     """Chain spans that overlap or lie at most ``gap`` apart, and add ``run_start``, where the chain begins.
 
     Spans that start in the same cell of length ``gap`` are always chained, so only one row per
-    cell is ordered: the calendar bounds that, not the number of spans.
+    cell is ordered: the calendar bounds that, not the number of spans. The spans of
+    ``small_groups`` are ordered as they are.
     """
+    if small_groups:
+        in_order = Window.partitionBy(*keys).orderBy(start)
+        reached = F.max(F.unix_micros(end)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        opens = F.when(F.unix_micros(start) <= reached + micros(gap), None).otherwise(F.col(start))
+        return spans.withColumn("run_start", opens).withColumn("run_start", F.max("run_start").over(in_order))
     spans = spans.withColumn("_cell", period_no(start, gap))
-    in_order = Window.partitionBy(*keys).orderBy("_cell")
-    reached = F.max(F.unix_micros("_end")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.unix_micros("_start") <= reached + micros(gap)
-    cells = (
-        spans.groupBy(*keys, "_cell")
-        .agg(F.min(start).alias("_start"), F.max(end).alias("_end"))
-        .withColumn("_opens", F.when(continues, None).otherwise(F.col("_start")))
-        .select(*keys, "_cell", F.max("_opens").over(in_order).alias("run_start"))
-    )
-    return lookup(spans, cells, [*keys, "_cell"]).drop("_cell")
+    cells = spans.groupBy(*keys, "_cell").agg(F.min(start).alias(start), F.max(end).alias(end))
+    runs = with_run_start(cells, keys, start, end, gap, small_groups=True).drop(start, end)
+    return lookup(spans, runs, [*keys, "_cell"]).drop("_cell")
 
 
 def _in_block(keys: Sequence[str], order: Column | str) -> WindowSpec:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tailback.analytics import crawl
 from tailback.plans.shared_sql import JSON_NUMBERS, RESPONSES
-from tailback.sources.tables import read_table
+from tailback.sources.tables import read_spread, read_table
 
 
 def visit_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ FROM elements WHERE is_candidate AND id IS NOT NULL GROUP BY ALL HAVING NOT bool
 
 def view_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of views that report the same jams, and so cause double sightings."""
-    return crawl.view_overlap(read_table(spark, data_dir, "captures"))
+    return crawl.view_overlap(read_spread(spark, data_dir, "captures"))
 
 
 VIEW_OVERLAP_SQL = f"""
@@ -87,7 +87,7 @@ FROM sized a JOIN sized b ON a.id = b.id AND a.page_url < b.page_url GROUP BY 1,
 
 def view_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shorten the crawl: choose views that together still see every jam, with none to spare."""
-    return crawl.view_cover(read_table(spark, data_dir, "captures"))
+    return crawl.view_cover(read_spread(spark, data_dir, "captures"))
 
 
 def view_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tailback.maintenance import archives, stores
 from tailback.maintenance.documents import DocumentIndices
 from tailback.operators.groups import stack
 from tailback.plans.shared_sql import IS_JSON, MESSAGES, UTC_DAY, WINDOW_BOUNDS
-from tailback.schemas import ALERTS, JAMS, KINDS, TOPICS, RecordKind
+from tailback.schemas import ALERTS, JAMS, KINDS, TOPICS
 from tailback.session import scratch_path
 from tailback.sinks.tables import AppendTable
 from tailback.sources.tables import read_archive, read_log, read_spread, read_store, read_table
@@ -63,14 +63,10 @@ QUALIFY row_number() OVER (document ORDER BY sent_at DESC, request_id DESC) = 1"
 
 def archive_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topics into copies of the archives, adding only the observations that they lack."""
-
-    def catch_up(kind: RecordKind) -> DataFrame:
-        archive = AppendTable(spark, scratch_path(spark, f"{kind.topic}-archive"), kind.schema)
-        archive.append(read_archive(spark, data_dir, kind), "copy")
-        report = archives.catch_up(archive, read_log(spark, data_dir), kind)
-        return report.select(F.lit(kind.topic).alias("topic"), "*")
-
-    return stack(*map(catch_up, KINDS))
+    copies = [AppendTable(spark, scratch_path(spark, f"{kind.name}-archive"), kind.schema) for kind in KINDS]
+    for kind, copy in zip(KINDS, copies):
+        copy.append(read_archive(spark, data_dir, kind), "copy")
+    return archives.catch_up(*copies, read_log(spark, data_dir))
 
 
 ARCHIVE_CATCH_UP_SQL = f"""

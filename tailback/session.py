@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -53,6 +53,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, float]:
+    """``materialize``, and the value of an aggregate over the rows, without a second job."""
+    observation = Observation()
+    return materialize(rows.observe(observation, measure.alias("measure"))), observation.get["measure"]
+
+
 def spill_to_table(rows: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, but as Parquet: readers prune columns, and joins are planned by its true size."""
     path = scratch_path(rows.sparkSession, label)

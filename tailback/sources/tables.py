@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailback.filesystem import Location
+from tailback.operators.skew import spread
 from tailback.schemas import TABLES, RecordKind
 
 _LOG = "topic_messages"
-# Dealing rows out by columns that tell them apart saves the sort that a round robin needs.
-_UNIQUE_COLUMNS = {_LOG: ("partition_no", "offset_no")}
+# A file with less than this for each core has too few row groups to keep them all busy.
+_MIN_BYTES_PER_CORE = 8 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -33,7 +34,7 @@ def read_store(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFram
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, but in enough tasks to keep all cores busy parsing or writing JSON."""
-    return _spread(read_table(spark, data_dir, name), data_dir, name)
+    return _spread_if_small(read_table(spark, data_dir, name), data_dir, name)
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``read_log``, as a stream."""
-    return _spread(stream_table(spark, data_dir, _LOG), data_dir, _LOG)
+    return _spread_if_small(stream_table(spark, data_dir, _LOG), data_dir, _LOG)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,10 +69,9 @@ def read_view_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    # A single file may be a single row group, which only one task can read. JSON costs far more
-    # than moving a row, so such a table is dealt out first. A folder of files is read as it lies.
+def _spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     spark = rows.sparkSession
-    if not Location(spark, table_path(data_dir, name)).is_file():
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, *_UNIQUE_COLUMNS.get(name, ()))
+    table = Location(spark, table_path(data_dir, name))
+    if table.is_file() and table.size() < _MIN_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
+        return spread(rows.withColumn("_row", F.col("_metadata.row_index")), "_row").drop("_row")
+    return rows

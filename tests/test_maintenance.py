@@ -6,18 +6,24 @@ from tailback.maintenance import archives, stores
 from tailback.maintenance.documents import DocumentIndices
 from tailback.maintenance.quarantine import MessageSorter
 from tailback.plans.stores import DOCUMENTS_UPSERT_SQL, STATS_BACKFILL_SQL
-from tailback.schemas import JAMS, KINDS
+from tailback.schemas import KINDS
 from tailback.sinks.tables import AppendTable
 from tailback.sources.tables import read_archive, read_table
 from tests.compare import assert_matches_sql
 
 
 def test_a_second_catch_up_adds_nothing(spark, awkward_dir, tmp_path):
-    archive = AppendTable(spark, tmp_path, JAMS.schema)
-    archive.append(read_archive(spark, awkward_dir, JAMS), "copy")
+    copies = [AppendTable(spark, tmp_path / kind.name, kind.schema) for kind in KINDS]
+    for kind, copy in zip(KINDS, copies):
+        copy.append(read_archive(spark, awkward_dir, kind), "copy")
     messages = read_table(spark, awkward_dir, "topic_messages")
-    first, second = (archives.catch_up(archive, messages, JAMS).agg(F.sum("added"), F.sum("rows_after")).first() for _ in "12")
-    assert first[0] > 0 and tuple(second) == (0, first[1])
+
+    def catch_up():
+        return tuple(archives.catch_up(*copies, messages).agg(F.sum("added"), F.sum("rows_after")).first())
+
+    added, rows_after = catch_up()
+    assert added > 0
+    assert catch_up() == (0, rows_after)
 
 
 def test_a_second_backfill_replaces_the_counts(spark, awkward_dir, tmp_path):
