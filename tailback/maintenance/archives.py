@@ -2,11 +2,13 @@
 
 import uuid
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.analytics.counts import archive_window_counts, kept
+from tailback.defaults import COUNT_WINDOW, SLOW_BELOW_KMH
 from tailback.functions.columns import present
 from tailback.functions.times import HOUR, period_no, utc_date
 from tailback.messages import as_observations, decode_observations, encode, of_kind
@@ -59,9 +61,15 @@ def _keys_near(archive: DataFrame, offered: DataFrame, keys: Sequence[str]) -> D
     return archive.select(*keys, hour).join(broadcast_if_few(hours, hours.count()), "hour", "left_semi").select(*keys)
 
 
-def backfill_statistics(statistics: KeyedTable, archive: DataFrame, kind: RecordKind) -> None:
+def backfill_statistics(
+    statistics: KeyedTable,
+    archive: DataFrame,
+    kind: RecordKind,
+    slow_below_kmh: float = SLOW_BELOW_KMH,
+    window: timedelta = COUNT_WINDOW,
+) -> None:
     """Recount an archive, late rows included, and replace the stored counts of its windows."""
-    counts = archive_window_counts(kept(archive, kind), kind)
+    counts = archive_window_counts(kept(archive, kind, slow_below_kmh), kind, window)
     statistics.upsert(counts, f"backfill-{uuid.uuid4().hex}", unique=True)
 
 

@@ -25,14 +25,10 @@ def load_stored_rows(table: KeyedTable, stored: DataFrame) -> None:
         table.upsert(stored, "stored-rows", unique=True)
 
 
-def statistics_name(kind: RecordKind) -> str:
-    return f"{kind.topic}_stats_processed"
-
-
 def statistics_table(spark: SparkSession, root: str, kind: RecordKind) -> KeyedTable:
     """Open or create a topic's table of windowed counts. A later count replaces an earlier one."""
     schema = schema_of(schema_of(text_columns(*kind.count_keys), count=LONG), WINDOW)
-    return KeyedTable(spark, f"{root}/{statistics_name(kind)}", schema, [*kind.count_keys, "window_start"])
+    return KeyedTable(spark, f"{root}/{kind.statistics_name}", schema, [*kind.count_keys, "window_start"])
 
 
 def combined_statistics(jams: KeyedTable, alerts: KeyedTable) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.times import utc_date
 from tailback.ingest.collector import publish_captures
-from tailback.maintenance.stores import combined_statistics, load_stored_rows, observation_table, statistics_name
+from tailback.maintenance.stores import combined_statistics, load_stored_rows, observation_table
 from tailback.operators.groups import stack, stack_counts
 from tailback.plans.shared_sql import (
     ALERT_COLUMNS,
@@ -66,7 +66,7 @@ def traffic_app(spark: SparkSession, data_dir: str) -> DataFrame:
     for job in app.jobs.values():
         outputs[job.raw.name] = job.raw.read()
         outputs[job.kind.topic] = job.table.read()
-        outputs[statistics_name(job.kind)] = job.statistics.read().withColumnRenamed("window_start", "timestamp")
+        outputs[job.kind.statistics_name] = job.statistics.read().withColumnRenamed("window_start", "timestamp")
     day = utc_date("timestamp").alias("utc_day")
     labelled = stack(*(rows.select(F.lit(name).alias("output_name"), day) for name, rows in outputs.items()))
     return labelled.groupBy("output_name", "utc_day").agg(F.count("*").alias("row_count"))

@@ -65,6 +65,18 @@ class RecordKind:
     def id_column(self) -> str:
         return self.id_field.column
 
+    @property
+    def archive_name(self) -> str:
+        return f"{self.name}_archive"
+
+    @property
+    def raw_name(self) -> str:
+        return f"{self.topic}_raw"
+
+    @property
+    def statistics_name(self) -> str:
+        return f"{self.topic}_stats_processed"
+
     @property
     def count_keys(self) -> tuple[str, ...]:
         return (*self.area_keys, self.id_column)

@@ -7,12 +7,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# Spark's default for times in Parquet, INT96, has no statistics, so no filter on time could skip any data.
+TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 SESSION_DEFAULTS = {
+    **TIME_STATISTICS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spark's default, INT96, has no statistics, so no filter on time could skip any data.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Several streaming queries in one session would otherwise evict each other's generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -63,6 +63,12 @@ class Cassandra:
         )
 
 
+def create_keyspace_statement(keyspace: str, replicas: int) -> str:
+    """The CQL that creates a keyspace within one data centre."""
+    replication = f"{{'class': 'SimpleStrategy', 'replication_factor': {replicas}}}"
+    return f"CREATE KEYSPACE IF NOT EXISTS {keyspace} WITH replication = {replication};"
+
+
 def create_table_statement(keyspace: str, name: str, schema: StructType, keys: Sequence[str]) -> str:
     """The CQL that creates a table for ``Cassandra.write``."""
     columns = [f"{column.name} {column.dataType.simpleString().replace('string', 'text')}" for column in schema]

@@ -9,7 +9,7 @@ deleted or overwritten, so a running reader is never disturbed.
 import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,11 +100,10 @@ class AppendTable:
         reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.folder.uri)
         return reader.parquet(*map(self.path_of, commits))
 
-    def stream(self, max_bytes: int | None = None) -> DataFrame:
-        """Follow the table as batches are added, taking about ``max_bytes`` of files at a time."""
-        options = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
-        rows = self.spark.readStream.schema(self._stored_schema()).options(**options).parquet(self.folder.uri)
-        return rows.select(self.schema.fieldNames())
+    def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Follow the table as batches are added. ``options`` go to Spark's file source."""
+        reader = self.spark.readStream.schema(self._stored_schema()).options(**(options or {}))
+        return reader.parquet(self.folder.uri).select(self.schema.fieldNames())
 
     def _stored_schema(self) -> StructType:
         data = StructType([field for field in self.schema if field.name not in self.partition_by])

@@ -23,8 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
-    """All past observations of a kind."""
-    return read_table(spark, data_dir, f"{kind.name}_archive")
+    """All past observations of a kind. If ``data_dir`` is the application's workspace, that is its raw index."""
+    raw_index = Location(spark, data_dir) / kind.raw_name
+    if raw_index.exists():
+        return spark.read.schema(kind.schema).parquet(raw_index.uri).select(kind.columns)
+    return read_table(spark, data_dir, kind.archive_name)
 
 
 def read_store(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:

@@ -30,17 +30,25 @@ class Topics(Protocol):
 class FileTopics:
     """Topics kept as Parquet, one folder per batch and topic. A batch is published once per tag.
 
-    ``headers`` are further columns that travel with each message.
+    ``headers`` are further columns that travel with each message. ``options`` go to the stream
+    reader: ``maxBytesPerTrigger`` or ``maxFilesPerTrigger`` limits the rate.
     """
 
-    def __init__(self, spark: SparkSession, path: str, headers: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        headers: StructType | None = None,
+        options: Mapping[str, str] | None = None,
+    ):
+        self.options = options
         self._log = AppendTable(spark, path, schema_of(MESSAGE, headers or StructType()), partition_by=["topic"])
 
     def read(self, *topics: str) -> DataFrame:
         return self._log.read().where(F.col("topic").isin(*topics))
 
     def stream(self, *topics: str) -> DataFrame:
-        return self._log.stream().where(F.col("topic").isin(*topics))
+        return self._log.stream(self.options).where(F.col("topic").isin(*topics))
 
     def publish(self, messages: DataFrame, tag: str) -> None:
         """Each writing task is a partition. Offsets rise from batch to batch, with gaps between batches."""

@@ -10,7 +10,7 @@ they read only the columns and rows they need, and a random id is drawn once and
 three outputs however often a batch is retried.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from tailback.analytics.counts import kept, window_bounds
 from tailback.defaults import COUNT_WINDOW, LATENESS, SLOW_BELOW_KMH
-from tailback.maintenance.stores import observation_table, statistics_name, statistics_table
+from tailback.maintenance.stores import observation_table, statistics_table
 from tailback.messages import decode
 from tailback.schemas import DELIVERY, DELIVERY_ORDER, KINDS, RecordKind, schema_of
 from tailback.sinks.external import Store
 from tailback.sinks.tables import KeyedTable
 from tailback.sources.tables import stream_parquet
 from tailback.streaming.state import drop_copies, with_window_clock
-from tailback.streaming.workspace import StreamingJob, Workspace
+from tailback.streaming.workspace import Source, StreamingJob, Workspace
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class RawIndex(StreamingJob):
     def __init__(self, workspace: Workspace, kind: RecordKind, random_ids: bool = False):
         super().__init__(workspace)
         self.kind, self.random_ids = kind, random_ids
-        self.name = f"{kind.topic}_raw"
+        self.name = kind.raw_name
         self.schema = schema_of(kind.schema, DELIVERY)
 
     def skip_backlog(self, messages: DataFrame) -> None:
@@ -88,6 +88,7 @@ class TopicJob:
 
     def __init__(self, workspace: Workspace, kind: RecordKind, settings: JobSettings):
         self.workspace, self.kind, self.settings = workspace, kind, settings
+        workspace.pin(kind.statistics_name, window=settings.window, random_ids=settings.random_ids)
         self.raw = RawIndex(workspace, kind, settings.random_ids)
         self.table = observation_table(workspace.spark, workspace.root, kind, history=not settings.random_ids)
         self.statistics = statistics_table(workspace.spark, workspace.root, kind)
@@ -97,7 +98,7 @@ class TopicJob:
         rows = kept(self.raw.stream(), self.kind, self.settings.slow_below_kmh)
         self.workspace.each_batch(rows, self.kind.topic, self._store_rows)
         counts = self._running_counts(rows)
-        self.workspace.each_batch(counts, statistics_name(self.kind), self._store_counts, "update")
+        self.workspace.each_batch(counts, self.kind.statistics_name, self._store_counts, "update")
         if self.settings.index_store:
             self.workspace.each_batch(self.raw.stream(), f"{self.raw.name}_mirror", self._mirror_raw)
 
@@ -117,7 +118,7 @@ class TopicJob:
     def _store_counts(self, batch: DataFrame, tag: str) -> None:
         commit = self.statistics.upsert(batch, tag, unique=True)
         if store := self.settings.index_store:
-            store.write(self.statistics.changes([commit]), statistics_name(self.kind), self.statistics.keys)
+            store.write(self.statistics.changes([commit]), self.kind.statistics_name, self.statistics.keys)
 
     def _mirror_raw(self, batch: DataFrame, tag: str) -> None:
         self.settings.index_store.write(batch, self.raw.name, DELIVERY_ORDER)
@@ -130,9 +131,10 @@ class TrafficApplication(StreamingJob):
         super().__init__(workspace)
         self.jobs = {kind.topic: TopicJob(workspace, kind, settings or JobSettings()) for kind in kinds}
 
-    def start(self, messages: DataFrame) -> None:
-        for job in self.jobs.values():
-            job.raw.start(messages)
+    def start(self, messages: Source) -> None:
+        """Start on one stream of all topics, or on a stream each, which saves Kafka reading every topic twice."""
+        for topic, job in self.jobs.items():
+            job.raw.start(messages[topic] if isinstance(messages, Mapping) else messages)
         self.workspace.catch_up()
         for job in self.jobs.values():
             job.follow_raw_index()

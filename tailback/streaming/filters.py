@@ -8,7 +8,18 @@ from tailback.functions.columns import present
 from tailback.functions.traffic import has_speed
 from tailback.messages import decode, decode_observations
 from tailback.operators.groups import lookup, stack
-from tailback.schemas import ALERTS, DELIVERY, DOUBLE, JAMS, LONG, OBSERVATION, STREET, TIMESTAMP, schema_of, text_columns
+from tailback.schemas import (
+    ALERTS,
+    DELIVERY,
+    DOUBLE,
+    JAMS,
+    LONG,
+    OBSERVATION,
+    STREET,
+    TIMESTAMP,
+    schema_of,
+    text_columns,
+)
 from tailback.sinks.tables import AppendTable
 from tailback.streaming.state import first_arrivals
 from tailback.streaming.workspace import StreamingJob, Workspace
@@ -20,15 +31,15 @@ class Deduplicator(StreamingJob):
     Copies are removed however far apart they arrive, so keys are remembered for good.
     """
 
-    NAME = "observations"
+    name = "observations"
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.table = AppendTable(self.spark, workspace.path(self.NAME), schema_of(OBSERVATION, DELIVERY))
+        self.table = AppendTable(self.spark, workspace.path(self.name), schema_of(OBSERVATION, DELIVERY))
 
     def start(self, messages: DataFrame) -> None:
         survivors = first_arrivals(decode_observations(messages), ["topic", "id", "timestamp"])
-        self.workspace.each_batch(survivors, self.NAME, self.table.append, "update")
+        self.workspace.each_batch(survivors, self.name, self.table.append, "update")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -41,12 +52,12 @@ class NewAlerts(StreamingJob):
     read them, or the earlier announcements, again.
     """
 
-    NAME = "new_alerts"
+    name = "new_alerts"
 
     def __init__(self, workspace: Workspace, known: DataFrame):
         super().__init__(workspace)
         self.known = known
-        self.table = AppendTable(self.spark, workspace.path(self.NAME), schema_of(ALERTS.schema, arrived_at=TIMESTAMP))
+        self.table = AppendTable(self.spark, workspace.path(self.name), schema_of(ALERTS.schema, arrived_at=TIMESTAMP))
         self._known_ids = AppendTable(self.spark, workspace.path("known_alerts"), text_columns("idalert"))
 
     def start(self, messages: DataFrame) -> None:
@@ -55,7 +66,7 @@ class NewAlerts(StreamingJob):
         # A known id has no arrival time, so it comes before any message.
         alerts = stack(decode(messages, ALERTS).drop("topic"), self._known_ids.stream()).where(present("idalert"))
         announcements = first_arrivals(alerts, ["idalert"]).where(present("arrived_at"))
-        self.workspace.each_batch(announcements, self.NAME, self.table.append, "update")
+        self.workspace.each_batch(announcements, self.name, self.table.append, "update")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -67,7 +78,7 @@ class SlowerThanUsual(StreamingJob):
     The usual speeds are worked out from the archive when the job first starts, and kept for restarts.
     """
 
-    NAME = "slower_than_usual"
+    name = "slower_than_usual"
     SCHEMA = schema_of(
         schema_of(partition_no=LONG, offset_no=LONG),
         text_columns("idjam", *STREET),
@@ -87,7 +98,7 @@ class SlowerThanUsual(StreamingJob):
             self._usual.append(usual_speeds(self.archive), "archive")
         jams = lookup(decode(messages, JAMS).where(has_speed() & present(*STREET)), self._usual.read(), STREET)
         flagged = jams.where(F.col("speedkmh") < F.col("usual_speed") * self.ratio)
-        self.workspace.append(flagged.to(self.SCHEMA), self.NAME)
+        self.workspace.append(flagged.to(self.SCHEMA), self.name)
 
     def read(self) -> DataFrame:
-        return self.workspace.appended(self.NAME, self.SCHEMA)
+        return self.workspace.appended(self.name, self.SCHEMA)

@@ -37,16 +37,18 @@ class OnTimeCounts(WindowedJob):
     clock and all that is needed to recognise repeats, so batch boundaries change nothing.
     """
 
+    name = "on_time_counts"
+
     def __init__(self, workspace: Workspace, **timing: timedelta):
         super().__init__(workspace, **timing)
         path = workspace.path
-        self.table = KeyedTable(self.spark, path("on_time_counts"), _COUNTS, _GROUP, counters=["count", "late"])
+        self.table = KeyedTable(self.spark, path(self.name), _COUNTS, _GROUP, counters=["count", "late"])
         self.late_messages = AppendTable(self.spark, path("late_messages"), schema_of(JAMS.schema, DELIVERY))
         self._open = AppendTable(self.spark, path("on_time_open"), _OPEN)
 
     def start(self, messages: DataFrame) -> None:
         jams = in_windows(decode(messages, JAMS).where(is_slow()), self.window)
-        self.workspace.each_batch(jams, "on_time_counts", self._process)
+        self.workspace.each_batch(jams, self.name, self._process)
 
     def read(self) -> DataFrame:
         return self.table.read()

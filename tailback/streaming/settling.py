@@ -31,7 +31,7 @@ class SettlingJob(StreamingJob):
     at or before the horizon goes to ``late_rows`` instead of into the results.
     """
 
-    NAME: str
+    name: str
     ROWS: StructType
     RESULT: StructType
 
@@ -40,7 +40,7 @@ class SettlingJob(StreamingJob):
         if lateness <= timedelta(0):
             raise ValueError("lateness must be positive")
         self.lateness = lateness
-        path = workspace.path(self.NAME)
+        path = workspace.path(self.name)
         self.late_rows = AppendTable(self.spark, f"{path}_late", self.ROWS)
         self._carried = AppendTable(self.spark, f"{path}_carried", self.ROWS)
         self._results = AppendTable(self.spark, path, schema_of(self.RESULT, settled=BOOLEAN))
@@ -58,7 +58,7 @@ class SettlingJob(StreamingJob):
         """What later batches need to know of ``rows``, which are all at or before the horizon."""
 
     def start(self, messages: DataFrame) -> None:
-        self.workspace.each_batch(self._select(messages).to(self.ROWS), self.NAME, self._process)
+        self.workspace.each_batch(self._select(messages).to(self.ROWS), self.name, self._process)
 
     def read(self) -> DataFrame:
         """All settled results, and the provisional ones of the newest batch."""
@@ -96,7 +96,7 @@ class StreetEpisodes(SettlingJob):
     The past of an open episode is carried as one row per jam, so a road closed for months stays cheap.
     """
 
-    NAME = "street_episodes"
+    name = "street_episodes"
     ROWS = schema_of(
         text_columns(*STREET, "idjam"), first_seen=TIMESTAMP, timestamp=TIMESTAMP, sightings=LONG, speedkmh=DOUBLE
     )
@@ -124,7 +124,7 @@ class StreetEpisodes(SettlingJob):
 class AccidentMatches(SettlingJob):
     """Joins the two streams: how many slow jams were on an accident's street around the time it was seen."""
 
-    NAME = "accident_matches"
+    name = "accident_matches"
     ROWS = schema_of(text_columns(*STREET, "idalert", "idjam"), timestamp=TIMESTAMP, speedkmh=DOUBLE)
     RESULT = schema_of(text_columns(*STREET, "idalert"), timestamp=TIMESTAMP, slow_jams=LONG, min_speed=DOUBLE)
 
@@ -147,7 +147,7 @@ class JamStateChanges(SettlingJob):
     A jam's last change is carried until the jam has been unseen for ``memory``.
     """
 
-    NAME = "jam_state_changes"
+    name = "jam_state_changes"
     ROWS = schema_of(idjam=STRING, timestamp=TIMESTAMP, speedkmh=DOUBLE, last_seen=TIMESTAMP)
     RESULT = schema_of(idjam=STRING, timestamp=TIMESTAMP, state=STRING, speedkmh=DOUBLE, previous_change=TIMESTAMP)
 

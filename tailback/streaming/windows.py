@@ -20,8 +20,11 @@ from tailback.streaming.workspace import StreamingJob, Workspace
 class WindowedJob(StreamingJob):
     """A job over epoch-aligned windows that close ``lateness`` after their end."""
 
+    name: str
+
     def __init__(self, workspace: Workspace, window: timedelta = COUNT_WINDOW, lateness: timedelta = LATENESS):
         super().__init__(workspace)
+        workspace.pin(self.name, window=window)
         self.window, self.lateness = window, lateness
 
     def _clocked(self, observations: DataFrame) -> DataFrame:
@@ -32,8 +35,8 @@ class RunningAreaCounts(WindowedJob):
     """Counts distinct observations per area and window. Each batch upserts only the counts it raised."""
 
     def __init__(self, workspace: Workspace, kind: RecordKind, **timing: timedelta):
-        super().__init__(workspace, **timing)
         self.kind, self.name = kind, f"{kind.topic}_area_counts"
+        super().__init__(workspace, **timing)
         counts = schema_of(schema_of(delivery_day=DATE), text_columns(*kind.area_keys), count=LONG)
         keys = [*kind.area_keys, "window_start"]
         self.table = KeyedTable(self.spark, workspace.path(self.name), schema_of(counts, WINDOW), keys)
@@ -50,6 +53,9 @@ class RunningAreaCounts(WindowedJob):
         store = partial(self.table.upsert, unique=True)
         self.workspace.each_batch(counts, self.name, store, "update", PROMPT_WATERMARK)
 
+    def read(self) -> DataFrame:
+        return self.table.read()
+
     def updates(self) -> DataFrame:
         """Every running total that was emitted, with the day on which its newest message arrived."""
         return self.table.changes()
@@ -58,7 +64,7 @@ class RunningAreaCounts(WindowedJob):
 class ClosedWindows(WindowedJob):
     """Appends each commune's slow-jam count and lowest speed once its window can no longer change."""
 
-    NAME = "closed_windows"
+    name = "closed_windows"
     SCHEMA = schema_of(schema_of(text_columns(*JAMS.area_keys), count=LONG, min_speed=DOUBLE), WINDOW)
 
     def start(self, messages: DataFrame) -> None:
@@ -71,10 +77,10 @@ class ClosedWindows(WindowedJob):
             .agg(F.count("*").alias("count"), F.min("min_speed").alias("min_speed"))
             .select(*JAMS.area_keys, "count", "min_speed", *window_bounds(self.window))
         )
-        self.workspace.append(figures, self.NAME)
+        self.workspace.append(figures, self.name)
 
     def read(self) -> DataFrame:
-        return self.workspace.appended(self.NAME, self.SCHEMA)
+        return self.workspace.appended(self.name, self.SCHEMA)
 
 
 class SlidingSpeeds(WindowedJob):
@@ -83,7 +89,7 @@ class SlidingSpeeds(WindowedJob):
     The table holds sums, to which each batch adds those of its new readings.
     """
 
-    NAME = "sliding_speeds"
+    name = "sliding_speeds"
     _KEYS = schema_of(text_columns(*COMMUNE), window_start=TIMESTAMP)
     _SUMS = schema_of(sightings=LONG, slow_sightings=LONG, speed_sum=DOUBLE)
 
@@ -92,7 +98,7 @@ class SlidingSpeeds(WindowedJob):
         self.span = panes * self.window
         self.table = KeyedTable(
             self.spark,
-            workspace.path(self.NAME),
+            workspace.path(self.name),
             schema_of(self._KEYS, self._SUMS),
             keys=self._KEYS.fieldNames(),
             counters=self._SUMS.fieldNames(),
@@ -100,7 +106,7 @@ class SlidingSpeeds(WindowedJob):
 
     def start(self, messages: DataFrame) -> None:
         readings = self._clocked(decode(messages, JAMS).where(has_speed())).select("clock", *JAMS.columns)
-        self.workspace.each_batch(first_arrivals(readings, readings.columns), self.NAME, self._add, "update")
+        self.workspace.each_batch(first_arrivals(readings, readings.columns), self.name, self._add, "update")
 
     def read(self) -> DataFrame:
         return self.table.read().select(

@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 
 from tailback.filesystem import Location
 from tailback.functions.times import interval_text
-from tailback.session import is_local, scratch_path, session_settings
+from tailback.session import TIME_STATISTICS, is_local, scratch_path, session_settings
 
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
 BatchHandler = Callable[[DataFrame, str], object]
+# A job's input: one stream, or for the application also one per topic.
+Source = DataFrame | Mapping[str, DataFrame]
 
 
 class Workspace:
@@ -35,7 +37,7 @@ class Workspace:
         self.queries: list[StreamingQuery] = []
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "Workspace":
+    def scratch(cls, spark: SparkSession, label: str) -> Self:
         """A new workspace in the cluster's shared folder."""
         return cls(spark, scratch_path(spark, label))
 
@@ -45,6 +47,13 @@ class Workspace:
     def progress_folder(self, name: str) -> Location:
         return Location(self.spark, self.path(f"_progress/{name}"))
 
+    def pin(self, name: str, **settings: object) -> None:
+        """Record settings that the state of ``name`` depends on, and refuse to resume it with others."""
+        wanted = ", ".join(f"{key}={value}" for key, value in sorted(settings.items()))
+        pinned = (self.progress_folder(name) / "settings").write_if_absent(wanted)
+        if pinned != wanted:
+            raise ValueError(f"{self.path(name)} was started with {pinned}; use a new workspace for {wanted}")
+
     def append(self, stream: DataFrame, name: str) -> None:
         """Start appending a stream to the output ``name``, exactly once, with Spark's file sink."""
         self._start(stream.writeStream.format("parquet").option("path", self.path(name)), name, {})
@@ -110,20 +119,25 @@ class Workspace:
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         writer = writer.option("checkpointLocation", (self.progress_folder(name) / "checkpoint").uri)
-        with session_settings(self.spark, {**self._default_settings(), **settings}):
-            self.queries.append(writer.start())
+        with session_settings(self.spark, {**self._default_settings(), **self._state_partitions(), **settings}):
+            self.queries.append(writer.queryName(self.path(name)).start())
+
+    def _state_partitions(self) -> dict[str, str]:
+        """State partitions are never coalesced, and each opens a store: one machine needs no more than its cores."""
+        if not is_local(self.spark):
+            return {}
+        setting = "spark.sql.shuffle.partitions"
+        return {setting: str(min(int(self.spark.conf.get(setting)), self.spark.sparkContext.defaultParallelism))}
 
     def _default_settings(self) -> dict[str, str]:
         """Settings for new queries, wherever the session has made no choice of its own."""
         defaults = {
+            **TIME_STATISTICS,
             # State is kept on disk rather than on the executors' heaps.
             f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
             f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
             f"{_STREAMING}.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         }
-        if is_local(self.spark):
-            # State partitions are never coalesced, and Spark's 200 would each open a store on this one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         if Location(self.spark, self.root).scheme() == "file":
             # On a mounted disk the default manager starts several processes for every file it renames.
             manager = f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
@@ -139,10 +153,10 @@ class StreamingJob(ABC):
         self.spark = workspace.spark
 
     @abstractmethod
-    def start(self, source: DataFrame) -> None:
+    def start(self, source: Source) -> None:
         """Start the job's queries in its workspace."""
 
-    def run(self, source: DataFrame) -> Self:
+    def run(self, source: Source) -> Self:
         """Start the job and wait for it; raises if any of its queries fails."""
         with self.workspace.running():
             self.start(source)
