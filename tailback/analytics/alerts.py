@@ -3,11 +3,11 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import present
-from tailback.functions.times import MINUTE, millis_between
+from tailback.functions.times import HOUR, MINUTE, millis_between, shift
 from tailback.functions.traffic import has_speed, is_alert_type, is_slow, street_key
 from tailback.operators.groups import lookup, slim
 from tailback.operators.quantiles import interpolated, mean, rank_values
@@ -75,6 +75,27 @@ def incidents(alerts: DataFrame, gap: timedelta = 10 * MINUTE) -> DataFrame:
     return per_group(alerts.where(present(*ALERTS.columns)), keys, partial(merge, small_groups=True), if_hot=merge)
 
 
+def accident_black_spots(alerts: DataFrame, secondary_within: timedelta = HOUR) -> DataFrame:
+    """Per street, its accidents after merging repeated reports, and how many were ``secondary``.
+
+    An accident is secondary if it began at most ``secondary_within`` after the street's previous one
+    was last seen. Incidents of one type lie minutes apart, so the calendar bounds the window.
+    """
+    accidents = incidents(alerts.where(is_alert_type("ACCIDENT")).withColumn("typealert", F.upper("typealert")))
+    previous_end = F.lag("last_seen").over(Window.partitionBy(*STREET, "typealert").orderBy("first_seen"))
+    return (
+        accidents.withColumn("previous_end", previous_end)
+        .groupBy(*STREET)
+        .agg(
+            F.count("*").alias("accidents"),
+            F.sum("alerts").alias("reports"),
+            F.count_if(F.col("first_seen") <= shift("previous_end", secondary_within)).alias("secondary"),
+            F.sum(millis_between("first_seen", "last_seen")).alias("blocked_ms"),
+            F.max("first_seen").alias("latest_accident"),
+        )
+    )
+
+
 def jam_causes(jams: DataFrame, alerts: DataFrame, within: timedelta = 10 * MINUTE) -> DataFrame:
     """Attach to each slow jam the alert, other than a jam report, last seen on its street before it began."""
     onsets = (

@@ -89,6 +89,27 @@ def superseded_records(captures: DataFrame, listener: Listener = LISTENER) -> Da
     )
 
 
+def listing_audit(views: DataFrame, captures: DataFrame) -> DataFrame:
+    """Every view that is listed or visited, with the first ``problem`` that applies, if any.
+
+    The problems are 'unlisted', 'unvisited', 'conflicting_city' and 'listed_twice'.
+    """
+    listed = views.groupBy("url").agg(
+        F.count("*").alias("listings"), (F.min("city") != F.max("city")).alias("conflicting")
+    )
+    visited = captures.groupBy(F.col("page_url").alias("url")).agg(
+        F.count_distinct("visit_id").alias("visits"), F.max("listen_start").alias("last_visit")
+    )
+    problem = (
+        F.when(F.col("listings") == 0, "unlisted")
+        .when(F.col("visits") == 0, "unvisited")
+        .when(F.col("conflicting"), "conflicting_city")
+        .when(F.col("listings") > 1, "listed_twice")
+    )
+    both = listed.join(visited, "url", "full").fillna(0, ["listings", "visits"])
+    return both.select("url", "listings", "visits", "last_visit", problem.alias("problem"))
+
+
 def view_overlap(captures: DataFrame, listener: Listener = LISTENER) -> DataFrame:
     """Pairs of views that report the same jams, with the Jaccard similarity of their jams."""
     members = _jams_of_views(captures, listener)

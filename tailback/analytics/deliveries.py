@@ -1,4 +1,4 @@
-"""How the broker delivered: gaps in offsets, lag, redeliveries and what lateness limits would cost."""
+"""How the broker delivered: load, gaps in offsets, lag, redeliveries and what lateness limits would cost."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -10,13 +10,22 @@ from pyspark.sql import functions as F
 from tailback.analytics.counts import in_windows
 from tailback.defaults import COUNT_WINDOW
 from tailback.functions.columns import fingerprint, floor_div, present, total
-from tailback.functions.times import HOUR, MICROSECOND, MILLISECOND, MINUTE, floor_time, micros, millis_between
+from tailback.functions.times import (
+    HOUR,
+    MICROSECOND,
+    MILLISECOND,
+    MINUTE,
+    floor_time,
+    micros,
+    millis_between,
+    utc_date,
+)
 from tailback.functions.traffic import is_slow
 from tailback.messages import decode_observations, value_bytes
 from tailback.operators.groups import lookup
 from tailback.operators.quantiles import nearest_rank, rank_values
 from tailback.operators.scans import with_previous
-from tailback.schemas import ALERTS, DELIVERY_ORDER, TOPICS
+from tailback.schemas import ALERTS, DELIVERY_ORDER, OBSERVATION, TOPICS
 from tailback.session import materialize
 
 DELAYS = tuple(minutes * MINUTE for minutes in (0, 1, 5, 10, 30, 60, 1440))
@@ -106,6 +115,49 @@ def redeliveries(messages: DataFrame) -> DataFrame:
     )
 
 
+def conflicting_copies(messages: DataFrame) -> DataFrame:
+    """Observations that were delivered in different versions, and the fields in which those differ.
+
+    For these it matters which copy a table keeps. ``slow_disputed`` marks jams that only some
+    of their copies call slow. Fields are compared by their hashes, which needs no sort.
+    """
+    keys = ["topic", "id", "timestamp"]
+    fields = sorted(set(OBSERVATION.fieldNames()) - set(keys))
+    changed = [F.when(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)), name) for name in fields]
+    slow_copies = F.count_if(is_slow())
+    return (
+        decode_observations(messages)
+        .where(present(*keys))
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("copies"),
+            F.concat_ws(",", *changed).alias("changed_fields"),
+            ((slow_copies > 0) & (slow_copies < F.count("*"))).alias("slow_disputed"),
+            millis_between(F.min("arrived_at"), F.max("arrived_at")).alias("spread_ms"),
+        )
+        .where(F.col("changed_fields") != "")
+    )
+
+
+def throughput(messages: DataFrame) -> DataFrame:
+    """Each topic's volume per day and its busiest minute, for sizing the stream's rate limit and the broker."""
+    sums = [F.sum(name).alias(name) for name in ("messages", "value_bytes")]
+    return (
+        messages.groupBy("topic", floor_time("arrived_at", MINUTE).alias("minute"), "partition_no")
+        .agg(F.count("*").alias("messages"), F.sum(value_bytes()).alias("value_bytes"))
+        .groupBy("topic", "minute")
+        .agg(*sums, F.max("messages").alias("in_one_partition"))
+        .groupBy("topic", utc_date("minute").alias("utc_day"))
+        .agg(
+            *sums,
+            F.count("*").alias("active_minutes"),
+            F.min(F.struct(-F.col("messages"), "minute"))["minute"].alias("peak_at"),
+            F.max("messages").alias("peak_per_minute"),
+            F.max("in_one_partition").alias("partition_peak_per_minute"),
+        )
+    )
+
+
 def closing_times(arrivals: DataFrame, delays: Sequence[timedelta], window: timedelta = COUNT_WINDOW) -> DataFrame:
     """Per ``topic``, ``delay_us`` and ``window_start`` with rows: ``closes_at``, null while the window is open.
 

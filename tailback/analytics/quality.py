@@ -28,7 +28,9 @@ def reconcile(store: DataFrame, archive: DataFrame, kind: RecordKind) -> DataFra
     )
 
     def compare(rows: DataFrame) -> DataFrame:
-        versions = rows.groupBy(kind.columns).agg(F.bool_or(stored).alias("stored"), F.bool_or(~stored).alias("archived"))
+        versions = rows.groupBy(kind.columns).agg(
+            F.bool_or(stored).alias("stored"), F.bool_or(~stored).alias("archived")
+        )
         return versions.groupBy(F.col(kind.id_column).alias("id")).agg(
             F.bool_or(stored).alias("stored"),
             F.bool_or(stored & in_archive).alias("agrees"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tailback.functions.columns import is_finite, present, total
 from tailback.functions.times import hour_of_day, iso_weekday, utc_date
 from tailback.functions.traffic import has_length, has_speed, is_slow
-from tailback.operators.groups import slim
+from tailback.operators.groups import lookup, slim
 from tailback.operators.quantiles import interpolated, mean, nearest_rank, rank_distinct_rows
 from tailback.schemas import COMMUNE, STREET
 
@@ -82,6 +82,29 @@ def street_reliability(jams: DataFrame, min_sightings: int = 20) -> DataFrame:
     )
 
 
+def daily_delay(jams: DataFrame) -> DataFrame:
+    """Per commune and day, the time lost in its jams compared with driving each street at its good speed.
+
+    Unlike a mean speed this allows for slow streets being slow anyway, so communes can be compared.
+    Only streets that ``street_reliability`` rates take part, and a standstill has no crossing time.
+    """
+    good_speeds = street_reliability(jams).select(*STREET, "p85_speed")
+    timed = jams.where(present(*STREET, "timestamp") & has_speed() & (F.col("speedkmh") > 0) & has_length())
+    readings = slim(timed, *STREET, "timestamp", "speedkmh", "length").distinct()
+    good_time = F.sum(3.6 * F.col("length") / F.col("p85_speed"))
+    time_taken = F.sum(3.6 * F.col("length") / F.least("speedkmh", "p85_speed"))
+    return (
+        lookup(readings, good_speeds, STREET)
+        .groupBy(*COMMUNE, utc_date("timestamp").alias("utc_day"))
+        .agg(
+            F.count("*").alias("sightings"),
+            ((time_taken - good_time) / F.count("*")).alias("mean_delay_s"),
+            ((time_taken - good_time) / F.sum("length") * 1000).alias("delay_s_per_km"),
+            (time_taken / good_time).alias("travel_time_index"),
+        )
+    )
+
+
 def usual_speeds(jams: DataFrame, min_sightings: int = 10) -> DataFrame:
     """The median speed of each street that has enough readings; of an even number, the lower middle one."""
     return (

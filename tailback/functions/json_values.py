@@ -12,15 +12,7 @@ from tailback.functions.columns import ColumnOrName, as_column, with_column_once
 from tailback.schemas import BOOLEAN, STRING, schema_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
-
-
-def _framed(text: ColumnOrName) -> Column:
-    return F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-
-
-def _holds_one_value(frame: Column) -> Column:
-    items = F.try_variant_get(frame, "$.items", "array<variant>")
-    return F.try_variant_get(frame, "$.complete", "boolean") & (F.size(items) == 1)
+_END = "end of frame"
 
 
 def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, fields: StructType) -> DataFrame:
@@ -31,23 +23,28 @@ def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, fields: Str
     # with either fault are parsed again, to tell which it was.
     well_formed = F.col("_frame.faulty").isNull() | is_json(text)
     record = F.when(F.col("_frame.complete") & (F.size(items) == 1) & well_formed, F.get(items, 0))
-    framed = with_column_once(rows, "_frame", F.from_json(_framed(text), frame_schema, _STRICT))
+    frame_text = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
+    framed = with_column_once(rows, "_frame", F.from_json(frame_text, frame_schema, _STRICT))
     return with_column_once(framed, name, record).drop("_frame")
 
 
-def with_json_value(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
-    """Add a variant, null unless the text is one JSON value."""
-    frame = F.col("_frame")
-    return (
-        with_column_once(rows, "_frame", F.try_parse_json(_framed(text)))
-        .withColumn(name, F.when(_holds_one_value(frame), F.try_variant_get(frame, "$.items[0]", "variant")))
-        .drop("_frame")
-    )
+def with_json_document(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """Add a column for ``json_part`` to read, null unless the text is one JSON value.
+
+    The value stays in its frame, since taking it out of a variant would copy all of it.
+    """
+    frame = F.col(name)
+    return with_column_once(rows, name, _parse_framed(text)).withColumn(name, F.when(_holds_one_value(frame), frame))
+
+
+def json_part(document: ColumnOrName, path: str, sql_type: str) -> Column:
+    """What a document holds at a path such as ``$.jams``; null if that is absent or not of the type."""
+    return F.try_variant_get(document, path.replace("$", "$[0]", 1), sql_type)
 
 
 def is_json(text: ColumnOrName) -> Column:
     """True if the text is one JSON value, else false or null."""
-    return _holds_one_value(F.try_parse_json(_framed(text)))
+    return _holds_one_value(_parse_framed(text))
 
 
 def json_type(sql_type: ColumnOrName) -> Column:
@@ -59,3 +56,11 @@ def json_type(sql_type: ColumnOrName) -> Column:
 def json_number(value: ColumnOrName) -> Column:
     """A variant as a double if it is a JSON number. A cast alone would also take "5" and true."""
     return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), as_column(value).try_cast("double"))
+
+
+def _parse_framed(text: ColumnOrName) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def _holds_one_value(frame: Column) -> Column:
+    return F.try_variant_get(frame, "$[1]", "string") == _END

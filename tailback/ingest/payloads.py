@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import with_column_once
-from tailback.functions.json_values import json_number, with_json_value
+from tailback.functions.json_values import json_number, json_part, with_json_document
 from tailback.functions.times import MILLISECOND, floor_time
 from tailback.messages import observation_fields
 from tailback.schemas import DOUBLE, KINDS, OBSERVATION, TOPICS, Field
@@ -30,7 +30,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     valid = F.col("_payload").isNotNull()
 
     def array(name: str) -> Column:
-        items = F.try_variant_get("_payload", f"$.{name}", "array<variant>")
+        items = json_part("_payload", f"$.{name}", "array<variant>")
         return F.filter(items, lambda item: item.isNotNull() & ~F.is_variant_null(item))
 
     content = {
@@ -38,7 +38,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
         "is_object": valid & F.col("body").rlike(r"\A\s*\{"),
         **{topic: array(topic) for topic in TOPICS},
     }
-    return with_json_value(responses, "_payload", "body").withColumns(content).drop("body", "_payload")
+    return with_json_document(responses, "_payload", "body").withColumns(content).drop("body", "_payload")
 
 
 def element_count(topic: str) -> Column:

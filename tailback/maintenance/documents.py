@@ -1,9 +1,9 @@
 """Document indices that keep the latest whole document per id."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tailback.functions.json_values import with_json_object
+from tailback.functions.json_values import json_part, json_type, with_json_document, with_json_object
 from tailback.schemas import LONG, TABLES, schema_of, text_columns
 from tailback.session import cached
 from tailback.sinks.tables import AppendTable, KeyedTable
@@ -40,3 +40,24 @@ class DocumentIndices:
         """The documents of one index or of all; ``version`` is the number of accepted requests."""
         documents = self._documents.read().select("request_id", "index_name", "doc_id", "body", "version")
         return documents if index_name is None else documents.where(F.col("index_name") == index_name)
+
+
+def field_types(requests: DataFrame) -> DataFrame:
+    """Per index, the JSON types in which each top-level field was sent. Nulls have no type.
+
+    A search index without a declared mapping takes a field's type from its first value, here
+    ``mapped_type``. Later values of another type are coerced, or their documents refused.
+    """
+    fields = json_part("document", "$", "map<string, variant>")
+    order = F.struct("sent_at", "request_id")
+    types = (
+        with_json_document(requests, "document", "body")
+        .select("index_name", "sent_at", "request_id", F.explode(fields).alias("field_name", "value"))
+        .where(~F.is_variant_null("value") & F.col("value").isNotNull())
+        .groupBy("field_name", "index_name", json_type(F.schema_of_variant("value")).alias("json_type"))
+        .agg(F.count("*").alias("requests"), F.min(order).alias("first"))
+    )
+    # JSON has five types besides null, and so this window at most five rows.
+    mapped = F.min_by("json_type", "first").over(Window.partitionBy("index_name", "field_name")).alias("mapped_type")
+    first_sent = F.col("first.sent_at").alias("first_sent")
+    return types.select("index_name", "field_name", "json_type", "requests", first_sent, mapped)

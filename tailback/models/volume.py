@@ -46,8 +46,9 @@ def forecast_volumes(
     observed = F.coalesce(F.col("by_hour")[_slot(24)], F.lit(0))
     expected = F.col("level") * F.lit(share_by_hour)[_slot(24)]
     forecast = F.col("level") * F.lit(rhythm)[_slot(_WEEK)] * (observed + _PRIOR_JAMS) / (expected + _PRIOR_JAMS)
+    coming_hours = F.sequence(F.lit(first).cast("long"), F.lit(first + horizon // HOUR - 1))
     return (
-        communes.withColumn("hour", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(first + horizon // HOUR - 1))))
+        communes.withColumn("hour", F.explode(coming_hours))
         .withColumn("forecast", forecast)
         .join(volumes.where(hour >= first), [*COMMUNE, "hour"], "left")
         .select(

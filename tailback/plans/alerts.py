@@ -74,6 +74,23 @@ SELECT country, commune, streetname, typealert, min(began) AS first_seen, max(en
 FROM numbered GROUP BY country, commune, streetname, typealert, incident"""
 
 
+def accident_black_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each street's accidents, not their reports, and those that followed another within the hour."""
+    return alerts.accident_black_spots(read_archive(spark, data_dir, ALERTS))
+
+
+ACCIDENT_BLACK_SPOTS_SQL = f"""
+WITH alert_archive AS (
+    SELECT * REPLACE ('ACCIDENT' AS typealert) FROM main.alert_archive WHERE upper(typealert) = 'ACCIDENT'),
+accidents AS (
+    SELECT *, lag(last_seen) OVER (PARTITION BY country, commune, streetname ORDER BY first_seen) AS previous_end
+    FROM ({ALERT_INCIDENTS_SQL}))
+SELECT country, commune, streetname, count(*) AS accidents, sum(alerts)::BIGINT AS reports,
+    count(*) FILTER (first_seen <= previous_end + INTERVAL 1 HOUR) AS secondary,
+    sum((epoch_us(last_seen) - epoch_us(first_seen)) // 1000)::BIGINT AS blocked_ms, max(first_seen) AS latest_accident
+FROM accidents GROUP BY ALL"""
+
+
 def jam_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each slow jam the alert last seen on its street just before it began."""
     return alerts.jam_causes(read_archive(spark, data_dir, JAMS), read_archive(spark, data_dir, ALERTS))

@@ -63,7 +63,8 @@ def messages_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the log into valid and bad messages, and list the bad ones with their reason."""
     sorter = MessageSorter(spark, scratch_path(spark, "sorted"))
     sorter.sort(read_log(spark, data_dir), "log")
-    return sorter.quarantined().select("topic", "partition_no", "offset_no", "reason", value_bytes().alias("value_bytes"))
+    size = value_bytes().alias("value_bytes")
+    return sorter.quarantined().select("topic", "partition_no", "offset_no", "reason", size)
 
 
 MESSAGES_QUARANTINE_SQL = f"""
@@ -129,6 +130,45 @@ FROM topic_messages WHERE topic IN ('jams', 'alerts') AND octet_length(value) >
 GROUP BY topic, value HAVING count(*) > 1"""
 
 
+def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find observations whose copies disagree, and name the fields that changed between them."""
+    return deliveries.conflicting_copies(read_log(spark, data_dir))
+
+
+CONFLICTING_REDELIVERIES_SQL = f"""
+WITH {MESSAGES}
+SELECT topic, id, timestamp, count(*) AS copies,
+    concat_ws(',',
+        CASE WHEN count(DISTINCT [commune]) > 1 THEN 'commune' END,
+        CASE WHEN count(DISTINCT [country]) > 1 THEN 'country' END,
+        CASE WHEN count(DISTINCT [length]) > 1 AND topic = 'jams' THEN 'length' END,
+        CASE WHEN count(DISTINCT [speedkmh]) > 1 AND topic = 'jams' THEN 'speedkmh' END,
+        CASE WHEN count(DISTINCT [streetend]) > 1 AND topic = 'jams' THEN 'streetend' END,
+        CASE WHEN count(DISTINCT [streetname]) > 1 THEN 'streetname' END,
+        CASE WHEN count(DISTINCT [typealert]) > 1 AND topic = 'alerts' THEN 'typealert' END) AS changed_fields,
+    count(*) FILTER (topic = 'jams' AND speedkmh < 20) BETWEEN 1 AND copies - 1 AS slow_disputed,
+    (epoch_us(max(arrived_at)) - epoch_us(min(arrived_at))) // 1000 AS spread_ms
+FROM decoded WHERE topic IN ('jams', 'alerts') AND id IS NOT NULL AND timestamp IS NOT NULL
+GROUP BY 1, 2, 3 HAVING changed_fields <> ''"""
+
+
+def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each topic's daily volume and peak rate, to choose a rate limit that keeps up."""
+    return deliveries.throughput(read_table(spark, data_dir, "topic_messages"))
+
+
+TOPIC_THROUGHPUT_SQL = """
+WITH rated AS (
+    SELECT *, count(*) OVER (PARTITION BY topic, began) AS rate,
+        count(*) OVER (PARTITION BY topic, began, partition_no) AS partition_rate
+    FROM (SELECT *, time_bucket(INTERVAL 1 MINUTE, arrived_at) AS began FROM topic_messages))
+SELECT topic, (began AT TIME ZONE 'UTC')::DATE AS utc_day, count(*) AS messages,
+    coalesce(sum(octet_length(value)), 0)::BIGINT AS value_bytes, count(DISTINCT began) AS active_minutes,
+    first(began ORDER BY rate DESC, began) AS peak_at, max(rate) AS peak_per_minute,
+    max(partition_rate) AS partition_peak_per_minute
+FROM rated GROUP BY 1, 2"""
+
+
 def lateness_loss_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many messages the counts would lose under each of several lateness limits."""
     return deliveries.lateness_loss(read_log(spark, data_dir))

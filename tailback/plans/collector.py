@@ -23,6 +23,14 @@ def seeds_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 SEEDS_SCAN_SQL = f"WITH {VIEWS} SELECT * FROM listed"
 
 
+def seeds_required(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the records of the view lists that have both a url and a city, before they are trimmed."""
+    return views.complete_views(seeds_scan(spark, data_dir))
+
+
+SEEDS_REQUIRED_SQL = f"{SEEDS_SCAN_SQL} WHERE url <> '' AND city <> ''"
+
+
 def map_views_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the map views to crawl: the complete records of the CSV lists, trimmed."""
     return views.load_views(read_table(spark, data_dir, "view_lists"))
@@ -37,7 +45,9 @@ def responses_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.select("visit_id", "response_seq", "response_ts", "url").distinct()
 
 
-RESPONSES_FILTER_SQL = f"WITH {RESPONSES} SELECT visit_id, response_seq, response_ts, url FROM ranked WHERE is_candidate"
+RESPONSES_FILTER_SQL = f"""
+WITH {RESPONSES}
+SELECT visit_id, response_seq, response_ts, url FROM ranked WHERE is_candidate"""
 
 
 def responses_last(spark: SparkSession, data_dir: str) -> DataFrame:

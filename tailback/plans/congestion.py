@@ -129,7 +129,8 @@ def peak_concurrent_jams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PEAK_CONCURRENT_JAMS_SQL = f"""
 WITH spans AS (
-    SELECT country, commune, idjam, min(timestamp AT TIME ZONE 'UTC') AS began, max(timestamp AT TIME ZONE 'UTC') AS ended
+    SELECT country, commune, idjam, min(timestamp AT TIME ZONE 'UTC') AS began,
+        max(timestamp AT TIME ZONE 'UTC') AS ended
     FROM jam_archive WHERE {IN_COMMUNE} AND idjam IS NOT NULL AND timestamp IS NOT NULL GROUP BY ALL),
 days AS (SELECT *, unnest(generate_series(began::DATE, ended::DATE, INTERVAL 1 DAY)) AS midnight FROM spans),
 levels AS (
@@ -196,7 +197,8 @@ def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPEED_HISTOGRAM_SQL = """
 WITH binned AS (
-    SELECT country, CASE WHEN speedkmh < 0 THEN -5 ELSE least(floor(speedkmh / 5) * 5, 100) END::INT AS bin_start, 1 AS n
+    SELECT country, CASE WHEN speedkmh < 0 THEN -5 ELSE least(floor(speedkmh / 5) * 5, 100) END::INT AS bin_start,
+        1 AS n
     FROM (SELECT DISTINCT * FROM jam_archive WHERE isfinite(speedkmh))),
 padded AS (FROM binned UNION ALL SELECT country, unnest(range(-5, 105, 5))::INT, 0 FROM binned GROUP BY country)
 SELECT country, bin_start, sum(n)::BIGINT AS sightings, sum(n) / sum(sum(n)) OVER whole AS share,
@@ -216,3 +218,19 @@ SELECT country, commune, streetname, count(*) AS sightings, quantile_cont(speedk
     avg(3.6 * length / speedkmh) FILTER (isfinite(length) AND length > 0) AS mean_crossing_s
 FROM (SELECT DISTINCT * FROM jam_archive WHERE {ON_STREET} AND isfinite(speedkmh) AND speedkmh > 0)
 GROUP BY 1, 2, 3 HAVING count(*) >= 20"""
+
+
+def commune_delay_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much time each commune's jams cost per day, measured against every street's own good speed."""
+    return speeds.daily_delay(read_archive(spark, data_dir, JAMS))
+
+
+COMMUNE_DELAY_INDEX_SQL = f"""
+WITH crossings AS (
+    SELECT country, commune, timestamp, length, 3.6 * length / p85_speed AS good_s,
+        greatest(3.6 * length / speedkmh - good_s, 0) AS delay_s
+    FROM (SELECT DISTINCT * FROM jam_archive) JOIN ({STREET_RELIABILITY_SQL}) USING (country, commune, streetname)
+    WHERE timestamp IS NOT NULL AND isfinite(speedkmh) AND speedkmh > 0 AND isfinite(length) AND length > 0)
+SELECT country, commune, {UTC_DAY} AS utc_day, count(*) AS sightings, avg(delay_s) AS mean_delay_s,
+    1000 * sum(delay_s) / sum(length) AS delay_s_per_km, 1 + sum(delay_s) / sum(good_s) AS travel_time_index
+FROM crossings GROUP BY ALL"""

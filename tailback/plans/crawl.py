@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailback.analytics import crawl
-from tailback.plans.shared_sql import JSON_NUMBERS, RESPONSES
+from tailback.analytics import crawl, maps
+from tailback.ingest.views import load_views
+from tailback.plans.shared_sql import HOUR_START, JSON_NUMBERS, RESPONSES, VIEWS
 from tailback.sources.tables import read_spread, read_table
 
 
@@ -71,6 +72,20 @@ SELECT visit_id, topic AS kind, id, max(response_seq) AS last_seq
 FROM elements WHERE is_candidate AND id IS NOT NULL GROUP BY ALL HAVING NOT bool_or(is_chosen)"""
 
 
+def view_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the view lists with the visits made: views never visited, not listed, or listed more than once."""
+    views = load_views(read_table(spark, data_dir, "view_lists"))
+    return crawl.listing_audit(views, read_table(spark, data_dir, "captures"))
+
+
+VIEW_LIST_AUDIT_SQL = f"""
+WITH {VIEWS}
+SELECT url, count(file_id) AS listings, count(DISTINCT visit_id) AS visits, max(listen_start) AS last_visit,
+    CASE WHEN listings = 0 THEN 'unlisted' WHEN visits = 0 THEN 'unvisited'
+        WHEN count(DISTINCT city) > 1 THEN 'conflicting_city' WHEN listings > 1 THEN 'listed_twice' END AS problem
+FROM (FROM views UNION ALL BY NAME SELECT page_url AS url, visit_id, listen_start FROM captures) GROUP BY url"""
+
+
 def view_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of views that report the same jams, and so cause double sightings."""
     return crawl.view_overlap(read_spread(spark, data_dir, "captures"))
@@ -118,3 +133,24 @@ WITH {RESPONSES}
 SELECT city, country, commune, count(DISTINCT visit_id) AS visits, count(*) AS records,
     count(DISTINCT id) FILTER (topic = 'jams') AS jams, count(DISTINCT id) FILTER (topic = 'alerts') AS alerts
 FROM elements WHERE is_chosen AND is_record GROUP BY ALL"""
+
+
+def traffic_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count jams and alerts per hour and map tile from the feed's coordinates, as the layer behind a heat map."""
+    return maps.tile_counts(maps.located_records(read_table(spark, data_dir, "captures")))
+
+
+TRAFFIC_MAP_TILES_SQL = f"""
+WITH {RESPONSES},
+points AS (
+    SELECT *, unnest(if(topic = 'jams', json_extract(element, '$.path[*]'), [json_extract(element, '$.spot')])) AS point
+    FROM elements WHERE is_chosen AND id IS NOT NULL),
+located AS (
+    SELECT *, CASE WHEN json_type(point, '$.x') IN {JSON_NUMBERS} THEN (point ->> '$.x')::DOUBLE END AS x,
+        CASE WHEN json_type(point, '$.y') IN {JSON_NUMBERS} THEN (point ->> '$.y')::DOUBLE END AS y
+    FROM points)
+SELECT 14 AS zoom, {HOUR_START} AS hour_start, floor((x + 180) / 360 * 16384)::BIGINT % 16384 AS tile_x,
+    floor((1 - asinh(tan(radians(y))) / pi()) / 2 * 16384)::BIGINT AS tile_y,
+    count(DISTINCT id) FILTER (topic = 'jams') AS jams, count(DISTINCT id) FILTER (speedkmh < 20) AS slow_jams,
+    count(DISTINCT id) FILTER (topic = 'alerts') AS alerts
+FROM located WHERE abs(x) <= 180 AND abs(y) <= 85.05 GROUP BY ALL"""

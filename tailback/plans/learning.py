@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailback.models import anomalies, associations, next_speed, persistence, profiles, volume
+from tailback.models import anomalies, associations, clearance, next_speed, persistence, profiles, volume
 from tailback.plans.shared_sql import HOUR_START, ON_STREET
 from tailback.schemas import ALERTS, JAMS
 from tailback.sources.tables import read_archive
@@ -22,6 +22,26 @@ def jam_persistence_model(spark: SparkSession, data_dir: str, cut: datetime = DE
     return persistence.predict_persistence(read_archive(spark, data_dir, JAMS), cut)
 
 
+def jam_clearance_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the chance that a jam is still there after each minute, allowing for those not yet over."""
+    return clearance.clearance_curves(read_archive(spark, data_dir, JAMS))
+
+
+JAM_CLEARANCE_CURVES_SQL = """
+WITH jams AS (
+    SELECT country, min(timestamp) FILTER (speedkmh < 20) IS NOT DISTINCT FROM min(timestamp) AS began_slow,
+        (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) // 60000000 AS age_minutes,
+        max(timestamp) + INTERVAL 10 MINUTE > max(max(timestamp)) OVER () AS is_ongoing
+    FROM jam_archive WHERE idjam IS NOT NULL AND timestamp IS NOT NULL GROUP BY country, idjam),
+ages AS (
+    SELECT country, began_slow, age_minutes, count(*) FILTER (NOT is_ongoing) AS cleared,
+        count(*) FILTER (is_ongoing) AS ongoing, at_risk
+    FROM (SELECT *, count(*) OVER (PARTITION BY country, began_slow ORDER BY age_minutes DESC) AS at_risk FROM jams)
+    GROUP BY ALL)
+SELECT *, product(1 - cleared / at_risk) OVER (PARTITION BY country, began_slow ORDER BY age_minutes) AS survival
+FROM ages"""
+
+
 def commune_jam_forecast(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """Forecast each commune's hourly number of slow jams three days ahead."""
     return volume.forecast_volumes(read_archive(spark, data_dir, JAMS), cut)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tailback.analytics import counts, quality
 from tailback.maintenance import archives, stores
-from tailback.maintenance.documents import DocumentIndices
+from tailback.maintenance.documents import DocumentIndices, field_types
 from tailback.operators.groups import stack
-from tailback.plans.shared_sql import IS_JSON, MESSAGES, UTC_DAY, WINDOW_BOUNDS
+from tailback.plans.shared_sql import IS_JSON, JSON_NUMBERS, MESSAGES, UTC_DAY, WINDOW_BOUNDS
 from tailback.schemas import ALERTS, JAMS, KINDS, TOPICS
 from tailback.session import scratch_path
 from tailback.sinks.tables import AppendTable
@@ -61,9 +61,29 @@ WINDOW document AS (PARTITION BY index_name, doc_id, CASE WHEN doc_id IS NULL TH
 QUALIFY row_number() OVER (document ORDER BY sent_at DESC, request_id DESC) = 1"""
 
 
+def index_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the fields that reach an index in more than one JSON type, and which type its mapping took."""
+    return field_types(read_spread(spark, data_dir, "index_requests"))
+
+
+INDEX_FIELD_TYPES_SQL = f"""
+WITH accepted AS MATERIALIZED (
+    FROM index_requests WHERE CASE WHEN {IS_JSON.format("body")} THEN json_type(body) = 'OBJECT' END),
+fields AS (
+    SELECT index_name, key AS field_name, sent_at, request_id,
+        CASE WHEN type IN {JSON_NUMBERS} THEN 'number' WHEN type = 'VARCHAR' THEN 'string' ELSE lower(type) END
+            AS json_type
+    FROM accepted, json_each(body) WHERE type <> 'NULL'),
+mapped AS (
+    SELECT *, first(json_type) OVER (PARTITION BY index_name, field_name ORDER BY sent_at, request_id) AS mapped_type
+    FROM fields)
+SELECT index_name, field_name, json_type, count(*) AS requests, min(sent_at) AS first_sent, mapped_type
+FROM mapped GROUP BY ALL"""
+
+
 def archive_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topics into copies of the archives, adding only the observations that they lack."""
-    copies = [AppendTable(spark, scratch_path(spark, f"{kind.name}-archive"), kind.schema) for kind in KINDS]
+    copies = [AppendTable(spark, scratch_path(spark, kind.archive_name), kind.schema) for kind in KINDS]
     for kind, copy in zip(KINDS, copies):
         copy.append(read_archive(spark, data_dir, kind), "copy")
     return archives.catch_up(*copies, read_log(spark, data_dir))
@@ -100,7 +120,7 @@ FROM archived WHERE timestamp IS NOT NULL AND (topic = 'alerts' OR speedkmh < 20
 def archive_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archives as messages again, and read back each one's id, time, keys and text."""
     topics = FileTopics(spark, scratch_path(spark, "topics"))
-    jams, alerts = read_spread(spark, data_dir, "jam_archive"), read_spread(spark, data_dir, "alert_archive")
+    jams, alerts = (read_spread(spark, data_dir, kind.archive_name) for kind in KINDS)
     archives.republish(jams, alerts, topics, "archives")
     published = topics.read(*TOPICS).select("topic", F.col("value").cast("string"))
     fields = F.from_json("value", "map<string, string>")

@@ -5,6 +5,7 @@ Everything here, the corrupted JSON and CSV included, is made up for the tests.
 
 import json
 from datetime import UTC, datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 from random import Random
 
@@ -25,7 +26,8 @@ STREETS = ["Río"] * 6 + ["Rio", "RÍO", "Río", " Río ", "Ríos", "Sur", "Su
 SPEEDS = [0.0, 1.5, 4.0, 5.0, 7.25, 11.0, 12.5, 15.0, 19.99] * 2 + [20.0, 35.0, 100.0, 290.0, -1.0, None]
 LENGTHS = [80.0, 250.5, 900.0, 48000.5] * 3 + [0.0, -3.0, None]
 ALERT_TYPES = ["ACCIDENT", "ACCIDENT", "accident", "JAM", "jam", "HAZARD", " POLICE ", "road_closed", "", " ", None]
-BROKEN_JSON = [None, "", " ", "null", "0", "false", '""', "7", "true", "[]", "{}", "<html>", '{"jams":[', "{} x", "{'a':1}"]
+JSON_SCALARS = ["null", "0", "false", '""', "7", "true"]
+BROKEN_JSON = [None, "", " ", *JSON_SCALARS, "[]", "{}", "<html>", '{"jams":[', "{} x", "{'a':1}"]
 
 
 def at(minutes: float = 0, micros: int = 0) -> datetime:
@@ -50,6 +52,15 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def mutated(random: Random, json_text: str) -> str:
+    """The text with one or two characters dropped, added or replaced."""
+    text = list(json_text)
+    for _ in range(random.randint(1, 2)):
+        position = random.randrange(len(text))
+        text[position : position + random.randint(0, 1)] = random.choice(["", *'{}[]",:\\ 0e-x\t'])
+    return "".join(text)
+
+
 def message_text(kind: RecordKind, row: dict) -> str:
     fields = {field.message_key: row[field.column] for field in kind.fields if row.get(field.column) is not None}
     time = {"timestamp": row["timestamp"].isoformat()} if row.get("timestamp") else {}
@@ -107,7 +118,7 @@ def _messages(random: Random, tables: dict[str, list[dict]]) -> list[dict]:
     for _ in range(1500):
         kind = random.choice([JAMS, JAMS, ALERTS])
         arrival = at(random.choice([16.5, 17, 20, 21, 22]) * 24 * 60 + random.randrange(-30, 30, 5))
-        delay = random.choice([0, 0, 0, 5, -5]) if arrival >= at(21 * 24 * 60) else random.choice([0, 0, 5, 15, 20, 2000])
+        delay = random.choice([0, 0, 0, 5, -5] if arrival >= at(21 * 24 * 60) else [0, 0, 5, 15, 20, 2000])
         time = arrival - timedelta(minutes=delay, microseconds=random.choice([0, 0, 1, -1]))
         time = random.choices([time, None, datetime(1970, 1, 1, tzinfo=UTC)], [95, 3, 2 * (arrival < at(17 * 1440))])[0]
         old = random.choice(tables[f"{kind.name}_archive"])
@@ -122,10 +133,19 @@ def _messages(random: Random, tables: dict[str, list[dict]]) -> list[dict]:
     return messages
 
 
+def _geometries() -> list[dict]:
+    points = [{"x": x, "y": y} for x, y in [(0, 0), (-0.001, 0.001), (180, 85), (-180, 85), (10.5, 89), ("1", 2)]]
+    points += [None, {"x": 1}, 7]
+    located = [{"path": points[start : start + 3], "spot": point} for start, point in enumerate(points)]
+    return [*located, {}, {"path": points[0], "spot": points}]
+
+
 def _captures(random: Random) -> list[dict]:
+    geometries = cycle(_geometries())
+
     def records(kind: RecordKind) -> object:
         rows = [observation(random, kind, NOON + timedelta(days=random.randrange(9))) for _ in range(4)]
-        objects = [{field.feed_key: row[field.column] for field in kind.fields} for row in rows]
+        objects = [{field.feed_key: row[field.column] for field in kind.fields} | next(geometries) for row in rows]
         odd = [None, 7, '{"id":1}', [{"id": 1}], {}, {"id": 1, "speedKMH": "4", "length": True, "Id": {"id": []}}]
         return random.choices([random.choices(objects * 3 + odd, k=random.randrange(6)), objects[0]], [9, 1])[0]
 

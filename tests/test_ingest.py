@@ -2,20 +2,23 @@
 
 import csv
 import io
+import json
 from datetime import timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tailback.analytics.crawl import visit_outcomes
 from tailback.ingest.collector import feed_observations, publish_captures, publish_listed_views
+from tailback.ingest.payloads import parse_bodies
 from tailback.ingest.responses import Listener
 from tailback.ingest.views import load_views
 from tailback.plans import collector
 from tailback.schemas import TABLES, TOPICS
 from tailback.sources.tables import read_table, read_view_files
 from tailback.sources.topics import FileTopics
-from tests.awkward_data import NOON, frame
+from tests.awkward_data import NOON, frame, mutated
 from tests.compare import assert_same_rows, connect, rows_of
 
 FEED = "https://map.example/api/georss"
@@ -66,13 +69,29 @@ def test_a_visit_takes_its_last_feed_response_and_never_falls_back(spark):
     assert_same_rows(visit_outcomes(frame(spark, TABLES["captures"], captures)), expected)
 
 
+def test_mutated_bodies_are_usable_when_pythons_parser_finds_data(spark):
+    random = Random(0)
+    originals = ['{"jams":[{"id":1},null,"a"],"alerts":[]}', '[1,"x"]', '"a"', "10", "-0.0", "null"]
+    bodies = [mutated(random, random.choice(originals)) for _ in range(4000)]
+
+    def has_data(body):
+        try:
+            return json.loads(body) not in (None, False, "")
+        except ValueError:
+            return False
+
+    parsed = parse_bodies(frame(spark, "text string, body string", [(body, body) for body in bodies]))
+    assert_same_rows(parsed.select("text", "usable"), [(body, has_data(body)) for body in bodies])
+
+
 def test_the_listener_is_configurable(spark):
     captures = frame(spark, TABLES["captures"], [response(1, 1, "a"), response(1, 20, "b", url="/v2/feed")])
     assert Listener("/v2/", timedelta(seconds=30)).chosen(captures).first().body == "b"
 
 
 def test_odd_elements_lose_nothing_but_themselves(spark):
-    body = '{"jams":[{"id":1,"speedKMH":"5","length":2},null,7,"{\\"id\\":9}",{"id":"x","city":"Sur"}],"alerts":{"id":1}}'
+    jams = [{"id": 1, "speedKMH": "5", "length": 2}, None, 7, '{"id":9}', {"id": "x", "city": "Sur"}]
+    body = json.dumps({"jams": jams, "alerts": {"id": 1}})
     found = feed_observations(frame(spark, TABLES["captures"], [response(1, 1.0019, body)]))
     stamp = NOON + timedelta(seconds=1.001)
     expected = [("1", None, None, 2.0), (None,) * 4, (None,) * 4, ("x", "Sur", None, None)]

@@ -9,7 +9,7 @@ import pytest
 from tailback.messages import as_observations, as_text, decode, encode, validate
 from tailback.plans import broker, stores
 from tailback.schemas import ALERTS, JAMS, KINDS, MESSAGE
-from tests.awkward_data import INF, NAN, NOON, frame
+from tests.awkward_data import INF, NAN, NOON, frame, mutated
 from tests.compare import assert_same_rows, connect, rows_of
 
 
@@ -49,13 +49,7 @@ def test_mutated_messages_decode_as_pythons_parser_says(spark):
         '{"speedKmh":1.5,"x":[1,{"y":null}],"commune":"a\\nb","length":[2,{"z":3}],"idJam":"k"}',
         '{"idJam":"k","length":{"a":[true]},"commune":{"b":[1]},"speedKmh":"7"}',
     ]
-    values = []
-    for _ in range(6000):
-        text = list(random.choice(originals))
-        for _ in range(random.randint(1, 2)):
-            position = random.randrange(len(text))
-            text[position : position + random.randint(0, 1)] = random.choice(["", *'{}[]",:\\ 0e-x\t'])
-        values.append("".join(text))
+    values = [mutated(random, random.choice(originals)) for _ in range(6000)]
 
     def expected(text):
         try:
@@ -65,8 +59,8 @@ def test_mutated_messages_decode_as_pythons_parser_says(spark):
         speed = record.get("speedKmh")
         return record.get("idJam"), float(speed) if type(speed) in (int, float) else None
 
-    wrong = [(text, got) for text, got in zip(values, decoded(spark, values, "idjam", "speedkmh")) if got != expected(text)]
-    assert wrong == []
+    results = zip(values, decoded(spark, values, "idjam", "speedkmh"))
+    assert [(text, got) for text, got in results if got != expected(text)] == []
 
 
 def test_times_are_utc_unless_they_have_an_offset(spark):

@@ -9,6 +9,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tailback.models.anomalies import score_hours
+from tailback.models.clearance import clearance_curves
 from tailback.models.next_speed import forecast_speeds
 from tailback.models.persistence import predict_persistence
 from tailback.models.profiles import cluster_streets
@@ -52,7 +53,8 @@ def test_every_later_sighting_gets_a_speed(spark, tables_dir):
 def test_the_speed_forecast_beats_the_mean_and_the_previous_speed(spark, data_dir):
     result = learning.jam_speed_forecast(spark, data_dir)
     previous, actual, predicted = columns(result, "previous_speed", "actual_speed", "predicted_speed")
-    [(mean,)] = rows_of(connect(data_dir).sql(f"{SIGHTINGS} SELECT avg(actual_speed) FROM sightings WHERE timestamp < '{CUT}'"))
+    training_mean = f"{SIGHTINGS} SELECT avg(actual_speed) FROM sightings WHERE timestamp < '{CUT}'"
+    [(mean,)] = rows_of(connect(data_dir).sql(training_mean))
     assert np.abs(predicted - actual).mean() <= 0.65 * np.abs(mean - actual).mean()
     assert np.square(predicted - actual).mean() < np.square(previous - actual).mean()
 
@@ -110,13 +112,15 @@ def test_later_rows_do_not_change_a_prediction(spark, data_dir, model, time, out
 
 def test_rows_after_the_cut_do_not_change_the_volume_forecast(spark, data_dir):
     jams = read_archive(spark, data_dir, JAMS)
-    assert_same_rows(*(forecast_volumes(rows, CUT).drop("actual") for rows in (jams, jams.where(F.col("timestamp") < CUT))))
+    earlier = jams.where(F.col("timestamp") < CUT)
+    assert_same_rows(*(forecast_volumes(rows, CUT).drop("actual") for rows in (jams, earlier)))
 
 
 @pytest.mark.parametrize("history", [[], [-90, -89], [-90, -89, -88]])
 def test_models_cope_with_next_to_no_history(spark, history):
     times = [("old", minute) for minute in history] + [("new", 0), ("new", 1)]
-    jams = frame(spark, JAMS.schema, [{"idjam": name, "speedkmh": 5.0, "timestamp": at(minute)} for name, minute in times])
+    rows = [{"idjam": name, "speedkmh": 5.0, "timestamp": at(minute)} for name, minute in times]
+    jams = frame(spark, JAMS.schema, rows)
     assert forecast_speeds(jams, at(0)).first().predicted_speed == pytest.approx(5.0)
     assert 0 < predict_persistence(jams, at(0)).first().probability < 1
 
@@ -157,6 +161,20 @@ def test_an_hour_is_judged_by_its_own_streets_normal(spark):
     assert_same_rows(flagged, [("highway", at(7 * 60), "speed"), ("alley", at(9 * 60), "alert_count")])
 
 
+def test_an_alert_type_that_a_street_never_has_stands_out(spark):
+    alerts = [(str(hour), "Alto", "XA", "JAM" if hour else " accident", "alley", at(60 * hour)) for hour in range(300)]
+    scores = score_hours(frame(spark, JAMS.schema, []), frame(spark, ALERTS.schema, alerts))
+    flagged = scores.where("needs_review").select("hour_start", "reason", "rarest_alert")
+    assert rows_of(flagged) == [(at(0), "alert_type", "ACCIDENT")]
+
+
+def test_a_jam_that_may_still_go_on_does_not_count_as_cleared(spark):
+    spans = {"short": (0, 1), "ongoing": (98, 100), "long": (0, 5), "longer": (0, 9)}
+    rows = [{"idjam": name, "timestamp": at(minute)} for name, span in spans.items() for minute in span]
+    curve = clearance_curves(frame(spark, JAMS.schema, rows)).select("age_minutes", "at_risk", "survival")
+    assert_same_rows(curve, [(1, 4, 0.75), (2, 3, 0.75), (5, 2, 0.375), (9, 1, 0.0)])
+
+
 def test_every_street_hour_gets_a_finite_score_and_few_need_review(spark, tables_dir):
     result = learning.unusual_traffic_scores(spark, tables_dir)
     hours = f"""

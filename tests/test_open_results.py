@@ -54,7 +54,8 @@ def test_edits_count_in_code_points_anywhere_in_a_name(spark):
 
 def test_the_view_cover_is_complete_and_has_no_spare_view(spark, tables_dir):
     connection = connect(tables_dir)
-    seen = f"WITH {RESPONSES} SELECT DISTINCT page_url, id FROM elements WHERE is_feed AND topic = 'jams' AND id NOTNULL"
+    seen = f"""WITH {RESPONSES}
+        SELECT DISTINCT page_url, id FROM elements WHERE is_feed AND topic = 'jams' AND id NOTNULL"""
     pairs, result = rows_of(connection.sql(seen)), rows_of(crawl.view_cover(spark, tables_dir))
     sizes = Counter(view for view, _ in pairs)
     views = rows_of(connection.sql("SELECT DISTINCT page_url FROM captures"))
@@ -80,8 +81,8 @@ def test_distinct_jam_estimates_are_close(spark, tables_dir):
 
 
 def test_a_sketch_stays_small_for_many_jams(spark):
-    columns = {"idjam": F.col("id").cast("string"), "country": F.lit("XA"), "commune": F.lit(""), "timestamp": F.lit(NOON)}
-    sketches = daily_jam_sketches(spark.range(500_000).withColumns(columns))
+    one_day = {"country": F.lit("XA"), "commune": F.lit(""), "timestamp": F.lit(NOON)}
+    sketches = daily_jam_sketches(spark.range(500_000).selectExpr("string(id) AS idjam").withColumns(one_day))
     assert len(sketches.first().sketch) < 17_000
     assert distinct_jam_estimates(sketches).first().jams_estimate == pytest.approx(500_000, rel=0.03)
 

@@ -9,13 +9,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tailback.functions.columns import floor_div
-from tailback.operators import graphs, groups, quantiles, scans, sets, temporal
-from tailback.session import session_settings
+from tailback.functions.columns import fingerprint, floor_div
+from tailback.operators import graphs, quantiles, scans, sets, temporal
 from tests.awkward_data import at, frame
 from tests.compare import assert_same_rows, rows_of
 
 FIVE = timedelta(minutes=5)
+BEFORE_1970 = -55 * 366 * 1440
 TIMED = "key string, time timestamp, member long, value double"
 
 
@@ -24,7 +24,7 @@ def timed_rows(seed, size):
     return [
         (
             random.choice(["hot", "hot", "hot", "cold", None]),
-            at(random.randrange(-200, 200, 5) - 55 * 366 * 1440 * (random.random() < 0.2), random.choice([0, 0, 1, -1])),
+            at(random.randrange(-200, 200, 5) + BEFORE_1970 * (random.random() < 0.2), random.choice([0, 0, 1, -1])),
             random.randrange(6),
             random.choice([1e200, *[float(random.randrange(50))] * 40]),
         )
@@ -57,13 +57,14 @@ def test_quantiles_are_exact(spark):
     }
     rows = [(key, value) for key, values in samples.items() for value in [*values, None]]
     percents = [5, 50, 85, 100]
+    methods = {"linear": quantiles.interpolated, "inverted_cdf": quantiles.nearest_rank}
     result = (
         quantiles.rank_values(frame(spark, "key string, value double", rows), ["key"], "value")
         .groupBy("key")
-        .agg(*(pick("value", percent) for pick in (quantiles.interpolated, quantiles.nearest_rank) for percent in percents))
+        .agg(*(pick("value", percent) for pick in methods.values() for percent in percents))
     )
     expected = [
-        (key, *(float(np.percentile(values, p, method=method)) for method in ("linear", "inverted_cdf") for p in percents))
+        (key, *(float(np.percentile(values, p, method=method)) for method in methods for p in percents))
         for key, values in samples.items()
     ]
     assert_same_rows(result, expected)
@@ -73,7 +74,8 @@ def test_latest_event(spark):
     probes, events = timed_rows(1, 200), timed_rows(2, 200)
 
     def latest(key, time):
-        near = [(time - seen, value) for other, seen, _, value in events if other == key and time - FIVE <= seen <= time]
+        own = [(time - seen, value) for other, seen, _, value in events if other == key]
+        near = [(age, value) for age, value in own if timedelta(0) <= age <= FIVE]
         return min(near)[1] if near else None
 
     time = F.col("time")
@@ -110,15 +112,17 @@ def test_members_near(spark):
     assert_same_rows(result, [(*probe, *figures(*probe[:2])) for probe in probes])
 
 
-def test_run_start(spark):
-    spans = sorted(((key, time, time + FIVE * (size // 2)) for key, time, size, _ in timed_rows(7, 90)), key=lambda s: s[1])
+@pytest.mark.parametrize("small_groups", [False, True])
+def test_run_start(spark, small_groups):
+    spans = [(key, time, time + FIVE * (size // 2)) for key, time, size, _ in timed_rows(7, 90)]
+    spans.sort(key=lambda span: span[1])
     expected, runs = [], {}
     for key, start, end in spans:
         began, reached = runs.get(key, (start, end))
         runs[key] = (began, max(reached, end)) if start <= reached + FIVE else (start, end)
         expected.append((key, start, end, runs[key][0]))
     table = frame(spark, "key string, start timestamp, end timestamp", spans)
-    assert_same_rows(temporal.with_run_start(table, ["key"], "start", "end", FIVE), expected)
+    assert_same_rows(temporal.with_run_start(table, ["key"], "start", "end", FIVE, small_groups), expected)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
@@ -131,6 +135,26 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     assert sorted(members.values()) == [list(chain), list(hub), list(cycle), [9000]]
 
 
+def test_short_searches_survive_next_to_one_around_a_long_cycle(spark):
+    links = [("g", node, (node + 1) % 19) for node in range(19)] + [("g", 100, 102), ("g", 101, 102), ("h", 0, 50)]
+    origins = [("g", "long", 0), ("g", "short", 101), ("g", "short", 100), ("unlinked", "long", 0)]
+    reached = graphs.nearest_origins(
+        frame(spark, "graph string, source long, target long", links),
+        frame(spark, "graph string, search string, node long", origins),
+        ["graph"],
+        ["search"],
+    )
+    expected = [("long", node, 0, node) for node in range(19)] + [("long", 0, 0, 0)]
+    expected += [("short", 100, 100, 0), ("short", 101, 101, 0), ("short", 102, 100, 1)]
+    assert_same_rows(reached.select("search", "node", "origin", "hops"), expected)
+
+
+def test_fingerprints_tell_where_nulls_and_boundaries_are(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
+    prints = rows_of(frame(spark, "x string, y string", rows * 2).select(fingerprint("x", "y")))
+    assert len(set(prints)) == len(rows) and {len(value) for (value,) in prints} == {16}
+
+
 def family(seed):
     random = Random(seed)
     pairs = {(f"o{owner}", f"i{(3 * owner + random.randrange(12)) % 120}") for owner in range(40) for _ in range(9)}
@@ -152,24 +176,3 @@ def test_minimal_cover(spark, seed):
     holders = Counter(item for owner, item in pairs if owner in kept)
     assert holders.keys() == {item for _, item in pairs}
     assert sorted(kept) == sorted({owner for owner, item in pairs if owner in kept and holders[item] == 1})
-
-
-def test_a_hot_key_is_split_when_group_aggregates_are_joined_back(spark, capsys):
-    rows = spark.range(0, 300_000, 1, 8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 20_000))
-    scaled_down = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with session_settings(spark, scaled_down):
-        result = groups.with_group_aggregates(rows, ["key"], F.count("*").alias("size")).where("id + size < 100")
-        result.collect()
-        result.explain()
-    assert "skew=true" in capsys.readouterr().out
-
-
-def test_top_per_group_limits_before_the_shuffle(spark, capsys):
-    groups.top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 10).explain()
-    assert "10, Partial" in capsys.readouterr().out

@@ -74,8 +74,9 @@ def test_a_failed_upsert_leaves_the_table_whole_and_can_be_repeated(spark, tmp_p
     table = KeyedTable(spark, tmp_path, ROW, ["key"])
     table.upsert(frame(spark, ROW, [("0", 0, "kept", 1)]), "first")
     rows = spark.range(0, 40, 1, 8).select(F.col("id").cast("string").alias("key"), F.col("id").alias("time"))
+    failing = rows.withColumn("text", F.when(rows.time == 39, F.raise_error("disk on fire")))
     with pytest.raises(Exception, match="disk on fire"):
-        table.upsert(rows.withColumn("text", F.when(rows.time == 39, F.raise_error("disk on fire"))), "next", unique=True)
+        table.upsert(failing, "next", unique=True)
     assert rows_of(table.read()) == [("0", 0, "kept", 1)]
     table.upsert(rows, "next")
     assert table.read().count() == 40

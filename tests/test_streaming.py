@@ -104,7 +104,10 @@ JOBS = {
     "on_time": (lambda space, _: OnTimeCounts(space), live.STREAM_COUNTS_ON_TIME_SQL),
     "latest": (lambda space, folder: table_feed(space, folder, False), application.JAMS_LATEST_UPSERT_SQL),
     "history": (lambda space, folder: table_feed(space, folder, True), application.JAMS_HISTORY_MERGE_SQL),
-    "new": (lambda space, folder: NewAlerts(space, read_store(space.spark, folder, ALERTS)), live.STREAM_NEW_ALERTS_SQL),
+    "new": (
+        lambda space, folder: NewAlerts(space, read_store(space.spark, folder, ALERTS)),
+        live.STREAM_NEW_ALERTS_SQL,
+    ),
     "usual": (
         lambda space, folder: SlowerThanUsual(space, read_archive(space.spark, folder, JAMS)),
         live.STREAM_SPEED_VS_USUAL_SQL,
@@ -168,7 +171,8 @@ def test_only_the_counts_drop_late_rows_and_only_slow_jams_move_time(rig):
 
 def test_a_random_id_is_the_same_in_all_three_outputs(rig):
     settings = JobSettings(random_ids=True)
-    job = rig.run(lambda space: TrafficApplication(space, settings, [JAMS]), jams(("a", 1, 5), ("a", 1, 5))).jobs["jams"]
+    app = rig.run(lambda space: TrafficApplication(space, settings, [JAMS]), jams(("a", 1, 5), ("a", 1, 5)))
+    job = app.jobs["jams"]
     raw, table, counts = (sorted(rows_of(part.read().select("idjam"))) for part in (job.raw, job.table, job.statistics))
     assert raw == table == counts and len(set(raw)) == 2
 
@@ -176,7 +180,11 @@ def test_a_random_id_is_the_same_in_all_three_outputs(rig):
 @pytest.mark.parametrize(
     ("plan", "kind", "sql"),
     [
-        (application.jams_job_random_ids, JAMS, f"SELECT {JAM_COLUMNS.removeprefix('idjam,')} FROM jams WHERE speedkmh < 20"),
+        (
+            application.jams_job_random_ids,
+            JAMS,
+            f"SELECT {JAM_COLUMNS.removeprefix('idjam,')} FROM jams WHERE speedkmh < 20",
+        ),
         (
             application.alerts_job_random_ids,
             ALERTS,
@@ -231,7 +239,8 @@ def test_starting_from_the_latest_offsets_skips_only_once(rig):
 
 
 def test_copies_are_removed_across_batches_and_restarts(spark, rig, tables_dir):
-    delivered = f"WITH {MESSAGES} SELECT topic, id, timestamp, partition_no, offset_no FROM decoded WHERE topic IN {TOPICS}"
+    delivered = f"""WITH {MESSAGES}
+        SELECT topic, id, timestamp, partition_no, offset_no FROM decoded WHERE topic IN {TOPICS}"""
     messages = set(rows_of(connect(tables_dir).sql(delivered)))
     at_once = live.stream_dedup(spark, tables_dir)
     for result in (at_once, rig.run(Deduplicator, *in_pieces(spark, tables_dir, 3)).read().select(at_once.columns)):
