@@ -10,7 +10,8 @@ from tailback.sinks.tables import KeyedTable
 
 
 def register(commands: options.Commands) -> None:
-    commands.add("list", list_plans)
+    parser = commands.add("list", list_plans)
+    parser.add_argument("--markdown", action="store_true", help="print the list as a document")
 
     parser = commands.add("run", run, options.output_options)
     parser.add_argument("plan", choices=sorted(catalog()), metavar="PLAN", help="one of those that 'list' prints")
@@ -23,10 +24,13 @@ def register(commands: options.Commands) -> None:
 
 def list_plans(arguments: Namespace) -> None:
     """List the plans that 'run' knows."""
+    if arguments.markdown:
+        print("# Plans\n\nRun one with `tailback run PLAN --data FOLDER`, or call it with a session and that folder.")
     for module, plans in groupby(catalog().values(), inspect.getmodule):
-        print(_summary(module))
+        print(f"\n## {module.__name__}\n\n{_summary(module)}\n" if arguments.markdown else _summary(module))
         for plan in plans:
-            print(f"  {plan.__name__:28}{_summary(plan)}")
+            name = f"- `{plan.__name__}`: " if arguments.markdown else f"  {plan.__name__:28}"
+            print(name + _summary(plan))
 
 
 def run(arguments: Namespace) -> None:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from pathlib import Path
 
 import pytest
 
@@ -120,6 +121,11 @@ def test_index_requests_are_applied_once(command, awkward_dir, tmp_path):
         assert_matches_sql(documents, stores.DOCUMENTS_UPSERT_SQL, awkward_dir)
 
 
+def test_the_documented_plans_are_up_to_date(command, capsys):
+    command("list", markdown=True)
+    assert capsys.readouterr().out == (Path(__file__).parents[1] / "docs" / "plans.md").read_text()
+
+
 def test_plans_and_statements_are_printed(command, capsys):
     command("list")
     assert set(catalog()) <= set(capsys.readouterr().out.split())
