@@ -245,43 +245,30 @@ def surges(jams: DataFrame, days: int = 7, factor: int = 3, min_jams: int = 5) -
 def dashboard(jams: DataFrame, alerts: DataFrame) -> DataFrame:
     """Jams and alerts side by side per commune and hour."""
     readings = slim(in_hours(jams), *_COMMUNE_HOUR, "idjam", "speedkmh")
-    jam_figures = per_group(readings, _COMMUNE_HOUR, _hourly_jam_figures)
-    alert_figures = per_group(in_hours(alerts), _COMMUNE_HOUR, _hourly_alert_figures)
-    return (
-        stack(jam_figures, alert_figures)
-        .groupBy(*_COMMUNE_HOUR)
-        .agg(
-            total("jams").alias("jams"),
-            total("slow_jams").alias("slow_jams"),
-            F.max("mean_speed").alias("mean_speed"),
-            total("alerts").alias("alerts"),
-            F.min("ranking")["typealert"].alias("top_alert_type"),
-        )
-    )
+    # An alert may change its type. It is counted under each of them, and once more under null for the total.
+    counted_under = F.explode(F.array("typealert", F.lit(None))).alias("typealert")
+    reports = in_hours(alerts).select(*_COMMUNE_HOUR, "idalert", counted_under)
+    return per_group(stack(readings, reports), _COMMUNE_HOUR, _hourly_figures)
 
 
-def _hourly_jam_figures(jams: DataFrame) -> DataFrame:
+def _hourly_figures(sightings: DataFrame) -> DataFrame:
     speed = F.when(has_speed(), F.col("speedkmh"))
+    commonest_first = F.when(present("typealert") & (F.col("alerts") > 0), F.struct(-F.col("alerts"), "typealert"))
     return (
-        jams.distinct()
-        .groupBy(*_COMMUNE_HOUR, "idjam")
-        .agg(F.bool_or(is_slow()).alias("is_slow"), F.sum(speed).alias("speed_sum"), F.count(speed).alias("speeds"))
+        sightings.distinct()
+        .groupBy(*_COMMUNE_HOUR, "typealert", "idjam")
+        .agg(
+            F.bool_or(is_slow()).alias("is_slow"),
+            F.sum(speed).alias("speed_sum"),
+            F.count(speed).alias("speeds"),
+            F.count("idalert").alias("alerts"),
+        )
         .groupBy(*_COMMUNE_HOUR)
         .agg(
             F.count("idjam").alias("jams"),
             F.count_if(present("idjam") & F.col("is_slow")).alias("slow_jams"),
             F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_speed"),
+            total("alerts", F.col("typealert").isNull()).alias("alerts"),
+            F.min(commonest_first)["typealert"].alias("top_alert_type"),
         )
     )
-
-
-def _hourly_alert_figures(alerts: DataFrame) -> DataFrame:
-    """A row with the hour's ``alerts``, and one per type with a ``ranking`` that is least for the commonest."""
-    typed = alerts.select(*_COMMUNE_HOUR, "idalert", "typealert").distinct()
-    per_type = (
-        typed.groupBy(*_COMMUNE_HOUR, "typealert")
-        .agg(F.count("idalert").alias("of_type"))
-        .where(present("typealert") & (F.col("of_type") > 0))
-        .select(*_COMMUNE_HOUR, F.struct(-F.col("of_type"), "typealert").alias("ranking"))
-    )
-    return stack(typed.groupBy(*_COMMUNE_HOUR).agg(F.count_distinct("idalert").alias("alerts")), per_type)

@@ -1,16 +1,19 @@
 """How well the crawl works: outcomes of visits, drift of the feed, and what the map views cover."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import present, with_column_once
 from tailback.functions.json_values import json_type
-from tailback.functions.times import HOUR, floor_time, micros_between, period_no
+from tailback.functions.times import HOUR, MINUTE, floor_time, micros_between, period_no
 from tailback.ingest.payloads import element_count, element_id, elements, parse_bodies, records
 from tailback.ingest.responses import LISTENER, Listener
 from tailback.operators.groups import lookup, stack, with_group_aggregates
 from tailback.operators.scans import with_previous
 from tailback.operators.sets import minimal_cover, overlap_sizes
+from tailback.operators.skew import per_group
 from tailback.schemas import KINDS, TOPICS
 from tailback.session import materialize, spill_to_table
 
@@ -138,15 +141,16 @@ def view_cover(captures: DataFrame, listener: Listener = LISTENER) -> DataFrame:
 def snapshot_changes(captures: DataFrame, listener: Listener = LISTENER) -> DataFrame:
     """How many jams appeared, stayed and cleared between consecutive usable visits of a view."""
     # The ids of one visit come from one body, so they fit in one row.
-    visits = materialize(
-        parse_bodies(listener.chosen(captures, "page_url"))
-        .where("is_object")
-        .select("page_url", "visit_id", "response_ts", _jam_ids().alias("ids"))
-    )
-    order, hour = ["response_ts", "visit_id"], period_no("response_ts", HOUR)
+    usable = parse_bodies(listener.chosen(captures, "page_url")).where("is_object")
+    visits = spill_to_table(usable.select("page_url", "visit_id", "response_ts", _jam_ids().alias("ids")), "visits")
+
+    def pair(rows: DataFrame, bucket: Column | None = None) -> DataFrame:
+        order = ["response_ts", "visit_id"]
+        return with_previous(rows, ["page_url"], order, bucket, F.struct("visit_id", "ids"), "previous")
+
     earlier = F.coalesce("previous.ids", F.array())
     return (
-        with_previous(visits, ["page_url"], order, hour, F.struct("visit_id", "ids"), "previous")
+        per_group(visits, ["page_url"], pair, if_hot=partial(pair, bucket=period_no("response_ts", MINUTE)))
         .withColumn("stayed", F.size(F.array_intersect("ids", earlier)).cast("long"))
         .select(
             "page_url",

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,22 +37,25 @@ def examples(jams: DataFrame) -> DataFrame:
     )
 
 
-def forecast_speeds(jams: DataFrame, cut: datetime) -> DataFrame:
-    """Fit a ridge regression on the sightings before ``cut``, and score all later ones.
+def fit(training: DataFrame) -> LinearRegressionModel | None:
+    """A ridge regression on ``examples``, solved in one pass; None if there is nothing to learn from."""
+    labelled = training.where(present("label"))
+    return None if labelled.isEmpty() else LinearRegression(solver="normal", regParam=1e-3).fit(labelled)
 
-    With nothing to learn from, the forecast is the previous speed.
-    """
-    rows = materialize(examples(jams))
-    training = rows.where((F.col("timestamp") < cut) & present("label"))
-    later = rows.where(F.col("timestamp") >= cut)
-    if training.isEmpty():
-        scored = later.withColumn("prediction", F.col("previous_speed"))
-    else:
-        scored = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(later)
+
+def score(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
+    """Predict the speeds of ``examples``. Without a model, the prediction is the previous speed."""
+    scored = model.transform(rows) if model else rows.withColumn("prediction", F.col("previous_speed"))
     predicted = F.greatest(F.least("prediction", F.lit(MAX_PLAUSIBLE_KMH)), F.lit(0.0))
     return scored.select("idjam", "timestamp", "previous_speed", "actual_speed", predicted.alias("predicted_speed"))
 
 
+def forecast_speeds(jams: DataFrame, cut: datetime) -> DataFrame:
+    """Backtest: fit on the sightings before ``cut``, and score all later ones."""
+    rows = materialize(examples(jams))
+    return score(fit(rows.where(F.col("timestamp") < cut)), rows.where(F.col("timestamp") >= cut))
+
+
 def _sightings(readings: DataFrame) -> DataFrame:
     return (
         readings.groupBy("idjam", "timestamp")

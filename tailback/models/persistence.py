@@ -1,10 +1,12 @@
 """Telling at first sight whether a jam will last."""
 
 from datetime import datetime, timedelta
+from math import log
+from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import present
@@ -12,44 +14,60 @@ from tailback.functions.times import MINUTE, shift
 from tailback.models.features import feature_vector, log_length, plausible_speed
 from tailback.session import materialize
 
+LASTING = 15 * MINUTE
 
-def predict_persistence(jams: DataFrame, cut: datetime, duration: timedelta = 15 * MINUTE) -> DataFrame:
-    """Fit a logistic regression on the rows before ``cut``, and score every jam first seen from then on.
 
-    Features come from a jam's first sighting alone. Jams that began shortly before the cut are not
-    learned from, since the rows before it cannot tell how they ended. If all examples have the same
-    outcome, or there are none, the probability is their smoothed rate.
+class PersistenceModel(NamedTuple):
+    """The coefficients of a logistic regression, which can be stored as JSON.
+
+    MLlib's own model would ship its training summary, and with it the session, to the executors.
+    That fails in any session that has used an ``Observation``.
+    """
+
+    intercept: float
+    weights: list[float]
+
+
+def examples(jams: DataFrame, cut: datetime, duration: timedelta = LASTING) -> DataFrame:
+    """One row per jam: whether it ``lasted`` for ``duration``, and ``features`` of its first sighting alone.
+
+    ``label`` is the outcome as the rows before ``cut`` show it, and null for jams that began too late for that.
     """
     time = F.col("timestamp")
     sighting = F.struct(time.alias("first_seen"), plausible_speed().alias("speed"), log_length().alias("log_length"))
-    speed, length = F.col("speed"), F.col("log_length")
-    deadline = shift("first_seen", duration)
-    rows = materialize(
+    speed, deadline = F.col("first.speed"), shift("first.first_seen", duration)
+    return (
         jams.where(present("idjam", "timestamp"))
         .groupBy("idjam")
         .agg(F.min(sighting).alias("first"), F.max(time).alias("last"), F.max(F.when(time < cut, time)).alias("known"))
-        .select("idjam", "first.*", "last", "known")
         .select(
             "idjam",
-            "first_seen",
+            "first.first_seen",
             (F.col("last") >= deadline).alias("lasted"),
-            (F.col("known") >= deadline).cast("double").alias("label"),
-            feature_vector([speed, F.log1p(speed), length]).alias("features"),
+            F.when(shift(deadline, duration) <= cut, F.col("known") >= deadline).cast("double").alias("label"),
+            feature_vector([speed, F.log1p(speed), F.col("first.log_length")]).alias("features"),
         )
     )
-    training = rows.where(shift("first_seen", 2 * duration) <= cut)
-    later = rows.where(F.col("first_seen") >= cut)
-    size, lasting = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < lasting < size:
-        probability = _probability(LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(training))
-    else:
-        probability = F.lit((lasting + 1) / (size + 2))
-    return later.select("idjam", "first_seen", "lasted", probability.alias("probability"))
-
-
-def _probability(model: LogisticRegressionModel) -> Column:
-    # ``model.transform`` would ship the model's training summary, and with it the session, to the
-    # executors. That fails in any session that has used an ``Observation``.
+
+
+def fit(training: DataFrame) -> PersistenceModel:
+    """A logistic regression on ``examples``. If they all ended alike, or there are none, their smoothed rate."""
+    labelled = training.where(present("label"))
+    lasting, passing = labelled.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if not (lasting and passing):
+        return PersistenceModel(log((lasting + 1) / (passing + 1)), [])
+    regression = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(labelled)
+    return PersistenceModel(regression.intercept, regression.coefficients.toArray().tolist())
+
+
+def score(model: PersistenceModel, rows: DataFrame) -> DataFrame:
+    """Give ``examples`` their ``probability`` of lasting."""
     features = vector_to_array("features")
-    margin = sum(features[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
-    return 1 / (1 + F.exp(-margin - model.intercept))
+    margin = sum((features[index] * weight for index, weight in enumerate(model.weights)), F.lit(model.intercept))
+    return rows.select("idjam", "first_seen", "lasted", (1 / (1 + F.exp(-margin))).alias("probability"))
+
+
+def predict_persistence(jams: DataFrame, cut: datetime, duration: timedelta = LASTING) -> DataFrame:
+    """Backtest: fit on the rows before ``cut``, and score every jam first seen from then on."""
+    rows = materialize(examples(jams, cut, duration))
+    return score(fit(rows), rows.where(F.col("first_seen") >= cut))

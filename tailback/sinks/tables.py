@@ -220,7 +220,8 @@ class KeyedTable:
         aggregates = [F.sum(name).alias(name) for name in self.counters]
         if replaced:
             aggregates.append(F.max(F.struct(*dict.fromkeys([*precedence, *replaced]))).alias("_winner"))
-        merged = rows.groupBy(self.keys).agg(*aggregates) if aggregates else rows.select(self.keys).distinct()
+        # Picking a winner sorts by the keys. With the time, their last, in front, files come out clustered by it.
+        merged = rows.groupBy(self.keys[::-1]).agg(*aggregates) if aggregates else rows.select(self.keys).distinct()
         return merged.select([f"_winner.{name}" if name in replaced else name for name in self.schema.fieldNames()])
 
 

@@ -104,7 +104,7 @@ class TopicJob:
 
     def _running_counts(self, rows: DataFrame) -> DataFrame:
         group = ["clock", "window_start", *self.kind.count_keys]
-        sightings = with_window_clock(rows, self.settings.window, self.settings.lateness)
+        sightings = with_window_clock(rows, self.settings.window, self.settings.lateness, held_by="arrived_at")
         if not self.settings.random_ids:
             sightings = drop_copies(sightings, [*group, "timestamp"])
         counts = sightings.groupBy(*group).count()

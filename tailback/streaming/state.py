@@ -22,12 +22,22 @@ def clock_time(instant: str) -> Column:
     return F.greatest(F.col(instant), F.timestamp_seconds(F.lit(1)))
 
 
-def with_clock(stream: DataFrame, instant: str, delay: timedelta) -> DataFrame:
-    """Add ``clock``, a watermarked copy of ``instant``. State that has it in its key expires."""
-    return stream.withColumn("clock", clock_time(instant)).withWatermark("clock", interval_text(delay))
+def with_clock(stream: DataFrame, instant: str, delay: timedelta, held_by: str | None = None) -> DataFrame:
+    """Add ``clock``, a watermarked copy of ``instant``. State that has it in its key expires.
+
+    A single row dated far ahead would make all later rows late. If a column is named in ``held_by``,
+    a row moves the watermark no further than that column's time, but is still judged by its own.
+    """
+    clock = clock_time(instant)
+    pace = F.least(clock, F.col(held_by)) if held_by else clock
+    paced = stream.withColumn("clock", pace).withWatermark("clock", interval_text(delay))
+    # Stateful steps recognise the watermarked column by its metadata.
+    return paced.withColumn("clock", clock).withMetadata("clock", paced.schema["clock"].metadata) if held_by else paced
 
 
-def with_window_clock(stream: DataFrame, window: timedelta, lateness: timedelta) -> DataFrame:
+def with_window_clock(
+    stream: DataFrame, window: timedelta, lateness: timedelta, held_by: str | None = None
+) -> DataFrame:
     """Add ``window_start``, and a ``clock`` that closes a window ``lateness`` after its end.
 
     With a watermark on the raw time, de-duplication would drop rows whose window is still open.
@@ -35,7 +45,7 @@ def with_window_clock(stream: DataFrame, window: timedelta, lateness: timedelta)
     time are in no window. ``lateness`` acts as if rounded up to whole windows.
     """
     timed = stream.where(F.col("timestamp").isNotNull()).withColumn("window_start", floor_time("timestamp", window))
-    return with_clock(timed, "window_start", lateness + window)
+    return with_clock(timed, "window_start", lateness + window, held_by)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -45,7 +55,8 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     the survivor is the first in delivery order. On a stream ``current_timestamp`` is the time of
     the batch, also when it is replayed, so a key is new while all its rows have the same one.
     """
-    others = [name for name in dict.fromkeys([*DELIVERY_ORDER, *stream.columns]) if name in stream.drop(*keys).columns]
+    carried = set(stream.columns) - set(keys)
+    others = [name for name in dict.fromkeys([*DELIVERY_ORDER, *stream.columns]) if name in carried]
     first = [F.min(F.struct(*others)).alias("_first")] if others else []
     return (
         stream.withColumn("_batch", F.current_timestamp())

@@ -38,7 +38,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | Path) -> None:
     """Equal column names, types and rows."""
     with connect(data_dir) as connection:
         actual, expected = _arrow(result), _arrow(connection.sql(sql))

@@ -1,13 +1,16 @@
 """Held-out accuracy of the models, and that nothing later leaks into a prediction."""
 
+import json
 from datetime import timedelta
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tailback.models import next_speed, persistence
 from tailback.models.anomalies import score_hours
 from tailback.models.clearance import clearance_curves
 from tailback.models.next_speed import forecast_speeds
@@ -82,6 +85,19 @@ def test_models_score_in_a_session_that_has_observed_metrics(spark, awkward_dir,
     assert rows_of(plan(spark, awkward_dir))
 
 
+def test_stored_models_score_like_fresh_ones(spark, awkward_dir, tmp_path):
+    jams = read_archive(spark, awkward_dir, JAMS)
+    rows = persistence.examples(jams, CUT)
+    model = persistence.fit(rows)
+    restored = persistence.PersistenceModel(*json.loads(json.dumps(model)))
+    assert_same_rows(persistence.score(restored, rows), persistence.score(model, rows))
+
+    rows, path = next_speed.examples(jams), str(tmp_path / "model")
+    model = next_speed.fit(rows)
+    model.save(path)
+    assert_same_rows(next_speed.score(LinearRegressionModel.load(path), rows), next_speed.score(model, rows))
+
+
 def test_every_commune_gets_every_hour(spark, tables_dir):
     result = learning.commune_jam_forecast(spark, tables_dir)
     assert_matches_sql(result.drop("forecast"), f"SELECT * EXCLUDE (flat) FROM ({VOLUMES})", tables_dir)

@@ -1,5 +1,7 @@
 """Every plan against its SQL, on the sample tables, on awkward ones and on empty ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tailback.plans import catalog, equivalent_sql
@@ -10,15 +12,34 @@ WITH_SQL = [name for name, plan in PLANS.items() if equivalent_sql(plan)]
 UNSCALABLE_NODES = ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Per selected test, a future of its plan's DataFrame and rows. On such small tables one plan leaves cores idle."""
+
+    def run(name, folder):
+        result = PLANS[name](spark.newSession(), folder)
+        return result, result.toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in selected}
+    pool = ThreadPoolExecutor(max_workers=5)
+    cases = [(case["name"], case["tables"]) for case in selected]
+    yield {(name, tables): pool.submit(run, name, folders[tables]) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_plan_matches_its_sql(spark, tables_dir, name, capsys):
-    result = PLANS[name](spark, tables_dir)
+def test_plan_matches_its_sql(request, runs, name, tables, capsys):
+    result, rows = runs[name, tables].result()
     result.explain()
     physical_plan = capsys.readouterr().out
     assert not [node for node in UNSCALABLE_NODES if node in physical_plan]
-    assert_matches_sql(result, equivalent_sql(PLANS[name]), tables_dir)
+    assert_matches_sql(rows, equivalent_sql(PLANS[name]), request.getfixturevalue(tables))
 
 
+@pytest.mark.parametrize("tables", ["empty_dir"])
 @pytest.mark.parametrize("name", PLANS)
-def test_plan_runs_on_empty_tables(spark, empty_dir, name):
-    assert PLANS[name](spark, empty_dir).count() == (14 if name == "stores_create" else 0)
+def test_plan_runs_on_empty_tables(runs, name, tables):
+    _, rows = runs[name, tables].result()
+    assert len(rows) == (14 if name == "stores_create" else 0)

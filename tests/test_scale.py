@@ -27,6 +27,7 @@ WITH_HOT_PATH = [
     "stream_speed_vs_usual",
     "stream_street_episodes",
     "street_reliability",
+    "view_snapshot_changes",
     "weekly_speed_profile",
 ]
 

@@ -82,9 +82,9 @@ def in_pieces(spark, folder, pieces=4):
     return [rows[start:end] for start, end in pairwise(len(rows) * piece // pieces for piece in range(pieces + 1))]
 
 
-def jams(*sightings, first_offset=0):
+def jams(*sightings, first_offset=0, arrival=at(600)):
     return [
-        message(JAMS, first_offset + number, at(0), idjam=name, speedkmh=float(speed), timestamp=at(minute), **PLACE)
+        message(JAMS, first_offset + number, arrival, idjam=name, speedkmh=float(speed), timestamp=at(minute), **PLACE)
         for number, (name, minute, speed) in enumerate(sightings)
     ]
 
@@ -169,6 +169,17 @@ def test_only_the_counts_drop_late_rows_and_only_slow_jams_move_time(rig):
     assert (job.raw.read().count(), job.table.read().count()) == (10, 7)
 
 
+def test_a_message_dated_far_ahead_closes_no_window_early(rig):
+    next_year = 365 * 24 * 60
+    app = rig.run(
+        lambda workspace: TrafficApplication(workspace, kinds=[JAMS]),
+        jams(("a", 1, 5), ("misdated", next_year, 5), arrival=at(1)),
+        jams(("a", 2, 5), first_offset=10, arrival=at(2)),
+        jams(("a", 3, 5), ("misdated", next_year + 1, 5), ("late", -60, 5), first_offset=20, arrival=at(3)),
+    )
+    assert_same_rows(app.jobs["jams"].statistics.read().select("idjam", "count"), [("a", 3), ("misdated", 2)])
+
+
 def test_a_random_id_is_the_same_in_all_three_outputs(rig):
     settings = JobSettings(random_ids=True)
     app = rig.run(lambda space: TrafficApplication(space, settings, [JAMS]), jams(("a", 1, 5), ("a", 1, 5)))
