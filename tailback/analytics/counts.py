@@ -30,6 +30,7 @@ def in_hours(observations: DataFrame) -> DataFrame:
 
 
 def window_bounds(window: timedelta = COUNT_WINDOW) -> list[Column]:
+    """``window_start``, and the exclusive ``window_end`` that goes with it."""
     return [F.col("window_start"), shift("window_start", window).alias("window_end")]
 
 

@@ -61,6 +61,7 @@ def _merge_stretches(stretches: DataFrame, small_groups: bool = False) -> DataFr
 
 
 def speed_readings(jams: DataFrame) -> DataFrame:
+    """The rows that ``state_changes`` works on."""
     return jams.where(present("idjam", "timestamp", "speedkmh")).select("idjam", "timestamp", "speedkmh")
 
 
@@ -83,11 +84,13 @@ def _state_changes(readings: DataFrame, small_groups: bool = False) -> DataFrame
 
 
 def accidents(alerts: DataFrame) -> DataFrame:
+    """The accident reports that ``match_accidents`` can place on a street."""
     columns = [*STREET, "idalert", "timestamp"]
     return alerts.where(present(*columns) & is_alert_type("ACCIDENT")).select(columns)
 
 
 def slow_sightings(jams: DataFrame) -> DataFrame:
+    """The slow jams that ``match_accidents`` can place on a street."""
     columns = [*STREET, "idjam", "timestamp"]
     return jams.where(present(*columns) & is_slow()).select(*columns, "speedkmh")
 

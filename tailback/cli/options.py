@@ -89,6 +89,7 @@ def open_workspace(arguments: Namespace) -> Workspace:
 
 
 def run_job(job: StreamingJob, source: Source) -> None:
+    """Run a job with its progress logged."""
     with progress_logged(job.spark):
         job.run(source)
 
@@ -110,6 +111,7 @@ def archive_options(parser: ArgumentParser) -> None:
 
 
 def open_archive(arguments: Namespace, kind: RecordKind) -> DataFrame:
+    """A kind's archive, between ``--since`` and ``--until``."""
     rows = read_archive(session(), arguments.data, kind)
     if arguments.since:
         rows = rows.where(F.col("timestamp") >= arguments.since)
@@ -124,6 +126,7 @@ def output_options(parser: ArgumentParser) -> None:
 
 
 def deliver(result: DataFrame, arguments: Namespace) -> None:
+    """Write the whole result to ``--output``, or else print its first rows."""
     if arguments.output:
         csv_dialect = {"header": True, "escape": '"'} if arguments.format == "csv" else {}
         result.write.save(arguments.output, arguments.format, **csv_dialect)

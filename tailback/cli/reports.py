@@ -11,7 +11,7 @@ from tailback.sinks.tables import KeyedTable
 
 def register(commands: options.Commands) -> None:
     parser = commands.add("list", list_plans)
-    parser.add_argument("--markdown", action="store_true", help="print the list as a document")
+    parser.add_argument("--markdown", action="store_true", help="print the full descriptions as a document")
 
     parser = commands.add("run", run, options.output_options)
     parser.add_argument("plan", choices=sorted(catalog()), metavar="PLAN", help="one of those that 'list' prints")
@@ -27,10 +27,11 @@ def list_plans(arguments: Namespace) -> None:
     if arguments.markdown:
         print("# Plans\n\nRun one with `tailback run PLAN --data FOLDER`, or call it with a session and that folder.")
     for module, plans in groupby(catalog().values(), inspect.getmodule):
-        print(f"\n## {module.__name__}\n\n{_summary(module)}\n" if arguments.markdown else _summary(module))
-        for plan in plans:
-            name = f"- `{plan.__name__}`: " if arguments.markdown else f"  {plan.__name__:28}"
-            print(name + _summary(plan))
+        if arguments.markdown:
+            print(f"\n## {module.__name__}\n\n{_summary(module)}")
+            print(*(f"\n### {plan.__name__}\n\n{inspect.getdoc(plan)}" for plan in plans), sep="\n")
+        else:
+            print(_summary(module), *(f"  {plan.__name__:28}{_summary(plan)}" for plan in plans), sep="\n")
 
 
 def run(arguments: Namespace) -> None:

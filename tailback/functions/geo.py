@@ -12,6 +12,7 @@ _MAX_LATITUDE = 85.05
 
 
 def is_on_map(longitude: ColumnOrName, latitude: ColumnOrName) -> Column:
+    """False for coordinates that lie in no tile."""
     return (F.abs(longitude) <= 180) & (F.abs(latitude) <= _MAX_LATITUDE)
 
 

@@ -29,6 +29,7 @@ def interval_text(span: timedelta) -> str:
 
 
 def shift(instant: ColumnOrName, span: timedelta) -> Column:
+    """The instant plus a span. Adding an interval would count its days in the session's zone."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 

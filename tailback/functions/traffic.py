@@ -19,6 +19,7 @@ def has_speed() -> Column:
 
 
 def has_length() -> Column:
+    """The length is a real measurement: finite and above 0."""
     return is_finite("length") & (F.col("length") > 0)
 
 

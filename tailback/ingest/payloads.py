@@ -53,6 +53,7 @@ def elements(payloads: DataFrame, *keep: str) -> DataFrame:
 
 
 def element_id(element: Column) -> Column:
+    """A record's id as text, so that 12 and "12" are the same."""
     return F.try_variant_get(element, "$.id", "string")
 
 

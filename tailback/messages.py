@@ -90,6 +90,7 @@ def as_text(messages: DataFrame) -> DataFrame:
 
 
 def value_bytes() -> Column:
+    """The length of a message's value; 0 if it has none."""
     return F.coalesce(F.octet_length("value"), F.lit(0)).cast("long")
 
 

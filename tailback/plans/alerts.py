@@ -11,7 +11,11 @@ _SAME_STREET = "a.country = j.country AND a.commune = j.commune AND a.streetname
 
 
 def alerts_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count alert observations per type, country and 5-minute window."""
+    """Count alerts per type, country and 5-minute window, the series behind a chart of incidents.
+
+    ``count`` is the distinct sightings, and ``alerts`` the distinct ids among them. Windows without any
+    have no row.
+    """
     return counts.area_counts(read_archive(spark, data_dir, ALERTS), ALERTS)
 
 
@@ -22,7 +26,11 @@ FROM alert_archive WHERE timestamp IS NOT NULL GROUP BY ALL"""
 
 
 def alert_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how long alerts of each type stay on the map."""
+    """Describe the lifetimes of alerts per country and type, for instance to decide when one has gone stale.
+
+    A lifetime runs from an alert's first to its last sighting, and is 0 for those ``seen_once``. The median
+    and 90th percentile are exact.
+    """
     return alerts.durations(read_archive(spark, data_dir, ALERTS))
 
 
@@ -37,7 +45,11 @@ FROM spans GROUP BY ALL"""
 
 
 def alert_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each commune's mix of alert types with its country's."""
+    """Show which kinds of alert are typical of each commune.
+
+    Per commune and type: distinct alerts, their share in the commune, and its ``lift`` over the type's
+    share in the country. Types are trimmed and upper-cased; a blank one is 'UNKNOWN'.
+    """
     return alerts.type_mix(read_archive(spark, data_dir, ALERTS))
 
 
@@ -52,7 +64,11 @@ FROM counts"""
 
 
 def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge alerts that report the same incident under different ids."""
+    """Fold the several reports of one incident into one row.
+
+    Alerts of one type on one street belong together if their lifetimes overlap or lie within 10 minutes,
+    directly or through others. ``lead_alert`` is the one that began first.
+    """
     return alerts.incidents(read_archive(spark, data_dir, ALERTS))
 
 
@@ -75,7 +91,11 @@ FROM numbered GROUP BY country, commune, streetname, typealert, incident"""
 
 
 def accident_black_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each street's accidents, not their reports, and those that followed another within the hour."""
+    """Find the dangerous streets by counting accidents rather than their reports.
+
+    One row per street with any. An accident is ``secondary`` if it began within an hour of the previous
+    one's end.
+    """
     return alerts.accident_black_spots(read_archive(spark, data_dir, ALERTS))
 
 
@@ -92,7 +112,11 @@ FROM accidents GROUP BY ALL"""
 
 
 def jam_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each slow jam the alert last seen on its street just before it began."""
+    """Suggest a cause for each slow jam: what was last reported on its street before it began.
+
+    One row per street and jam, with the newest alert in the 10 minutes up to its first slow sighting, or
+    nulls. Reports of type 'JAM' are not causes.
+    """
     return alerts.jam_causes(read_archive(spark, data_dir, JAMS), read_archive(spark, data_dir, ALERTS))
 
 
@@ -108,7 +132,11 @@ QUALIFY row_number() OVER (
 
 
 def alert_speed_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare jam speeds on a street in the quarter hour before and after each alert appeared."""
+    """Measure what each alert did to the traffic on its street.
+
+    One row per street, alert and type: the number and mean of the jam speeds there in the 15 minutes before
+    its first sighting, and in the 15 minutes from then on.
+    """
     return alerts.speed_impact(read_archive(spark, data_dir, ALERTS), read_archive(spark, data_dir, JAMS))
 
 

@@ -28,7 +28,12 @@ _LATEST_DELIVERY = "arrived_at DESC NULLS LAST, partition_no DESC, offset_no DES
 
 
 def jams_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream jam messages into the raw index, the slow-jam table and the counts; return the counts."""
+    """Stream the jams topic into its raw index, its table of slow jams and its counts.
+
+    Returns the counts: per commune, country, jam id and 5-minute window, the distinct times at which the
+    jam was seen below 20 km/h. Redeliveries therefore add nothing. The recorded log is one backlog, so none
+    of it is late.
+    """
     return _run_topic(spark, data_dir, JAMS).statistics.read()
 
 
@@ -39,7 +44,12 @@ FROM jams WHERE speedkmh < 20 AND timestamp IS NOT NULL GROUP BY ALL"""
 
 
 def alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream alert messages into the raw index, the alert table and the counts; return the counts."""
+    """Stream the alerts topic into its raw index, its table and its counts.
+
+    Returns the counts: per type, country, alert id and 5-minute window, the distinct times at which the
+    alert was seen. Unlike jams, alerts are not filtered; one without a readable time is stored but not
+    counted.
+    """
     return _run_topic(spark, data_dir, ALERTS).statistics.read()
 
 
@@ -50,17 +60,29 @@ FROM alerts WHERE timestamp IS NOT NULL GROUP BY ALL"""
 
 
 def jams_job_random_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the jams job with a random id per message; return the table, which then keeps every slow message."""
+    """Run the jams job with a fresh UUID in place of each message's id.
+
+    For stores that are keyed by id alone and must still keep a history. Returns the table of jams, which
+    then has a row for every slow message, redelivered ones included.
+    """
     return _run_topic(spark, data_dir, JAMS, random_ids=True).table.read().select(JAMS.columns)
 
 
 def alerts_job_random_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the alerts job with a random id per message; return the counts, which are then all 1."""
+    """Run the alerts job with a fresh UUID in place of each message's id.
+
+    Returns the counts. No two messages share an id, so there is a row with count 1 for every message that
+    has a time.
+    """
     return _run_topic(spark, data_dir, ALERTS, random_ids=True).statistics.read()
 
 
 def traffic_app(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both jobs together, and count the rows of all six outputs per day."""
+    """Run the jobs of both topics as one application, and take stock of its six outputs.
+
+    One row per output and UTC day with the number of rows read back; rows without a time fall under a null
+    day. If any of the streaming queries fails, all stop and the error is raised.
+    """
     app = TrafficApplication(Workspace.scratch(spark, "app")).run(stream_log(spark, data_dir))
     outputs = {}
     for job in app.jobs.values():
@@ -89,7 +111,11 @@ SELECT output_name, {UTC_DAY} AS utc_day, count(*) AS row_count FROM outputs GRO
 def traffic_app_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = datetime(2025, 3, 31, 12, tzinfo=UTC)
 ) -> DataFrame:
-    """Rehearse an outage: stop the application, resume it, restart it idle, and account for its outputs."""
+    """Rehearse an outage, to show that the application resumes without losing or doubling rows.
+
+    The first run gets what arrived before ``stop_at``, the second the rest, and the third nothing. Per
+    topic and UTC day, returns the rows of the raw index and of the table, and the sum of the stored counts.
+    """
     log = read_log(spark, data_dir)
     workspace = Workspace.scratch(spark, "restart")
     topics = FileTopics(spark, workspace.path("topics"))
@@ -123,7 +149,11 @@ FROM marked GROUP BY ALL"""
 
 
 def captures_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole system, from captured responses through the topics to all outputs; return the counts."""
+    """Run the whole chain: publish the captured visits, then stream both topics into all outputs.
+
+    Returns the 5-minute counts of both topics in one table. ``commune`` is a key for jams only and
+    ``typealert`` for alerts only; each is null in the other topic's rows.
+    """
     workspace = Workspace.scratch(spark, "system")
     topics = FileTopics(spark, workspace.path("topics"))
     publish_captures(read_table(spark, data_dir, "captures"), topics, "captures")
@@ -139,7 +169,11 @@ FROM elements WHERE is_chosen AND (topic = 'alerts' OR speedkmh < 20) GROUP BY A
 
 
 def jams_raw_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every jam message, decoded, to the raw index."""
+    """Fill the raw index of jams from the stream, and return it.
+
+    The index is the record from which everything else can be rebuilt, so it has one row per message: fast,
+    repeated and late ones too, and a row of nulls for each broken one.
+    """
     return _fill_raw_index(spark, data_dir, JAMS)
 
 
@@ -147,7 +181,11 @@ JAMS_RAW_INDEX_SQL = f"WITH {MESSAGES} SELECT {JAM_COLUMNS} FROM jams"
 
 
 def alerts_raw_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append every alert message, decoded, to the raw index."""
+    """Fill the raw index of alerts from the stream, and return it.
+
+    One row per message, appended as it comes. Nothing is filtered or merged; a field that cannot be read is
+    null.
+    """
     return _fill_raw_index(spark, data_dir, ALERTS)
 
 
@@ -155,7 +193,11 @@ ALERTS_RAW_INDEX_SQL = f"WITH {MESSAGES} SELECT {ALERT_COLUMNS} FROM alerts"
 
 
 def jams_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the stream of slow jams into the stored table of each jam's newest row."""
+    """Bring the table of each jam's newest slow sighting up to date from the stream.
+
+    Starts from ``jam_store`` and returns one row per id. The greatest observation time wins, however late
+    it arrives, and then the later delivery. Messages without an id are passed over.
+    """
     return _feed_table(spark, data_dir, JAMS, history=False)
 
 
@@ -166,7 +208,11 @@ QUALIFY row_number() OVER (PARTITION BY idjam ORDER BY timestamp DESC NULLS LAST
 
 
 def alerts_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the stream of alerts into the stored table of each alert's newest row."""
+    """Bring the table of each alert's newest sighting up to date from the stream.
+
+    Starts from ``alert_store`` and returns one row per id. The greatest observation time wins and then the
+    later delivery; the winner replaces the whole row, nulls included.
+    """
     return _feed_table(spark, data_dir, ALERTS, history=False)
 
 
@@ -177,7 +223,11 @@ QUALIFY row_number() OVER (PARTITION BY idalert ORDER BY timestamp DESC NULLS LA
 
 
 def jams_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stream of slow jams into the stored history, one row per jam and time."""
+    """Extend the history of slow jams from the stream.
+
+    Starts from ``jam_store`` and returns one row per id and time, nulls being equal. Where copies differ,
+    the last one delivered wins, and any message beats the stored row.
+    """
     return _feed_table(spark, data_dir, JAMS, history=True)
 
 
@@ -188,7 +238,11 @@ QUALIFY row_number() OVER (PARTITION BY idjam, timestamp ORDER BY {_LATEST_DELIV
 
 
 def alerts_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the stream of alerts into the stored history, one row per alert and time."""
+    """Extend the history of alerts from the stream.
+
+    Starts from ``alert_store`` and returns one row per id and time, nulls being equal. Where copies differ,
+    the last one delivered wins, and any message beats the stored row.
+    """
     return _feed_table(spark, data_dir, ALERTS, history=True)
 
 
@@ -201,7 +255,11 @@ QUALIFY row_number() OVER (PARTITION BY idalert, timestamp ORDER BY {_LATEST_DEL
 def stream_from_latest(
     spark: SparkSession, data_dir: str, subscribe_at: datetime = datetime(2025, 3, 27, tzinfo=UTC)
 ) -> DataFrame:
-    """Subscribe to the jams topic at its end, and tell per partition what was skipped and what consumed."""
+    """Show what a consumer misses when it joins the jams topic at its end.
+
+    The consumer subscribes at ``subscribe_at``. Per partition, returns the messages that it skipped and
+    consumed, the range of offsets consumed and the newest observation time among them.
+    """
     log = read_log(spark, data_dir).where(F.col("topic") == JAMS.topic)
     workspace = Workspace.scratch(spark, "latest")
     topics, index = FileTopics(spark, workspace.path("topics")), RawIndex(workspace, JAMS)

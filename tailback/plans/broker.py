@@ -15,12 +15,19 @@ from tailback.sources.tables import read_log, read_table
 
 
 def topic_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay both topics from the beginning as text, with each message's position."""
+    """Read both topics from their first offset as text, to see what was really sent.
+
+    One row per message with its position. Nothing is parsed; bytes that are not UTF-8 show as U+FFFD.
+    """
     return as_text(read_table(spark, data_dir, "topic_messages").where(F.col("topic").isin(*TOPICS)))
 
 
 def jams_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the jams topic in batch, keeping each message's position."""
+    """Decode the jams topic in batch.
+
+    One row per message with its position, so that an odd row can be traced to the log. Unreadable fields
+    are null.
+    """
     return decode(read_log(spark, data_dir), JAMS).select("partition_no", "offset_no", *JAMS.columns)
 
 
@@ -28,7 +35,11 @@ JAMS_DECODE_SQL = f"WITH {MESSAGES} SELECT partition_no, offset_no, {JAM_COLUMNS
 
 
 def alerts_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the alerts topic in batch, keeping each message's position."""
+    """Decode the alerts topic in batch.
+
+    One row per message with its position, so that an odd row can be traced to the log. Unreadable fields
+    are null.
+    """
     return decode(read_log(spark, data_dir), ALERTS).select("partition_no", "offset_no", *ALERTS.columns)
 
 
@@ -36,7 +47,10 @@ ALERTS_DECODE_SQL = f"WITH {MESSAGES} SELECT partition_no, offset_no, {ALERT_COL
 
 
 def jams_slow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the jam messages that are slow enough to be stored and counted."""
+    """List the jam messages that are slow enough to be stored and counted.
+
+    Slow means below 20 km/h. Zero and negative speeds pass; a missing or quoted one does not.
+    """
     return kept(jams_decode(spark, data_dir), JAMS)
 
 
@@ -44,7 +58,11 @@ JAMS_SLOW_SQL = f"{JAMS_DECODE_SQL} WHERE speedkmh < 20"
 
 
 def jams_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count in batch how often each slow jam was seen per commune and window."""
+    """Compute the jams job's counts in batch, to check the stream or to stand in for it.
+
+    Per commune, country, jam id and 5-minute window, the distinct times at which the jam was seen below 20
+    km/h.
+    """
     return window_counts(jams_slow(spark, data_dir), JAMS)
 
 
@@ -52,7 +70,10 @@ JAMS_WINDOW_COUNTS_SQL = JAMS_JOB_SQL
 
 
 def alerts_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count in batch how often each alert was seen per type, country and window."""
+    """Compute the alerts job's counts in batch, to check the stream or to stand in for it.
+
+    Per type, country, alert id and 5-minute window, the distinct times at which the alert was seen.
+    """
     return window_counts(alerts_decode(spark, data_dir), ALERTS)
 
 
@@ -60,7 +81,11 @@ ALERTS_WINDOW_COUNTS_SQL = ALERTS_JOB_SQL
 
 
 def messages_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort the log into valid and bad messages, and list the bad ones with their reason."""
+    """Sort the log into sound and faulty messages, since decoding alone would turn faults into nulls.
+
+    Sound messages are written decoded per topic, faulty ones with their bytes. Returns the faulty ones with
+    their first fault: a stray topic, no bytes, no JSON, no object, or a missing id, time, speed or type.
+    """
     sorter = MessageSorter(spark, scratch_path(spark, "sorted"))
     sorter.sort(read_log(spark, data_dir), "log")
     size = value_bytes().alias("value_bytes")
@@ -83,7 +108,11 @@ FROM decoded WHERE reason IS NOT NULL"""
 
 
 def topic_offsets_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each partition for missing offsets and uneven load."""
+    """Look for lost messages and lopsided partitions in the broker's log.
+
+    Per topic and partition: its range of offsets, the number, total and greatest size of the holes in that
+    range, its bytes, and its share of the topic's messages.
+    """
     return deliveries.offsets_audit(read_table(spark, data_dir, "topic_messages"))
 
 
@@ -99,7 +128,11 @@ FROM steps GROUP BY 1, 2"""
 
 
 def delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure hour by hour how long observations take to reach the broker."""
+    """Show how long messages took from observation to the broker, per topic and hour of arrival.
+
+    Gives the exact median, 95th percentile and maximum by nearest rank, and counts the messages that have
+    no time, came before their own time, or took over 10 minutes.
+    """
     return deliveries.delivery_lag(read_log(spark, data_dir))
 
 
@@ -117,7 +150,11 @@ FROM lags GROUP BY 1, 2"""
 
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find messages that were sent more than once, and how far apart their copies came."""
+    """List the messages that were sent again byte for byte, to see how long de-duplication must remember.
+
+    One row per set of copies, at the position of its first: the number of copies, the partitions they went
+    to, and the time from the first to the last.
+    """
     return deliveries.redeliveries(read_table(spark, data_dir, "topic_messages"))
 
 
@@ -131,7 +168,11 @@ GROUP BY topic, value HAVING count(*) > 1"""
 
 
 def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find observations whose copies disagree, and name the fields that changed between them."""
+    """Find observations whose copies disagree, since for these it matters which copy a table keeps.
+
+    One row per topic, id and time with differing copies, and the fields that differ. ``slow_disputed``
+    marks jams that only some copies call slow.
+    """
     return deliveries.conflicting_copies(read_log(spark, data_dir))
 
 
@@ -153,7 +194,11 @@ GROUP BY 1, 2, 3 HAVING changed_fields <> ''"""
 
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each topic's daily volume and peak rate, to choose a rate limit that keeps up."""
+    """Measure each topic's volume and peak rate, to choose a rate limit that keeps up.
+
+    Per topic and UTC day of arrival: messages, bytes, minutes with traffic, the busiest minute, and the
+    most that one partition took in a minute.
+    """
     return deliveries.throughput(read_table(spark, data_dir, "topic_messages"))
 
 
@@ -170,7 +215,11 @@ FROM rated GROUP BY 1, 2"""
 
 
 def lateness_loss_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how many messages the counts would lose under each of several lateness limits."""
+    """Show what each lateness limit from none to a day would cost the 5-minute counts.
+
+    Per topic and limit, the counted messages that arrived after a newer one had closed their window, and
+    the number of windows that they would be missing from.
+    """
     return deliveries.lateness_loss(read_log(spark, data_dir))
 
 

@@ -16,7 +16,11 @@ from tailback.streaming.workspace import Workspace
 
 
 def seeds_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the url and city of every record in the view lists as written, before any is dropped or trimmed."""
+    """Show the view lists as they parse, before any record is dropped or trimmed.
+
+    One row per CSV record, with the fields under ``url`` and ``city`` in its own file's header. A file
+    whose header lacks one of them shows up as nulls.
+    """
     return views.scan_view_lists(read_table(spark, data_dir, "view_lists"))
 
 
@@ -24,7 +28,10 @@ SEEDS_SCAN_SQL = f"WITH {VIEWS} SELECT * FROM listed"
 
 
 def seeds_required(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the records of the view lists that have both a url and a city, before they are trimmed."""
+    """Show the records of the view lists that have both a url and a city, untrimmed.
+
+    The check comes before trimming, so a field of blanks passes it.
+    """
     return views.complete_views(seeds_scan(spark, data_dir))
 
 
@@ -32,7 +39,11 @@ SEEDS_REQUIRED_SQL = f"{SEEDS_SCAN_SQL} WHERE url <> '' AND city <> ''"
 
 
 def map_views_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the map views to crawl: the complete records of the CSV lists, trimmed."""
+    """Load the map views that the crawler is to visit.
+
+    One row per CSV record that has a url and a city, with Unicode white space stripped from both ends. A
+    view that is listed twice appears twice.
+    """
     return views.load_views(read_table(spark, data_dir, "view_lists"))
 
 
@@ -40,7 +51,11 @@ MAP_VIEWS_LOAD_SQL = f"WITH {VIEWS} SELECT * FROM views"
 
 
 def responses_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the feed responses that arrived while their visit was listening."""
+    """List the candidates: feed responses that arrived while their visit was listening.
+
+    One row per response whose url contains the feed's marker and that came within 10 seconds of
+    ``listen_start``. The bodies are not read.
+    """
     candidates = LISTENER.candidates(read_table(spark, data_dir, "captures"))
     return candidates.select("visit_id", "response_seq", "response_ts", "url").distinct()
 
@@ -51,7 +66,11 @@ SELECT visit_id, response_seq, response_ts, url FROM ranked WHERE is_candidate""
 
 
 def responses_last(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the response that each visit processes: its last feed response within the listening time."""
+    """Show the response that is processed for each visit, and how many candidates it had.
+
+    It is the last feed response within the listening time, by ``response_seq``, whether or not its body is
+    sound. Visits without a candidate have no row.
+    """
     return chosen_with_candidate_count(read_table(spark, data_dir, "captures"))
 
 
@@ -62,7 +81,11 @@ FROM ranked WHERE is_candidate QUALIFY is_chosen"""
 
 
 def payloads_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the chosen responses whose body is JSON with data in it."""
+    """List the processed responses whose body is JSON with data in it.
+
+    Broken text and the values null, false, 0 and "" are left out. Only bodies with ``is_object`` can hold
+    records.
+    """
     parsed = payloads.parse_bodies(LISTENER.chosen(read_table(spark, data_dir, "captures")))
     return parsed.where("usable").select("visit_id", "response_seq", "response_ts", "is_object")
 
@@ -73,7 +96,10 @@ SELECT visit_id, response_seq, response_ts, json_type(doc) = 'OBJECT' AS is_obje
 
 
 def jams_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest the jams of the chosen responses into archive rows, without going through a topic."""
+    """Turn the jams that the visits saw into archive rows, without going through a topic.
+
+    One row per element of each processed response's array ``jams``, stamped with the response's arrival.
+    """
     return of_kind(collector.feed_observations(read_table(spark, data_dir, "captures")), JAMS)
 
 
@@ -81,7 +107,10 @@ JAMS_PROJECT_SQL = f"WITH {RESPONSES} SELECT id AS {JAM_COLUMNS} FROM elements W
 
 
 def alerts_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unnest the alerts of the chosen responses into archive rows, without going through a topic."""
+    """Turn the alerts that the visits saw into archive rows, without going through a topic.
+
+    One row per element of each processed response's array ``alerts``, stamped with the response's arrival.
+    """
     return of_kind(collector.feed_observations(read_table(spark, data_dir, "captures")), ALERTS)
 
 
@@ -89,7 +118,11 @@ ALERTS_PROJECT_SQL = f"WITH {RESPONSES} SELECT id AS {ALERT_COLUMNS} FROM elemen
 
 
 def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the jams and alerts of every visit, and read the messages back."""
+    """Publish the jams and alerts of every captured visit, and decode the topics again.
+
+    One row per message, as a consumer sees it. A visit contributes the elements of its last feed response;
+    if that is broken it contributes nothing, and the other visits go on.
+    """
     topics = FileTopics(spark, scratch_path(spark, "topics"))
     collector.publish_captures(read_table(spark, data_dir, "captures"), topics, "captures")
     return decode_observations(topics.read(*TOPICS)).select(OBSERVATION.fieldNames())
@@ -102,7 +135,11 @@ FROM elements WHERE is_chosen"""
 
 
 def crawl_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the visits of the listed views, and report visits, failures and messages per view."""
+    """Run the collector from the view lists to the topics, and report on each listed view.
+
+    One row per distinct listed url: its visits, those that brought no usable response, and the messages
+    published per topic. Visits of pages that are not listed are ignored.
+    """
     view_lists, captures = read_table(spark, data_dir, "view_lists"), read_table(spark, data_dir, "captures")
     topics = FileTopics(spark, scratch_path(spark, "topics"))
     return collector.publish_listed_views(view_lists, captures, topics, "crawl")
@@ -123,7 +160,11 @@ FROM (SELECT DISTINCT url FROM views) LEFT JOIN visits ON url = page_url GROUP B
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest as a stream, close every visit, and count what each one published."""
+    """Run the collector as a stream, publishing each visit once no later response can replace its last.
+
+    Visits still open at the end of the captures are closed. One row per visit and topic with messages: the
+    response that they came from, their number and their time stamp.
+    """
     workspace = Workspace.scratch(spark, "ingest")
     topics = FileTopics(spark, workspace.path("topics"), headers=PROVENANCE)
     ingest = ContinuousIngest(workspace, topics)

@@ -18,7 +18,11 @@ from tailback.sources.tables import read_archive
 
 
 def jams_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count slow-jam observations per commune and 5-minute window."""
+    """Count slow traffic per commune and 5-minute window, the series behind a congestion chart.
+
+    ``count`` is the distinct sightings below 20 km/h, and ``jams`` the distinct ids among them. Windows
+    without any have no row.
+    """
     return counts.area_counts(counts.kept(read_archive(spark, data_dir, JAMS), JAMS), JAMS)
 
 
@@ -28,7 +32,11 @@ FROM jam_archive WHERE timestamp IS NOT NULL AND speedkmh < 20 GROUP BY ALL"""
 
 
 def jam_lifecycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn observations into jams: when each began and ended, how slow and long it got, and where."""
+    """Condense the archive to one row per jam, for analyses of jams rather than of sightings.
+
+    Gives its first and last sighting, how often it was seen and seen slow, its lowest and mean speed, its
+    greatest length, and the street on which it was last reported.
+    """
     return congestion.lifecycles(read_archive(spark, data_dir, JAMS))
 
 
@@ -43,7 +51,11 @@ FROM (SELECT DISTINCT * FROM jam_archive WHERE idjam IS NOT NULL AND timestamp I
 
 
 def traffic_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the live map as of every full hour: each jam then active, in its last known state."""
+    """Reconstruct what the map showed on each full hour.
+
+    One row per hour and jam seen in the 10 minutes up to it, as it was last seen then. No snapshot draws on
+    later rows.
+    """
     return congestion.snapshots(read_archive(spark, data_dir, JAMS))
 
 
@@ -56,7 +68,11 @@ QUALIFY row_number() OVER (
 
 
 def top_congested_streets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each country's ten most congested streets per day."""
+    """List the ten worst streets of each country and UTC day.
+
+    Streets are ranked by their 5-minute windows with slow traffic, so being crawled more often is no
+    penalty; then by distinct jams, and then by name.
+    """
     return congestion.top_streets(read_archive(spark, data_dir, JAMS))
 
 
@@ -73,7 +89,11 @@ FROM streets QUALIFY rank_no <= 10"""
 
 
 def congestion_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise congestion for drill-down from the whole archive to countries, communes and streets."""
+    """Total the archive at four depths for a drill-down: everything, country, commune and street.
+
+    Per group: distinct sightings, slow ones, distinct jams, and the mean speed weighted by length.
+    ``depth`` tells a total from a place whose name is null.
+    """
     return congestion.rollup(read_archive(spark, data_dir, JAMS))
 
 
@@ -88,7 +108,11 @@ GROUP BY ROLLUP (country, commune, streetname) HAVING count(*) > 0"""
 
 
 def recurring_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find streets that are slow on three or more days in a row."""
+    """Single out chronic congestion: streets that were slow on three or more UTC days in a row.
+
+    One row per street and unbroken run of days, with its distinct jams and the hour that was slow on most
+    of those days.
+    """
     return congestion.recurring_bottlenecks(read_archive(spark, data_dir, JAMS))
 
 
@@ -104,7 +128,11 @@ FROM counted GROUP BY country, commune, streetname, run HAVING day_count >= 3"""
 
 
 def congestion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each commune's daily slow jams, with a 7-day mean and a week-over-week ratio."""
+    """Show whether each commune's congestion is growing, day by day.
+
+    Distinct slow jams per UTC day, quiet days between its first and last included, with a trailing 7-day
+    mean and the ratio to the same day a week before.
+    """
     return congestion.daily_trend(read_archive(spark, data_dir, JAMS))
 
 
@@ -123,7 +151,11 @@ FROM days WINDOW in_order AS (PARTITION BY country, commune ORDER BY utc_day)"""
 
 
 def peak_concurrent_jams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each commune and day the most jams that were under way at once."""
+    """Find each commune's worst moment of each UTC day: the most jams under way at once, and when.
+
+    A jam is under way from its first to its last sighting, at any speed and across midnight.
+    ``active_jams`` counts all that touched the day.
+    """
     return congestion.peak_concurrency(read_archive(spark, data_dir, JAMS))
 
 
@@ -143,7 +175,11 @@ FROM levels GROUP BY 1, 2, 3"""
 
 
 def congestion_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag hours in which a commune has far more slow jams than usual for that time of day."""
+    """Pick out the hours in which a commune was far more congested than is normal for that time of day.
+
+    A surge is at least 5 distinct slow jams, and over three times the mean of that hour on the 7 days
+    before. The archive's first week only serves as a baseline.
+    """
     return congestion.surges(read_archive(spark, data_dir, JAMS))
 
 
@@ -160,7 +196,11 @@ GROUP BY 1, 2, 3, 4 HAVING h.slow_jams > 3 * baseline"""
 
 
 def commune_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put jams and alerts side by side per commune and hour."""
+    """Build the hourly table for a dashboard of communes from both archives.
+
+    Per commune and UTC hour with any row: distinct jams and slow jams, mean speed, distinct alerts, and the
+    commonest type of alert.
+    """
     return congestion.dashboard(read_archive(spark, data_dir, JAMS), read_archive(spark, data_dir, ALERTS))
 
 
@@ -179,7 +219,11 @@ FROM counted GROUP BY ALL"""
 
 
 def weekly_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each commune's rush-hour heat map: jam speeds by weekday and hour."""
+    """Show when each commune's rush hours are: its jam speeds by weekday and hour, in UTC.
+
+    Per cell: the distinct readings and the days they came from, their mean and exact median, and the share
+    below 20 km/h. Monday is 1.
+    """
     return speeds.weekly_profile(read_archive(spark, data_dir, JAMS))
 
 
@@ -191,7 +235,11 @@ FROM (SELECT DISTINCT * FROM jam_archive WHERE timestamp IS NOT NULL AND {HAS_SP
 
 
 def speed_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each country's distribution of jam speeds, and so what other thresholds would keep."""
+    """Bin each country's jam speeds, to see what a different threshold for slow would keep.
+
+    22 bins of 5 km/h per country, empty ones included; the outer two take all negative speeds and all from
+    100 up. ``cumulative_share`` includes the row's own bin.
+    """
     return speeds.histogram(read_archive(spark, data_dir, JAMS))
 
 
@@ -207,7 +255,11 @@ FROM padded GROUP BY 1, 2 WINDOW whole AS (PARTITION BY country)"""
 
 
 def street_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate streets by how much slower than their good speed they usually and at worst get."""
+    """Rate how predictable each street is, by the usual indices of travel time.
+
+    For streets with at least 20 readings above 0 km/h: exact speed percentiles, and how many times longer
+    than at the 85th a trip takes at the median and at the 5th.
+    """
     return speeds.street_reliability(read_archive(spark, data_dir, JAMS))
 
 
@@ -221,7 +273,11 @@ GROUP BY 1, 2, 3 HAVING count(*) >= 20"""
 
 
 def commune_delay_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how much time each commune's jams cost per day, measured against every street's own good speed."""
+    """Tell how much time each commune's jams cost per UTC day.
+
+    Delay is the time to cross a jam, less the time at that street's 85th percentile speed. It is given per
+    sighting and per kilometre, and as a ratio.
+    """
     return speeds.daily_delay(read_archive(spark, data_dir, JAMS))
 
 

@@ -9,7 +9,11 @@ from tailback.sources.tables import read_spread, read_table
 
 
 def visit_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every visit its outcome and the number of jams and alerts it yields."""
+    """Tell for every page visit how it ended and how many jams and alerts it brought.
+
+    The status is 'no_response', 'invalid_json' for a body that is broken or empty of data, 'no_alerts' if
+    it has no array of alerts, or 'ok'.
+    """
     return crawl.visit_outcomes(read_table(spark, data_dir, "captures"))
 
 
@@ -26,7 +30,11 @@ GROUP BY ALL"""
 
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track per city and hour how many visits fail and how long the feed takes to answer."""
+    """Monitor the crawler per city and hour: how many visits fail, and how slowly the feed answers.
+
+    Counts visits, distinct pages and both kinds of failure. ``mean_wait_ms`` runs from the start of
+    listening to the processed response.
+    """
     return crawl.hourly_health(read_table(spark, data_dir, "captures"))
 
 
@@ -44,7 +52,11 @@ FROM marked GROUP BY city, hour_start"""
 
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect drift in the feed: the keys and types that its records carry, and which the ingest discards."""
+    """Take stock of the keys in the feed's records, to notice when the feed changes its format.
+
+    Per kind, key and JSON type: the records that have it and their share, over all feed responses.
+    ``is_read`` tells whether the collector uses the key.
+    """
     return crawl.field_census(read_table(spark, data_dir, "captures"))
 
 
@@ -62,7 +74,11 @@ FROM fields GROUP BY 1, 2, 3"""
 
 
 def superseded_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the jams and alerts that are lost because only a visit's last response is processed."""
+    """Show what it costs to process only a visit's last feed response.
+
+    One row per visit, kind and id that an earlier candidate held and the processed response does not, with
+    the last response that had it.
+    """
     return crawl.superseded_records(read_table(spark, data_dir, "captures"))
 
 
@@ -73,7 +89,11 @@ FROM elements WHERE is_candidate AND id IS NOT NULL GROUP BY ALL HAVING NOT bool
 
 
 def view_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the view lists with the visits made: views never visited, not listed, or listed more than once."""
+    """Compare the view lists with the visits that were made.
+
+    One row per url that is listed or visited. ``problem`` is the first of 'unlisted', 'unvisited',
+    'conflicting_city' and 'listed_twice' that applies, or null.
+    """
     views = load_views(read_table(spark, data_dir, "view_lists"))
     return crawl.listing_audit(views, read_table(spark, data_dir, "captures"))
 
@@ -87,7 +107,11 @@ FROM (FROM views UNION ALL BY NAME SELECT page_url AS url, visit_id, listen_star
 
 
 def view_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pairs of views that report the same jams, and so cause double sightings."""
+    """Measure how much map views overlap, which is why one jam is sighted several times at once.
+
+    One row per pair of views that have reported a common jam id: the jams of each, those shared, and their
+    Jaccard similarity.
+    """
     return crawl.view_overlap(read_spread(spark, data_dir, "captures"))
 
 
@@ -101,12 +125,20 @@ FROM sized a JOIN sized b ON a.id = b.id AND a.page_url < b.page_url GROUP BY 1,
 
 
 def view_cover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shorten the crawl: choose views that together still see every jam, with none to spare."""
+    """Work out which map views the crawler could drop without missing a jam.
+
+    One row per visited view. Those ``kept`` have between them reported every jam, and each has one that no
+    other kept view has. The set is minimal, though not always the smallest.
+    """
     return crawl.view_cover(read_spread(spark, data_dir, "captures"))
 
 
 def view_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the jams that appeared, stayed and cleared between consecutive visits of a view."""
+    """Show how a map view's jams turn over from one visit to the next, to judge how often to visit.
+
+    One row per visit with a JSON object as its response: the jam ids that appeared, stayed and cleared
+    since the view's previous such visit.
+    """
     return crawl.snapshot_changes(read_table(spark, data_dir, "captures"))
 
 
@@ -124,7 +156,11 @@ FROM paired"""
 
 
 def city_commune_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which communes the views listed for each city really cover."""
+    """Check the view lists' cities against the communes that the feed reports for their views.
+
+    Per listed city and reported country and commune: the visits and records, and the distinct jams and
+    alerts.
+    """
     return crawl.commune_coverage(read_table(spark, data_dir, "captures"))
 
 
@@ -136,7 +172,10 @@ FROM elements WHERE is_chosen AND is_record GROUP BY ALL"""
 
 
 def traffic_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count jams and alerts per hour and map tile from the feed's coordinates, as the layer behind a heat map."""
+    """Build the layer behind a heat map from the coordinates in the feed.
+
+    Per hour and web-map tile at zoom 14: the distinct jams, slow jams and alerts with a point in it.
+    """
     return maps.tile_counts(maps.located_records(read_table(spark, data_dir, "captures")))
 
 

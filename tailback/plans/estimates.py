@@ -10,18 +10,30 @@ from tailback.sources.tables import read_archive
 
 
 def approx_distinct_jams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of the jams per commune and day, and estimate distinct jams at three grains from those."""
+    """Estimate distinct jams per commune and day, per commune and per country, from stored sketches.
+
+    A HyperLogLog sketch of at most 16 kB is written per commune and day, and the coarser figures merge
+    those without the archive. The standard error is 0.8%.
+    """
     sketches = spill_to_table(estimates.daily_jam_sketches(read_archive(spark, data_dir, JAMS)), "jam-sketches")
     return estimates.distinct_jam_estimates(sketches)
 
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each commune's speed and length percentiles."""
+    """Sketch the distribution of speeds and lengths in each commune in one pass.
+
+    Six percentiles from the 5th to the 99th per commune and measure, over its finite values from 0 up. Each
+    is an actual value, at most 0.05% off in rank.
+    """
     return estimates.percentile_estimates(read_archive(spark, data_dir, JAMS))
 
 
 def approx_alert_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, for each alert type, the streets that draw at least 0.5% of its reports."""
+    """List the streets that account for at least 0.5% of all reports of an alert type.
+
+    Types are upper-cased, and repeated rows count. The counts are exact, since counting per street costs no
+    more than a sketch would.
+    """
     return estimates.alert_hotspots(read_archive(spark, data_dir, ALERTS))
 
 
@@ -33,5 +45,9 @@ GROUP BY 1, 2, 3, 4 QUALIFY rows_estimate * 200 >= type_rows"""
 
 
 def jams_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a repeatable, weighted sample of up to 100 jam observations per commune."""
+    """Draw a sample of the jam archive that is small enough to explore and leaves out no commune.
+
+    Up to 100 distinct rows per commune, the same on every run. ``weight`` scales a row up to its commune,
+    so weighted figures are unbiased.
+    """
     return estimates.stratified_sample(read_archive(spark, data_dir, JAMS), COMMUNE)

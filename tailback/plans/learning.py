@@ -13,17 +13,29 @@ DEFAULT_CUT = datetime(2025, 3, 24, tzinfo=UTC)
 
 
 def jam_speed_forecast(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """Predict each jam's speed at its next sighting."""
+    """Backtest a model of how fast a jam will be when it is next seen.
+
+    A ridge regression on the jam's earlier sightings is fitted before ``cut``. One row per later sighting
+    that is not a jam's first: previous, actual and predicted speed.
+    """
     return next_speed.forecast_speeds(read_archive(spark, data_dir, JAMS), cut)
 
 
 def jam_persistence_model(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """Predict, when a jam is first seen, whether it will last a quarter of an hour."""
+    """Backtest a model of whether a new jam will last 15 minutes, and so is worth a warning.
+
+    A logistic regression on the first sighting's speed and length is fitted before ``cut``. One row per jam
+    that began later, with its outcome and predicted probability.
+    """
     return persistence.predict_persistence(read_archive(spark, data_dir, JAMS), cut)
 
 
 def jam_clearance_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the chance that a jam is still there after each minute, allowing for those not yet over."""
+    """Estimate the chance that a jam is still there after each minute of its life.
+
+    One Kaplan-Meier curve per country and whether the jam began slow. Jams still on the map at the
+    archive's end count as not yet cleared.
+    """
     return clearance.clearance_curves(read_archive(spark, data_dir, JAMS))
 
 
@@ -43,17 +55,29 @@ FROM ages"""
 
 
 def commune_jam_forecast(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
-    """Forecast each commune's hourly number of slow jams three days ahead."""
+    """Backtest a forecast of each commune's slow jams for the 72 hours from ``cut``.
+
+    One row per commune and hour, quiet ones included: the actual distinct slow jams, and a forecast from
+    the commune's level and the weekly rhythm of the 18 days before.
+    """
     return volume.forecast_volumes(read_archive(spark, data_dir, JAMS), cut)
 
 
 def street_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group streets by the time of day at which they jam."""
+    """Sort streets into four kinds by their daily pattern of congestion, such as morning and evening routes.
+
+    One row per street with at least 20 slow sightings: its peak UTC hour, its k-means cluster, and the
+    distance of its 24 hourly shares from the cluster's mean.
+    """
     return profiles.cluster_streets(read_archive(spark, data_dir, JAMS))
 
 
 def alert_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mine which alert types come together with each other and with slow traffic on a street."""
+    """Find rules such as "an accident and police mean slow traffic" among what shares a street and hour.
+
+    One row per rule that holds in at least 0.5% of street hours, with a confidence of at least 25%. Items
+    are upper-cased alert types, and 'slow'.
+    """
     return associations.association_rules(read_archive(spark, data_dir, ALERTS), read_archive(spark, data_dir, JAMS))
 
 
@@ -76,5 +100,9 @@ WHERE whole.n * 4 >= rest.n"""
 
 
 def unusual_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every street hour by how far it departs from that street's normal, for an operator to review."""
+    """Score every street hour by how unlike that street it is, so that an operator can start with the oddest.
+
+    Speed, length, the numbers of jams and alerts, and the types of alert are compared with the street's
+    other hours. ``reason`` names the one that stands out most.
+    """
     return anomalies.score_hours(read_archive(spark, data_dir, JAMS), read_archive(spark, data_dir, ALERTS))

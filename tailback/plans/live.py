@@ -25,7 +25,11 @@ judged AS (
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove redeliveries from both topics as they stream in; return the position of each survivor."""
+    """Pass on each observation of both topics once, for consumers that cannot cope with redeliveries.
+
+    Of the messages with one topic, id and time the first delivered survives, however far apart they come.
+    Returns its key and position; the job's table has all its fields.
+    """
     survivors = Deduplicator(Workspace.scratch(spark, "dedup")).run(stream_log(spark, data_dir)).read()
     return survivors.select("topic", "id", "timestamp", "partition_no", "offset_no")
 
@@ -37,7 +41,11 @@ QUALIFY row_number() OVER (PARTITION BY topic, id, timestamp ORDER BY arrived_at
 
 
 def stream_counts_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count slow jams per commune under the lateness limit, next to the number that came too late."""
+    """Count the slow-jam sightings that came in time, next to the messages that came too late.
+
+    One row per commune, country and 5-minute window. A message is late if an earlier arrival was dated 10
+    minutes or more after its window's end, whichever batch the two were in.
+    """
     return OnTimeCounts(Workspace.scratch(spark, "on-time")).run(stream_log(spark, data_dir)).read()
 
 
@@ -49,7 +57,10 @@ FROM judged GROUP BY ALL"""
 
 
 def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the slow-jam messages that the lateness limit kept out of the counts."""
+    """List the slow-jam messages that the lateness limit kept out of the counts.
+
+    This is the side output of ``stream_counts_on_time``: each late message with its position and arrival.
+    """
     return OnTimeCounts(Workspace.scratch(spark, "on-time")).run(stream_log(spark, data_dir)).late_messages.read()
 
 
@@ -59,7 +70,11 @@ SELECT {JAM_COLUMNS}, arrived_at, partition_no, offset_no FROM judged WHERE is_l
 
 
 def stream_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the alerts day by day, and return the running counts that each delivery changed."""
+    """Show the updates that a dashboard of alert counts would receive if the topic came a day at a time.
+
+    One row per day of delivery and per type, country and 5-minute window whose count it raised, with the
+    new total of distinct sightings. Windows that earlier days had closed take no more.
+    """
     job = RunningAreaCounts(Workspace(spark, scratch_path(spark, "updates"), interval=timedelta(0)), ALERTS)
     log = read_table(spark, data_dir, "topic_messages")
     replay_in_deliveries(job, log.where(log.topic == ALERTS.topic), DAY)
@@ -82,7 +97,11 @@ FROM firsts"""
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each commune's slow-jam figures once their window can no longer change."""
+    """Publish each commune's slow-jam figures only when they are final, for consumers that cannot revise.
+
+    One row per commune, country and 5-minute window: its distinct sightings and lowest speed. A window is
+    final once a slow jam 10 minutes past its end has been seen.
+    """
     return ClosedWindows(Workspace.scratch(spark, "closed")).run(stream_log(spark, data_dir)).read()
 
 
@@ -94,7 +113,11 @@ FROM slow WHERE window_end + INTERVAL 10 MINUTE <= (SELECT max(timestamp) FROM s
 
 
 def stream_sliding_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each commune's jam speeds over the last 15 minutes, refreshed every 5."""
+    """Maintain each commune's jam speeds over 15-minute windows that start every 5 minutes.
+
+    The overlap smooths a live display. Per window: the distinct readings with a real speed, their mean, and
+    the share below 20 km/h.
+    """
     return SlidingSpeeds(Workspace.scratch(spark, "sliding")).run(stream_log(spark, data_dir)).read()
 
 
@@ -108,7 +131,11 @@ FROM (SELECT *, unnest([0, 5, 10]) AS back FROM readings) GROUP BY 1, 2, 3, 4"""
 
 
 def stream_street_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each street's slow sightings into congestion episodes as they stream in."""
+    """Join a street's slow sightings into episodes of congestion while they stream in.
+
+    A pause of more than 10 minutes ends an episode. One row per street and episode, open ones included: its
+    span, distinct sightings and jams, and lowest speed.
+    """
     return StreetEpisodes(Workspace.scratch(spark, "episodes")).run(stream_log(spark, data_dir)).read()
 
 
@@ -127,7 +154,11 @@ FROM numbered GROUP BY country, commune, streetname, episode"""
 
 
 def stream_accident_jam_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the two live streams to tell which accidents have slow traffic on their street."""
+    """Match live accident reports with live jams, to tell which accidents hold up traffic.
+
+    One row per sighting of an accident: the distinct slow jams on its street within 5 minutes either way,
+    and their lowest speed. Unmatched sightings have 0.
+    """
     return AccidentMatches(Workspace.scratch(spark, "accidents")).run(stream_log(spark, data_dir)).read()
 
 
@@ -144,7 +175,11 @@ GROUP BY ALL"""
 
 
 def stream_speed_vs_usual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag live jams that are less than half as fast as is usual for their street."""
+    """Pick out the live jam messages that are under half their street's usual speed.
+
+    The usual speed is the median in the archive, for streets with at least 10 readings there. One row per
+    flagged message, with its position.
+    """
     job = SlowerThanUsual(Workspace.scratch(spark, "usual"), read_table(spark, data_dir, "jam_archive"))
     return job.run(stream_log(spark, data_dir)).read()
 
@@ -159,7 +194,11 @@ FROM jams JOIN usual USING (country, commune, streetname) WHERE speedkmh >= 0 AN
 
 
 def stream_jam_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each jam, and report when it turns slow and when it flows again."""
+    """Turn the stream of jam sightings into events: a jam became 'slow', or 'flowing' again.
+
+    One row for a jam's first sighting and for each that crosses 20 km/h, in event-time order, with the time
+    of the change before it.
+    """
     return JamStateChanges(Workspace.scratch(spark, "states")).run(stream_log(spark, data_dir)).read()
 
 
@@ -173,7 +212,11 @@ SELECT *, lag(timestamp) OVER (PARTITION BY idjam ORDER BY timestamp) AS previou
 
 
 def stream_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce each alert once, when it first arrives, unless the alert table knows it."""
+    """Emit one notification per alert that ``alert_store`` does not yet know.
+
+    The row is the alert's first message in order of delivery. Further sightings, redeliveries and restarts
+    notify nobody again.
+    """
     job = NewAlerts(Workspace.scratch(spark, "new-alerts"), read_table(spark, data_dir, "alert_store"))
     return job.run(stream_log(spark, data_dir)).read()
 

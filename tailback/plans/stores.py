@@ -21,7 +21,11 @@ archived AS (
 
 
 def stores_create(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and load both keyed tables, create them once more, and describe what they then hold."""
+    """Set up the keyed tables of jams and alerts, load them, and describe what they hold.
+
+    The set-up then runs once more, which must leave them as they are. One row per table and column: its
+    position, its type, whether it is the key, and how many rows fill it.
+    """
     root = scratch_path(spark, "stores")
     for kind in KINDS:
         table = stores.observation_table(spark, root, kind, history=False)
@@ -48,7 +52,11 @@ FROM (SELECT *, generate_subscripts(names, 1) AS n FROM filled)"""
 
 
 def documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the index requests, so that each index holds the latest whole document per id."""
+    """Apply the index requests, and return the documents that the indices end up with.
+
+    The request sent last for an index and id gives the whole document, and ``version`` counts all that were
+    accepted. One without an id makes a document of its own; one whose body is no JSON object is set aside.
+    """
     indices = DocumentIndices(spark, scratch_path(spark, "indices"))
     indices.apply(read_table(spark, data_dir, "index_requests"), "requests")
     return indices.read()
@@ -62,7 +70,11 @@ QUALIFY row_number() OVER (document ORDER BY sent_at DESC, request_id DESC) = 1"
 
 
 def index_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fields that reach an index in more than one JSON type, and which type its mapping took."""
+    """Find the fields that reach a search index in more than one JSON type.
+
+    Per index, top-level field and type: the requests and when the first was sent. ``mapped_type`` is the
+    field's earliest type, which an inferred mapping would have fixed.
+    """
     return field_types(read_spread(spark, data_dir, "index_requests"))
 
 
@@ -82,7 +94,11 @@ FROM mapped GROUP BY ALL"""
 
 
 def archive_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topics into copies of the archives, adding only the observations that they lack."""
+    """Repair the archives after an outage by replaying the topics into copies of them.
+
+    An id and time that an archive lacks is added once; all else stays. Per topic and UTC day, returns the
+    rows before and after, the rows added, and the messages that were already there.
+    """
     copies = [AppendTable(spark, scratch_path(spark, kind.archive_name), kind.schema) for kind in KINDS]
     for kind, copy in zip(KINDS, copies):
         copy.append(read_archive(spark, data_dir, kind), "copy")
@@ -102,7 +118,11 @@ FROM (FROM archived UNION ALL BY NAME FROM offered) GROUP BY 1, 2"""
 
 
 def stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild both statistics tables from the archives, late rows included."""
+    """Recount both archives into the statistics tables, with the rows that a stream would drop as late.
+
+    Returns both tables as one: the distinct times at which each slow jam and each alert was seen per
+    5-minute window. Stored counts are replaced, never added to.
+    """
     root = scratch_path(spark, "statistics")
     tables = {kind: stores.statistics_table(spark, root, kind) for kind in KINDS}
     for kind, table in tables.items():
@@ -118,7 +138,11 @@ FROM archived WHERE timestamp IS NOT NULL AND (topic = 'alerts' OR speedkmh < 20
 
 
 def archive_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the archives as messages again, and read back each one's id, time, keys and text."""
+    """Send every archived row to its topic again, for instance to fill a new consumer.
+
+    One row per message read back, with its text, id, time stamp and sorted keys. Null fields and numbers
+    that JSON cannot spell are left out of a message.
+    """
     topics = FileTopics(spark, scratch_path(spark, "topics"))
     jams, alerts = (read_spread(spark, data_dir, kind.archive_name) for kind in KINDS)
     archives.republish(jams, alerts, topics, "archives")
@@ -134,7 +158,11 @@ def archive_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where the keyed tables disagree with the archives that the same streams fed."""
+    """List the ids for which a keyed table is out of step with its archive, to find lost writes.
+
+    The problem is 'missing' from the table, an 'orphan' without archive rows, 'stale' or 'ahead' of the
+    newest archive row, or 'differs' from all of them. Jams are compared with their slow rows only.
+    """
     return stack(
         *(
             quality.reconcile(read_store(spark, data_dir, kind), read_archive(spark, data_dir, kind), kind)
@@ -160,7 +188,11 @@ FROM stored FULL JOIN newest USING (topic, id) LEFT JOIN agreeing USING (topic,
 
 
 def archive_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile both archives by day and column, to see when the feed stops filling a field."""
+    """Track how well each column of the archives is filled, so that a change in the feed shows by its date.
+
+    Per kind, UTC day and column: rows, nulls, distinct values, and ``unusable`` ones: blank text, and
+    negative or non-finite numbers.
+    """
     return stack(*(quality.completeness(read_archive(spark, data_dir, kind), kind) for kind in KINDS))
 
 
@@ -181,7 +213,11 @@ FROM cells GROUP BY 1, 2, 3"""
 
 
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find collector outages: stretches of over 30 minutes in which a country produced nothing."""
+    """List the likely outages of the collector: over 30 minutes without any jam or alert in a country.
+
+    One row per gap, from the last observation before it to the first after it. The case of a country code
+    does not matter.
+    """
     return quality.silences(read_archive(spark, data_dir, JAMS), read_archive(spark, data_dir, ALERTS))
 
 
@@ -196,7 +232,11 @@ FROM steps WHERE silent_until > silent_from + INTERVAL 30 MINUTE"""
 
 
 def jams_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """De-duplicate archived jams on id and time, and show how many copies each observation had."""
+    """Reduce the jam archive to one row per id and time, and show how much repetition there was.
+
+    The survivor is one whole input row. ``copies`` counts the rows with its key, and ``variants`` the
+    different ones among them.
+    """
     return counts.deduplicate(read_archive(spark, data_dir, JAMS), JAMS)
 
 
@@ -209,7 +249,11 @@ QUALIFY row_number() OVER (
 
 
 def alerts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """De-duplicate archived alerts on id and time, and show how many copies each observation had."""
+    """Reduce the alert archive to one row per id and time, and show how much repetition there was.
+
+    The survivor is one whole input row. ``copies`` counts the rows with its key, and ``variants`` the
+    different ones among them.
+    """
     return counts.deduplicate(read_archive(spark, data_dir, ALERTS), ALERTS)
 
 

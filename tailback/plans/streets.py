@@ -14,7 +14,11 @@ names AS (
 
 
 def jam_spillback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often and how fast congestion backs up into the streets that lead to a jam."""
+    """Find the junctions at which queues grow back into the feeding street.
+
+    One row per street and the street it ends at. ``followers`` are its slow jams that began up to 10
+    minutes after one on that next street, and ``mean_lag_ms`` how long after.
+    """
     return network.spillback(read_archive(spark, data_dir, JAMS))
 
 
@@ -34,7 +38,11 @@ FROM lags GROUP BY 1, 2, 3, 4"""
 
 
 def gridlock_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find groups of streets that are jammed into one another at the same time."""
+    """Detect gridlock: streets that slow jams link to each other within one 5-minute window.
+
+    One row per commune, window and street, with the size and distinct jams of its connected group. A group
+    is named after its first street in code-point order.
+    """
     return network.gridlock_clusters(read_archive(spark, data_dir, JAMS))
 
 
@@ -55,7 +63,11 @@ FROM streets JOIN clusters USING (graph, cluster_name)"""
 
 
 def street_bottleneck_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score streets by how much congestion drains toward them through the network."""
+    """Rank streets by how much of the network's congestion leads to them, to see where relief would help most.
+
+    The score is 20 steps of PageRank along the links from each jam's street to its end, weighted by
+    distinct slow jams. Scores sum to 1.
+    """
     return network.bottleneck_rank(read_archive(spark, data_dir, JAMS))
 
 
@@ -81,7 +93,11 @@ FROM scores JOIN nodes USING (node) WHERE step = 20"""
 
 
 def closure_upstream_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day's road closures, find the streets that lead into them and how many links away they are."""
+    """Trace each day's road closures upstream, to see where to warn or divert traffic.
+
+    One row per commune, UTC day and street from which a closed one can be reached along the links that jams
+    have shown, with the nearest closure and the ``hops`` to it.
+    """
     return network.closure_reach(read_archive(spark, data_dir, ALERTS), read_archive(spark, data_dir, JAMS))
 
 
@@ -100,7 +116,11 @@ FROM reach"""
 
 
 def street_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map spellings of a street that differ only in case, accents or spacing to the most used one."""
+    """Give each street name a canonical spelling, where spellings differ only in case, accents or spacing.
+
+    One row per spelling in a commune, over both archives. Those with the same ``folded`` form share the
+    most used one as ``canonical``.
+    """
     return street_names.spelling_variants(_names(spark, data_dir))
 
 
@@ -113,7 +133,11 @@ FROM folds WHERE folded <> '' WINDOW variants AS (PARTITION BY country, commune,
 
 
 def street_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group misspelt street names with the name they stem from."""
+    """Resolve typing errors in street names, which would otherwise split a street's figures.
+
+    One row per spelling in a commune. Spellings that a chain of single-character edits connects, ignoring
+    case, resolve to the most used among them.
+    """
     return street_names.resolve_misspellings(_names(spark, data_dir))
 
 
