@@ -5,7 +5,6 @@ from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tailback.defaults import COUNT_WINDOW, SLOW_BELOW_KMH
 from tailback.schemas import KINDS, TOPICS, RecordKind
@@ -111,13 +110,7 @@ def archive_options(parser: ArgumentParser) -> None:
 
 
 def open_archive(arguments: Namespace, kind: RecordKind) -> DataFrame:
-    """A kind's archive, between ``--since`` and ``--until``."""
-    rows = read_archive(session(), arguments.data, kind)
-    if arguments.since:
-        rows = rows.where(F.col("timestamp") >= arguments.since)
-    if arguments.until:
-        rows = rows.where(F.col("timestamp") < arguments.until)
-    return rows
+    return read_archive(session(), arguments.data, kind, arguments.since, arguments.until)
 
 
 def output_options(parser: ArgumentParser) -> None:

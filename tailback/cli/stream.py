@@ -15,12 +15,13 @@ from tailback.streaming.filters import Deduplicator, NewAlerts, SlowerThanUsual
 from tailback.streaming.on_time import OnTimeCounts
 from tailback.streaming.settling import AccidentMatches, JamStateChanges, StreetEpisodes
 from tailback.streaming.upkeep import Quarantine
-from tailback.streaming.windows import ClosedWindows, RunningAreaCounts, SlidingSpeeds
+from tailback.streaming.windows import ClearedAlerts, ClosedWindows, RunningAreaCounts, SlidingSpeeds
 from tailback.streaming.workspace import StreamingJob, Workspace
 
 LIVE_JOBS: dict[str, Callable[[Workspace, Namespace], StreamingJob]] = {
     "accident-matches": lambda space, given: AccidentMatches(space, given.lateness),
     "alert-counts": lambda space, given: RunningAreaCounts(space, ALERTS, lateness=given.lateness),
+    "cleared-alerts": lambda space, given: ClearedAlerts(space, given.lateness),
     "closed-windows": lambda space, given: ClosedWindows(space, lateness=given.lateness),
     "dedup": lambda space, given: Deduplicator(space),
     "episodes": lambda space, given: StreetEpisodes(space, given.lateness),

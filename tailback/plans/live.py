@@ -13,7 +13,7 @@ from tailback.streaming.filters import Deduplicator, NewAlerts, SlowerThanUsual
 from tailback.streaming.on_time import OnTimeCounts
 from tailback.streaming.replay import replay_in_deliveries
 from tailback.streaming.settling import AccidentMatches, JamStateChanges, StreetEpisodes
-from tailback.streaming.windows import ClosedWindows, RunningAreaCounts, SlidingSpeeds
+from tailback.streaming.windows import ClearedAlerts, ClosedWindows, RunningAreaCounts, SlidingSpeeds
 from tailback.streaming.workspace import Workspace
 
 _SLOW = f"slow AS (SELECT *, {WINDOW_BOUNDS} FROM jams WHERE speedkmh < 20 AND timestamp IS NOT NULL)"
@@ -225,3 +225,25 @@ STREAM_NEW_ALERTS_SQL = f"""
 WITH {MESSAGES}
 SELECT {ALERT_COLUMNS}, arrived_at FROM alerts ANTI JOIN alert_store USING (idalert) WHERE idalert IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY idalert ORDER BY arrived_at, partition_no, offset_no) = 1"""
+
+
+def stream_cleared_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emit an all-clear for each alert that has left the map, which the feed itself never announces.
+
+    One row per stay of an alert, as it was last seen, once it has been unseen for 30 minutes and the
+    lateness limit has passed too. Alerts that may still be there have no row.
+    """
+    return ClearedAlerts(Workspace.scratch(spark, "cleared")).run(stream_log(spark, data_dir)).read()
+
+
+STREAM_CLEARED_ALERTS_SQL = f"""
+WITH {MESSAGES},
+breaks AS (
+    SELECT *, timestamp > lag(timestamp) OVER (PARTITION BY idalert ORDER BY timestamp) + INTERVAL 30 MINUTE AS is_break
+    FROM alerts WHERE idalert IS NOT NULL AND timestamp IS NOT NULL),
+numbered AS (SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY idalert ORDER BY timestamp) AS stay FROM breaks)
+SELECT idalert, country, commune, streetname, typealert, min(timestamp) OVER stays AS first_seen, timestamp AS last_seen
+FROM numbered WINDOW stays AS (PARTITION BY idalert, stay)
+QUALIFY row_number() OVER (
+        stays ORDER BY timestamp DESC, country DESC, commune DESC, streetname DESC, typealert DESC) = 1
+    AND timestamp + INTERVAL 40 MINUTE <= time_bucket(INTERVAL 1 MILLISECOND, max(timestamp) OVER ())"""

@@ -85,6 +85,11 @@ class RecordKind:
     def schema(self) -> StructType:
         return schema_of(**{field.column: field.dtype for field in self.fields}, timestamp=TIMESTAMP)
 
+    @property
+    def raw_schema(self) -> StructType:
+        """An observation, its message's position, and the day of its time, by which a raw index is partitioned."""
+        return schema_of(self.schema, DELIVERY, utc_day=DATE)
+
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()

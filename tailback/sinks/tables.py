@@ -95,6 +95,7 @@ class AppendTable:
         """Like ``read``, with the name of each row's ``commit``, which sorts in the order of writing."""
         commits = self.commits() if commits is None else commits
         if not commits:
+            # Unlike an empty list of rows, this needs no Python worker, and the optimizer knows that it is empty.
             return self.spark.range(1).limit(0).select().to(self._stored_schema())
         # Commits are named one by one: Spark takes two reads of one folder for the same data.
         reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.folder.uri)

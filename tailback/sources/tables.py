@@ -1,10 +1,13 @@
 """The input tables, read with fixed schemas as batches or as streams."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailback.filesystem import Location
+from tailback.functions.times import utc_date
 from tailback.operators.skew import spread
 from tailback.schemas import TABLES, RecordKind
 
@@ -22,12 +25,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_archive(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
-    """All past observations of a kind. If ``data_dir`` is the application's workspace, that is its raw index."""
+def read_archive(
+    spark: SparkSession, data_dir: str, kind: RecordKind, since: datetime | None = None, until: datetime | None = None
+) -> DataFrame:
+    """The past observations of a kind: all, or those from ``since`` on and before ``until``.
+
+    If ``data_dir`` is the application's workspace they come from its raw index, whose other days are skipped.
+    """
     raw_index = Location(spark, data_dir) / kind.raw_name
     if raw_index.exists():
-        return spark.read.schema(kind.schema).parquet(raw_index.uri).select(kind.columns)
-    return read_table(spark, data_dir, kind.archive_name)
+        rows = spark.read.schema(kind.raw_schema).parquet(raw_index.uri)
+    else:
+        rows = read_table(spark, data_dir, kind.archive_name).withColumn("utc_day", utc_date("timestamp"))
+    if since:
+        rows = rows.where((F.col("timestamp") >= since) & (F.col("utc_day") >= since.astimezone(UTC).date()))
+    if until:
+        rows = rows.where((F.col("timestamp") < until) & (F.col("utc_day") <= until.astimezone(UTC).date()))
+    return rows.select(kind.columns)
 
 
 def read_store(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from tailback.analytics.counts import kept, window_bounds
 from tailback.defaults import COUNT_WINDOW, LATENESS, SLOW_BELOW_KMH
+from tailback.functions.times import utc_date
 from tailback.maintenance.stores import observation_table, statistics_table
 from tailback.messages import decode
-from tailback.schemas import DELIVERY, DELIVERY_ORDER, KINDS, RecordKind, schema_of
+from tailback.schemas import DELIVERY_ORDER, KINDS, RecordKind
 from tailback.sinks.external import Store
 from tailback.sinks.tables import KeyedTable
 from tailback.sources.tables import stream_parquet
@@ -57,7 +58,6 @@ class RawIndex(StreamingJob):
         super().__init__(workspace)
         self.kind, self.random_ids = kind, random_ids
         self.name = kind.raw_name
-        self.schema = schema_of(kind.schema, DELIVERY)
 
     def skip_backlog(self, messages: DataFrame) -> None:
         """Make a new index begin at the present end of the log. An index that has begun skips nothing."""
@@ -65,22 +65,24 @@ class RawIndex(StreamingJob):
         if not (progress / "begun").exists():
             once = Workspace(self.spark, self.workspace.root)
             with once.running():
-                once.append(self._rows(messages).where(F.lit(False)), self.name)
+                self._append(once, messages.where(F.lit(False)))
             (progress / "begun").make_folder()
 
     def start(self, messages: DataFrame) -> None:
         (self.workspace.progress_folder(self.name) / "begun").make_folder()
-        self.workspace.append(self._rows(messages), self.name)
+        self._append(self.workspace, messages)
 
     def read(self) -> DataFrame:
-        return self.workspace.appended(self.name, self.schema)
+        return self.workspace.appended(self.name, self.kind.raw_schema)
 
     def stream(self) -> DataFrame:
-        return stream_parquet(self.spark, self.workspace.path(self.name), self.schema)
+        return stream_parquet(self.spark, self.workspace.path(self.name), self.kind.raw_schema)
 
-    def _rows(self, messages: DataFrame) -> DataFrame:
-        rows = decode(messages, self.kind).select(self.schema.fieldNames())
-        return with_random_ids(rows, self.kind) if self.random_ids else rows
+    def _append(self, workspace: Workspace, messages: DataFrame) -> None:
+        rows = decode(messages, self.kind).withColumn("utc_day", utc_date("timestamp"))
+        if self.random_ids:
+            rows = with_random_ids(rows, self.kind)
+        workspace.append(rows.select(self.kind.raw_schema.fieldNames()), self.name, partition_by=["utc_day"])
 
 
 class TopicJob:
@@ -121,7 +123,7 @@ class TopicJob:
             store.write(self.statistics.changes([commit]), self.kind.statistics_name, self.statistics.keys)
 
     def _mirror_raw(self, batch: DataFrame, tag: str) -> None:
-        self.settings.index_store.write(batch, self.raw.name, DELIVERY_ORDER)
+        self.settings.index_store.write(batch.drop("utc_day"), self.raw.name, DELIVERY_ORDER)
 
 
 class TrafficApplication(StreamingJob):

@@ -1,9 +1,9 @@
 """Jobs whose results depend on neighbouring rows in event time: episodes, matches and state changes.
 
-Spark's session windows, stream joins and keyed state send all rows of a key to one task, and the
-join also pairs them. These jobs instead run a parallel batch operator on each micro-batch together
-with the rows carried over from earlier ones. Results that no on-time row can change any more are
-settled; the others are provisional, and readable too.
+Spark's stream joins and keyed state send all rows of a key to one task, and its session windows
+cannot count distinct values or show open sessions. These jobs instead run a parallel batch operator
+on each micro-batch together with the rows carried over from earlier ones. Results that no on-time
+row can change any more are settled; the others are provisional, and readable too.
 """
 
 from abc import abstractmethod

@@ -1,4 +1,4 @@
-"""Windowed figures per area, kept in Spark's state store and expired by a watermark."""
+"""Figures over tumbling, sliding and session windows, kept in Spark's state store and expired by a watermark."""
 
 from datetime import timedelta
 from functools import partial
@@ -8,14 +8,32 @@ from pyspark.sql import functions as F
 
 from tailback.analytics.counts import kept, window_bounds
 from tailback.defaults import COUNT_WINDOW, LATENESS
-from tailback.functions.times import interval_text, utc_date
+from tailback.functions.columns import present
+from tailback.functions.times import MINUTE, interval_text, utc_date
 from tailback.functions.traffic import has_speed, is_slow
 from tailback.messages import decode
-from tailback.schemas import COMMUNE, DATE, DOUBLE, JAMS, LONG, TIMESTAMP, WINDOW, RecordKind, schema_of, text_columns
+from tailback.schemas import (
+    ALERTS,
+    COMMUNE,
+    DATE,
+    DOUBLE,
+    JAMS,
+    LONG,
+    STREET,
+    TIMESTAMP,
+    WINDOW,
+    RecordKind,
+    schema_of,
+    text_columns,
+)
+from tailback.session import session_settings
 from tailback.sinks.tables import KeyedTable
-from tailback.streaming.state import PROMPT_WATERMARK, drop_copies, first_arrivals, with_window_clock
+from tailback.streaming.state import PROMPT_WATERMARK, drop_copies, first_arrivals, with_clock, with_window_clock
 from tailback.streaming.workspace import StreamingJob, Workspace
 
+# Merges sessions before the shuffle; otherwise every row of a hot key would go to one task.
+_MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 class WindowedJob(StreamingJob):
     """A job over epoch-aligned windows that close ``lateness`` after their end."""
@@ -125,3 +143,33 @@ class SlidingSpeeds(WindowedJob):
             F.sum("speedkmh").alias("speed_sum"),
         )
         self.table.upsert(sums.withColumn("window_start", F.col("window.start")), tag, unique=True)
+
+
+class ClearedAlerts(StreamingJob):
+    """Appends an all-clear for each alert that has gone unseen for over ``quiet``, since the feed sends none.
+
+    An alert that comes back after that is cleared again.
+    """
+
+    name = "cleared_alerts"
+    _DETAILS = (*STREET, "typealert")
+    SCHEMA = schema_of(text_columns("idalert", *_DETAILS), first_seen=TIMESTAMP, last_seen=TIMESTAMP)
+
+    def __init__(self, workspace: Workspace, lateness: timedelta = LATENESS, quiet: timedelta = 30 * MINUTE):
+        super().__init__(workspace)
+        workspace.pin(self.name, quiet=quiet)
+        self.lateness, self.quiet = lateness, quiet
+
+    def start(self, messages: DataFrame) -> None:
+        sightings = decode(messages, ALERTS).where(present("idalert", "timestamp"))
+        cleared = (
+            with_clock(sightings, "timestamp", self.lateness)
+            .groupBy("idalert", F.session_window("clock", interval_text(self.quiet)))
+            .agg(F.min("timestamp").alias("first_seen"), F.max(F.struct("timestamp", *self._DETAILS)).alias("last"))
+            .select("idalert", "last.*", "first_seen", F.col("last.timestamp").alias("last_seen"))
+        )
+        with session_settings(self.spark, _MERGE_SESSIONS_EARLY):
+            self.workspace.append(cleared.to(self.SCHEMA), self.name)
+
+    def read(self) -> DataFrame:
+        return self.workspace.appended(self.name, self.SCHEMA)

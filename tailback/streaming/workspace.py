@@ -2,7 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 from typing import Self
@@ -54,9 +54,10 @@ class Workspace:
         if pinned != wanted:
             raise ValueError(f"{self.path(name)} was started with {pinned}; use a new workspace for {wanted}")
 
-    def append(self, stream: DataFrame, name: str) -> None:
+    def append(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Start appending a stream to the output ``name``, exactly once, with Spark's file sink."""
-        self._start(stream.writeStream.format("parquet").option("path", self.path(name)), name, {})
+        writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.path(name))
+        self._start(writer, name, {})
 
     def appended(self, name: str, schema: StructType) -> DataFrame:
         """Read what ``append`` has written."""

@@ -20,7 +20,7 @@ from tailback.streaming.feed import PROVENANCE, ContinuousIngest
 from tailback.streaming.filters import Deduplicator, NewAlerts, SlowerThanUsual
 from tailback.streaming.on_time import OnTimeCounts
 from tailback.streaming.settling import AccidentMatches, JamStateChanges, StreetEpisodes
-from tailback.streaming.windows import ClosedWindows, RunningAreaCounts, SlidingSpeeds
+from tailback.streaming.windows import ClearedAlerts, ClosedWindows, RunningAreaCounts, SlidingSpeeds
 from tailback.streaming.workspace import Workspace
 from tests.awkward_data import at, frame, message, observation, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
@@ -97,6 +97,7 @@ def table_feed(workspace, folder, history):
 
 JOBS = {
     "closed": (lambda space, _: ClosedWindows(space), live.STREAM_CLOSED_WINDOWS_SQL),
+    "cleared": (lambda space, _: ClearedAlerts(space), live.STREAM_CLEARED_ALERTS_SQL),
     "sliding": (lambda space, _: SlidingSpeeds(space), live.STREAM_SLIDING_SPEED_SQL),
     "episodes": (lambda space, _: StreetEpisodes(space), live.STREAM_STREET_EPISODES_SQL),
     "accidents": (lambda space, _: AccidentMatches(space), live.STREAM_ACCIDENT_JAM_MATCH_SQL),
@@ -239,6 +240,15 @@ def test_one_failure_stops_the_application_and_a_restart_completes_the_mirrors(s
     assert_matches_sql(app.jobs["jams"].statistics.read(), application.JAMS_JOB_SQL, punctual_dir)
 
 
+def test_reading_a_period_of_the_raw_index_skips_other_days(spark, rig, capsys):
+    day = 24 * 60
+    rig.run(lambda space: RawIndex(space, JAMS), jams(("early", -1, 5), ("in", 0, 5), ("on the bound", day, 5)))
+    period = read_archive(spark, rig.workspace.root, JAMS, since=at(0), until=at(day))
+    assert rows_of(period.select("idjam")) == [("in",)]
+    period.explain("formatted")
+    assert re.search(r"PartitionFilters: .*>= 2025-03-10.*<= 2025-03-11", capsys.readouterr().out)
+
+
 def test_starting_from_the_latest_offsets_skips_only_once(rig):
     def from_latest(workspace):
         index = RawIndex(workspace, JAMS)
