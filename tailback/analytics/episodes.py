@@ -14,7 +14,7 @@ from tailback.functions.traffic import is_alert_type, is_slow, street_key
 from tailback.operators.scans import with_previous
 from tailback.operators.skew import per_group
 from tailback.operators.temporal import with_members_near, with_run_start
-from tailback.schemas import STREET
+from tailback.schemas import KINDS, STREET
 from tailback.session import materialize
 
 EPISODE_GAP = 10 * MINUTE
@@ -83,21 +83,17 @@ def _state_changes(readings: DataFrame, small_groups: bool = False) -> DataFrame
     return with_previous(changes, ["idjam"], ["timestamp"], bucket, "timestamp", "previous_change")
 
 
-def accidents(alerts: DataFrame) -> DataFrame:
-    """The accident reports that ``match_accidents`` can place on a street."""
-    columns = [*STREET, "idalert", "timestamp"]
-    return alerts.where(present(*columns) & is_alert_type("ACCIDENT")).select(columns)
+def accidents_and_slow_jams(observations: DataFrame) -> DataFrame:
+    """The rows that ``match_accidents`` works on, out of both topics. Each has an ``idalert`` or an ``idjam``."""
+    ids = [F.when(F.col("topic") == kind.topic, F.col("id")).alias(kind.id_column) for kind in KINDS]
+    wanted = observations.where(present(*STREET, "id", "timestamp") & (is_alert_type("ACCIDENT") | is_slow()))
+    return wanted.select(*STREET, *ids, "timestamp", "speedkmh")
 
 
-def slow_sightings(jams: DataFrame) -> DataFrame:
-    """The slow jams that ``match_accidents`` can place on a street."""
-    columns = [*STREET, "idjam", "timestamp"]
-    return jams.where(present(*columns) & is_slow()).select(*columns, "speedkmh")
-
-
-def match_accidents(accident_rows: DataFrame, slow_rows: DataFrame) -> DataFrame:
+def match_accidents(sightings: DataFrame) -> DataFrame:
     """Per accident sighting, the slow jams on its street within ``ACCIDENT_RADIUS``, and their lowest speed."""
-    sightings = accident_rows.select(*STREET, "idalert", "timestamp").distinct()
-    probes, events = (rows.withColumn("street", street_key()) for rows in (sightings, slow_rows))
+    accidents = sightings.where(present("idalert")).select(*STREET, "idalert", "timestamp").distinct()
+    probes = materialize(accidents.withColumn("street", street_key()))
+    events = sightings.where(present("idjam")).withColumn("street", street_key())
     matched = with_members_near(probes, events, ["street"], "timestamp", ACCIDENT_RADIUS, "idjam", "speedkmh")
     return matched.drop("street").withColumnsRenamed({"members": "slow_jams", "least": "min_speed"})

@@ -2,7 +2,7 @@
 
 A range join on a busy key pairs every probe with every event near it. These operators put probes
 and events on one timeline instead, reduce it to one row per key and instant, and sweep it in
-blocks as long as the range. Work is linear, and no task sees more of a key than the distinct
+blocks of one or a few ranges. Work is linear, and no task sees more of a key than the distinct
 instants of one block.
 """
 
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from tailback.functions.columns import floor_div, total
 from tailback.functions.times import micros, period_no
 from tailback.operators.groups import lookup
+from tailback.session import materialize
+
+# In an as-of join, only the events of a block's last range are copied into the next block.
+_RANGES_PER_BLOCK = 6
 
 
 def with_latest_event(
@@ -34,8 +38,8 @@ def with_latest_event(
     width = micros(within)
     probes = probes.withColumn("_at", F.unix_micros(probe_time))
     events = events.select(*keys, F.unix_micros(event_time).alias("_at"), value.alias("_value"))
-    block = floor_div("_at", width)
-    reaching = events.withColumn("_block", F.explode(F.array(block, block + 1)))
+    block, last_block = (floor_div(F.col("_at") + lead, _RANGES_PER_BLOCK * width) for lead in (0, width))
+    reaching = events.withColumn("_block", F.explode(F.sequence(block, last_block)))
     asking = probes.select(*keys, "_at", block.alias("_block"), F.lit(True).alias("_probe"))
     event = F.when(F.col("_value").isNotNull(), F.struct("_at", "_value"))
     answers = (
@@ -123,8 +127,13 @@ def with_members_near(
         F.struct((seen - reach).alias("_from"), nothing.alias("_until")),
         F.struct(nothing.alias("_from"), (seen + reach).alias("_until")),
     )
+    # Probes are usually the rarer side, so most events can be left out before they are multiplied.
+    cells = F.array(*(floor_div(F.col("_at") + side, width) for side in (-reach, reach)))
+    probed = probes.select(*keys, F.explode(cells).alias("_cell")).distinct()
+    near = lookup(events.withColumn("_cell", floor_div(seen, width)), probed, [*keys, "_cell"], "left_semi")
     ends = (
-        events.select(*keys, member, value, F.inline(stretch))
+        materialize(near.select(*keys, member, value, time))
+        .select(*keys, member, value, F.inline(stretch))
         .withColumn("_at", F.coalesce("_from", "_until"))
         .withColumn("_block", floor_div("_at", width))
     )

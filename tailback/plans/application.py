@@ -1,5 +1,6 @@
 """Runs of the streaming application, whole and output by output, over a recorded broker log."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from tailback.sources.topics import FileTopics
 from tailback.streaming.application import JobSettings, RawIndex, TableFeed, TopicJob, TrafficApplication
 from tailback.streaming.workspace import Workspace
 
+# These runs read their raw indices once and whole, so partitions would only multiply the files.
+_SINGLE_RUN = JobSettings(partition_by_day=False)
 _LATEST_DELIVERY = "arrived_at DESC NULLS LAST, partition_no DESC, offset_no DESC"
 
 
@@ -83,7 +86,7 @@ def traffic_app(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per output and UTC day with the number of rows read back; rows without a time fall under a null
     day. If any of the streaming queries fails, all stop and the error is raised.
     """
-    app = TrafficApplication(Workspace.scratch(spark, "app")).run(stream_log(spark, data_dir))
+    app = TrafficApplication(Workspace.scratch(spark, "app"), _SINGLE_RUN).run(stream_log(spark, data_dir))
     outputs = {}
     for job in app.jobs.values():
         outputs[job.raw.name] = job.raw.read()
@@ -121,7 +124,7 @@ def traffic_app_restart(
     topics = FileTopics(spark, workspace.path("topics"))
 
     def run() -> TrafficApplication:
-        return TrafficApplication(workspace).run(topics.stream(*TOPICS))
+        return TrafficApplication(workspace, _SINGLE_RUN).run(topics.stream(*TOPICS))
 
     topics.restore(log.where(F.col("arrived_at") < stop_at), "before-stop")
     run()
@@ -157,7 +160,7 @@ def captures_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark, "system")
     topics = FileTopics(spark, workspace.path("topics"))
     publish_captures(read_table(spark, data_dir, "captures"), topics, "captures")
-    app = TrafficApplication(workspace).run(topics.stream(*TOPICS))
+    app = TrafficApplication(workspace, _SINGLE_RUN).run(topics.stream(*TOPICS))
     return combined_statistics(*(job.statistics for job in app.jobs.values()))
 
 
@@ -262,7 +265,7 @@ def stream_from_latest(
     """
     log = read_log(spark, data_dir).where(F.col("topic") == JAMS.topic)
     workspace = Workspace.scratch(spark, "latest")
-    topics, index = FileTopics(spark, workspace.path("topics")), RawIndex(workspace, JAMS)
+    topics, index = FileTopics(spark, workspace.path("topics")), RawIndex(workspace, JAMS, _SINGLE_RUN)
     topics.restore(log.where(F.col("arrived_at") < subscribe_at), "backlog")
     index.skip_backlog(topics.stream(JAMS.topic))
     topics.restore(log.where(F.col("arrived_at") >= subscribe_at), "live")
@@ -289,12 +292,12 @@ FROM (SELECT *, arrived_at >= TIMESTAMPTZ '2025-03-27 00:00:00+00' AS live FROM
 
 
 def _run_topic(spark: SparkSession, data_dir: str, kind: RecordKind, random_ids: bool = False) -> TopicJob:
-    app = TrafficApplication(Workspace.scratch(spark, kind.topic), JobSettings(random_ids=random_ids), [kind])
+    app = TrafficApplication(Workspace.scratch(spark, kind.topic), replace(_SINGLE_RUN, random_ids=random_ids), [kind])
     return app.run(stream_log(spark, data_dir)).jobs[kind.topic]
 
 
 def _fill_raw_index(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
-    index = RawIndex(Workspace.scratch(spark, kind.topic), kind)
+    index = RawIndex(Workspace.scratch(spark, kind.topic), kind, _SINGLE_RUN)
     return index.run(stream_log(spark, data_dir)).read().select(kind.columns)
 
 

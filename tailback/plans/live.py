@@ -239,7 +239,8 @@ def stream_cleared_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CLEARED_ALERTS_SQL = f"""
 WITH {MESSAGES},
 breaks AS (
-    SELECT *, timestamp > lag(timestamp) OVER (PARTITION BY idalert ORDER BY timestamp) + INTERVAL 30 MINUTE AS is_break
+    SELECT *, greatest(timestamp, to_timestamp(1)) AS clock,
+        clock > lag(clock) OVER (PARTITION BY idalert ORDER BY timestamp) + INTERVAL 30 MINUTE AS is_break
     FROM alerts WHERE idalert IS NOT NULL AND timestamp IS NOT NULL),
 numbered AS (SELECT *, count(*) FILTER (is_break) OVER (PARTITION BY idalert ORDER BY timestamp) AS stay FROM breaks)
 SELECT idalert, country, commune, streetname, typealert, min(timestamp) OVER stays AS first_seen, timestamp AS last_seen

@@ -35,17 +35,22 @@ class JobSettings:
     """How the application filters and counts, and where it mirrors its outputs.
 
     With ``random_ids`` each message gets a new UUID in place of the feed's id, so nothing counts
-    as a repeat. ``index_store`` mirrors the raw indices and statistics, ``table_store`` the tables.
+    as a repeat. ``partition_by_day`` lets readers of a raw index skip whole days, at the price of
+    more files. ``index_store`` mirrors the raw indices and statistics, ``table_store`` the tables.
     """
 
     slow_below_kmh: float = SLOW_BELOW_KMH
     window: timedelta = COUNT_WINDOW
     lateness: timedelta = LATENESS
     random_ids: bool = False
+    partition_by_day: bool = True
     index_store: Store | None = None
     table_store: Store | None = None
 
 
+DEFAULT_SETTINGS = JobSettings()
+
+
 def with_random_ids(observations: DataFrame, kind: RecordKind) -> DataFrame:
     """Replace the feed's id by a random version-4 UUID."""
     return observations.withColumn(kind.id_column, F.expr("uuid()"))
@@ -54,10 +59,10 @@ def with_random_ids(observations: DataFrame, kind: RecordKind) -> DataFrame:
 class RawIndex(StreamingJob):
     """Every message of a topic, decoded and with its position: fast, repeated, late and broken ones too."""
 
-    def __init__(self, workspace: Workspace, kind: RecordKind, random_ids: bool = False):
+    def __init__(self, workspace: Workspace, kind: RecordKind, settings: JobSettings = DEFAULT_SETTINGS):
         super().__init__(workspace)
-        self.kind, self.random_ids = kind, random_ids
-        self.name = kind.raw_name
+        self.kind, self.settings, self.name = kind, settings, kind.raw_name
+        workspace.pin(self.name, random_ids=settings.random_ids, partition_by_day=settings.partition_by_day)
 
     def skip_backlog(self, messages: DataFrame) -> None:
         """Make a new index begin at the present end of the log. An index that has begun skips nothing."""
@@ -80,9 +85,10 @@ class RawIndex(StreamingJob):
 
     def _append(self, workspace: Workspace, messages: DataFrame) -> None:
         rows = decode(messages, self.kind).withColumn("utc_day", utc_date("timestamp"))
-        if self.random_ids:
+        if self.settings.random_ids:
             rows = with_random_ids(rows, self.kind)
-        workspace.append(rows.select(self.kind.raw_schema.fieldNames()), self.name, partition_by=["utc_day"])
+        partition_by = ["utc_day"] if self.settings.partition_by_day else []
+        workspace.append(rows.select(self.kind.raw_schema.fieldNames()), self.name, partition_by)
 
 
 class TopicJob:
@@ -90,8 +96,8 @@ class TopicJob:
 
     def __init__(self, workspace: Workspace, kind: RecordKind, settings: JobSettings):
         self.workspace, self.kind, self.settings = workspace, kind, settings
-        workspace.pin(kind.statistics_name, window=settings.window, random_ids=settings.random_ids)
-        self.raw = RawIndex(workspace, kind, settings.random_ids)
+        workspace.pin(kind.statistics_name, window=settings.window)
+        self.raw = RawIndex(workspace, kind, settings)
         self.table = observation_table(workspace.spark, workspace.root, kind, history=not settings.random_ids)
         self.statistics = statistics_table(workspace.spark, workspace.root, kind)
 
@@ -129,9 +135,11 @@ class TopicJob:
 class TrafficApplication(StreamingJob):
     """The jobs of both topics, or of some, run as one: if any query fails, all stop."""
 
-    def __init__(self, workspace: Workspace, settings: JobSettings | None = None, kinds: Sequence[RecordKind] = KINDS):
+    def __init__(
+        self, workspace: Workspace, settings: JobSettings = DEFAULT_SETTINGS, kinds: Sequence[RecordKind] = KINDS
+    ):
         super().__init__(workspace)
-        self.jobs = {kind.topic: TopicJob(workspace, kind, settings or JobSettings()) for kind in kinds}
+        self.jobs = {kind.topic: TopicJob(workspace, kind, settings) for kind in kinds}
 
     def start(self, messages: Source) -> None:
         """Start on one stream of all topics, or on a stream each, which saves Kafka reading every topic twice."""

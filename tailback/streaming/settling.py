@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from tailback.analytics import episodes
 from tailback.defaults import LATENESS
 from tailback.functions.times import DAY, shift
-from tailback.messages import decode
+from tailback.messages import decode, decode_observations
 from tailback.operators.groups import latest_instant, lookup, stack
-from tailback.schemas import ALERTS, BOOLEAN, DOUBLE, JAMS, LONG, STREET, STRING, TIMESTAMP, schema_of, text_columns
+from tailback.schemas import BOOLEAN, DOUBLE, JAMS, LONG, STREET, STRING, TIMESTAMP, schema_of, text_columns
 from tailback.session import cached
 from tailback.sinks.tables import AppendTable
 from tailback.streaming.workspace import StreamingJob, Workspace
@@ -129,13 +129,12 @@ class AccidentMatches(SettlingJob):
     RESULT = schema_of(text_columns(*STREET, "idalert"), timestamp=TIMESTAMP, slow_jams=LONG, min_speed=DOUBLE)
 
     def _select(self, messages: DataFrame) -> DataFrame:
-        return stack(episodes.accidents(decode(messages, ALERTS)), episodes.slow_sightings(decode(messages, JAMS)))
+        return episodes.accidents_and_slow_jams(decode_observations(messages))
 
     def _evaluate(self, rows: DataFrame, previous_horizon: Column, horizon: Column) -> DataFrame:
         matches_until = shift("timestamp", episodes.ACCIDENT_RADIUS)
-        accidents = rows.where(F.col("idalert").isNotNull() & (matches_until > previous_horizon))
-        matched = episodes.match_accidents(accidents, rows.where(F.col("idjam").isNotNull()))
-        return matched.withColumn("settled", matches_until <= horizon)
+        unsettled = rows.where(F.col("idalert").isNull() | (matches_until > previous_horizon))
+        return episodes.match_accidents(unsettled).withColumn("settled", matches_until <= horizon)
 
     def _carry(self, rows: DataFrame, results: DataFrame, horizon: Column) -> DataFrame:
         return rows.where(shift("timestamp", 2 * episodes.ACCIDENT_RADIUS) > horizon)

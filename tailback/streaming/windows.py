@@ -148,7 +148,8 @@ class SlidingSpeeds(WindowedJob):
 class ClearedAlerts(StreamingJob):
     """Appends an all-clear for each alert that has gone unseen for over ``quiet``, since the feed sends none.
 
-    An alert that comes back after that is cleared again.
+    An alert that comes back after that is cleared again. Sightings dated before 1970, which a
+    watermark cannot tell apart, count as one stay.
     """
 
     name = "cleared_alerts"
