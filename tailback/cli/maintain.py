@@ -6,8 +6,8 @@ from tailback.cli import options
 from tailback.maintenance import archives
 from tailback.maintenance.stores import statistics_table
 from tailback.schemas import KINDS, TABLES, TOPICS
-from tailback.sinks.tables import AppendTable, KeyedTable
-from tailback.sources.tables import read_archive, stream_parquet, table_path
+from tailback.sinks.tables import KeyedTable
+from tailback.sources.tables import stream_parquet
 from tailback.streaming.upkeep import Indexer
 
 
@@ -42,10 +42,7 @@ def backfill(arguments: Namespace) -> None:
 def catch_up(arguments: Namespace) -> None:
     """Replay the topics into the archives, adding only the observations that they lack."""
     spark = options.session()
-    tables = [AppendTable(spark, table_path(arguments.archives, kind.archive_name), kind.schema) for kind in KINDS]
-    for kind, table in zip(KINDS, tables):
-        if arguments.start_from and not table.commits():
-            table.append(read_archive(spark, arguments.start_from, kind), "copy")
+    tables = (archives.archive_table(spark, arguments.archives, kind, arguments.start_from) for kind in KINDS)
     options.deliver(archives.catch_up(*tables, options.open_topics(arguments).read(*TOPICS)), arguments)
 
 

@@ -2,6 +2,7 @@
 
 import inspect
 from argparse import Namespace
+from functools import partial
 from itertools import groupby
 
 from tailback.cli import options
@@ -16,6 +17,7 @@ def register(commands: options.Commands) -> None:
     parser = commands.add("run", run, options.output_options)
     parser.add_argument("plan", choices=sorted(catalog()), metavar="PLAN", help="one of those that 'list' prints")
     parser.add_argument("--data", required=True, help="folder of tables; for reports on the archives, a workspace too")
+    parser.add_argument("--work-dir", help="where a job keeps its outputs and progress; reuse it to resume")
 
     parser = commands.add("show", show, options.output_options)
     parser.add_argument("table", help="the folder of an output, such as WORKSPACE/jams")
@@ -36,7 +38,12 @@ def list_plans(arguments: Namespace) -> None:
 
 def run(arguments: Namespace) -> None:
     """Run a job or report over a folder of tables."""
-    options.deliver(catalog()[arguments.plan](options.session(), arguments.data), arguments)
+    plan = catalog()[arguments.plan]
+    if arguments.work_dir:
+        if "work_dir" not in inspect.signature(plan).parameters:
+            arguments.error(f"{arguments.plan} keeps nothing between runs, so it takes no --work-dir")
+        plan = partial(plan, work_dir=arguments.work_dir)
+    options.deliver(plan(options.session(), arguments.data), arguments)
 
 
 def show(arguments: Namespace) -> None:

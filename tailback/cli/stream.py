@@ -3,14 +3,17 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+
 from tailback.cli import options
 from tailback.defaults import LATENESS
+from tailback.maintenance.stores import observation_table
 from tailback.messages import as_text
-from tailback.schemas import ALERTS, JAMS, KINDS, TOPICS
+from tailback.schemas import ALERTS, JAMS, KINDS, TOPICS, RecordKind
 from tailback.sinks.external import Cassandra, Elasticsearch, create_keyspace_statement, create_table_statement
 from tailback.sources.tables import read_archive
 from tailback.sources.topics import FileTopics
-from tailback.streaming.application import JobSettings, TrafficApplication
+from tailback.streaming.application import JobSettings, TableFeed, TrafficApplication
 from tailback.streaming.filters import Deduplicator, NewAlerts, SlowerThanUsual
 from tailback.streaming.on_time import OnTimeCounts
 from tailback.streaming.settling import AccidentMatches, JamStateChanges, StreetEpisodes
@@ -26,11 +29,13 @@ LIVE_JOBS: dict[str, Callable[[Workspace, Namespace], StreamingJob]] = {
     "dedup": lambda space, given: Deduplicator(space),
     "episodes": lambda space, given: StreetEpisodes(space, given.lateness),
     "jam-counts": lambda space, given: RunningAreaCounts(space, JAMS, lateness=given.lateness),
-    "new-alerts": lambda space, given: NewAlerts(space, read_archive(space.spark, _history(given), ALERTS)),
+    "latest-alerts": lambda space, given: _latest_rows(space, ALERTS),
+    "latest-jams": lambda space, given: _latest_rows(space, JAMS),
+    "new-alerts": lambda space, given: NewAlerts(space, _history(given, ALERTS).select("idalert").distinct()),
     "on-time-counts": lambda space, given: OnTimeCounts(space, lateness=given.lateness),
     "quarantine": lambda space, given: Quarantine(space),
     "sliding-speeds": lambda space, given: SlidingSpeeds(space, lateness=given.lateness),
-    "slower-than-usual": lambda space, given: SlowerThanUsual(space, read_archive(space.spark, _history(given), JAMS)),
+    "slower-than-usual": lambda space, given: SlowerThanUsual(space, _history(given, JAMS)),
     "state-changes": lambda space, given: JamStateChanges(space, given.lateness),
 }
 
@@ -105,7 +110,11 @@ def _table_options(parser: ArgumentParser) -> None:
     parser.add_argument("--random-ids", action="store_true", help="give each message a new id instead of the feed's")
 
 
-def _history(arguments: Namespace) -> str:
+def _latest_rows(workspace: Workspace, kind: RecordKind) -> TableFeed:
+    return TableFeed(workspace, kind, observation_table(workspace.spark, workspace.path("latest"), kind, history=False))
+
+
+def _history(arguments: Namespace, kind: RecordKind) -> DataFrame:
     if not arguments.data:
         arguments.error(f"{arguments.job} compares with the archives, so it needs --data")
-    return arguments.data
+    return read_archive(options.session(), arguments.data, kind)

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.analytics.counts import archive_window_counts, kept
@@ -16,9 +16,18 @@ from tailback.operators.groups import broadcast_if_few, stack, stack_counts
 from tailback.schemas import DELIVERY_ORDER, KINDS, OBSERVATION, RecordKind
 from tailback.session import materialize, spill_to_table
 from tailback.sinks.tables import AppendTable, KeyedTable
+from tailback.sources.tables import read_archive, table_path
 from tailback.sources.topics import Topics
 
 
+def archive_table(spark: SparkSession, root: str, kind: RecordKind, start_from: str | None = None) -> AppendTable:
+    """Open or create an archive that can be added to. A new one begins with a copy of that in ``start_from``."""
+    table = AppendTable(spark, table_path(root, kind.archive_name), kind.schema)
+    if start_from and not table.commits():
+        table.append(read_archive(spark, start_from, kind), "copy")
+    return table
+
+
 def catch_up(jams: AppendTable, alerts: AppendTable, messages: DataFrame) -> DataFrame:
     """Add to both archives the replayed observations that they lack, and account for them per topic and day.
 

@@ -1,7 +1,8 @@
 """Ready-made runs of every job and report: functions of ``(spark, data_dir)`` that return a DataFrame.
 
 ``data_dir`` holds the tables of ``schemas.TABLES`` as ``<name>.parquet``. A plan that writes does
-so in a new folder under ``spark.checkpoint.dir``, and returns what it reads back from there.
+so in a new folder under ``spark.checkpoint.dir``, and returns what it reads back from there. Given
+a ``work_dir``, it keeps its outputs and progress there instead, and the next run goes on from them.
 
 Where a result is fully determined, a constant ``<PLAN>_SQL`` next to the plan states it in plain
 DuckDB SQL, and the tests compare the two.

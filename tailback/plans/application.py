@@ -30,14 +30,14 @@ _SINGLE_RUN = JobSettings(partition_by_day=False)
 _LATEST_DELIVERY = "arrived_at DESC NULLS LAST, partition_no DESC, offset_no DESC"
 
 
-def jams_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def jams_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the jams topic into its raw index, its table of slow jams and its counts.
 
     Returns the counts: per commune, country, jam id and 5-minute window, the distinct times at which the
     jam was seen below 20 km/h. Redeliveries therefore add nothing. The recorded log is one backlog, so none
     of it is late.
     """
-    return _run_topic(spark, data_dir, JAMS).statistics.read()
+    return _run_topic(spark, data_dir, work_dir, JAMS).statistics.read()
 
 
 JAMS_JOB_SQL = f"""
@@ -46,14 +46,14 @@ SELECT commune, country, idjam, count(DISTINCT timestamp) AS count, {WINDOW_BOUN
 FROM jams WHERE speedkmh < 20 AND timestamp IS NOT NULL GROUP BY ALL"""
 
 
-def alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the alerts topic into its raw index, its table and its counts.
 
     Returns the counts: per type, country, alert id and 5-minute window, the distinct times at which the
     alert was seen. Unlike jams, alerts are not filtered; one without a readable time is stored but not
     counted.
     """
-    return _run_topic(spark, data_dir, ALERTS).statistics.read()
+    return _run_topic(spark, data_dir, work_dir, ALERTS).statistics.read()
 
 
 ALERTS_JOB_SQL = f"""
@@ -62,31 +62,31 @@ SELECT typealert, country, idalert, count(DISTINCT timestamp) AS count, {WINDOW_
 FROM alerts WHERE timestamp IS NOT NULL GROUP BY ALL"""
 
 
-def jams_job_random_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def jams_job_random_ids(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the jams job with a fresh UUID in place of each message's id.
 
     For stores that are keyed by id alone and must still keep a history. Returns the table of jams, which
     then has a row for every slow message, redelivered ones included.
     """
-    return _run_topic(spark, data_dir, JAMS, random_ids=True).table.read().select(JAMS.columns)
+    return _run_topic(spark, data_dir, work_dir, JAMS, random_ids=True).table.read().select(JAMS.columns)
 
 
-def alerts_job_random_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_job_random_ids(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the alerts job with a fresh UUID in place of each message's id.
 
     Returns the counts. No two messages share an id, so there is a row with count 1 for every message that
     has a time.
     """
-    return _run_topic(spark, data_dir, ALERTS, random_ids=True).statistics.read()
+    return _run_topic(spark, data_dir, work_dir, ALERTS, random_ids=True).statistics.read()
 
 
-def traffic_app(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_app(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the jobs of both topics as one application, and take stock of its six outputs.
 
     One row per output and UTC day with the number of rows read back; rows without a time fall under a null
     day. If any of the streaming queries fails, all stop and the error is raised.
     """
-    app = TrafficApplication(Workspace.scratch(spark, "app"), _SINGLE_RUN).run(stream_log(spark, data_dir))
+    app = TrafficApplication(Workspace(spark, work_dir), _SINGLE_RUN).run(stream_log(spark, data_dir))
     outputs = {}
     for job in app.jobs.values():
         outputs[job.raw.name] = job.raw.read()
@@ -120,7 +120,7 @@ def traffic_app_restart(
     topic and UTC day, returns the rows of the raw index and of the table, and the sum of the stored counts.
     """
     log = read_log(spark, data_dir)
-    workspace = Workspace.scratch(spark, "restart")
+    workspace = Workspace(spark)
     topics = FileTopics(spark, workspace.path("topics"))
 
     def run() -> TrafficApplication:
@@ -151,13 +151,13 @@ SELECT topic, {UTC_DAY} AS utc_day, count(*) AS raw_rows, count(DISTINCT (id, ti
 FROM marked GROUP BY ALL"""
 
 
-def captures_to_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def captures_to_stats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the whole chain: publish the captured visits, then stream both topics into all outputs.
 
     Returns the 5-minute counts of both topics in one table. ``commune`` is a key for jams only and
-    ``typealert`` for alerts only; each is null in the other topic's rows.
+    ``typealert`` for alerts only; each is null in the other topic's rows. A ``work_dir`` takes the captures once.
     """
-    workspace = Workspace.scratch(spark, "system")
+    workspace = Workspace(spark, work_dir)
     topics = FileTopics(spark, workspace.path("topics"))
     publish_captures(read_table(spark, data_dir, "captures"), topics, "captures")
     app = TrafficApplication(workspace, _SINGLE_RUN).run(topics.stream(*TOPICS))
@@ -171,37 +171,37 @@ SELECT topic, id, country, CASE WHEN topic = 'jams' THEN commune END AS commune,
 FROM elements WHERE is_chosen AND (topic = 'alerts' OR speedkmh < 20) GROUP BY ALL"""
 
 
-def jams_raw_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def jams_raw_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fill the raw index of jams from the stream, and return it.
 
     The index is the record from which everything else can be rebuilt, so it has one row per message: fast,
     repeated and late ones too, and a row of nulls for each broken one.
     """
-    return _fill_raw_index(spark, data_dir, JAMS)
+    return _fill_raw_index(spark, data_dir, work_dir, JAMS)
 
 
 JAMS_RAW_INDEX_SQL = f"WITH {MESSAGES} SELECT {JAM_COLUMNS} FROM jams"
 
 
-def alerts_raw_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_raw_index(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Fill the raw index of alerts from the stream, and return it.
 
     One row per message, appended as it comes. Nothing is filtered or merged; a field that cannot be read is
     null.
     """
-    return _fill_raw_index(spark, data_dir, ALERTS)
+    return _fill_raw_index(spark, data_dir, work_dir, ALERTS)
 
 
 ALERTS_RAW_INDEX_SQL = f"WITH {MESSAGES} SELECT {ALERT_COLUMNS} FROM alerts"
 
 
-def jams_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def jams_latest_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the table of each jam's newest slow sighting up to date from the stream.
 
     Starts from ``jam_store`` and returns one row per id. The greatest observation time wins, however late
     it arrives, and then the later delivery. Messages without an id are passed over.
     """
-    return _feed_table(spark, data_dir, JAMS, history=False)
+    return _feed_table(spark, data_dir, work_dir, JAMS, history=False)
 
 
 JAMS_LATEST_UPSERT_SQL = f"""
@@ -210,13 +210,13 @@ SELECT {JAM_COLUMNS} FROM (FROM jam_store UNION ALL BY NAME FROM jams WHERE spee
 QUALIFY row_number() OVER (PARTITION BY idjam ORDER BY timestamp DESC NULLS LAST, {_LATEST_DELIVERY}) = 1"""
 
 
-def alerts_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_latest_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Bring the table of each alert's newest sighting up to date from the stream.
 
     Starts from ``alert_store`` and returns one row per id. The greatest observation time wins and then the
     later delivery; the winner replaces the whole row, nulls included.
     """
-    return _feed_table(spark, data_dir, ALERTS, history=False)
+    return _feed_table(spark, data_dir, work_dir, ALERTS, history=False)
 
 
 ALERTS_LATEST_UPSERT_SQL = f"""
@@ -225,13 +225,13 @@ SELECT {ALERT_COLUMNS} FROM (FROM alert_store UNION ALL BY NAME FROM alerts WHER
 QUALIFY row_number() OVER (PARTITION BY idalert ORDER BY timestamp DESC NULLS LAST, {_LATEST_DELIVERY}) = 1"""
 
 
-def jams_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def jams_history_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Extend the history of slow jams from the stream.
 
     Starts from ``jam_store`` and returns one row per id and time, nulls being equal. Where copies differ,
     the last one delivered wins, and any message beats the stored row.
     """
-    return _feed_table(spark, data_dir, JAMS, history=True)
+    return _feed_table(spark, data_dir, work_dir, JAMS, history=True)
 
 
 JAMS_HISTORY_MERGE_SQL = f"""
@@ -240,13 +240,13 @@ SELECT {JAM_COLUMNS} FROM (FROM jam_store UNION ALL BY NAME FROM jams WHERE spee
 QUALIFY row_number() OVER (PARTITION BY idjam, timestamp ORDER BY {_LATEST_DELIVERY}) = 1"""
 
 
-def alerts_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def alerts_history_merge(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Extend the history of alerts from the stream.
 
     Starts from ``alert_store`` and returns one row per id and time, nulls being equal. Where copies differ,
     the last one delivered wins, and any message beats the stored row.
     """
-    return _feed_table(spark, data_dir, ALERTS, history=True)
+    return _feed_table(spark, data_dir, work_dir, ALERTS, history=True)
 
 
 ALERTS_HISTORY_MERGE_SQL = f"""
@@ -264,7 +264,7 @@ def stream_from_latest(
     consumed, the range of offsets consumed and the newest observation time among them.
     """
     log = read_log(spark, data_dir).where(F.col("topic") == JAMS.topic)
-    workspace = Workspace.scratch(spark, "latest")
+    workspace = Workspace(spark)
     topics, index = FileTopics(spark, workspace.path("topics")), RawIndex(workspace, JAMS, _SINGLE_RUN)
     topics.restore(log.where(F.col("arrived_at") < subscribe_at), "backlog")
     index.skip_backlog(topics.stream(JAMS.topic))
@@ -291,18 +291,20 @@ SELECT partition_no, count(*) FILTER (NOT live) AS skipped, count(*) FILTER (liv
 FROM (SELECT *, arrived_at >= TIMESTAMPTZ '2025-03-27 00:00:00+00' AS live FROM jams) GROUP BY ALL"""
 
 
-def _run_topic(spark: SparkSession, data_dir: str, kind: RecordKind, random_ids: bool = False) -> TopicJob:
-    app = TrafficApplication(Workspace.scratch(spark, kind.topic), replace(_SINGLE_RUN, random_ids=random_ids), [kind])
+def _run_topic(
+    spark: SparkSession, data_dir: str, work_dir: str | None, kind: RecordKind, random_ids: bool = False
+) -> TopicJob:
+    app = TrafficApplication(Workspace(spark, work_dir), replace(_SINGLE_RUN, random_ids=random_ids), [kind])
     return app.run(stream_log(spark, data_dir)).jobs[kind.topic]
 
 
-def _fill_raw_index(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
-    index = RawIndex(Workspace.scratch(spark, kind.topic), kind, _SINGLE_RUN)
+def _fill_raw_index(spark: SparkSession, data_dir: str, work_dir: str | None, kind: RecordKind) -> DataFrame:
+    index = RawIndex(Workspace(spark, work_dir), kind, _SINGLE_RUN)
     return index.run(stream_log(spark, data_dir)).read().select(kind.columns)
 
 
-def _feed_table(spark: SparkSession, data_dir: str, kind: RecordKind, history: bool) -> DataFrame:
-    workspace = Workspace.scratch(spark, kind.topic)
+def _feed_table(spark: SparkSession, data_dir: str, work_dir: str | None, kind: RecordKind, history: bool) -> DataFrame:
+    workspace = Workspace(spark, work_dir)
     table = observation_table(spark, workspace.root, kind, history)
     load_stored_rows(table, read_store(spark, data_dir, kind))
     return TableFeed(workspace, kind, table).run(stream_log(spark, data_dir)).read()

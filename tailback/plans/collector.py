@@ -159,13 +159,13 @@ SELECT url, count(visit_id) AS visits, count(*) FILTER (NOT usable) AS failed_vi
 FROM (SELECT DISTINCT url FROM views) LEFT JOIN visits ON url = page_url GROUP BY url"""
 
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the collector as a stream, publishing each visit once no later response can replace its last.
 
     Visits still open at the end of the captures are closed. One row per visit and topic with messages: the
     response that they came from, their number and their time stamp.
     """
-    workspace = Workspace.scratch(spark, "ingest")
+    workspace = Workspace(spark, work_dir)
     topics = FileTopics(spark, workspace.path("topics"), headers=PROVENANCE)
     ingest = ContinuousIngest(workspace, topics)
     ingest.mark_end_of_input(read_table(spark, data_dir, "captures"))

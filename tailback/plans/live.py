@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tailback.functions.times import DAY
 from tailback.plans.shared_sql import ALERT_COLUMNS, HAS_SPEED, JAM_COLUMNS, MESSAGES, ON_STREET, WINDOW_BOUNDS
 from tailback.schemas import ALERTS
-from tailback.session import scratch_path
 from tailback.sources.tables import read_table, stream_log
 from tailback.streaming.filters import Deduplicator, NewAlerts, SlowerThanUsual
 from tailback.streaming.on_time import OnTimeCounts
@@ -24,13 +23,13 @@ judged AS (
     FROM slow)"""
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pass on each observation of both topics once, for consumers that cannot cope with redeliveries.
 
     Of the messages with one topic, id and time the first delivered survives, however far apart they come.
     Returns its key and position; the job's table has all its fields.
     """
-    survivors = Deduplicator(Workspace.scratch(spark, "dedup")).run(stream_log(spark, data_dir)).read()
+    survivors = Deduplicator(Workspace(spark, work_dir)).run(stream_log(spark, data_dir)).read()
     return survivors.select("topic", "id", "timestamp", "partition_no", "offset_no")
 
 
@@ -40,13 +39,13 @@ SELECT topic, id, timestamp, partition_no, offset_no FROM decoded WHERE topic IN
 QUALIFY row_number() OVER (PARTITION BY topic, id, timestamp ORDER BY arrived_at, partition_no, offset_no) = 1"""
 
 
-def stream_counts_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_counts_on_time(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Count the slow-jam sightings that came in time, next to the messages that came too late.
 
     One row per commune, country and 5-minute window. A message is late if an earlier arrival was dated 10
     minutes or more after its window's end, whichever batch the two were in.
     """
-    return OnTimeCounts(Workspace.scratch(spark, "on-time")).run(stream_log(spark, data_dir)).read()
+    return OnTimeCounts(Workspace(spark, work_dir)).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_COUNTS_ON_TIME_SQL = f"""
@@ -56,12 +55,12 @@ SELECT commune, country, count(DISTINCT (idjam, timestamp)) FILTER (NOT is_late)
 FROM judged GROUP BY ALL"""
 
 
-def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_data(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """List the slow-jam messages that the lateness limit kept out of the counts.
 
     This is the side output of ``stream_counts_on_time``: each late message with its position and arrival.
     """
-    return OnTimeCounts(Workspace.scratch(spark, "on-time")).run(stream_log(spark, data_dir)).late_messages.read()
+    return OnTimeCounts(Workspace(spark, work_dir)).run(stream_log(spark, data_dir)).late_messages.read()
 
 
 STREAM_LATE_DATA_SQL = f"""
@@ -75,7 +74,7 @@ def stream_count_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per day of delivery and per type, country and 5-minute window whose count it raised, with the
     new total of distinct sightings. Windows that earlier days had closed take no more.
     """
-    job = RunningAreaCounts(Workspace(spark, scratch_path(spark, "updates"), interval=timedelta(0)), ALERTS)
+    job = RunningAreaCounts(Workspace(spark, interval=timedelta(0)), ALERTS)
     log = read_table(spark, data_dir, "topic_messages")
     replay_in_deliveries(job, log.where(log.topic == ALERTS.topic), DAY)
     return job.updates()
@@ -96,13 +95,13 @@ SELECT DISTINCT delivery_day, typealert, country,
 FROM firsts"""
 
 
-def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish each commune's slow-jam figures only when they are final, for consumers that cannot revise.
 
     One row per commune, country and 5-minute window: its distinct sightings and lowest speed. A window is
     final once a slow jam 10 minutes past its end has been seen.
     """
-    return ClosedWindows(Workspace.scratch(spark, "closed")).run(stream_log(spark, data_dir)).read()
+    return ClosedWindows(Workspace(spark, work_dir)).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_CLOSED_WINDOWS_SQL = f"""
@@ -112,13 +111,13 @@ SELECT commune, country, count(DISTINCT (idjam, timestamp)) AS count, min(speedk
 FROM slow WHERE window_end + INTERVAL 10 MINUTE <= (SELECT max(timestamp) FROM slow) GROUP BY ALL"""
 
 
-def stream_sliding_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_speed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Maintain each commune's jam speeds over 15-minute windows that start every 5 minutes.
 
     The overlap smooths a live display. Per window: the distinct readings with a real speed, their mean, and
     the share below 20 km/h.
     """
-    return SlidingSpeeds(Workspace.scratch(spark, "sliding")).run(stream_log(spark, data_dir)).read()
+    return SlidingSpeeds(Workspace(spark, work_dir)).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_SLIDING_SPEED_SQL = f"""
@@ -130,13 +129,13 @@ SELECT country, commune, window_start - to_minutes(back) AS window_start,
 FROM (SELECT *, unnest([0, 5, 10]) AS back FROM readings) GROUP BY 1, 2, 3, 4"""
 
 
-def stream_street_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_street_episodes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Join a street's slow sightings into episodes of congestion while they stream in.
 
     A pause of more than 10 minutes ends an episode. One row per street and episode, open ones included: its
     span, distinct sightings and jams, and lowest speed.
     """
-    return StreetEpisodes(Workspace.scratch(spark, "episodes")).run(stream_log(spark, data_dir)).read()
+    return StreetEpisodes(Workspace(spark, work_dir)).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_STREET_EPISODES_SQL = f"""
@@ -153,13 +152,13 @@ SELECT country, commune, streetname, min(timestamp) AS first_seen, max(timestamp
 FROM numbered GROUP BY country, commune, streetname, episode"""
 
 
-def stream_accident_jam_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_accident_jam_match(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Match live accident reports with live jams, to tell which accidents hold up traffic.
 
     One row per sighting of an accident: the distinct slow jams on its street within 5 minutes either way,
     and their lowest speed. Unmatched sightings have 0.
     """
-    return AccidentMatches(Workspace.scratch(spark, "accidents")).run(stream_log(spark, data_dir)).read()
+    return AccidentMatches(Workspace(spark, work_dir)).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_ACCIDENT_JAM_MATCH_SQL = f"""
@@ -174,13 +173,13 @@ FROM accidents a LEFT JOIN slow j
 GROUP BY ALL"""
 
 
-def stream_speed_vs_usual(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_speed_vs_usual(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pick out the live jam messages that are under half their street's usual speed.
 
     The usual speed is the median in the archive, for streets with at least 10 readings there. One row per
     flagged message, with its position.
     """
-    job = SlowerThanUsual(Workspace.scratch(spark, "usual"), read_table(spark, data_dir, "jam_archive"))
+    job = SlowerThanUsual(Workspace(spark, work_dir), read_table(spark, data_dir, "jam_archive"))
     return job.run(stream_log(spark, data_dir)).read()
 
 
@@ -193,13 +192,13 @@ SELECT partition_no, offset_no, idjam, country, commune, streetname, timestamp,
 FROM jams JOIN usual USING (country, commune, streetname) WHERE speedkmh >= 0 AND speedkmh < usual_speed / 2"""
 
 
-def stream_jam_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_jam_state_changes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Turn the stream of jam sightings into events: a jam became 'slow', or 'flowing' again.
 
     One row for a jam's first sighting and for each that crosses 20 km/h, in event-time order, with the time
     of the change before it.
     """
-    return JamStateChanges(Workspace.scratch(spark, "states")).run(stream_log(spark, data_dir)).read()
+    return JamStateChanges(Workspace(spark, work_dir)).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_JAM_STATE_CHANGES_SQL = f"""
@@ -211,13 +210,13 @@ changes AS (FROM sightings QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTI
 SELECT *, lag(timestamp) OVER (PARTITION BY idjam ORDER BY timestamp) AS previous_change FROM changes"""
 
 
-def stream_new_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_new_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Emit one notification per alert that ``alert_store`` does not yet know.
 
     The row is the alert's first message in order of delivery. Further sightings, redeliveries and restarts
     notify nobody again.
     """
-    job = NewAlerts(Workspace.scratch(spark, "new-alerts"), read_table(spark, data_dir, "alert_store"))
+    job = NewAlerts(Workspace(spark, work_dir), read_table(spark, data_dir, "alert_store"))
     return job.run(stream_log(spark, data_dir)).read()
 
 
@@ -227,13 +226,13 @@ SELECT {ALERT_COLUMNS}, arrived_at FROM alerts ANTI JOIN alert_store USING (idal
 QUALIFY row_number() OVER (PARTITION BY idalert ORDER BY arrived_at, partition_no, offset_no) = 1"""
 
 
-def stream_cleared_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cleared_alerts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Emit an all-clear for each alert that has left the map, which the feed itself never announces.
 
     One row per stay of an alert, as it was last seen, once it has been unseen for 30 minutes and the
     lateness limit has passed too. Alerts that may still be there have no row.
     """
-    return ClearedAlerts(Workspace.scratch(spark, "cleared")).run(stream_log(spark, data_dir)).read()
+    return ClearedAlerts(Workspace(spark, work_dir)).run(stream_log(spark, data_dir)).read()
 
 
 STREAM_CLEARED_ALERTS_SQL = f"""

@@ -10,7 +10,6 @@ from tailback.operators.groups import stack
 from tailback.plans.shared_sql import IS_JSON, JSON_NUMBERS, MESSAGES, UTC_DAY, WINDOW_BOUNDS
 from tailback.schemas import ALERTS, JAMS, KINDS, TOPICS
 from tailback.session import scratch_path
-from tailback.sinks.tables import AppendTable
 from tailback.sources.tables import read_archive, read_log, read_spread, read_store, read_table
 from tailback.sources.topics import FileTopics
 
@@ -20,13 +19,13 @@ archived AS (
     UNION ALL BY NAME SELECT 'alerts' AS topic, * RENAME (idalert AS id) FROM alert_archive)"""
 
 
-def stores_create(spark: SparkSession, data_dir: str) -> DataFrame:
+def stores_create(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Set up the keyed tables of jams and alerts, load them, and describe what they hold.
 
     The set-up then runs once more, which must leave them as they are. One row per table and column: its
     position, its type, whether it is the key, and how many rows fill it.
     """
-    root = scratch_path(spark, "stores")
+    root = work_dir or scratch_path(spark, "stores")
     for kind in KINDS:
         table = stores.observation_table(spark, root, kind, history=False)
         stores.load_stored_rows(table, read_store(spark, data_dir, kind))
@@ -93,15 +92,14 @@ SELECT index_name, field_name, json_type, count(*) AS requests, min(sent_at) AS
 FROM mapped GROUP BY ALL"""
 
 
-def archive_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_catch_up(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Repair the archives after an outage by replaying the topics into copies of them.
 
     An id and time that an archive lacks is added once; all else stays. Per topic and UTC day, returns the
     rows before and after, the rows added, and the messages that were already there.
     """
-    copies = [AppendTable(spark, scratch_path(spark, kind.archive_name), kind.schema) for kind in KINDS]
-    for kind, copy in zip(KINDS, copies):
-        copy.append(read_archive(spark, data_dir, kind), "copy")
+    root = work_dir or scratch_path(spark, "archives")
+    copies = (archives.archive_table(spark, root, kind, start_from=data_dir) for kind in KINDS)
     return archives.catch_up(*copies, read_log(spark, data_dir))
 
 
@@ -117,13 +115,13 @@ SELECT topic, {UTC_DAY} AS utc_day, count(*) FILTER (known IS NULL) AS rows_befo
 FROM (FROM archived UNION ALL BY NAME FROM offered) GROUP BY 1, 2"""
 
 
-def stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def stats_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Recount both archives into the statistics tables, with the rows that a stream would drop as late.
 
     Returns both tables as one: the distinct times at which each slow jam and each alert was seen per
     5-minute window. Stored counts are replaced, never added to.
     """
-    root = scratch_path(spark, "statistics")
+    root = work_dir or scratch_path(spark, "statistics")
     tables = {kind: stores.statistics_table(spark, root, kind) for kind in KINDS}
     for kind, table in tables.items():
         archives.backfill_statistics(table, read_archive(spark, data_dir, kind), kind)

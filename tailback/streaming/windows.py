@@ -68,8 +68,8 @@ class RunningAreaCounts(WindowedJob):
             .agg(F.count("*").alias("count"), F.max(utc_date("arrived_at")).alias("delivery_day"))
             .select("delivery_day", *self.kind.area_keys, "count", *window_bounds(self.window))
         )
-        store = partial(self.table.upsert, unique=True)
-        self.workspace.each_batch(counts, self.name, store, "update", PROMPT_WATERMARK)
+        with session_settings(self.spark, PROMPT_WATERMARK):
+            self.workspace.each_batch(counts, self.name, partial(self.table.upsert, unique=True), "update")
 
     def read(self) -> DataFrame:
         return self.table.read()

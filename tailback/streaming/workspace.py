@@ -26,21 +26,16 @@ Source = DataFrame | Mapping[str, DataFrame]
 class Workspace:
     """A job's folder. Running the job again on the same folder resumes it.
 
-    Without an ``interval``, queries process all waiting input and stop. With one they run until
-    they are stopped, starting a batch that often.
+    Without a ``root``, it is a new folder under ``spark.checkpoint.dir``. Without an ``interval``,
+    queries process all waiting input and stop; with one they go on, starting a batch that often.
     """
 
-    def __init__(self, spark: SparkSession, root: str, interval: timedelta | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, interval: timedelta | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = str(root or scratch_path(spark, "job")).rstrip("/")
         self.interval = interval
         self.queries: list[StreamingQuery] = []
 
-    @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> Self:
-        """A new workspace in the cluster's shared folder."""
-        return cls(spark, scratch_path(spark, label))
-
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -57,30 +52,23 @@ class Workspace:
     def append(self, stream: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Start appending a stream to the output ``name``, exactly once, with Spark's file sink."""
         writer = stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", self.path(name))
-        self._start(writer, name, {})
+        self._start(writer, name)
 
     def appended(self, name: str, schema: StructType) -> DataFrame:
         """Read what ``append`` has written."""
         return self.spark.read.schema(schema).parquet(self.path(name))
 
-    def each_batch(
-        self,
-        stream: DataFrame,
-        name: str,
-        handle: BatchHandler,
-        mode: str = "append",
-        settings: Mapping[str, str] | None = None,
-    ) -> None:
+    def each_batch(self, stream: DataFrame, name: str, handle: BatchHandler, mode: str = "append") -> None:
         """Start calling ``handle(batch, tag)`` for each micro-batch.
 
         A replayed batch has the same tag. A query that starts over on a new checkpoint has new
         tags, so that its batch 0 is not mistaken for the old one.
         """
         lineage = (self.progress_folder(name) / "lineage").write_if_absent(uuid.uuid4().hex[:12])
-        writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, no: handle(batch, f"{lineage}-{no}"))
+        writer = stream.writeStream.outputMode(mode)
         # In update mode there is nothing to emit without input, and the next batch evicts old state anyway.
-        idle_batches = {f"{_STREAMING}.noDataMicroBatches.enabled": str(mode == "append").lower()}
-        self._start(writer, name, {**idle_batches, **(settings or {})})
+        with session_settings(self.spark, {f"{_STREAMING}.noDataMicroBatches.enabled": str(mode == "append").lower()}):
+            self._start(writer.foreachBatch(lambda batch, number: handle(batch, f"{lineage}-{number}")), name)
 
     def catch_up(self) -> None:
         """Let the queries started so far finish, if they ever do, before others read their output."""
@@ -114,13 +102,13 @@ class Workspace:
                 return
             waiting = active
 
-    def _start(self, writer: DataStreamWriter, name: str, settings: Mapping[str, str]) -> None:
+    def _start(self, writer: DataStreamWriter, name: str) -> None:
         if self.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval_text(self.interval))
         writer = writer.option("checkpointLocation", (self.progress_folder(name) / "checkpoint").uri)
-        with session_settings(self.spark, {**self._default_settings(), **self._state_partitions(), **settings}):
+        with session_settings(self.spark, self._default_settings() | self._state_partitions()):
             self.queries.append(writer.queryName(self.path(name)).start())
 
     def _state_partitions(self) -> dict[str, str]:

@@ -2,9 +2,12 @@
 
 import json
 import logging
+import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
 from tailback.cli import main
 from tailback.cli.stream import LIVE_JOBS
@@ -106,6 +109,41 @@ def test_every_live_job_can_be_watched(command, recorded_topics, awkward_dir, em
     assert not command("watch", job, topics=recorded_topics, workspace=tmp_path, data=history, output=True).isEmpty()
 
 
+def test_a_plan_goes_on_from_its_work_folder(command, awkward_dir, tmp_path):
+    log = Path(table_path(tmp_path, "topic_messages"))
+    log.mkdir()
+    for part in Path(table_path(awkward_dir, "topic_messages")).iterdir():
+        shutil.copy(part, log)
+        index = command("run", "jams_raw_index", data=tmp_path, work_dir=tmp_path / "job", output=True)
+    assert (tmp_path / "job" / JAMS.raw_name / "_spark_metadata" / "1").exists()
+    assert_matches_sql(index, application.JAMS_RAW_INDEX_SQL, awkward_dir)
+
+
+def test_from_kafka_to_cassandra_and_elasticsearch(spark, command, recorded_topics, tmp_path, monkeypatch):
+    subscriptions, written = [], {}
+
+    # These two stand in for the connectors, which need servers.
+    def load(reader, **options):
+        subscriptions.append((options["subscribe"], options["startingOffsets"], options["maxOffsetsPerTrigger"]))
+        names = {"arrived_at": "timestamp", "partition_no": "partition", "offset_no": "offset"}
+        return FileTopics(spark, recorded_topics).stream(options["subscribe"]).withColumnsRenamed(names)
+
+    def save(writer, **options):
+        written[options.get("es.resource") or options["table"]] = (options["format"], len(rows_of(writer._df)))
+
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    servers = {"topics": "kafka://broker.example:9092", "cassandra": "db.example", "elasticsearch": "search.example"}
+    command("stream", workspace=tmp_path, from_latest=True, topic_option="maxOffsetsPerTrigger=9", **servers)
+    monkeypatch.undo()
+
+    assert subscriptions == [(topic, "latest", "9") for topic in TOPICS]
+    assert len(written) == 6
+    for name, (connector, rows) in written.items():
+        assert ("cassandra" if name in TOPICS else "elasticsearch") in connector
+        assert rows == command("show", tmp_path / name, output=True).count() > 0
+
+
 def test_caught_up_archives_are_a_data_folder(spark, command, recorded_topics, awkward_dir, tmp_path):
     report = command("catch-up", topics=recorded_topics, archives=tmp_path, start_from=awkward_dir, output=True)
     assert_matches_sql(report, stores.ARCHIVE_CATCH_UP_SQL, awkward_dir)
@@ -142,6 +180,7 @@ def test_plans_and_statements_are_printed(command, capsys):
         ("watch new-alerts --topics {0} --workspace {0}", "needs --data"),
         ("stream --topics {0} --workspace {0} --window 0", "positive number"),
         ("replay --topics {0} --topic-option fast", "KEY=VALUE, not fast"),
+        ("run jam_causes --data {0} --work-dir {0}", "takes no --work-dir"),
         ("compact {0}", "not a keyed table"),
     ],
 )
