@@ -37,6 +37,7 @@ def histogram(jams: DataFrame, width: int = 5, top: int = 100) -> DataFrame:
     """Each country's speeds in bins, empty ones included. The outer bins take all below 0 and from ``top`` up."""
     clamped = F.least(F.greatest("speedkmh", F.lit(-width)), F.lit(top))
     bin_start = F.when(clamped < 0, -width).otherwise(F.floor(clamped / width) * width).cast("int")
+    # After the count a country has one row per bin, which bounds both the list and the window.
     bins = Window.partitionBy("country")
     country_rows = F.sum("sightings").over(bins)
     return (

@@ -19,6 +19,7 @@ def daily_profiles(jams: DataFrame, min_sightings: int = 20) -> DataFrame:
     profile = F.transform(
         F.sequence(F.lit(0), F.lit(23)), lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)) / F.col("sightings")
     )
+    # Rows are counted per hour first, so a street's list has at most 24 entries.
     return (
         slim(jams.where(present(*STREET, "timestamp") & is_slow()), *STREET, "timestamp")
         .distinct()

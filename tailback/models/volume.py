@@ -34,6 +34,7 @@ def forecast_volumes(
 
     rhythm = _weekly_rhythm(earlier.where(in_history), past_hours)
     share_by_hour = np.bincount(past_hours % 24, weights=rhythm[past_hours % _WEEK], minlength=24)
+    # Volumes are summed per hour of the day first, so a commune's list has at most 24 entries.
     communes = (
         earlier.groupBy(*COMMUNE, _slot(24).alias("slot"))
         .agg(total("slow_jams", in_history).alias("volume"))

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Several streaming queries in one session would otherwise evict each other's generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Some streaming jobs materialize rows in every batch; Spark may drop those once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SETTINGS_LOCK = threading.RLock()
