@@ -28,8 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     source, target = F.col("source"), F.col("target")
     passes = []
+    both_ways = F.array(F.struct(source, target), F.struct(target.alias("source"), source.alias("target")))
     for seed in count():
-        both_ways = F.array(F.struct(source, target), F.struct(target.alias("source"), source.alias("target")))
         edges = spill_to_table(edges.where(source != target).select(F.inline(both_ways)).distinct(), "edges")
         if edges.isEmpty():
             break
@@ -102,12 +102,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     size = max(nodes.count(), 1)
     resting = nodes.withColumn("inflow", F.lit(0.0))
     scores = nodes.withColumn("score", F.lit(1.0 / size))
+    sent = [F.col("target").alias("node"), (F.col("score") * F.col("share") * damping).alias("inflow")]
+    received = total("inflow").alias("inflow")
     for _ in range(iterations):
-        sent = shares.join(broadcast_if_few(scores, size), "node").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share") * damping).alias("inflow")
-        )
-        inflows = sent.unionByName(resting).groupBy("node").agg(F.sum("inflow").alias("inflow"))
-        inflows, flowed = materialize_measured(inflows, total("inflow"))
+        flows = shares.join(broadcast_if_few(scores, size), "node").select(sent).unionByName(resting)
+        inflows, flowed = materialize_measured(flows.groupBy("node").agg(received), received)
         # Whatever did not flow along an edge, by damping or from a dead end, is spread evenly.
         scores = inflows.select("node", (F.col("inflow") + (1.0 - flowed) / size).alias("score"))
     return scores
