@@ -21,6 +21,10 @@ class Location:
     def scheme(self) -> str:
         return self._fs.getUri().getScheme()
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark reports paths."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

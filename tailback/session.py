@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tailback.filesystem import Location
+
 # Spark's default for times in Parquet, INT96, has no statistics, so no filter on time could skip any data.
 TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 SESSION_DEFAULTS = {
@@ -41,11 +43,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not is_local(spark):
+    configured, in_use = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if not (in_use and in_use.startswith(f"{Location(spark, configured).qualified()}/")):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tailback-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tailback-"))
     return context.getCheckpointDir()
 
 

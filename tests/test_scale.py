@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tailback.analytics import network
@@ -113,6 +114,21 @@ def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_shared_folder_that_a_later_builder_names_is_followed(spark, tmp_path):
+    def session_with(folder):
+        return SparkSession.builder.config("spark.checkpoint.dir", folder).getOrCreate()
+
+    original = spark.conf.get("spark.checkpoint.dir")
+    assert original in shared_folder(spark)
+    try:
+        session = session_with(f"{tmp_path}/")
+        folder = shared_folder(session)
+        assert str(tmp_path) in folder and shared_folder(session) == folder
+    finally:
+        session_with(original)
+    assert original in shared_folder(spark)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
