@@ -1,9 +1,11 @@
 """Strict JSON parsing.
 
 Spark's parsers stop after the first value, so they accept ``{"a": 1} junk``. Here the text is
-parsed inside a frame, and is valid only if the parser also reaches the frame's end.
+parsed inside a frame, and is valid only if the parser also reaches the mark right after it.
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -12,18 +14,19 @@ from tailback.functions.columns import ColumnOrName, as_column, with_column_once
 from tailback.schemas import BOOLEAN, STRING, schema_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
-_END = "end of frame"
+# Drawn by each process, so that no text can imitate the frame.
+_MARK = f"m{secrets.token_hex(8)}"
 
 
 def with_json_object(rows: DataFrame, name: str, text: ColumnOrName, fields: StructType) -> DataFrame:
     """Add a struct of ``fields``, null unless the text is one JSON object. A mistyped field spoils no other."""
-    frame_schema = schema_of(items=ArrayType(fields), complete=BOOLEAN, faulty=STRING)
-    items = F.col("_frame.items")
+    frame_schema = schema_of(**{_MARK: ArrayType(schema_of(fields, **{_MARK: BOOLEAN}))}, faulty=STRING)
+    value, following = (F.get(F.col("_frame")[_MARK], place) for place in (0, 1))
     # Spark recovers from a syntax error inside a field as it does from a wrong type. The few texts
     # with either fault are parsed again, to tell which it was.
     well_formed = F.col("_frame.faulty").isNull() | is_json(text)
-    record = F.when(F.col("_frame.complete") & (F.size(items) == 1) & well_formed, F.get(items, 0))
-    frame_text = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
+    record = F.when(following[_MARK] & well_formed, value.dropFields(_MARK))
+    frame_text = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
     framed = with_column_once(rows, "_frame", F.from_json(frame_text, frame_schema, _STRICT))
     return with_column_once(framed, name, record).drop("_frame")
 
@@ -59,8 +62,8 @@ def json_number(value: ColumnOrName) -> Column:
 
 
 def _parse_framed(text: ColumnOrName) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
 
 
 def _holds_one_value(frame: Column) -> Column:
-    return F.try_variant_get(frame, "$[1]", "string") == _END
+    return F.try_variant_get(frame, "$[1]", "string") == _MARK

@@ -73,6 +73,7 @@ def test_mutated_bodies_are_usable_when_pythons_parser_finds_data(spark):
     random = Random(0)
     originals = ['{"jams":[{"id":1},null,"a"],"alerts":[]}', '[1,"x"]', '"a"', "10", "-0.0", "null"]
     bodies = [mutated(random, random.choice(originals)) for _ in range(4000)]
+    bodies += [originals[0] + ending for ending in (',"end of frame"', '],"x":[1', "]")]
 
     def has_data(body):
         try:

@@ -43,6 +43,14 @@ def test_anything_but_one_json_object_gives_a_row_of_nulls(spark):
     assert decoded(spark, values, *JAMS.columns) == [(None,) * len(JAMS.columns)] * len(values)
 
 
+def test_no_text_breaks_out_of_the_frame_in_which_it_is_parsed(spark):
+    good = '{"idJam":"a"}'
+    endings = ['],"x":[1', f'],"items":[{good}', ',"end of frame"', '],"complete":true}', ",{}", "]", ',{"x":[1']
+    values = [good + ending for ending in endings]
+    assert decoded(spark, values, "idjam") == [(None,)] * len(values)
+    assert rows_of(validate(log(spark, values)).select("reason").distinct()) == [("not_json",)]
+
+
 def test_mutated_messages_decode_as_pythons_parser_says(spark):
     random = Random(0)
     originals = [
