@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tailback.analytics.counts import in_hours
 from tailback.functions.columns import present, total
-from tailback.models.features import log_length, plausible_speed
+from tailback.models.features import known_speed, log_length
 from tailback.operators.groups import slim, stack, with_group_aggregates
 from tailback.operators.skew import per_group
 from tailback.schemas import STREET
@@ -16,7 +16,7 @@ ALERT_TYPES = ("ACCIDENT", "HAZARD", "JAM", "POLICE", "ROAD_CLOSED", "ROADWORKS"
 
 _KEYS = [*STREET, "hour_start"]
 # The measures by the name under which they are given as a reason. They are compared as logarithms.
-_MEASURES = {"speed": "mean_speed", "length": "typical_length", "jam_count": "jams", "alert_count": "alerts"}
+_MEASURES = {"speed": "typical_speed", "length": "typical_length", "jam_count": "jams", "alert_count": "alerts"}
 # A street's normal starts from the network's, which counts as this many of its own hours.
 _PRIOR_HOURS = 5
 # On the logarithmic scale of the measures, differences of less than about 10% never stand out.
@@ -78,15 +78,15 @@ def _hourly_figures(sightings: DataFrame) -> DataFrame:
         sightings.distinct()
         .groupBy(*_KEYS, "idjam", "idalert")
         .agg(
-            F.sum(plausible_speed()).alias("speed_sum"),
-            F.count(plausible_speed()).alias("speeds"),
+            F.sum(F.log1p(known_speed())).alias("log_speed_sum"),
+            F.count(known_speed()).alias("speeds"),
             F.sum(log_length()).alias("log_length_sum"),
             F.count(log_length()).alias("lengths"),
             F.bit_or("type_bits").alias("type_bits"),
         )
     )
     return per_id.groupBy(*_KEYS).agg(
-        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_speed"),
+        F.expm1(F.try_divide(F.sum("log_speed_sum"), F.sum("speeds"))).alias("typical_speed"),
         F.expm1(F.try_divide(F.sum("log_length_sum"), F.sum("lengths"))).alias("typical_length"),
         F.count("idjam").alias("jams"),
         F.count("idalert").alias("alerts"),

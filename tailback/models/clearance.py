@@ -6,33 +6,34 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import floor_div, present
-from tailback.functions.times import MINUTE, micros, micros_between, shift
+from tailback.functions.times import MINUTE, micros, micros_between, period_no
 from tailback.functions.traffic import is_slow
+from tailback.operators.groups import lookup, stack
 
 
-def clearance_curves(jams: DataFrame, active_for: timedelta = 10 * MINUTE) -> DataFrame:
+def clearance_curves(jams: DataFrame, alerts: DataFrame, visit_every: timedelta = 5 * MINUTE) -> DataFrame:
     """Kaplan-Meier curves per country, for jams that were slow when first seen and for the others.
 
-    ``survival`` is the chance that a jam lasts more than ``age_minutes`` whole minutes. A jam seen
-    within ``active_for`` of the archive's end may still go on. It counts as ``ongoing`` at its last
-    age, not as ``cleared``, which a plain mean of durations would get wrong.
+    ``survival`` is the chance that a jam lasts more than ``age_minutes`` whole minutes. A jam has ``cleared``
+    only if its country still reported jams or alerts two periods of ``visit_every`` after its last sighting.
+    One cut off by an outage or by the archive's end counts as ``ongoing`` at its last age, which a plain
+    mean of durations would get wrong.
     """
     sightings = jams.where(present("idjam", "timestamp"))
-    archive_end = sightings.agg(F.max("timestamp")).scalar()
     first, last = F.min("timestamp"), F.max("timestamp")
-    is_ongoing = shift("last_seen", active_for) > archive_end
+    period = period_no("timestamp", visit_every).alias("period")
+    reports = stack(jams, alerts).select("country", period, F.lit(True).alias("reported")).distinct()
     # A curve has one row per minute of age, so the calendar bounds these windows.
     curve = Window.partitionBy("country", "began_slow")
+    lives = sightings.groupBy("country", "idjam").agg(
+        F.min(F.when(is_slow(), F.col("timestamp"))).eqNullSafe(first).alias("began_slow"),
+        floor_div(micros_between(first, last), micros(MINUTE)).alias("age_minutes"),
+        (period_no(last, visit_every) + 2).alias("period"),
+    )
     return (
-        sightings.groupBy("country", "idjam")
-        .agg(
-            F.min(F.when(is_slow(), F.col("timestamp"))).eqNullSafe(first).alias("began_slow"),
-            floor_div(micros_between(first, last), micros(MINUTE)).alias("age_minutes"),
-            last.alias("last_seen"),
-        )
-        .withColumn("is_ongoing", is_ongoing)
+        lookup(lives, reports, ["country", "period"], "left")
         .groupBy("country", "began_slow", "age_minutes")
-        .agg(F.count_if(~F.col("is_ongoing")).alias("cleared"), F.count_if("is_ongoing").alias("ongoing"))
+        .agg(F.count("reported").alias("cleared"), F.count_if(F.col("reported").isNull()).alias("ongoing"))
         .withColumn("at_risk", F.sum(F.col("cleared") + F.col("ongoing")).over(curve.orderBy(F.desc("age_minutes"))))
         .withColumn("survival", F.product(1 - F.col("cleared") / F.col("at_risk")).over(curve.orderBy("age_minutes")))
     )

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tailback.functions.traffic import has_length, has_speed
 
-# Faster "jams" are faults of the feed, and a few of them would dominate a least-squares fit.
-MAX_PLAUSIBLE_KMH = 130.0
 
+def known_speed() -> Column:
+    """The speed, or null if the feed gave none."""
+    return F.when(has_speed(), F.col("speedkmh"))
 
-def plausible_speed() -> Column:
-    """The speed, or null if it cannot be true."""
-    return F.when(has_speed() & (F.col("speedkmh") <= MAX_PLAUSIBLE_KMH), F.col("speedkmh"))
+
+def ramps(value: Column, knots: Iterable[float]) -> list[Column]:
+    """For each knot, a feature that rises from 0 to 1 up to it: with these a linear model can bend there."""
+    return [F.when(value > knot, 1.0).otherwise(value / knot) for knot in knots]
 
 
 def log_length() -> Column:

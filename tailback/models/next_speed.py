@@ -9,44 +9,56 @@ from pyspark.sql import functions as F
 from tailback.functions.columns import present
 from tailback.functions.times import HOUR, MINUTE, micros, micros_between, period_no
 from tailback.functions.traffic import has_speed
-from tailback.models.features import MAX_PLAUSIBLE_KMH, feature_vector, log_length, plausible_speed
+from tailback.models.features import feature_vector, log_length, ramps
 from tailback.operators.groups import lookup
 from tailback.operators.scans import with_previous
 from tailback.operators.skew import per_group
 from tailback.session import materialize
 
-# Jams slow down at first and recover later; a linear model gets that curve from ages capped at these minutes.
+# Jams slow down at first and recover later; a linear model gets that curve from bends at these minutes.
 _AGE_KNOTS = (2, 5, 10, 20, 60, 240)
+# With bends at these speeds, the model can learn that a freak reading says little about the next one.
+_SPEED_KNOTS = (60, 120)
+# Errors beyond this many km/h count linearly, not squared, so no reading can dominate the fit.
+_HUBER_KMH = 10.0
+_REWEIGHTINGS = 3
 
 
 def examples(jams: DataFrame) -> DataFrame:
     """Every sighting but a jam's first, with ``features`` taken from its earlier sightings only."""
     readings = jams.where(present("idjam", "timestamp") & has_speed())
     steps = per_group(readings, ["idjam"], _with_past, if_hot=_with_past_in_parallel).where(present("previous"))
-    speed = F.coalesce("previous.speed", "first.speed")
-    age = micros_between("first.timestamp", "previous.timestamp") / micros(MINUTE)
-    stages = [F.least(age, F.lit(knot)) / knot for knot in _AGE_KNOTS]
-    features = [speed, F.col("first.speed"), F.col("previous.log_length"), F.col("first.log_length")]
+    speed, freak = ramps(F.col("previous.speedkmh"), _SPEED_KNOTS)
+    first_speed, first_freak = ramps(F.col("first.speedkmh"), _SPEED_KNOTS)
+    stages = ramps(micros_between("first.timestamp", "previous.timestamp") / micros(MINUTE), _AGE_KNOTS)
+    features = [speed, freak, first_speed, first_freak, F.log1p("previous.speedkmh"), speed * first_speed]
+    features += [freak * first_speed, F.col("previous.log_length"), F.col("first.log_length")]
     return steps.select(
         "idjam",
         "timestamp",
         F.col("previous.speedkmh").alias("previous_speed"),
         F.col("speedkmh").alias("actual_speed"),
-        plausible_speed().alias("label"),
         feature_vector([*features, *stages, *(speed * stage for stage in stages)]).alias("features"),
     )
 
 
 def fit(training: DataFrame) -> LinearRegressionModel | None:
-    """A ridge regression on ``examples``, solved in one pass; None if there is nothing to learn from."""
-    labelled = training.where(present("label"))
-    return None if labelled.isEmpty() else LinearRegression(solver="normal", regParam=1e-3).fit(labelled)
+    """A ridge regression on all ``examples`` under Huber's loss, by reweighting; None if there are none."""
+    if training.isEmpty():
+        return None
+    regression = LinearRegression(labelCol="actual_speed", weightCol="weight", solver="normal", regParam=1e-3)
+    weight = _HUBER_KMH / F.greatest(F.abs(F.col("actual_speed") - F.col("prediction")), F.lit(_HUBER_KMH))
+    scored = training.withColumn("prediction", F.lit(0.0))
+    for _ in range(_REWEIGHTINGS):
+        model = regression.fit(scored.withColumn("weight", weight).drop("prediction"))
+        scored = model.transform(training)
+    return model
 
 
 def score(model: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
     """Predict the speeds of ``examples``. Without a model, the prediction is the previous speed."""
     scored = model.transform(rows) if model else rows.withColumn("prediction", F.col("previous_speed"))
-    predicted = F.greatest(F.least("prediction", F.lit(MAX_PLAUSIBLE_KMH)), F.lit(0.0))
+    predicted = F.greatest("prediction", F.lit(0.0))
     return scored.select("idjam", "timestamp", "previous_speed", "actual_speed", predicted.alias("predicted_speed"))
 
 
@@ -60,7 +72,7 @@ def _sightings(readings: DataFrame) -> DataFrame:
     return (
         readings.groupBy("idjam", "timestamp")
         .agg(F.min("speedkmh").alias("speedkmh"), F.max(log_length()).alias("log_length"))
-        .withColumn("state", F.struct("timestamp", "speedkmh", plausible_speed().alias("speed"), "log_length"))
+        .withColumn("state", F.struct("timestamp", "speedkmh", "log_length"))
     )
 
 

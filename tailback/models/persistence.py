@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.columns import present
 from tailback.functions.times import MINUTE, shift
-from tailback.models.features import feature_vector, log_length, plausible_speed
+from tailback.models.features import feature_vector, known_speed, log_length, ramps
 from tailback.session import materialize
 
 LASTING = 15 * MINUTE
@@ -34,8 +34,9 @@ def examples(jams: DataFrame, cut: datetime, duration: timedelta = LASTING) -> D
     ``label`` is the outcome as the rows before ``cut`` show it, and null for jams that began too late for that.
     """
     time = F.col("timestamp")
-    sighting = F.struct(time.alias("first_seen"), plausible_speed().alias("speed"), log_length().alias("log_length"))
+    sighting = F.struct(time.alias("first_seen"), known_speed().alias("speed"), log_length().alias("log_length"))
     speed, deadline = F.col("first.speed"), shift("first.first_seen", duration)
+    features = [*ramps(speed, [20, 60]), F.log1p(speed), F.col("first.log_length")]
     return (
         jams.where(present("idjam", "timestamp"))
         .groupBy("idjam")
@@ -45,7 +46,7 @@ def examples(jams: DataFrame, cut: datetime, duration: timedelta = LASTING) -> D
             "first.first_seen",
             (F.col("last") >= deadline).alias("lasted"),
             F.when(shift(deadline, duration) <= cut, F.col("known") >= deadline).cast("double").alias("label"),
-            feature_vector([speed, F.log1p(speed), F.col("first.log_length")]).alias("features"),
+            feature_vector(features).alias("features"),
         )
     )
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.analytics.congestion import hourly_slow_jams
-from tailback.functions.columns import total
 from tailback.functions.times import DAY, HOUR, micros, period_no
 from tailback.schemas import COMMUNE
 from tailback.session import materialize
@@ -18,26 +17,30 @@ _PRIOR_JAMS = 20.0
 
 
 def forecast_volumes(
-    jams: DataFrame, cut: datetime, horizon: timedelta = 3 * DAY, history: timedelta = 18 * DAY
+    jams: DataFrame, cut: datetime, horizon: timedelta = 3 * DAY, half_life: timedelta = 28 * DAY
 ) -> DataFrame:
     """Forecast the hours of ``horizon`` from the full hour ``cut`` on, for every commune seen before it.
 
-    The model is multiplicative: the commune's level over ``history``, times a weekly rhythm that all
-    communes share, times the commune's own departure from that rhythm at that hour of the day.
+    The model is multiplicative: the commune's level, times a weekly rhythm that all communes share, times
+    the commune's own departure from that rhythm at that hour of the day. It learns from all earlier rows,
+    which count half as much with each ``half_life`` of age. A day without any jam is taken for an outage.
     """
     first = int(cut.timestamp()) // HOUR.seconds
-    past_hours = np.arange(first - history // HOUR, first)
     hour = F.col("hour")
     volumes = materialize(hourly_slow_jams(jams).withColumn("hour", period_no("hour_start", HOUR)))
     earlier = volumes.where(hour < first)
-    in_history = hour >= int(past_hours[0])
+    newest = earlier.agg(F.coalesce(F.max(hour), F.lit(first))).first()[0]
+    weight = F.pow(0.5, (newest - hour) / (half_life / HOUR))
 
-    rhythm = _weekly_rhythm(earlier.where(in_history), past_hours)
-    share_by_hour = np.bincount(past_hours % 24, weights=rhythm[past_hours % _WEEK], minlength=24)
+    midnights = earlier.select((hour - _slot(24)).alias("hour")).distinct()
+    watched = midnights.select(F.explode(F.sequence(hour, hour + 23)).alias("hour")).where(hour < first)
+    exposure = _by_hour_of_week(watched, weight)
+    rhythm = _weekly_rhythm(_by_hour_of_week(earlier, weight * F.col("slow_jams")), exposure)
+    share_by_hour = (rhythm * exposure).reshape(7, 24).sum(axis=0)
     # Volumes are summed per hour of the day first, so a commune's list has at most 24 entries.
     communes = (
         earlier.groupBy(*COMMUNE, _slot(24).alias("slot"))
-        .agg(total("slow_jams", in_history).alias("volume"))
+        .agg(F.sum(weight * F.col("slow_jams")).alias("volume"))
         .groupBy(*COMMUNE)
         .agg(
             F.sum("volume").alias("level"),
@@ -61,13 +64,18 @@ def forecast_volumes(
     )
 
 
-def _weekly_rhythm(volumes: DataFrame, hours: np.ndarray) -> np.ndarray:
-    """For each hour of the week, the share of the volume of ``hours`` that one such hour is expected to hold."""
-    counts = np.zeros(_WEEK)
-    for slot, volume in volumes.groupBy(_slot(_WEEK)).sum("slow_jams").collect():
-        counts[slot] = volume
-    exposure = np.bincount(hours % _WEEK, minlength=_WEEK)
-    counts, flat = counts.reshape(7, 24), (exposure * counts.sum() / len(hours)).reshape(7, 24)
+def _by_hour_of_week(rows: DataFrame, value: Column) -> np.ndarray:
+    sums = np.zeros(_WEEK)
+    for slot, summed in rows.groupBy(_slot(_WEEK)).agg(F.sum(value)).collect():
+        sums[slot] = summed
+    return sums
+
+
+def _weekly_rhythm(counts: np.ndarray, exposure: np.ndarray) -> np.ndarray:
+    """For each hour of the week, the share of the whole volume that one such hour is expected to hold."""
+    if not exposure.any():
+        return exposure
+    counts, flat = counts.reshape(7, 24), (exposure * counts.sum() / exposure.sum()).reshape(7, 24)
     by_day, by_hour = ((counts.sum(axis) + _PRIOR_JAMS) / (flat.sum(axis) + _PRIOR_JAMS) for axis in (1, 0))
     rhythm = np.outer(by_day, by_hour).ravel()
     return rhythm / (rhythm @ exposure)

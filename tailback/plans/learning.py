@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tailback.models import anomalies, associations, clearance, next_speed, persistence, profiles, volume
-from tailback.plans.shared_sql import HOUR_START, ON_STREET
+from tailback.plans.shared_sql import HOUR_START, ON_STREET, WINDOW_START
 from tailback.schemas import ALERTS, JAMS
 from tailback.sources.tables import read_archive
 
@@ -15,7 +15,7 @@ DEFAULT_CUT = datetime(2025, 3, 24, tzinfo=UTC)
 def jam_speed_forecast(spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """Backtest a model of how fast a jam will be when it is next seen.
 
-    A ridge regression on the jam's earlier sightings is fitted before ``cut``. One row per later sighting
+    A robust regression on the jam's earlier sightings is fitted before ``cut``. One row per later sighting
     that is not a jam's first: previous, actual and predicted speed.
     """
     return next_speed.forecast_speeds(read_archive(spark, data_dir, JAMS), cut)
@@ -33,18 +33,22 @@ def jam_persistence_model(spark: SparkSession, data_dir: str, cut: datetime = DE
 def jam_clearance_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the chance that a jam is still there after each minute of its life.
 
-    One Kaplan-Meier curve per country and whether the jam began slow. Jams still on the map at the
-    archive's end count as not yet cleared.
+    One Kaplan-Meier curve per country and whether the jam began slow. Jams still on the map when their
+    country stopped reporting, at an outage or at the archive's end, count as not yet cleared.
     """
-    return clearance.clearance_curves(read_archive(spark, data_dir, JAMS))
+    return clearance.clearance_curves(read_archive(spark, data_dir, JAMS), read_archive(spark, data_dir, ALERTS))
 
 
-JAM_CLEARANCE_CURVES_SQL = """
-WITH jams AS (
+JAM_CLEARANCE_CURVES_SQL = f"""
+WITH lives AS (
     SELECT country, min(timestamp) FILTER (speedkmh < 20) IS NOT DISTINCT FROM min(timestamp) AS began_slow,
         (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) // 60000000 AS age_minutes,
-        max(timestamp) + INTERVAL 10 MINUTE > max(max(timestamp)) OVER () AS is_ongoing
+        max({WINDOW_START}) + INTERVAL 10 MINUTE AS soon_after
     FROM jam_archive WHERE idjam IS NOT NULL AND timestamp IS NOT NULL GROUP BY country, idjam),
+reports AS (SELECT country AS place, {WINDOW_START} AS period FROM (FROM jam_archive UNION BY NAME FROM alert_archive)),
+jams AS (
+    SELECT *, NOT EXISTS (FROM reports WHERE place IS NOT DISTINCT FROM country AND period = soon_after) AS is_ongoing
+    FROM lives),
 ages AS (
     SELECT country, began_slow, age_minutes, count(*) FILTER (NOT is_ongoing) AS cleared,
         count(*) FILTER (is_ongoing) AS ongoing, at_risk
@@ -58,7 +62,7 @@ def commune_jam_forecast(spark: SparkSession, data_dir: str, cut: datetime = DEF
     """Backtest a forecast of each commune's slow jams for the 72 hours from ``cut``.
 
     One row per commune and hour, quiet ones included: the actual distinct slow jams, and a forecast from
-    the commune's level and the weekly rhythm of the 18 days before.
+    the commune's level and the weekly rhythm of all the days before, of which recent ones count more.
     """
     return volume.forecast_volumes(read_archive(spark, data_dir, JAMS), cut)
 
