@@ -86,22 +86,33 @@ def street_reliability(jams: DataFrame, min_sightings: int = 20) -> DataFrame:
 def daily_delay(jams: DataFrame) -> DataFrame:
     """Per commune and day, the time lost in its jams compared with driving each street at its good speed.
 
-    Unlike a mean speed this allows for slow streets being slow anyway, so communes can be compared.
-    Only streets that ``street_reliability`` rates take part, and a standstill has no crossing time.
+    Unlike a mean speed this allows for slow streets being slow anyway, so communes can be compared. A
+    street that ``street_reliability`` does not rate takes its commune's good speed. Every distinct row is one
+    of the ``sightings``; ``standstills``, and those ``unmeasured`` for want of a speed or length, add no time.
     """
-    good_speeds = street_reliability(jams).select(*STREET, "p85_speed")
-    timed = jams.where(present(*STREET, "timestamp") & has_speed() & (F.col("speedkmh") > 0) & has_length())
-    readings = slim(timed, *STREET, "timestamp", "speedkmh", "length").distinct()
-    good_time = F.sum(3.6 * F.col("length") / F.col("p85_speed"))
-    time_taken = F.sum(3.6 * F.col("length") / F.least("speedkmh", "p85_speed"))
+    is_moving = has_speed() & (F.col("speedkmh") > 0)
+    of_streets = street_reliability(jams).select(*STREET, "p85_speed")
+    of_communes = (
+        rank_distinct_rows(slim(jams.where(is_moving), *COMMUNE, "speedkmh"), COMMUNE, "speedkmh")
+        .groupBy(*COMMUNE)
+        .agg(interpolated("speedkmh", 85).alias("commune_speed"))
+    )
+    readings = slim(jams, *STREET, "timestamp", "speedkmh", "length").distinct()
+    good_speed, length = F.coalesce("p85_speed", "commune_speed"), F.when(is_moving & has_length(), F.col("length"))
+    good_time = F.sum(F.try_divide(3.6 * length, good_speed))
+    delay = total(F.greatest(F.try_divide(3.6 * length, "speedkmh") - F.try_divide(3.6 * length, good_speed), F.lit(0)))
+    standstills = F.count_if(F.col("speedkmh") == 0)
     return (
-        lookup(readings, good_speeds, STREET)
+        lookup(lookup(readings, of_streets, STREET, "left"), of_communes, COMMUNE, "left")
         .groupBy(*COMMUNE, utc_date("timestamp").alias("utc_day"))
         .agg(
             F.count("*").alias("sightings"),
-            ((time_taken - good_time) / F.count("*")).alias("mean_delay_s"),
-            ((time_taken - good_time) / F.sum("length") * 1000).alias("delay_s_per_km"),
-            (time_taken / good_time).alias("travel_time_index"),
+            standstills.alias("standstills"),
+            (F.count("*") - F.count(length) - standstills).alias("unmeasured"),
+            delay.alias("total_delay_s"),
+            F.try_divide(delay, F.count(length)).alias("mean_delay_s"),
+            (delay / F.sum(length) * 1000).alias("delay_s_per_km"),
+            (1 + F.try_divide(delay, good_time)).alias("travel_time_index"),
         )
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailback.analytics import congestion, counts, speeds
+from tailback.analytics import congestion, counts, speeds, tracks
 from tailback.plans.shared_sql import (
     HAS_SPEED,
     HOUR_START,
@@ -275,18 +275,33 @@ GROUP BY 1, 2, 3 HAVING count(*) >= 20"""
 def commune_delay_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much time each commune's jams cost per UTC day.
 
-    Delay is the time to cross a jam, less the time at that street's 85th percentile speed. It is given per
-    sighting and per kilometre, and as a ratio.
+    Delay is the time to cross a jam, less the time at the 85th percentile speed of its street, or of its
+    commune if the street has few readings. It is given in total, per sighting, per kilometre and as a ratio.
+    Standstills and rows without a speed or length have no crossing time, and are counted apart.
     """
     return speeds.daily_delay(read_archive(spark, data_dir, JAMS))
 
 
 COMMUNE_DELAY_INDEX_SQL = f"""
 WITH crossings AS (
-    SELECT country, commune, timestamp, length, 3.6 * length / p85_speed AS good_s,
-        greatest(3.6 * length / speedkmh - good_s, 0) AS delay_s
-    FROM (SELECT DISTINCT * FROM jam_archive) JOIN ({STREET_RELIABILITY_SQL}) USING (country, commune, streetname)
-    WHERE timestamp IS NOT NULL AND isfinite(speedkmh) AND speedkmh > 0 AND isfinite(length) AND length > 0)
-SELECT country, commune, {UTC_DAY} AS utc_day, count(*) AS sightings, avg(delay_s) AS mean_delay_s,
-    1000 * sum(delay_s) / sum(length) AS delay_s_per_km, 1 + sum(delay_s) / sum(good_s) AS travel_time_index
+    SELECT country, commune, timestamp, speedkmh, if(isfinite(speedkmh) AND speedkmh > 0, speedkmh, NULL) AS speed,
+        if(speed IS NOT NULL AND isfinite(length) AND length > 0, length, NULL) AS metres,
+        3.6 * metres / coalesce(p85_speed, quantile_cont(speed, 0.85) OVER (PARTITION BY country, commune)) AS good_s,
+        greatest(3.6 * metres / speed - good_s, 0) AS delay_s
+    FROM (SELECT DISTINCT * FROM jam_archive)
+    LEFT JOIN ({STREET_RELIABILITY_SQL}) USING (country, commune, streetname))
+SELECT country, commune, {UTC_DAY} AS utc_day, count(*) AS sightings, count(*) FILTER (speedkmh = 0) AS standstills,
+    count(*) - count(metres) - standstills AS unmeasured, sum(delay_s) AS total_delay_s,
+    avg(delay_s) FILTER (metres > 0) AS mean_delay_s, 1000 * sum(delay_s) / sum(metres) AS delay_s_per_km,
+    1 + sum(delay_s) / sum(good_s) AS travel_time_index
 FROM crossings GROUP BY ALL"""
+
+
+def jam_identity_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regroup jam observations into jams without their ids, as a history stored under random ids needs.
+
+    One row per distinct observation with an id and a time, plus its ``track_id``. The id plays no part in the
+    grouping; it is kept so that the tracks can be held against it.
+    """
+    jams = read_archive(spark, data_dir, JAMS)
+    return tracks.with_tracks(jams.where(jams.idjam.isNotNull()))

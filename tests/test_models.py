@@ -10,6 +10,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tailback.analytics.speeds import daily_delay
 from tailback.models import next_speed, persistence
 from tailback.models.anomalies import score_hours
 from tailback.models.clearance import clearance_curves
@@ -184,11 +185,51 @@ def test_an_alert_type_that_a_street_never_has_stands_out(spark):
     assert rows_of(flagged) == [(at(0), "alert_type", "ACCIDENT")]
 
 
-def test_a_jam_that_may_still_go_on_does_not_count_as_cleared(spark):
-    spans = {"short": (0, 1), "ongoing": (98, 100), "long": (0, 5), "longer": (0, 9)}
-    rows = [{"idjam": name, "timestamp": at(minute)} for name, span in spans.items() for minute in span]
-    curve = clearance_curves(frame(spark, JAMS.schema, rows)).select("age_minutes", "at_risk", "survival")
-    assert_same_rows(curve, [(1, 4, 0.75), (2, 3, 0.75), (5, 2, 0.375), (9, 1, 0.0)])
+@pytest.mark.parametrize("later_reports", [[], [500_000], range(200, 300)], ids=["end", "misdated row", "outage"])
+def test_a_jam_that_may_still_go_on_does_not_count_as_cleared(spark, later_reports):
+    spans = {"short": (0, 1), "ongoing": (98, 100), "long": (0, 5), "longer": (0, 9), None: later_reports}
+    jams = [{"idjam": name, "timestamp": at(minute)} for name, span in spans.items() for minute in span]
+    alerts = [{"timestamp": at(minute), "country": "XB" if minute > 100 else None} for minute in range(0, 200, 4)]
+    curve = clearance_curves(frame(spark, JAMS.schema, jams), frame(spark, ALERTS.schema, alerts))
+    expected = [(1, 4, 0.75), (2, 3, 0.75), (5, 2, 0.375), (9, 1, 0.0)]
+    assert_same_rows(curve.select("age_minutes", "at_risk", "survival"), expected)
+
+
+def test_the_more_absurd_an_hours_speed_the_higher_it_scores(spark):
+    speeds = [129.0, 131.0, 400.0, *(10.0 + hour % 3 for hour in range(300))]
+    jams = [(str(hour), "Alto", "XA", "Sur", None, speed, 500.0, at(60 * hour)) for hour, speed in enumerate(speeds)]
+    scores = score_hours(frame(spark, JAMS.schema, jams), frame(spark, ALERTS.schema, []))
+    flagged = scores.where("needs_review").orderBy("score").select("hour_start", "reason")
+    assert rows_of(flagged) == [(at(0), "speed"), (at(60), "speed"), (at(120), "speed")]
+
+
+def test_speeds_of_any_size_are_learnt_and_a_freak_reading_spoils_nothing(spark):
+    usual = {str(jam): 200.0 if jam % 2 else 10.0 for jam in range(40)}
+    rows = [{"idjam": jam, "speedkmh": usual[jam], "timestamp": at(minute)} for jam in usual for minute in range(-5, 1)]
+    rows += [{"idjam": "freak", "speedkmh": speed, "timestamp": at(minute)} for minute, speed in [(-9, 10.0), (-8, 1e6)]]
+    actual, predicted = columns(forecast_speeds(frame(spark, JAMS.schema, rows), at(0)), "actual_speed", "predicted_speed")
+    assert predicted == pytest.approx(actual, abs=1)
+
+
+def test_the_volume_forecast_learns_from_all_of_a_long_history(spark):
+    days = {"Steady": range(-60, 0), "Calmed": range(-60, -30)}
+    rows = [
+        ("jam", commune, "XA", None, None, 5.0, None, CUT + timedelta(days=day, hours=hour))
+        for commune in days
+        for day in days[commune]
+        for hour in range(24)
+    ]
+    forecast = forecast_volumes(frame(spark, JAMS.schema, rows), CUT, half_life=timedelta(days=30))
+    assert dict(rows_of(forecast.groupBy("commune").avg("forecast"))) == pytest.approx({"Steady": 1, "Calmed": 1 / 3}, 0.05)
+
+
+def test_every_reading_has_its_place_in_the_delay_index(spark):
+    readings = [(10.0, 1000.0), (20.0, 1000.0), (20.0, 500.0), (0.0, 300.0), (-1.0, 300.0)]
+    rows = [("a", "Alto", "XA", "Sur", None, *reading, at(minute)) for minute, reading in enumerate(readings)]
+    rows += [rows[0], ("b", "Bajo", "XA", None, None, 0.0, None, at(0))]
+    # At the commune's good speed of 20 km/h the 2.5 km take 450 s; the first of them took 180 s more.
+    expected = [("Alto", 5, 1, 1, 180.0, 60.0, 72.0, 1.4), ("Bajo", 1, 1, 0, 0.0, None, None, None)]
+    assert_same_rows(daily_delay(frame(spark, JAMS.schema, rows)).drop("country", "utc_day"), expected)
 
 
 def test_every_street_hour_gets_a_finite_score_and_few_need_review(spark, tables_dir):
