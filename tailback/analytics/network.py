@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tailback.analytics.counts import in_windows
 from tailback.functions.columns import fingerprint, present
 from tailback.functions.times import MICROSECOND, MINUTE, micros_between, shift, utc_date
-from tailback.functions.traffic import is_alert_type, is_slow, street_key
-from tailback.operators.graphs import components_in_array, nearest_origins, page_rank, with_component
-from tailback.operators.groups import lookup
+from tailback.functions.traffic import has_length, has_speed, is_alert_type, is_slow, street_key
+from tailback.operators.graphs import cheapest_paths, components_in_array, nearest_origins, page_rank, with_component
+from tailback.operators.groups import lookup, slim
 from tailback.operators.skew import by_group_size
 from tailback.operators.temporal import with_latest_event
 from tailback.schemas import COMMUNE, STREET
-from tailback.session import materialize
+from tailback.session import materialize, spill_to_table
 
 _GRAPH = (*COMMUNE, "window_start")
 
@@ -119,9 +119,52 @@ def closure_reach(alerts: DataFrame, jams: DataFrame) -> DataFrame:
     upstream = jams.where(present(*STREET, "streetend")).select(
         *COMMUNE, F.col("streetend").alias("source"), F.col("streetname").alias("target")
     )
-    closures = alerts.where(present(*STREET, "timestamp") & is_alert_type("ROAD_CLOSED")).select(
-        *COMMUNE, utc_date("timestamp").alias("utc_day"), F.col("streetname").alias("node")
-    )
+    closures = _closures(alerts).withColumnRenamed("closed_street", "node")
     return nearest_origins(upstream, closures, COMMUNE, ["utc_day"]).select(
         *COMMUNE, "utc_day", F.col("node").alias("streetname"), "hops", F.col("origin").alias("closed_street")
     )
+
+
+def closure_detours(alerts: DataFrame, jams: DataFrame) -> DataFrame:
+    """Per day and closed street, the busiest open streets into and out of it, and the fastest open way between them.
+
+    A link takes as long as its jams took to cross on average.
+    """
+    day, closure = [*COMMUNE, "utc_day"], [*COMMUNE, "utc_day", "closed_street"]
+    closed = spill_to_table(_closures(alerts).distinct(), "closures")
+    is_link = present(*COMMUNE) & (F.col("streetname") != F.col("streetend"))
+    crossings = jams.where(is_link & has_speed() & (F.col("speedkmh") > 0) & has_length())
+    links = (
+        slim(crossings, *STREET, "streetend", "speedkmh", "length")
+        .distinct()
+        .groupBy(*COMMUNE, F.col("streetname").alias("source"), F.col("streetend").alias("target"))
+        .agg(F.avg(3.6 * F.col("length") / F.col("speedkmh")).alias("cost"), F.count("*").alias("uses"))
+    )
+    links = lookup(links, closed.select(day).distinct(), COMMUNE)
+    for end in ("source", "target"):
+        marks = closed.select(*day, F.col("closed_street").alias(end), F.col("closed_street").alias(f"closed_{end}"))
+        links = lookup(links, marks, [*day, end], "left")
+    links = spill_to_table(links, "daily-links")
+
+    def open_neighbours(closed_end: str, open_end: str) -> DataFrame:
+        beside = links.where(present(f"closed_{closed_end}") & F.col(f"closed_{open_end}").isNull())
+        return beside.select(*day, F.col(closed_end).alias("closed_street"), F.col(open_end).alias("street"), "uses")
+
+    busiest = F.min(F.struct(-F.col("uses"), "street"))["street"]
+    ways_in = open_neighbours("target", "source").groupBy(closure).agg(busiest.alias("from_street"))
+    ends = lookup(closed, ways_in, closure, "left")
+    exits = lookup(open_neighbours("source", "target"), ends, closure)
+    ways_out = exits.where("street IS DISTINCT FROM from_street").groupBy(closure).agg(busiest.alias("to_street"))
+    ends = materialize(lookup(ends, ways_out, closure, "left"))
+
+    trip = ["from_street", "to_street"]
+    open_links = links.where(F.coalesce("closed_source", "closed_target").isNull())
+    origins = ends.where(present(*trip)).withColumn("node", F.col("from_street"))
+    detours = cheapest_paths(open_links.select(*day, "source", "target", "cost"), origins, day, trip, "to_street")
+    return lookup(ends, detours, [*day, *trip], "left").select(*closure, *trip, F.col("cost").alias("detour_s"))
+
+
+def _closures(alerts: DataFrame) -> DataFrame:
+    return alerts.where(present(*STREET, "timestamp") & is_alert_type("ROAD_CLOSED")).select(
+        *COMMUNE, utc_date("timestamp").alias("utc_day"), F.col("streetname").alias("closed_street")
+    )

@@ -4,19 +4,19 @@ They gather no neighbourhood into a list, and every pass is saved in the shared
 hub costs no more than its edges and a lost executor repeats at most one pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.functions.columns import total
-from tailback.operators.groups import broadcast_if_few, lookup, stack, with_group_aggregates
+from tailback.functions.columns import present, total
+from tailback.operators.groups import broadcast_if_few, lookup, stack, top_per_group, with_group_aggregates
 from tailback.session import materialize, materialize_measured, spill_to_table
 
 # Finished searches are set aside this often, so that a few long chains do not drag all others along.
-_HOPS_PER_SWEEP = 8
+_PASSES_PER_SWEEP = 6
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,31 +62,80 @@ def components_in_array(edges: Column) -> Column:
 
 
 def nearest_origins(links: DataFrame, origins: DataFrame, graph: Sequence[str], search: Sequence[str]) -> DataFrame:
-    """Breadth-first search along the links from all ``origins`` (rows with a ``node``) at once.
+    """``cheapest_paths`` where every link costs 1, with the cost named ``hops``."""
+    links = links.distinct().withColumn("cost", F.lit(1).cast("long"))
+    return cheapest_paths(links, origins, graph, search).withColumn("hops", F.col("cost").cast("int")).drop("cost")
 
-    The ``graph`` columns tell separate graphs apart, and the ``search`` columns separate searches
-    in one graph. Gives every reachable ``node`` with its fewest ``hops`` and the least ``origin``
-    at that distance.
+
+def cheapest_paths(
+    links: DataFrame, origins: DataFrame, graph: Sequence[str], search: Sequence[str], goal: str | None = None
+) -> DataFrame:
+    """Search along distinct links with a positive ``cost``, from all ``origins`` (rows with a ``node``) at once.
+
+    The ``graph`` columns tell separate graphs apart, and the ``search`` columns separate searches in one
+    graph. Gives every reachable ``node`` with its least ``cost`` and the least ``origin`` at that cost. If
+    one of the search columns is a ``goal`` node, only that is given, and no dearer path is followed.
+
+    Each pass extends the paths that the last one improved. Graphs that take more than a few passes get
+    shortcuts by pointer jumping, twice as long with each pass, so a chain takes a logarithmic number of
+    passes. A shortcut is a true path, so it changes no result.
     """
-    searches = [*graph, *search]
-    keys = ["node", *searches]
-    links = spill_to_table(links.withColumnRenamed("source", "node").distinct(), "links")
-    frontier = materialize(origins.select(*keys, F.col("node").alias("origin")).distinct())
-    reached, finished = frontier.withColumn("hops", F.lit(0)), []
-    for hops in count(1):
-        frontier = materialize(
-            frontier.join(links, [*graph, "node"])
-            .groupBy(*searches, F.col("target").alias("node"))
-            .agg(F.min("origin").alias("origin"))
-            .join(reached, keys, "left_anti")
+    searches, node = [*graph, *search], F.col("node")
+    routes = spill_to_table(links.where(F.col("source") != F.col("target")), "links")
+    start = [F.lit(0).cast(links.schema["cost"].dataType).alias("cost"), node.alias("origin")]
+    best = materialize(origins.select(*searches, node, *start, F.lit(True).alias("improved")).distinct())
+    extended = [F.col("target").alias("node"), (F.col("so_far") + F.col("cost")).alias("cost"), "origin", "improved"]
+    finished, shortcuts = [], iter(())
+    for number in count(1):
+        frontier = best.where("improved").withColumnsRenamed({"node": "source", "cost": "so_far"})
+        if goal:
+            limits = best.where(node == F.col(goal)).select(*searches, F.col("cost").alias("limit"))
+            frontier = lookup(frontier, limits, searches, "left").where("limit IS NULL OR so_far < limit")
+        offers = frontier.join(routes, [*graph, "source"]).select(*searches, *extended)
+        best, n_improved = materialize_measured(
+            stack(best.withColumn("improved", F.lit(False)), offers)
+            .groupBy("node", *searches)
+            .agg(F.min(F.struct("cost", "origin", "improved")).alias("best"))
+            .select(*searches, "node", "best.*"),
+            F.count_if("improved"),
         )
-        if frontier.isEmpty():
-            return stack(reached, *finished)
-        reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))
-        if hops % _HOPS_PER_SWEEP == 0:
-            going = frontier.select(searches).distinct()
-            finished.append(materialize(lookup(reached, going, searches, "left_anti").hint("rebalance")))
-            reached = materialize(lookup(reached, going, searches, "left_semi").hint("rebalance"))
+        if not n_improved:
+            return stack(best, *finished).where(node == F.col(goal or "node")).drop("improved")
+        if number % _PASSES_PER_SWEEP == 0:
+            going = best.where("improved").select(searches).distinct()
+            finished.append(materialize(lookup(best, going, searches, "left_anti").hint("rebalance")))
+            best = materialize(lookup(best, going, searches, "left_semi").hint("rebalance"))
+            routes = lookup(routes, going.select(*graph).distinct(), graph, "left_semi")
+            routes = spill_to_table(routes.hint("rebalance"), "links")
+        if number == _PASSES_PER_SWEEP:
+            shortcuts = _shortcuts(routes, graph)
+        routes = stack(routes, *islice(shortcuts, 1))
+
+
+def _shortcuts(links: DataFrame, graph: Sequence[str]) -> Iterator[DataFrame]:
+    """Paths of 2, 4, 8 and more links, as links. Of each length, at most one ends in any link.
+
+    Each link picks a link ``before`` it, other than its own reverse. A path doubles by taking in front of it
+    the path that ends in the link before its first.
+    """
+    source, target = F.col("source"), F.col("target")
+    # A dead end would cut every path short that picks it, so a link that others lead into comes first.
+    entered = links.select(*graph, target.alias("source"), F.lit(0).alias("rank")).distinct()
+    feeders = lookup(links.drop("cost"), entered, [*graph, "source"], "left")
+    feeders = top_per_group(feeders, [*graph, "target"], [F.asc_nulls_last("rank"), "source"], 2)
+    choices = [F.min(F.when(F.col("rank_no") == place, source)).alias(f"choice{place}") for place in (1, 2)]
+    feeders = feeders.groupBy(*graph, "target").agg(*choices).withColumnRenamed("target", "source")
+    before = F.when(F.col("choice1") != target, F.col("choice1")).otherwise(F.col("choice2")).alias("before")
+    paths = lookup(links, feeders, [*graph, "source"], "left").select(*links.columns, before, source.alias("last"))
+    for _ in range(links.count().bit_length()):
+        front = F.struct("source", "before", "cost").alias("front")
+        fronts = paths.select(*graph, F.col("last").alias("before"), target.alias("source"), front)
+        doubled = lookup(paths.where(present("before")), fronts, [*graph, "before", "source"])
+        cost = (F.col("front.cost") + F.col("cost")).alias("cost")
+        paths = spill_to_table(doubled.select(*graph, "front.source", "front.before", "last", target, cost), "paths")
+        if paths.isEmpty():
+            return
+        yield paths.select(links.columns)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:

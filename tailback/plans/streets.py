@@ -115,6 +115,46 @@ reach(country, commune, utc_day, streetname, hops, closed_street) USING KEY (cou
 FROM reach"""
 
 
+def closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how long the way round each closed street takes for the main traffic through it.
+
+    One row per commune, UTC day and closed street: the open streets by which most jams enter and leave it,
+    and the seconds of the fastest way from one to the other over open streets; null if there is none.
+    """
+    return network.closure_detours(read_archive(spark, data_dir, ALERTS), read_archive(spark, data_dir, JAMS))
+
+
+CLOSURE_DETOURS_SQL = f"""
+WITH RECURSIVE closed AS (
+    SELECT DISTINCT {{'country': country, 'commune': commune, 'utc_day': {UTC_DAY}}} AS graph, streetname AS street
+    FROM alert_archive WHERE {ON_STREET} AND timestamp IS NOT NULL AND upper(typealert) = 'ROAD_CLOSED'),
+links AS (
+    SELECT graph, streetname AS a, streetend AS b, a NOT IN shut AS a_open, b NOT IN shut AS b_open,
+        count(*) AS uses, avg(3.6 * length / speedkmh) AS seconds
+    FROM (SELECT DISTINCT * FROM jam_archive) JOIN (SELECT graph, list(street) AS shut FROM closed GROUP BY graph)
+        ON country = graph.country AND commune = graph.commune
+    WHERE a <> b AND isfinite(speedkmh) AND speedkmh > 0 AND isfinite(length) AND length > 0 GROUP BY ALL),
+entries AS (
+    SELECT *, (SELECT a FROM links l WHERE l.graph = c.graph AND b = street AND a_open ORDER BY uses DESC, a LIMIT 1)
+        AS from_street
+    FROM closed c),
+ends AS (
+    SELECT *, (
+        SELECT b FROM links l WHERE l.graph = e.graph AND a = street AND b_open AND b IS DISTINCT FROM from_street
+        ORDER BY uses DESC, b LIMIT 1) AS to_street
+    FROM entries e),
+paths(graph, from_street, to_street, detour_s) USING KEY (graph, from_street, to_street) AS (
+    SELECT DISTINCT graph, from_street, from_street, 0::DOUBLE FROM ends WHERE from_street IS NOT NULL
+    UNION ALL
+    SELECT p.graph, p.from_street, l.b, min(p.detour_s + seconds)
+    FROM paths p JOIN links l ON l.graph = p.graph AND l.a = p.to_street AND b_open
+    LEFT JOIN recurring.paths known
+        ON known.graph = p.graph AND known.from_street = p.from_street AND known.to_street = l.b
+    WHERE known.detour_s IS NULL OR p.detour_s + seconds < known.detour_s GROUP BY 1, 2, 3)
+SELECT unnest(graph), street AS closed_street, from_street, to_street, detour_s
+FROM ends LEFT JOIN paths USING (graph, from_street, to_street)"""
+
+
 def street_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each street name a canonical spelling, where spellings differ only in case, accents or spacing.
 

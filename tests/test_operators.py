@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from heapq import heappop, heappush
 from itertools import accumulate, combinations
 from random import Random
 
@@ -149,6 +150,36 @@ def test_short_searches_survive_next_to_one_around_a_long_cycle(spark):
     assert_same_rows(reached.select("search", "node", "origin", "hops"), expected)
 
 
+def test_long_chains_a_hub_and_a_cycle_take_few_passes_and_match_dijkstra(spark, monkeypatch):
+    random = Random(0)
+    chain = [(node, node + 1) for node in range(2000)]
+    shapes = {
+        "chain with spurs": chain + [(-node, node) for node in range(1, 2000, 3)],
+        "two-way road": chain + [link[::-1] for link in chain],
+        "hub": [(node, 5) for node in range(500)] + [(5, node) for node in range(400, 900)],
+        "cycle": [(node, (node + 1) % 700) for node in range(700)],
+        "tangle": sorted({(random.randrange(300), random.randrange(300)) for _ in range(700)}),
+    }
+    links = [(name, *link, random.randint(1, 3)) for name, pairs in shapes.items() for link in pairs]
+    onward, expected = defaultdict(list), {}
+    for name, source, target, cost in links:
+        onward[name, source].append((target, cost))
+    queue = sorted((0, origin, name, origin) for name in shapes for origin in (0, 7))
+    origins = frame(spark, "graph string, node long", [entry[2:] for entry in queue])
+    while queue:
+        so_far, origin, name, node = heappop(queue)
+        if (name, node) not in expected:
+            expected[name, node] = (name, node, so_far, origin)
+            for target, cost in onward[name, node]:
+                heappush(queue, (so_far + cost, origin, name, target))
+
+    passes, measured = [], graphs.materialize_measured
+    monkeypatch.setattr(graphs, "materialize_measured", lambda *given: passes.append(1) or measured(*given))
+    table = frame(spark, "graph string, source long, target long, cost long", links)
+    assert_same_rows(graphs.cheapest_paths(table, origins, ["graph"], []), expected.values())
+    assert len(passes) < 30
+
+
 def test_fingerprints_tell_where_nulls_and_boundaries_are(spark):
     rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None), ("", "")]
     prints = rows_of(frame(spark, "x string, y string", rows * 2).select(fingerprint("x", "y")))
