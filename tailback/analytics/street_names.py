@@ -11,6 +11,8 @@ from tailback.operators.skew import spread
 from tailback.schemas import COMMUNE, STREET
 from tailback.session import materialize
 
+_LEAST_PIECE = 128
+
 
 def name_uses(jams: DataFrame, alerts: DataFrame) -> DataFrame:
     """Each spelling of a street in a commune, and in how many rows it is used."""
@@ -43,18 +45,19 @@ def resolve_misspellings(names: DataFrame) -> DataFrame:
 def _single_edits(names: DataFrame) -> DataFrame:
     """Edges that connect all names one edit apart, found without comparing names with each other.
 
-    Each name is cut at every position. If what is left is itself a name, that is a deletion. Names
-    left equal by a cut at the same position differ by a substitution; since they are all linked,
-    an edge from each to one of them connects the same names as edges between all of them would.
+    Each piece is cut at every position. If what is left is itself a piece in that context, that is a
+    deletion. Pieces left equal by a cut at the same position differ by a substitution; since they are all
+    linked, an edge from each to one of them connects the same names as edges between all of them would.
     """
-    position = F.col("position")
-    rest = F.concat(F.substr("lower", F.lit(1), position - 1), F.substr("lower", position + 1))
+    pieces, position = materialize(_pieces_with_a_partner(names)), F.col("position")
+    rest = F.concat(F.substr("piece", F.lit(1), position - 1), F.substr("piece", position + 1))
     cuts = materialize(
-        spread(names, "node")
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("lower"))))
-        .select(F.col("node").alias("source"), "position", fingerprint(*COMMUNE, rest).alias("rest"))
+        spread(pieces, "node", "context")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.length("piece"))))
+        .select(F.col("node").alias("source"), "position", fingerprint("context", rest).alias("rest"))
     )
-    deletions = lookup(cuts, names.select(F.col("node").alias("rest")), ["rest"]).select("source", "rest")
+    wholes = pieces.select(fingerprint("context", "piece").alias("rest"), F.col("node").alias("target"))
+    deletions = lookup(cuts, wholes, ["rest"]).select("source", "target")
     hubs = (
         cuts.groupBy("rest", "position")
         .agg(F.count("*").alias("names"), F.min("source").alias("target"))
@@ -63,5 +66,27 @@ def _single_edits(names: DataFrame) -> DataFrame:
     return lookup(cuts, hubs, ["rest", "position"]).select("source", "target").union(deletions)
 
 
+def _pieces_with_a_partner(names: DataFrame) -> DataFrame:
+    """The pieces of names whose ``context``, the commune and the text on both sides, another name has too.
+
+    Cutting is quadratic in the length, so a long name is divided first; a short one is a single piece. An
+    edit leaves all pieces but one intact. To line up with shorter names, each is also divided as if it
+    were one character shorter, with the piece taking the spare one.
+    """
+    size, width, head = F.col("size"), F.col("width"), F.col("head")
+    tail = F.greatest(size - head - width, F.lit(0))
+    context = fingerprint(*COMMUNE, F.left("lower", head), F.right("lower", tail))
+    piece = F.substr("lower", head + 1, F.col("length") - head - tail)
+    pieces = (
+        names.withColumn("length", F.length("lower"))
+        .withColumn("size", F.explode(F.array("length", F.greatest(F.col("length") - 1, F.lit(1)))))
+        .withColumn("width", F.greatest(F.pow(size, 2 / 3).cast("int"), F.lit(_LEAST_PIECE)))
+        .withColumn("head", F.explode(F.sequence(F.lit(0), size - 1, width)))
+        .select("node", context.alias("context"), piece.alias("piece"))
+        .distinct()
+    )
+    return with_group_aggregates(pieces, ["context"], F.count("*").alias("names")).where("names > 1").drop("names")
+
+
 def _most_used() -> Column:
     return F.min(F.struct(-F.col("uses"), "streetname"))["streetname"]

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tailback.analytics.estimates import daily_jam_sketches, distinct_jam_estimates, stratified_sample
 from tailback.analytics.street_names import resolve_misspellings
-from tailback.plans import crawl, estimates, streets
+from tailback.plans import congestion, crawl, estimates, streets
 from tailback.plans.shared_sql import IN_COMMUNE, RESPONSES, UTC_DAY
 from tailback.schemas import COMMUNE, JAMS
 from tailback.sources.tables import read_archive
 from tests.awkward_data import NOON, frame
-from tests.compare import assert_same_rows, connect, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, connect, rows_of
 
 
 def one_edit_apart(a, b):
@@ -52,6 +52,44 @@ def test_edits_count_in_code_points_anywhere_in_a_name(spark):
     assert_same_rows(result, resolved_by_brute_force(names))
 
 
+def test_edits_are_found_in_enormous_names_and_at_the_edges_of_their_pieces(spark):
+    random = Random(0)
+    enormous, long = ("".join(random.choices("abcdefgñ", k=size)) for size in (200_000, 256))
+    groups = {
+        enormous: [enormous[:70_000] + "z" + enormous[70_001:], enormous[:150_000] + enormous[150_001:]],
+        "zz" + enormous[2:]: [],
+    }
+    names = [("XA", "C", name, 1 + (name == stem), stem) for stem, typos in groups.items() for name in [stem, *typos]]
+    for place in (0, 127, 128, 129, 255):
+        for number, middle in enumerate(["", "z", "z" + long[place], long[place] + "z"]):
+            pair = {long: 2, long[:place] + middle + long[place + 1 :]: 1}
+            names += [("XA", f"{place}-{number}", name, uses, long) for name, uses in pair.items()]
+    result = resolve_misspellings(frame(spark, "country string, commune string, streetname string, uses long", names))
+    assert set(rows_of(result.drop("group_size"))) == set(names)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_tracks_recover_jams_better_than_sessions_per_street(spark, data_root, scale):
+    folder, identified = str(data_root / scale), "idjam NOTNULL AND timestamp NOTNULL"
+    tracks, connection = congestion.jam_identity_recovery(spark, folder).toArrow(), connect(folder)
+    assert_matches_sql(tracks.drop("track_id"), f"SELECT DISTINCT * FROM jam_archive WHERE {identified}", folder)
+    connection.register("tracks", tracks)
+    sessions = """
+        SELECT idjam, (street, count(*) FILTER (pause > INTERVAL 10 MINUTE) OVER (PARTITION BY street ORDER BY seen))
+        FROM (
+            SELECT idjam, timestamp AS seen, [country, commune, streetname] AS street,
+                seen - lag(seen) OVER (PARTITION BY street ORDER BY seen) AS pause
+            FROM tracks)"""
+    error = """
+        SELECT 1 - avg(2 * shared / (of_jam + of_track)) FROM (
+            SELECT count(*) OVER (PARTITION BY jam, track) AS shared, count(*) OVER (PARTITION BY jam) AS of_jam,
+                count(*) OVER (PARTITION BY track) AS of_track
+            FROM ({}) AS pairs(jam, track))"""
+    [(ours,)] = rows_of(connection.sql(error.format("SELECT idjam, track_id FROM tracks")))
+    [(plain,)] = rows_of(connection.sql(error.format(sessions)))
+    assert ours <= 0.85 * plain
+
+
 def test_the_view_cover_is_complete_and_has_no_spare_view(spark, tables_dir):
     connection = connect(tables_dir)
     seen = f"""WITH {RESPONSES}
