@@ -54,15 +54,21 @@ def hourly_health(captures: DataFrame, listener: Listener = LISTENER) -> DataFra
 
 def field_census(captures: DataFrame, listener: Listener = LISTENER) -> DataFrame:
     """Which keys the feed's records carry, with which JSON types, and whether the ingest reads them."""
-    responses = captures.where(listener.is_feed()).distinct().select("body")
+    responses, response = captures.where(listener.is_feed()), ["visit_id", "response_seq"]
     fields = F.try_variant_get("element", "$", "map<string, variant>")
-    objects = with_column_once(elements(parse_bodies(responses)), "fields", fields).where(present("fields"))
+    objects = with_column_once(elements(parse_bodies(responses), *response), "fields", fields).where(present("fields"))
     # A record is counted with its first field, or with the null field that stands in for none.
-    counts = materialize(
-        objects.select(F.col("topic").alias("kind"), F.posexplode_outer("fields").alias("no", "field_name", "value"))
-        .groupBy("kind", "field_name", F.schema_of_variant("value").alias("sql_type"))
+    per_response = (
+        objects.select(*response, "topic", F.posexplode_outer("fields").alias("no", "field_name", "value"))
+        .groupBy(*response, F.col("topic").alias("kind"), "field_name", F.schema_of_variant("value").alias("sql_type"))
         .agg(F.count("*").alias("records"), F.count_if(F.coalesce("no", F.lit(0)) == 0).alias("led"))
     )
+    # Dividing by the number of copies counts each response once, and no body has to be shuffled.
+    counts = materialize(
+        lookup(per_response, responses.groupBy(response).agg(F.count("*").alias("copies")), response)
+        .groupBy("kind", "field_name", "sql_type")
+        .agg(*(F.sum(F.expr(f"{name} div copies")).alias(name) for name in ("records", "led")))
+    )
     read_keys = [f"{kind.topic}.{field.feed_key}" for kind in KINDS for field in kind.fields]
     return (
         with_group_aggregates(counts, ["kind"], F.sum("led").alias("of_kind"))

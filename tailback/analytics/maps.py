@@ -1,16 +1,24 @@
-"""Heat maps from the coordinates in the feed, which messages and archives do not carry."""
+"""Heat maps and matches from the coordinates in the feed, which messages and archives do not carry."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import present, with_column_once
-from tailback.functions.geo import is_on_map, tile_x, tile_y
+from tailback.functions.geo import METRES_PER_DEGREE, is_on_map, metres_to_segment, tile_x, tile_y
 from tailback.functions.json_values import json_number
-from tailback.functions.times import HOUR, floor_time
+from tailback.functions.times import HOUR, MINUTE, floor_time, period_no, shift
 from tailback.functions.traffic import is_slow
 from tailback.ingest.payloads import element_id, elements, parse_bodies
 from tailback.ingest.responses import LISTENER, Listener
+from tailback.operators.groups import lookup
 from tailback.schemas import ALERTS, JAMS
+from tailback.session import spill_to_table
+
+# Points are taken up to this latitude, and the finest grid has cells of this many degrees.
+_MAX_Y = 85
+_FINEST_CELL = 0.01
 
 
 def located_records(
@@ -53,3 +61,85 @@ def tile_counts(located: DataFrame, zoom: int = 14) -> DataFrame:
         )
         .select(F.lit(zoom).alias("zoom"), "*")
     )
+
+
+def nearest_jams(
+    captures: DataFrame, radius_m: int = 250, within: timedelta = 10 * MINUTE, listener: Listener = LISTENER
+) -> DataFrame:
+    """Per alert and spot, the nearest jam up to ``radius_m`` away that was seen ``within`` its first sighting.
+
+    Spots meet the segments of jams' paths in cells of space and time. A segment lies in the grid whose
+    cells are just larger than its reach, so it is in at most four however long it is. The repeats of a
+    sighting are folded before that.
+    """
+    sightings, spot = spill_to_table(_sighted_points(captures, listener), "points"), ["x", "y", "first_seen"]
+    alerts = (
+        sightings.where(F.col("topic") == ALERTS.topic)
+        .groupBy(F.col("id").alias("idalert"), *(F.col("points")[0][axis].alias(axis) for axis in "xy"))
+        .agg(F.min("response_ts").alias("first_seen"))
+    )
+    segments = spill_to_table(_segment_cells(sightings.where(F.col("topic") == JAMS.topic), radius_m, within), "cells")
+    # Cells double in size from level to level, so fewer than twenty levels span the globe.
+    levels = F.lit([level for (level,) in segments.select("level").distinct().collect()]).cast("array<long>")
+    period = period_no("first_seen", within)
+    probes = (
+        alerts.select(spot)
+        .distinct()
+        .withColumn("level", F.explode(levels))
+        .withColumn("period", F.explode(F.sequence(period - 1, period + 1)))
+        .withColumns({f"cell_{axis}": _cell(F.col(axis)) for axis in "xy"})
+    )
+    distance = F.round(metres_to_segment(F.struct("x", "y"), F.col("start"), F.col("end"))).cast("int")
+    nearest = (
+        probes.join(segments, ["level", "cell_x", "cell_y", "period"])
+        .where(F.col("first_seen").between(shift("earliest", -within), shift("latest", within)))
+        .groupBy(spot)
+        .agg(F.min(F.struct(distance.alias("distance_m"), "idjam")).alias("nearest"))
+        .where(F.col("nearest.distance_m") <= radius_m)
+    )
+    return lookup(alerts, nearest, spot, "left").select("idalert", *spot, "nearest.idjam", "nearest.distance_m")
+
+
+def _sighted_points(captures: DataFrame, listener: Listener) -> DataFrame:
+    """Each record of every feed response that has an id and usable ``points``: a jam's path or an alert's spot."""
+
+    def position(point: Column) -> Column:
+        return F.struct(*(json_number(F.try_variant_get(point, f"$.{axis}", "variant")).alias(axis) for axis in "xy"))
+
+    path = F.try_variant_get("element", "$.path", "array<variant>")
+    spot = F.array(F.try_variant_get("element", "$.spot", "variant"))
+    given = F.transform(F.when(F.col("topic") == JAMS.topic, path).otherwise(spot), position)
+    usable = F.filter(given, lambda point: (point.x >= -180) & (point.x < 180) & (F.abs(point.y) <= _MAX_Y))
+    records = elements(parse_bodies(captures.where(listener.is_feed() & present("response_ts"))), "response_ts")
+    return (
+        with_column_once(records, "points", usable)
+        .select("topic", element_id(F.col("element")).alias("id"), "response_ts", "points")
+        .where(present("id") & (F.array_size("points") > 0))
+    )
+
+
+def _segment_cells(jams: DataFrame, radius_m: int, period: timedelta) -> DataFrame:
+    """Each jam's segments with their ``earliest`` and ``latest`` sighting in a period, once per cell in reach."""
+    end = F.coalesce(F.get("points", F.col("place") + 1), "start")
+    segments = (
+        jams.groupBy(F.col("id").alias("idjam"), "points", period_no("response_ts", period).alias("period"))
+        .agg(F.min("response_ts").alias("earliest"), F.max("response_ts").alias("latest"))
+        .select("*", F.posexplode("points").alias("place", "start"))
+        .where(F.col("place") < F.greatest(F.array_size("points") - 1, F.lit(1)))
+        .select("idjam", "period", "earliest", "latest", "start", end.alias("end"))
+    )
+    reach_y = (radius_m + 1) / METRES_PER_DEGREE
+    poleward = F.least(F.greatest(F.abs("start.y"), F.abs("end.y")) + reach_y, F.lit(_MAX_Y))
+    spans = {
+        axis: (F.least(f"start.{axis}", f"end.{axis}") - reach, F.greatest(f"start.{axis}", f"end.{axis}") + reach)
+        for axis, reach in (("x", reach_y / F.cos(F.radians(poleward))), ("y", reach_y))
+    }
+    extent = F.greatest(*(high - low for low, high in spans.values()), F.lit(_FINEST_CELL))
+    segments = segments.withColumn("level", F.ceil(F.log2(extent / _FINEST_CELL)))
+    for axis, (low, high) in spans.items():
+        segments = segments.withColumn(f"cell_{axis}", F.explode(F.sequence(_cell(low), _cell(high))))
+    return segments
+
+
+def _cell(degrees: Column) -> Column:
+    return F.floor(degrees / (_FINEST_CELL * F.pow(2.0, "level")))

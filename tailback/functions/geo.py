@@ -1,4 +1,4 @@
-"""Web-map tiles: the square grid over the Mercator projection that map front ends draw on."""
+"""Short distances, and web-map tiles: the square grid over the Mercator projection that map front ends draw on."""
 
 from math import pi
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tailback.functions.columns import ColumnOrName, as_column
 
+METRES_PER_DEGREE = 111_200
+
 # The projection is cut off just beyond this latitude, which makes the map square.
 _MAX_LATITUDE = 85.05
 
@@ -24,3 +26,12 @@ def tile_x(longitude: ColumnOrName, zoom: int) -> Column:
 def tile_y(latitude: ColumnOrName, zoom: int) -> Column:
     """The tile's row among 2 ** ``zoom``, counted from the north."""
     return F.floor((1 - F.asinh(F.tan(F.radians(latitude))) / pi) / 2 * 2**zoom)
+
+
+def metres_to_segment(point: Column, start: Column, end: Column) -> Column:
+    """The distance to a straight line, on a flat map that is true at the point. Each is a struct of ``x`` and ``y``."""
+    scales = {"x": METRES_PER_DEGREE * F.cos(F.radians(point["y"])), "y": METRES_PER_DEGREE}
+    x, y = ((start[axis] - point[axis]) * scale for axis, scale in scales.items())
+    run, rise = ((end[axis] - start[axis]) * scale for axis, scale in scales.items())
+    along = F.least(F.greatest(F.try_divide(-(x * run + y * rise), run * run + rise * rise), F.lit(0.0)), F.lit(1.0))
+    return F.hypot(x + along * run, y + along * rise)

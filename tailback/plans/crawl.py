@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailback.analytics import crawl, maps
 from tailback.ingest.views import load_views
 from tailback.plans.shared_sql import HOUR_START, JSON_NUMBERS, RESPONSES, VIEWS
-from tailback.sources.tables import read_spread, read_table
+from tailback.sources.tables import read_table
 
 
 def visit_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def view_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per pair of views that have reported a common jam id: the jams of each, those shared, and their
     Jaccard similarity.
     """
-    return crawl.view_overlap(read_spread(spark, data_dir, "captures"))
+    return crawl.view_overlap(read_table(spark, data_dir, "captures"))
 
 
 VIEW_OVERLAP_SQL = f"""
@@ -130,7 +130,7 @@ def view_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per visited view. Those ``kept`` have between them reported every jam, and each has one that no
     other kept view has. The set is minimal, though not always the smallest.
     """
-    return crawl.view_cover(read_spread(spark, data_dir, "captures"))
+    return crawl.view_cover(read_table(spark, data_dir, "captures"))
 
 
 def view_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,3 +193,41 @@ SELECT 14 AS zoom, {HOUR_START} AS hour_start, floor((x + 180) / 360 * 16384)::B
     count(DISTINCT id) FILTER (topic = 'jams') AS jams, count(DISTINCT id) FILTER (speedkmh < 20) AS slow_jams,
     count(DISTINCT id) FILTER (topic = 'alerts') AS alerts
 FROM located WHERE abs(x) <= 180 AND abs(y) <= 85.05 GROUP BY ALL"""
+
+
+def alert_nearest_jam(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match each alert to a jam by their coordinates, which works where street names are missing or misspelt.
+
+    One row per alert and spot: when it was first seen, and the nearest jam within 250 metres that any visit saw
+    within 10 minutes of that.
+    """
+    return maps.nearest_jams(read_table(spark, data_dir, "captures"))
+
+
+ALERT_NEAREST_JAM_SQL = f"""
+WITH {RESPONSES},
+sighted AS (
+    SELECT topic, id, response_ts, list_filter(
+        list_transform(
+            if(topic = 'jams', json_extract(element, '$.path[*]'), [json_extract(element, '$.spot')]),
+            lambda p: {{
+                'x': CASE WHEN json_type(p, '$.x') IN {JSON_NUMBERS} THEN (p ->> '$.x')::DOUBLE END,
+                'y': CASE WHEN json_type(p, '$.y') IN {JSON_NUMBERS} THEN (p ->> '$.y')::DOUBLE END}}),
+        lambda p: p.x >= -180 AND p.x < 180 AND abs(p.y) <= 85) AS points
+    FROM elements WHERE is_feed AND response_ts IS NOT NULL AND id IS NOT NULL),
+spots AS (
+    SELECT id AS idalert, points[1].x AS x, points[1].y AS y, min(response_ts) AS first_seen
+    FROM sighted WHERE topic = 'alerts' AND len(points) > 0 GROUP BY ALL),
+segments AS (
+    SELECT id, response_ts, unnest(points) AS a, unnest(points[2:] || points[-1:]) AS b
+    FROM sighted WHERE topic = 'jams'),
+distances AS (
+    SELECT idalert, x, y, id, 111200 * cos(radians(y)) AS wide, (a.x - x) * wide AS ax, (a.y - y) * 111200 AS ay,
+        (b.x - a.x) * wide AS dx, (b.y - a.y) * 111200 AS dy,
+        if(a = b, 0, least(greatest(-(ax * dx + ay * dy) / (dx * dx + dy * dy), 0), 1)) AS t,
+        round(sqrt((ax + t * dx) ^ 2 + (ay + t * dy) ^ 2))::INT AS metres
+    FROM spots JOIN segments ON response_ts BETWEEN first_seen - INTERVAL 10 MINUTE AND first_seen + INTERVAL 10 MINUTE),
+nearest AS (
+    SELECT idalert, x, y, first(id ORDER BY metres, id) AS idjam, min(metres) AS distance_m
+    FROM distances WHERE metres <= 250 GROUP BY ALL)
+FROM spots LEFT JOIN nearest USING (idalert, x, y)"""
