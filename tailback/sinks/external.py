@@ -8,12 +8,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailback.functions.columns import fingerprint
 
+_ELASTICSEARCH = "org.elasticsearch.spark.sql"
+
 
 class Store(Protocol):
     """Somewhere that rows can be upserted into."""
@@ -22,6 +24,21 @@ class Store(Protocol):
         """Upsert ``rows`` into the table or index ``name``."""
 
 
+class IndexStore(Store, Protocol):
+    """A store of documents, each under a ``document_key``."""
+
+    def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        """The rows that were written to the index ``name``, with their ``document_key``; none if it is absent."""
+
+    def put(self, documents: DataFrame) -> None:
+        """Create or wholly replace documents: rows of ``index_name``, ``document_key`` and a JSON object ``body``."""
+
+
+def document_key(keys: Sequence[str]) -> Column:
+    """The id of the document for a row. It depends on the ``keys`` alone, and tells null from empty text."""
+    return F.hex(fingerprint(*keys))
+
+
 @dataclass(frozen=True)
 class Elasticsearch:
     """One document per row; its id is derived from the keys, so a later row replaces an earlier one."""
@@ -30,15 +47,27 @@ class Elasticsearch:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, name: str, keys: Sequence[str]) -> None:
-        options = {
-            "es.nodes": self.nodes,
-            "es.resource": name,
-            "es.mapping.id": "document_key",
-            "es.mapping.exclude": "document_key",
-            **self.options,
-        }
-        documents = rows.withColumn("document_key", F.hex(fingerprint(*keys)))
-        documents.write.save(format="org.elasticsearch.spark.sql", mode="append", **options)
+        self._save(rows.withColumn("document_key", document_key(keys)), name, {"es.mapping.exclude": "document_key"})
+
+    def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        options = self._options(name, {"es.read.metadata": "true", "es.index.read.missing.as.empty": "true"})
+        with_ids = StructType([*schema, *StructType.fromDDL("_metadata map<string, string>")])
+        documents = spark.read.load(format=_ELASTICSEARCH, schema=with_ids, **options)
+        return documents.select(*schema.fieldNames(), F.col("_metadata")["_id"].alias("document_key"))
+
+    def put(self, documents: DataFrame) -> None:
+        """The connector finds the index and id of ready-made JSON only inside it, so both are added as fields."""
+        address = F.to_json(F.struct("index_name", "document_key"))
+        rest = F.regexp_replace("body", r"\A\s*\{\s*", "")
+        text = F.concat(F.left(address, F.length(address) - 1), F.when(rest.startswith("}"), "").otherwise(","), rest)
+        self._save(documents.select(text.alias("value")), "{index_name}", {"es.input.json": "true"})
+
+    def _save(self, documents: DataFrame, resource: str, own: Mapping[str, str]) -> None:
+        options = self._options(resource, {"es.mapping.id": "document_key", **own})
+        documents.write.save(format=_ELASTICSEARCH, mode="append", **options)
+
+    def _options(self, resource: str, own: Mapping[str, str]) -> dict[str, str]:
+        return {"es.nodes": self.nodes, "es.resource": resource, **own, **self.options}
 
 
 @dataclass(frozen=True)

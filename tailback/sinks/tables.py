@@ -9,7 +9,9 @@ deleted or overwritten, so a running reader is never disturbed.
 import json
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tailback.filesystem import Location
-from tailback.schemas import schema_of, text_columns
+from tailback.functions.times import utc_date
+from tailback.schemas import DATE, schema_of, text_columns
 
 # Starts the tag of a commit that replaces earlier ones: "_merged-<level>-<number of the first batch it holds>".
 _MERGED = "_merged"
@@ -49,6 +52,10 @@ class Commit(NamedTuple):
         return int(self.tag.split("-")[2]) if self.level else self.number
 
 
+# Values of a table's first partition column, as its folders spell them, each with commits that have it.
+Parts = Mapping[str, Sequence[Commit]]
+
+
 class AppendTable:
     """A table that grows by whole batches. ``spark.read.parquet(path)`` can read it too."""
 
@@ -58,21 +65,36 @@ class AppendTable:
         self.schema = schema
         self.partition_by = list(partition_by)
         self.folder.make_folder()
+        self._list_commits()
 
-    def commits(self) -> list[Commit]:
-        """The commits, oldest first."""
-        return [Commit.parse(name) for name in self.folder.partitions("commit")]
+    def commits(self) -> Sequence[Commit]:
+        """The commits, oldest first. The folder is listed again only once another writer has begun a draft."""
+        if self._drafts_of_next().exists():
+            self._list_commits()
+        return self._commits
 
     def find(self, tag: str) -> Commit | None:
         """The commit that was made under this tag."""
-        return next((commit for commit in self.commits() if commit.tag == tag), None)
+        return self._by_tag.get(tag) if self.commits() else None
 
     def next_number(self) -> int:
-        return max((commit.number + 1 for commit in self.commits()), default=0)
+        return _number_after(self.commits())
 
     def path_of(self, commit: Commit) -> str:
         return f"{self.folder.uri}/commit={commit.name}"
 
+    def parts(self, commits: Sequence[Commit] | None = None) -> Parts:
+        """The partitions of the given commits, or of all."""
+        parts = defaultdict(list)
+        for commit in self.commits() if commits is None else commits:
+            for value in Location(self.spark, self.path_of(commit)).partitions(self.partition_by[0]):
+                parts[value].append(commit)
+        return parts
+
+    def paths_of(self, parts: Parts) -> list[str]:
+        column = self.partition_by[0]
+        return [f"{self.path_of(commit)}/{column}={value}" for value, commits in parts.items() for commit in commits]
+
     def append(self, rows: DataFrame, tag: str) -> Commit:
         """Add the rows unless a batch with this tag is in the table. Returns the batch's commit."""
         if not re.fullmatch(r"[\w-]+", tag):
@@ -82,9 +104,10 @@ class AppendTable:
             rows.write.save(format="noop", mode="append")
             return commit
         commit = Commit(self.next_number(), tag)
-        draft = self.folder / f"_drafts/{uuid.uuid4().hex}"
+        draft = self._drafts_of_next() / uuid.uuid4().hex
         rows.to(self.schema).write.partitionBy(self.partition_by).parquet(draft.uri)
         draft.move_to(Location(self.spark, self.path_of(commit)))
+        self._commits, self._by_tag[tag] = (*self._commits[: bisect_left(self._commits, commit)], commit), commit
         return commit
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
@@ -93,19 +116,31 @@ class AppendTable:
 
     def read_labelled(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """Like ``read``, with the name of each row's ``commit``, which sorts in the order of writing."""
-        commits = self.commits() if commits is None else commits
-        if not commits:
-            # Unlike an empty list of rows, this needs no Python worker, and the optimizer knows that it is empty.
-            return self.spark.range(1).limit(0).select().to(self._stored_schema())
-        # Commits are named one by one: Spark takes two reads of one folder for the same data.
-        reader = self.spark.read.schema(self._stored_schema()).option("basePath", self.folder.uri)
-        return reader.parquet(*map(self.path_of, commits))
+        return self._read_folders([self.path_of(commit) for commit in (self.commits() if commits is None else commits)])
+
+    def read_parts(self, parts: Parts) -> DataFrame:
+        """Like ``read_labelled``, for some partitions of some commits."""
+        return self._read_folders(self.paths_of(parts))
 
     def stream(self, options: Mapping[str, str] | None = None) -> DataFrame:
         """Follow the table as batches are added. ``options`` go to Spark's file source."""
         reader = self.spark.readStream.schema(self._stored_schema()).options(**(options or {}))
         return reader.parquet(self.folder.uri).select(self.schema.fieldNames())
 
+    def _list_commits(self) -> None:
+        self._commits = tuple(Commit.parse(name) for name in self.folder.partitions("commit"))
+        self._by_tag = {commit.tag: commit for commit in self._commits}
+
+    def _drafts_of_next(self) -> Location:
+        return self.folder / f"_drafts/{_number_after(self._commits)}"
+
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            # Unlike an empty list of rows, this needs no Python worker, and the optimizer knows that it is empty.
+            return self.spark.range(1).limit(0).select().to(self._stored_schema())
+        # Commits are named one by one: Spark takes two reads of one folder for the same data.
+        return self.spark.read.schema(self._stored_schema()).option("basePath", self.folder.uri).parquet(*folders)
+
     def _stored_schema(self) -> StructType:
         data = StructType([field for field in self.schema if field.name not in self.partition_by])
         return schema_of(data, text_columns("commit"), StructType([self.schema[name] for name in self.partition_by]))
@@ -120,6 +155,9 @@ class KeyedTable:
 
     Of two rows with one key, the greater in the ``newest_by`` columns wins (null is least), then the
     one written later. The ``counters`` columns are added up instead of replaced.
+
+    A new table is partitioned by the UTC day of the key ``day_of``, if one is named. Reading then
+    merges only the days that several commits have.
     """
 
     def __init__(
@@ -131,6 +169,7 @@ class KeyedTable:
         newest_by: Sequence[str] = (),
         counters: Sequence[str] = (),
         fan_in: int = 16,
+        day_of: str | None = None,
     ):
         """Open the table, creating it if it is absent."""
         if fan_in < 2:
@@ -140,16 +179,19 @@ class KeyedTable:
         self.newest_by = list(newest_by)
         self.counters = list(counters)
         self.fan_in = fan_in
-        self._log = AppendTable(spark, path, schema)
         wanted = {
             "columns": [[field.name, field.dataType.simpleString()] for field in schema],
             "keys": self.keys,
             "newest_by": self.newest_by,
             "counters": self.counters,
         }
-        self.definition = json.loads(_definition_file(spark, path).write_if_absent(json.dumps(wanted)))
+        stored = _definition_file(spark, path).write_if_absent(json.dumps({**wanted, "day_of": day_of}))
+        self.definition = json.loads(stored)
+        self.day_of = self.definition.pop("day_of", None)
         if self.definition != wanted:
             raise ValueError(f"{path} already holds a different table: {self.definition}")
+        days = schema_of(utc_day=DATE) if self.day_of else schema_of()
+        self._log = AppendTable(spark, path, schema_of(schema, days), days.fieldNames())
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self | None:
@@ -165,19 +207,26 @@ class KeyedTable:
         """The commit that was made under this tag."""
         return self._log.find(tag)
 
+    def is_new(self) -> bool:
+        """True until the first upsert."""
+        return not self._log.commits()
+
     def upsert(self, rows: DataFrame, tag: str, unique: bool = False) -> Commit:
         """Merge a batch in, once per tag. ``unique`` promises one row per key, which saves a shuffle."""
         if tag.startswith(_MERGED):
             raise ValueError(f"Tags that start with {_MERGED!r} are reserved: {tag!r}")
         rows = rows.to(self.schema)
-        commit = self._log.append(rows if unique else self._merge(rows, self.newest_by), tag)
+        commit = self._append(rows if unique else self._merge(rows, self.newest_by), tag)
         while due := self._full_level():
             self._replace(due)
         return commit
 
-    def read(self) -> DataFrame:
-        """The current row of every key. Filters on the keys are applied before commits are merged."""
-        return self._read(self._live_commits())
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current row of every key, or of those that ``only`` chooses by their keys.
+
+        That choice, and later filters on the keys, are applied before commits are merged.
+        """
+        return self._read(self._live_commits(), only)
 
     def changes(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """What the given upserts, or all of them, wrote."""
@@ -208,13 +257,22 @@ class KeyedTable:
         newest = self._live_commits()[-self.fan_in :]
         return newest if len(newest) == self.fan_in and newest[0].level == newest[-1].level else []
 
+    def _append(self, rows: DataFrame, tag: str) -> Commit:
+        return self._log.append(rows.withColumn("utc_day", utc_date(self.day_of)) if self.day_of else rows, tag)
+
     def _replace(self, newest: Sequence[Commit]) -> None:
-        self._log.append(self._read(newest), f"{_MERGED}-{newest[0].level + 1}-{newest[0].first}")
+        self._append(self._read(newest, lambda rows: rows), f"{_MERGED}-{newest[0].level + 1}-{newest[0].first}")
 
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
+    def _read(self, commits: Sequence[Commit], only: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        columns, precedence = self.schema.fieldNames(), [*self.newest_by, "commit"]
         if len(commits) <= 1:
-            return self._log.read(commits)
-        return self._merge(self._log.read_labelled(commits), [*self.newest_by, "commit"])
+            return only(self._log.read(commits)).select(columns)
+        if not self.day_of:
+            return self._merge(only(self._log.read_labelled(commits)), precedence)
+        days = self._log.parts(commits).items()
+        whole = self._log.read_parts({day: holders for day, holders in days if len(holders) == 1})
+        scattered = self._log.read_parts({day: holders for day, holders in days if len(holders) > 1})
+        return only(whole).select(columns).union(self._merge(only(scattered), precedence))
 
     def _merge(self, rows: DataFrame, precedence: Sequence[str]) -> DataFrame:
         replaced = [name for name in self.schema.fieldNames() if name not in self.keys + self.counters]
@@ -230,9 +288,13 @@ def _definition_file(spark: SparkSession, path: str) -> Location:
     return Location(spark, path) / "_definition.json"
 
 
+def _number_after(commits: Sequence[Commit]) -> int:
+    return commits[-1].number + 1 if commits else 0
+
+
 def _not_replaced(commits: Sequence[Commit]) -> list[Commit]:
-    live: list[Commit] = []
-    for commit in reversed(commits):
-        if not live or commit.number < live[-1].first:
-            live.append(commit)
+    live, end = [], len(commits)
+    while end:
+        live.append(commits[end - 1])
+        end = bisect_left(commits, (live[-1].first,))
     return live[::-1]

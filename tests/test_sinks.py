@@ -1,5 +1,6 @@
 """Tables, and the options that are handed to the connectors."""
 
+import json
 import shutil
 from pathlib import Path
 
@@ -8,11 +9,12 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tailback.schemas import JAMS, LONG, STRING, schema_of
+from tailback.filesystem import Location
+from tailback.schemas import JAMS, LONG, STRING, TIMESTAMP, schema_of
 from tailback.sinks.external import Cassandra, Elasticsearch, create_table_statement
 from tailback.sinks.tables import AppendTable, KeyedTable
 from tailback.sources.topics import KafkaTopics
-from tests.awkward_data import NOON, frame
+from tests.awkward_data import NOON, at, frame
 from tests.compare import assert_same_rows, rows_of
 
 ROW = schema_of(key=STRING, time=LONG, text=STRING, hits=LONG)
@@ -82,6 +84,44 @@ def test_a_failed_upsert_leaves_the_table_whole_and_can_be_repeated(spark, tmp_p
     assert table.read().count() == 40
 
 
+def test_batch_500_lists_and_writes_no_more_than_batch_5(spark, tmp_path, monkeypatch):
+    listings, list_partitions = [], Location.partitions
+    monkeypatch.setattr(Location, "partitions", lambda *given: listings.append(1) or list_partitions(*given))
+
+    def cost_of_batch(number):
+        folder = tmp_path / str(number)
+        for earlier in range(number - 2):
+            (folder / f"commit={earlier:012d}.batch-{earlier}").mkdir(parents=True)
+        (folder / f"commit={number - 2:012d}._merged-2-0").mkdir()
+        table = KeyedTable(spark, folder, ROW, ["key"])
+        listings.clear()
+        assert table.upsert(frame(spark, ROW, [("k", 1, "a", 1)]), "next").number == number - 1
+        return len(listings), len(list(folder.rglob("*.parquet")))
+
+    assert cost_of_batch(500) == cost_of_batch(5) == (0, 1)
+
+
+def test_writers_that_take_turns_see_each_others_commits(spark, tmp_path):
+    writers = [AppendTable(spark, tmp_path, ROW) for _ in range(2)]
+    for turn, tag in enumerate("aabcb"):
+        writers[turn % 2].append(frame(spark, ROW, [("k", 1, tag, 1)]), tag)
+    assert list(writers[0].commits()) == list(writers[1].commits()) == [(0, "a"), (1, "b"), (2, "c")]
+
+
+def test_a_table_by_day_merges_only_the_days_that_several_commits_have(spark, tmp_path, monkeypatch):
+    schema = schema_of(time=TIMESTAMP, text=STRING)
+    table = KeyedTable(spark, tmp_path, schema, ["time"], day_of="time")
+    table.upsert(frame(spark, schema, [(at(-1440), "settled"), (at(0), "old"), (None, "old")]), "first")
+    table.upsert(frame(spark, schema, [(at(0), "new"), (None, "new"), (at(1440), "fresh")]), "second")
+    merged, merge = [], KeyedTable._merge
+    monkeypatch.setattr(KeyedTable, "_merge", lambda *given: merged.append(given[1].count()) or merge(*given))
+    expected = [(at(-1440), "settled"), (at(0), "new"), (None, "new"), (at(1440), "fresh")]
+    assert_same_rows(KeyedTable(spark, tmp_path, schema, ["time"]).read(), expected)
+    assert merged == [4]
+    table.compact()
+    assert_same_rows(KeyedTable.open(spark, tmp_path).read(), expected)
+
+
 def test_a_table_cannot_be_reopened_with_another_key(spark, tmp_path):
     KeyedTable(spark, tmp_path, ROW, ["key"])
     with pytest.raises(ValueError, match="different table"):
@@ -122,6 +162,15 @@ def test_documents_with_equal_keys_get_equal_ids(spark, saves):
     assert (options["es.resource"], options["es.mapping.id"]) == ("counts", "document_key")
 
 
+def test_json_documents_go_to_their_own_index_under_their_own_id(spark, saves):
+    rows = [("jams", 'a"1', ' {"n": [1]}'), ("alerts", "b", "{ }")]
+    Elasticsearch("search.example").put(frame(spark, "index_name string, document_key string, body string", rows))
+    [(documents, options)] = saves
+    expected = [{"index_name": index, "document_key": key, **json.loads(body)} for index, key, body in rows]
+    assert [json.loads(text) for (text,) in documents] == expected
+    assert (options["es.resource"], options["es.mapping.id"]) == ("{index_name}", "document_key")
+
+
 def test_cassandra_never_gets_a_null_or_empty_key(spark, saves):
     keys = JAMS.table_keys(history=True)
     Cassandra("db.example", "traffic").write(frame(spark, JAMS.schema, [{}, {"idjam": ""}]), "jams", keys)
