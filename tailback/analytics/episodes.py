@@ -1,6 +1,6 @@
 """Congestion over time: episodes per street, state changes per jam, and slow traffic around accidents.
 
-These run on an archive as they are, and on each micro-batch in ``streaming.settling``.
+These run on an archive as they are, and on each micro-batch in ``streaming.revising``.
 """
 
 from functools import partial
@@ -9,54 +9,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import present
-from tailback.functions.times import HOUR, MINUTE, period_no
+from tailback.functions.times import HOUR, MINUTE, period_no, shift
 from tailback.functions.traffic import is_alert_type, is_slow, street_key
+from tailback.operators.groups import with_group_aggregates
 from tailback.operators.scans import with_previous
 from tailback.operators.skew import per_group
 from tailback.operators.temporal import with_members_near, with_run_start
-from tailback.schemas import KINDS, STREET
+from tailback.schemas import KINDS, STREET, TOPICS
 from tailback.session import materialize
 
 EPISODE_GAP = 10 * MINUTE
 ACCIDENT_RADIUS = 5 * MINUTE
+CURRENT_FOR = 10 * MINUTE
 
 
-def slow_stretches(jams: DataFrame) -> DataFrame:
-    """Slow sightings as stretches: a jam's ``sightings`` on a street from ``first_seen`` to ``timestamp``."""
-    slow = jams.where(present(*STREET, "timestamp") & is_slow())
-    first_seen = F.col("timestamp").alias("first_seen")
-    return slow.select(*STREET, "idjam", first_seen, "timestamp", F.lit(1).alias("sightings"), "speedkmh")
+def slow_sightings(jams: DataFrame) -> DataFrame:
+    """The rows that ``street_episodes`` works on."""
+    return jams.where(present(*STREET, "timestamp") & is_slow()).select(*STREET, "idjam", "timestamp", "speedkmh")
 
 
-def distinct_stretches(stretches: DataFrame) -> DataFrame:
-    """Fold repeats of a stretch into one with their lowest speed."""
-    return stretches.groupBy(*STREET, "idjam", "first_seen", "timestamp").agg(
-        F.max("sightings").alias("sightings"), F.min("speedkmh").alias("speedkmh")
-    )
-
-
-def stretch_totals() -> list[Column]:
-    """Aggregates that join distinct stretches into one."""
-    return [
-        F.min("first_seen").alias("first_seen"),
-        F.max("timestamp").alias("timestamp"),
-        F.sum("sightings").alias("sightings"),
-        F.min("speedkmh").alias("speedkmh"),
-    ]
+def street_episodes(sightings: DataFrame) -> DataFrame:
+    """Each street's episodes: sightings with no more than ``EPISODE_GAP`` between them."""
+    return per_group(sightings, STREET, partial(_street_episodes, small_groups=True), if_hot=_street_episodes)
 
 
-def merge_stretches(stretches: DataFrame) -> DataFrame:
-    """Each street's episodes: stretches with no more than ``EPISODE_GAP`` between them."""
-    return per_group(stretches, STREET, partial(_merge_stretches, small_groups=True), if_hot=_merge_stretches)
-
-
-def _merge_stretches(stretches: DataFrame, small_groups: bool = False) -> DataFrame:
+def _street_episodes(sightings: DataFrame, small_groups: bool = False) -> DataFrame:
+    distinct = sightings.groupBy(*STREET, "idjam", "timestamp").agg(F.min("speedkmh").alias("speedkmh"))
     return (
-        with_run_start(distinct_stretches(stretches), STREET, "first_seen", "timestamp", EPISODE_GAP, small_groups)
-        .groupBy(*STREET, "run_start")
-        .agg(*stretch_totals(), F.count_distinct("idjam").alias("jams"))
-        .withColumnsRenamed({"timestamp": "last_seen", "speedkmh": "min_speed"})
-        .select(*STREET, "first_seen", "last_seen", "sightings", "jams", "min_speed")
+        with_run_start(distinct, STREET, "timestamp", "timestamp", EPISODE_GAP, small_groups)
+        .groupBy(*STREET, F.col("run_start").alias("first_seen"))
+        .agg(
+            F.max("timestamp").alias("last_seen"),
+            F.count("*").alias("sightings"),
+            F.count_distinct("idjam").alias("jams"),
+            F.min("speedkmh").alias("min_speed"),
+        )
     )
 
 
@@ -97,3 +84,24 @@ def match_accidents(sightings: DataFrame) -> DataFrame:
     events = sightings.where(present("idjam")).withColumn("street", street_key())
     matched = with_members_near(probes, events, ["street"], "timestamp", ACCIDENT_RADIUS, "idjam", "speedkmh")
     return matched.drop("street").withColumnsRenamed({"members": "slow_jams", "least": "min_speed"})
+
+
+def street_sightings(observations: DataFrame) -> DataFrame:
+    """The rows that ``last_known`` works on, out of both topics."""
+    located = observations.where(present(*STREET, "id", "timestamp"))
+    return located.select(*STREET, "topic", "id", "typealert", "speedkmh", "timestamp")
+
+
+def last_known(sightings: DataFrame) -> DataFrame:
+    """Per street, the jams and alerts seen less than ``CURRENT_FOR`` before its newest sighting."""
+    alert_type = F.nullif(F.upper("typealert"), F.lit(""))
+    return (
+        with_group_aggregates(sightings, STREET, F.max("timestamp").alias("last_seen"))
+        .where(shift("timestamp", CURRENT_FOR) > F.col("last_seen"))
+        .groupBy(*STREET, "last_seen")
+        .agg(
+            *(F.count_distinct(F.when(F.col("topic") == topic, F.col("id"))).alias(topic) for topic in TOPICS),
+            F.min(F.when(F.col("speedkmh") >= 0, F.col("speedkmh"))).alias("min_speed"),
+            F.array_join(F.sort_array(F.collect_set(alert_type)), ",").alias("alert_types"),
+        )
+    )

@@ -31,10 +31,6 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._fs.getFileStatus(self._path).getLen()
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -43,7 +39,7 @@ class Location:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
         # Joined in the JVM, since fetching the names one by one would cost a call each.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(re.findall(rf"/{column}=([\w.-]+)[,}}]", listing))
+        return sorted(re.findall(rf"/{column}=([\w.+-]+)[,}}]", listing))
 
     def move_to(self, target: "Location") -> None:
         """Rename in one step, so that readers see all of this path or none of it."""

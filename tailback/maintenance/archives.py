@@ -15,6 +15,7 @@ from tailback.messages import as_observations, decode_observations, encode, of_k
 from tailback.operators.groups import broadcast_if_few, stack, stack_counts
 from tailback.schemas import DELIVERY_ORDER, KINDS, OBSERVATION, RecordKind
 from tailback.session import materialize, spill_to_table
+from tailback.sinks.external import Store
 from tailback.sinks.tables import AppendTable, KeyedTable
 from tailback.sources.tables import read_archive, table_path
 from tailback.sources.topics import Topics
@@ -76,10 +77,13 @@ def backfill_statistics(
     kind: RecordKind,
     slow_below_kmh: float = SLOW_BELOW_KMH,
     window: timedelta = COUNT_WINDOW,
+    mirror: Store | None = None,
 ) -> None:
-    """Recount an archive, late rows included, and replace the stored counts of its windows."""
+    """Recount an archive, late rows included, and replace the stored counts of its windows, also in a ``mirror``."""
     counts = archive_window_counts(kept(archive, kind, slow_below_kmh), kind, window)
-    statistics.upsert(counts, f"backfill-{uuid.uuid4().hex}", unique=True)
+    commit = statistics.upsert(counts, f"backfill-{uuid.uuid4().hex}", unique=True)
+    if mirror:
+        mirror.write(statistics.changes([commit]), kind.statistics_name, statistics.keys)
 
 
 def republish(jams: DataFrame, alerts: DataFrame, topics: Topics, tag: str) -> None:

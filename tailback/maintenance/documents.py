@@ -4,26 +4,42 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailback.functions.json_values import json_part, json_type, with_json_document, with_json_object
+from tailback.messages import as_observations, encode
+from tailback.operators.groups import lookup
 from tailback.schemas import LONG, TABLES, schema_of, text_columns
 from tailback.session import cached
+from tailback.sinks.external import IndexStore, document_key
 from tailback.sinks.tables import AppendTable, KeyedTable
 
 REQUEST = TABLES["index_requests"]
+_KEYS = ["index_name", "doc_id", "own_id"]
 
 
 class DocumentIndices:
-    """Applies index requests. The result does not depend on how they are cut into batches."""
+    """Applies index requests. The result does not depend on how they are cut into batches.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A ``mirror`` gets each document that a batch touches as it then stands, under the caller's own id. So a
+    request that comes after a newer one cannot undo it there either.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, mirror: IndexStore | None = None):
+        self.mirror = mirror
         self.rejected = AppendTable(spark, f"{root}/rejected", REQUEST)
         self._documents = KeyedTable(
             spark,
             f"{root}/documents",
-            schema_of(REQUEST, own_id=LONG, version=LONG),
-            keys=["index_name", "doc_id", "own_id"],
+            schema_of(REQUEST, own_id=LONG, version=LONG, loads=LONG),
+            _KEYS,
             newest_by=["sent_at", "request_id"],
-            counters=["version"],
+            counters=["version", "loads"],
+        )
+
+    def load(self, jams: DataFrame, alerts: DataFrame) -> None:
+        """Make a document in the message format of each row of the keyed tables, once. Any request replaces it."""
+        documents = encode(as_observations(jams, alerts), keep=["id"]).select(
+            F.col("topic").alias("index_name"), F.col("id").alias("doc_id"), F.col("value").cast("string").alias("body")
         )
+        self._upsert(documents.withColumns({"version": F.lit(0), "loads": F.lit(1)}), "stored-rows")
 
     def apply(self, requests: DataFrame, tag: str) -> None:
         """Apply a batch, once per tag. Requests whose body is no JSON object go to ``rejected``.
@@ -34,13 +50,26 @@ class DocumentIndices:
         with cached(parsed.withColumn("accepted", F.col("accepted").isNotNull())) as checked:
             self.rejected.append(checked.where(~F.col("accepted")), tag)
             own_id = F.when(F.col("doc_id").isNull(), F.col("request_id"))
-            self._documents.upsert(checked.where("accepted").withColumns({"own_id": own_id, "version": F.lit(1)}), tag)
+            marks = {"own_id": own_id, "version": F.lit(1), "loads": F.lit(0)}
+            self._upsert(checked.where("accepted").withColumns(marks), tag)
 
     def read(self, index_name: str | None = None) -> DataFrame:
-        """The documents of one index or of all; ``version`` is the number of accepted requests."""
-        documents = self._documents.read().select("request_id", "index_name", "doc_id", "body", "version")
+        """The documents of one index or of all.
+
+        ``version`` is the number of accepted requests, and ``from_store`` says whether it began as a stored row.
+        """
+        from_store = (F.col("loads") > 0).alias("from_store")
+        documents = self._documents.read().select("request_id", "index_name", "doc_id", "body", "version", from_store)
         return documents if index_name is None else documents.where(F.col("index_name") == index_name)
 
+    def _upsert(self, documents: DataFrame, tag: str) -> None:
+        commit = self._documents.upsert(documents, tag)
+        if self.mirror:
+            touched = self._documents.changes([commit]).select(_KEYS)
+            current = self._documents.read(lambda rows: lookup(rows, touched, _KEYS, "left_semi"))
+            key = F.coalesce("doc_id", document_key(_KEYS)).alias("document_key")
+            self.mirror.put(current.select("index_name", key, "body"))
+
 
 def field_types(requests: DataFrame) -> DataFrame:
     """Per index, the JSON types in which each top-level field was sent. Nulls have no type.

@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from tailback.messages import as_observations
 from tailback.schemas import DELIVERY, DELIVERY_ORDER, LONG, WINDOW, RecordKind, schema_of, text_columns
+from tailback.session import spill_to_table
+from tailback.sinks.external import IndexStore, document_key
 from tailback.sinks.tables import KeyedTable
 
 
-def observation_table(spark: SparkSession, root: str, kind: RecordKind, history: bool) -> KeyedTable:
+def observation_table(
+    spark: SparkSession, root: str, kind: RecordKind, history: bool, by_day: bool = False
+) -> KeyedTable:
     """Open or create the table ``jams`` or ``alerts``: a row per id and time, or only each id's newest.
 
     Rows keep the position of their message, so the winner of a key does not depend on the order of
-    writing. Rows loaded without a position lose ties against messages.
+    writing. Rows loaded without a position lose ties against messages. A history can be partitioned ``by_day``.
     """
     keys = kind.table_keys(history)
     newest_by = DELIVERY_ORDER if history else ("timestamp", *DELIVERY_ORDER)
-    return KeyedTable(spark, f"{root}/{kind.topic}", schema_of(kind.schema, DELIVERY), keys, newest_by)
+    day_of = "timestamp" if history and by_day else None
+    return KeyedTable(spark, f"{root}/{kind.topic}", schema_of(kind.schema, DELIVERY), keys, newest_by, day_of=day_of)
 
 
 def load_stored_rows(table: KeyedTable, stored: DataFrame) -> None:
@@ -25,10 +30,27 @@ def load_stored_rows(table: KeyedTable, stored: DataFrame) -> None:
         table.upsert(stored, "stored-rows", unique=True)
 
 
-def statistics_table(spark: SparkSession, root: str, kind: RecordKind) -> KeyedTable:
+def statistics_table(spark: SparkSession, root: str, kind: RecordKind, by_day: bool = False) -> KeyedTable:
     """Open or create a topic's table of windowed counts. A later count replaces an earlier one."""
     schema = schema_of(schema_of(text_columns(*kind.count_keys), count=LONG), WINDOW)
-    return KeyedTable(spark, f"{root}/{kind.statistics_name}", schema, [*kind.count_keys, "window_start"])
+    keys, day_of = [*kind.count_keys, "window_start"], "window_start" if by_day else None
+    return KeyedTable(spark, f"{root}/{kind.statistics_name}", schema, keys, day_of=day_of)
+
+
+def repair_statistics(store: IndexStore, counts: DataFrame, kind: RecordKind) -> DataFrame:
+    """Send a topic's statistics index those of the windowed ``counts`` that it lacks or has wrong.
+
+    Returns what was sent, each with its ``document_key`` and ``count_before``; so a second repair returns nothing.
+    """
+    keys = [*kind.count_keys, "window_start"]
+    stored = store.read(counts.sparkSession, kind.statistics_name, counts.schema)
+    compared = counts.withColumn("document_key", document_key(keys)).join(
+        stored.select("document_key", F.col("count").alias("count_before")), "document_key", "left"
+    )
+    changed = spill_to_table(compared.fillna({"count_before": 0}).where("count <> count_before"), "repairs")
+    if not changed.isEmpty():
+        store.write(changed.select(counts.columns), kind.statistics_name, keys)
+    return changed
 
 
 def combined_statistics(jams: KeyedTable, alerts: KeyedTable) -> DataFrame:

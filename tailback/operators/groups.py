@@ -70,6 +70,11 @@ def latest_instant(rows: DataFrame, column: str) -> Column:
     return F.timestamp_micros(F.lit(rows.agg(F.max(F.unix_micros(column))).first()[0]).cast("long"))
 
 
+def earliest_instant(rows: DataFrame, column: str) -> Column:
+    """Like ``latest_instant``, for the least value."""
+    return F.timestamp_micros(F.lit(rows.agg(F.min(F.unix_micros(column))).first()[0]).cast("long"))
+
+
 def _finest_first(keys: Sequence[str]) -> Sequence[str]:
     # Keys are listed from coarse to fine, but a sort is fastest when its first column tells rows apart.
     return keys[::-1]

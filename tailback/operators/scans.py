@@ -10,12 +10,13 @@ value first, which is what bounds the size of a bucket. Where groups are known t
 None as the bucket to get the plain window.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import ColumnOrName, as_column
+from tailback.operators.groups import lookup
 
 
 def with_previous(
@@ -56,6 +57,34 @@ def with_running_sum(
     return _scan(rows, seeds, sums).drop("_all")
 
 
+def with_nearest_known(
+    rows: DataFrame, keys: Sequence[str], order: str, bucket: Column | None, values: Mapping[str, Column]
+) -> DataFrame:
+    """Add ``<name>_before`` and ``<name>_after``: each value where it was last and is next known, this row included.
+
+    A value is null where unknown, and otherwise a struct that begins with the ``order`` column.
+    """
+    sides = {"before": (F.max, F.asc), "after": (F.min, F.desc)}
+    wanted = {f"{name}_{side}": (value, *way) for name, value in values.items() for side, way in sides.items()}
+    if bucket is None:
+        group = Window.partitionBy(*keys)
+        return rows.withColumns(
+            {name: pick(value).over(_so_far(group.orderBy(way(order)))) for name, (value, pick, way) in wanted.items()}
+        )
+    rows = rows.withColumn("_bucket", bucket)
+    beyond = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    inherited = [
+        pick(pick(value)).over(beyond.orderBy(way("_bucket"))).alias(f"_{name}")
+        for name, (value, pick, way) in wanted.items()
+    ]
+    within = with_nearest_known(rows, [*keys, "_bucket"], order, None, values)
+    return (
+        lookup(within, rows.groupBy(*keys, "_bucket").agg(*inherited), [*keys, "_bucket"])
+        .withColumns({name: F.coalesce(name, f"_{name}") for name in wanted})
+        .drop("_bucket", *(f"_{name}" for name in wanted))
+    )
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

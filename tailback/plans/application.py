@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.functions.times import utc_date
-from tailback.ingest.collector import publish_captures
 from tailback.maintenance.stores import combined_statistics, load_stored_rows, observation_table
 from tailback.operators.groups import stack, stack_counts
 from tailback.plans.shared_sql import (
@@ -20,9 +19,10 @@ from tailback.plans.shared_sql import (
     WINDOW_START,
 )
 from tailback.schemas import ALERTS, JAMS, TOPICS, RecordKind
-from tailback.sources.tables import read_log, read_store, read_table, stream_log
+from tailback.sources.tables import read_log, read_store, stream_log, stream_table
 from tailback.sources.topics import FileTopics
 from tailback.streaming.application import JobSettings, RawIndex, TableFeed, TopicJob, TrafficApplication
+from tailback.streaming.feed import ContinuousIngest
 from tailback.streaming.workspace import Workspace
 
 # These runs read their raw indices once and whole, so partitions would only multiply the files.
@@ -155,11 +155,11 @@ def captures_to_stats(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Run the whole chain: publish the captured visits, then stream both topics into all outputs.
 
     Returns the 5-minute counts of both topics in one table. ``commune`` is a key for jams only and
-    ``typealert`` for alerts only; each is null in the other topic's rows. A ``work_dir`` takes the captures once.
+    ``typealert`` for alerts only; each is null in the other topic's rows.
     """
     workspace = Workspace(spark, work_dir)
     topics = FileTopics(spark, workspace.path("topics"))
-    publish_captures(read_table(spark, data_dir, "captures"), topics, "captures")
+    ContinuousIngest(workspace, topics, final=True).run(stream_table(spark, data_dir, "captures"))
     app = TrafficApplication(workspace, _SINGLE_RUN).run(topics.stream(*TOPICS))
     return combined_statistics(*(job.statistics for job in app.jobs.values()))
 

@@ -167,9 +167,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
     """
     workspace = Workspace(spark, work_dir)
     topics = FileTopics(spark, workspace.path("topics"), headers=PROVENANCE)
-    ingest = ContinuousIngest(workspace, topics)
-    ingest.mark_end_of_input(read_table(spark, data_dir, "captures"))
-    ingest.run(stream_table(spark, data_dir, "captures"))
+    ContinuousIngest(workspace, topics, final=True).run(stream_table(spark, data_dir, "captures"))
     time_text = F.get_json_object(F.col("value").cast("string"), "$.timestamp")
     return (
         topics.read(*TOPICS)

@@ -1,20 +1,26 @@
 """Runs of the other streaming jobs over a recorded broker log."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tailback.functions.times import DAY
 from tailback.plans.shared_sql import ALERT_COLUMNS, HAS_SPEED, JAM_COLUMNS, MESSAGES, ON_STREET, WINDOW_BOUNDS
-from tailback.schemas import ALERTS
-from tailback.sources.tables import read_table, stream_log
+from tailback.schemas import ALERTS, TOPICS
+from tailback.sources.tables import read_log, read_table, stream_log
+from tailback.sources.topics import FileTopics
 from tailback.streaming.filters import Deduplicator, NewAlerts, SlowerThanUsual
 from tailback.streaming.on_time import OnTimeCounts
-from tailback.streaming.replay import replay_in_deliveries
-from tailback.streaming.settling import AccidentMatches, JamStateChanges, StreetEpisodes
+from tailback.streaming.replay import arrived_between, replay_in_deliveries
+from tailback.streaming.revising import AccidentMatches, JamStateChanges, StreetBoard, StreetEpisodes
+from tailback.streaming.upkeep import ConsumerGroup
 from tailback.streaming.windows import ClearedAlerts, ClosedWindows, RunningAreaCounts, SlidingSpeeds
 from tailback.streaming.workspace import Workspace
 
+# When the jobs that rehearse a start and an outage do so, unless they are told otherwise.
+_START = datetime(2025, 3, 27, tzinfo=UTC)
+_STOP = datetime(2025, 3, 31, 12, tzinfo=UTC)
+
 _SLOW = f"slow AS (SELECT *, {WINDOW_BOUNDS} FROM jams WHERE speedkmh < 20 AND timestamp IS NOT NULL)"
 _JUDGED = """
 judged AS (
@@ -246,4 +252,64 @@ SELECT idalert, country, commune, streetname, typealert, min(timestamp) OVER sta
 FROM numbered WINDOW stays AS (PARTITION BY idalert, stay)
 QUALIFY row_number() OVER (
         stays ORDER BY timestamp DESC, country DESC, commune DESC, streetname DESC, typealert DESC) = 1
-    AND timestamp + INTERVAL 40 MINUTE <= time_bucket(INTERVAL 1 MILLISECOND, max(timestamp) OVER ())"""
+    AND timestamp + INTERVAL 40 MINUTE <= time_bucket(INTERVAL 1 MILLISECOND, max(least(clock, arrived_at)) OVER ())"""
+
+
+def stream_street_board(
+    spark: SparkSession, data_dir: str, start_at: datetime = _START, stop_at: datetime = _STOP
+) -> DataFrame:
+    """Keep a live board of each street's last known jams and alerts, across an outage.
+
+    The job joins both topics at their end at ``start_at``, stops at ``stop_at`` and resumes. One row per street:
+    its newest sighting, and the jams, alerts, lowest speed and types of alert of the 10 minutes up to that.
+    """
+    log, workspace = read_log(spark, data_dir), Workspace(spark)
+    topics, board = FileTopics(spark, workspace.path("topics")), StreetBoard(workspace)
+    topics.restore(arrived_between(log, None, start_at), "before-start")
+    board.skip_backlog(topics.stream(*TOPICS))
+    topics.restore(arrived_between(log, start_at, stop_at), "before-stop")
+    board.run(topics.stream(*TOPICS))
+    topics.restore(arrived_between(log, stop_at, None), "during-stop")
+    return StreetBoard(workspace).run(topics.stream(*TOPICS)).read()
+
+
+STREAM_STREET_BOARD_SQL = f"""
+WITH {MESSAGES},
+seen AS (
+    SELECT *, max(timestamp) OVER (PARTITION BY country, commune, streetname) AS last_seen,
+        if(topic = 'alerts', nullif(upper(typealert), ''), NULL) AS kind
+    FROM decoded
+    WHERE topic IN {TOPICS} AND arrived_at >= '{_START}' AND {ON_STREET} AND id IS NOT NULL AND timestamp IS NOT NULL)
+SELECT country, commune, streetname, last_seen, count(DISTINCT id) FILTER (topic = 'jams') AS jams,
+    count(DISTINCT id) FILTER (topic = 'alerts') AS alerts,
+    min(speedkmh) FILTER (topic = 'jams' AND speedkmh >= 0) AS min_speed,
+    coalesce(string_agg(DISTINCT kind, ',' ORDER BY kind), '') AS alert_types
+FROM seen WHERE timestamp > last_seen - INTERVAL 10 MINUTE GROUP BY ALL"""
+
+
+def topic_follow(
+    spark: SparkSession, data_dir: str, start_at: datetime = _START, stop_at: datetime = _STOP
+) -> DataFrame:
+    """Follow both topics from the beginning as one consumer group, and show which of its runs got each message.
+
+    The first run begins at ``start_at`` and keeps consuming until ``stop_at``. The second resumes with what
+    came during the stop, and the third finds nothing. One row per message, with its text.
+    """
+    log, live = read_log(spark, data_dir), Workspace(spark, interval=timedelta(0))
+    topics = FileTopics(spark, live.path("topics"))
+    topics.restore(arrived_between(log, None, start_at), "before-start")
+    try:
+        ConsumerGroup(live).start(topics.stream(*TOPICS))
+        live.process_available()
+        topics.restore(arrived_between(log, start_at, stop_at), "before-stop")
+        live.process_available()
+    finally:
+        live.stop()
+    topics.restore(arrived_between(log, stop_at, None), "during-stop")
+    group = ConsumerGroup(Workspace(spark, live.root))
+    return group.run(topics.stream(*TOPICS)).run(topics.stream(*TOPICS)).read()
+
+
+CONSUMING_RUNS_SQL = f"""
+SELECT topic, partition_no, offset_no, if(arrived_at < '{_STOP}', 1, 2) AS run_no
+FROM topic_messages WHERE topic IN {TOPICS}"""

@@ -1,18 +1,30 @@
 """Creating, refilling and checking the keyed tables, the archives and the document indices."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.analytics import counts, quality
+from tailback.defaults import COUNT_WINDOW, LATENESS
+from tailback.functions.times import floor_time, shift
 from tailback.maintenance import archives, stores
+from tailback.maintenance.curation import CuratedJams
 from tailback.maintenance.documents import DocumentIndices, field_types
+from tailback.maintenance.retention import TieredArchive
+from tailback.messages import as_observations, decode, decode_observations
 from tailback.operators.groups import stack
-from tailback.plans.shared_sql import IS_JSON, JSON_NUMBERS, MESSAGES, UTC_DAY, WINDOW_BOUNDS
+from tailback.plans.shared_sql import HAS_SPEED, HOUR_START, IS_JSON, JSON_NUMBERS, MESSAGES, UTC_DAY, WINDOW_BOUNDS
 from tailback.schemas import ALERTS, JAMS, KINDS, TOPICS
-from tailback.session import scratch_path
-from tailback.sources.tables import read_archive, read_log, read_spread, read_store, read_table
+from tailback.session import scratch_path, spill_to_table
+from tailback.sinks.external import IndexStore
+from tailback.sinks.indices import FileIndices
+from tailback.sources.tables import read_archive, read_log, read_store, read_table, stream_table
 from tailback.sources.topics import FileTopics
+from tailback.streaming.upkeep import Indexer
+from tailback.streaming.workspace import Workspace
 
+_KEEP_FROM = date(2025, 3, 20)
 _ARCHIVES = """
 archived AS (
     SELECT 'jams' AS topic, * RENAME (idjam AS id) FROM jam_archive
@@ -58,7 +70,7 @@ def documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     indices = DocumentIndices(spark, scratch_path(spark, "indices"))
     indices.apply(read_table(spark, data_dir, "index_requests"), "requests")
-    return indices.read()
+    return indices.read().drop("from_store")
 
 
 DOCUMENTS_UPSERT_SQL = f"""
@@ -68,13 +80,125 @@ WINDOW document AS (PARTITION BY index_name, doc_id, CASE WHEN doc_id IS NULL TH
 QUALIFY row_number() OVER (document ORDER BY sent_at DESC, request_id DESC) = 1"""
 
 
+def stores_reindex(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, target: IndexStore | None = None
+) -> DataFrame:
+    """Rebuild the document indices from the keyed tables, then keep them current from the stream of requests.
+
+    Documents go to ``target``, by default files, under their own ids. One row per document: whether it began
+    as a stored row, its last accepted request, its body, and the street and time that the body gives.
+    """
+    workspace = Workspace(spark, work_dir)
+    indexer = Indexer(workspace, target or FileIndices(workspace.path("target")))
+    indexer.indices.load(*(read_store(spark, data_dir, kind) for kind in KINDS))
+    documents = indexer.run(stream_table(spark, data_dir, "index_requests")).read()
+    decoded = decode(documents.withColumns({"topic": F.lit(JAMS.topic), "value": F.col("body")}), JAMS)
+    return decoded.select("index_name", "doc_id", "from_store", "request_id", "body", "streetname", "timestamp")
+
+
+def stats_index_repair(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, target: IndexStore | None = None
+) -> DataFrame:
+    """Repair the statistics indices behind the dashboards with the messages that came too late for them.
+
+    An empty index in ``target``, by default files, is first filled from the punctual messages. All are then
+    recounted, and only what differs is sent. One row per document sent, with its counts before and after.
+    """
+    target = target or FileIndices(work_dir or scratch_path(spark, "indices"))
+    group = ["topic", "id", "country", "commune", "typealert"]
+    messages = decode_observations(read_log(spark, data_dir)).select(*group, "speedkmh", "timestamp", "arrived_at")
+    messages = spill_to_table(messages, "decoded")
+    is_punctual = F.col("arrived_at") < shift(floor_time("timestamp", COUNT_WINDOW), COUNT_WINDOW + LATENESS)
+    reports = []
+    for kind in KINDS:
+        rows = counts.kept(messages.where(F.col("topic") == kind.topic).withColumnRenamed("id", kind.id_column), kind)
+        punctual, complete = (counts.window_counts(part, kind) for part in (rows.where(is_punctual), rows))
+        if target.read(spark, kind.statistics_name, complete.schema).isEmpty():
+            target.write(punctual, kind.statistics_name, [*kind.count_keys, "window_start"])
+        sent = stores.repair_statistics(target, complete, kind)
+        stored = target.read(spark, kind.statistics_name, complete.schema)
+        reports.append(sent.join(stored.select("document_key", F.col("count").alias("count_after")), "document_key"))
+    figures = ["window_start", "window_end", "count_before", "count_after", F.col("document_key").alias("doc_id")]
+    return as_observations(*reports).select(*group, *figures)
+
+
+LATE_COUNT_CHANGES_SQL = f"""
+WITH {MESSAGES}
+SELECT topic, id, country, if(topic = 'jams', commune, NULL) AS commune,
+    if(topic = 'alerts', typealert, NULL) AS typealert, window_start, window_end,
+    count(DISTINCT timestamp) FILTER (arrived_at < window_end + INTERVAL 10 MINUTE) AS count_before,
+    count(DISTINCT timestamp) AS count_after
+FROM (SELECT *, {WINDOW_BOUNDS} FROM decoded)
+WHERE timestamp IS NOT NULL AND (topic = 'alerts' OR topic = 'jams' AND speedkmh < 20)
+GROUP BY ALL HAVING count_before <> count_after"""
+
+
+def archive_retention(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, keep_from: date = _KEEP_FROM
+) -> DataFrame:
+    """Shrink a copy of the archives: hourly summaries take the place of the days before ``keep_from``.
+
+    The other days are compacted. One row per kind, commune and UTC day, from what is stored afterwards: its
+    tier and rows, and the observations, slow jams and mean speed that they stand for.
+    """
+    archive = TieredArchive(spark, work_dir or scratch_path(spark, "tiered-archive"))
+    archive.add(as_observations(*(read_archive(spark, data_dir, kind) for kind in KINDS)), "copy")
+    archive.retain(keep_from)
+    return archive.daily_totals()
+
+
+ARCHIVE_RETENTION_SQL = f"""
+WITH {_ARCHIVES}
+SELECT topic AS kind, country, commune, utc_day, if(utc_day < '{_KEEP_FROM}', 'summary', 'raw') AS tier,
+    if(utc_day < '{_KEEP_FROM}', count(DISTINCT (streetname, typealert, {HOUR_START})), count(*)) AS stored_rows,
+    count(*) AS observations, count(*) FILTER (speedkmh < 20) AS slow, avg(speedkmh) FILTER ({HAS_SPEED}) AS mean_speed
+FROM (SELECT *, {UTC_DAY} AS utc_day FROM archived) GROUP BY 1, 2, 3, 4"""
+
+
+def jam_archive_curate(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Rebuild a clean table from the jam archive, and set the rows without an id or a time aside.
+
+    One row per id and time. Missing speeds and lengths are interpolated along the jam, and a missing commune
+    is taken from its street; ``filled_fields`` says which.
+    """
+    table = CuratedJams(spark, work_dir or scratch_path(spark, "curated-jams"))
+    table.rebuild(read_archive(spark, data_dir, JAMS))
+    return table.clean()
+
+
+_NEAREST = """
+        max(if({0} IS NULL, NULL, (epoch_us(timestamp), {0}))) OVER (jam ORDER BY timestamp) AS {0}_a,
+        min(if({0} IS NULL, NULL, (epoch_us(timestamp), {0}))) OVER (jam ORDER BY timestamp DESC) AS {0}_b,
+        coalesce({0}, {0}_a[2] + ({0}_b[2] - {0}_a[2]) * (epoch_us(timestamp) - {0}_a[1]) / ({0}_b[1] - {0}_a[1]),
+            {0}_a[2], {0}_b[2]) AS new_{0}"""
+JAM_ARCHIVE_CURATE_SQL = f"""
+WITH own AS (
+    SELECT idjam, min(nullif(commune, '')) AS commune, min(nullif(country, '')) AS country,
+        min(nullif(streetname, '')) AS streetname, min(nullif(streetend, '')) AS streetend,
+        min(speedkmh) FILTER ({HAS_SPEED}) AS speed, min(length) FILTER (isfinite(length) AND length >= 0) AS metres,
+        timestamp
+    FROM jam_archive WHERE idjam IS NOT NULL AND timestamp IS NOT NULL GROUP BY idjam, timestamp),
+majorities AS (
+    SELECT country, streetname, commune AS usual FROM own WHERE commune IS NOT NULL GROUP BY 1, 2, 3
+    QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY country, streetname)),
+filled AS (
+    SELECT *, {_NEAREST.format("speed")}, {_NEAREST.format("metres")}
+    FROM own LEFT JOIN majorities USING (country, streetname) WINDOW jam AS (PARTITION BY idjam))
+SELECT idjam, coalesce(commune, usual) AS commune, country, streetname, streetend, new_speed AS speedkmh,
+    new_metres AS length, timestamp,
+    concat_ws(',', if(filled.commune IS NULL AND usual IS NOT NULL, 'commune', NULL),
+        if(metres IS DISTINCT FROM new_metres, 'length', NULL), if(speed IS DISTINCT FROM new_speed, 'speedkmh', NULL))
+        AS filled_fields
+FROM filled"""
+
+
 def index_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fields that reach a search index in more than one JSON type.
 
     Per index, top-level field and type: the requests and when the first was sent. ``mapped_type`` is the
     field's earliest type, which an inferred mapping would have fixed.
     """
-    return field_types(read_spread(spark, data_dir, "index_requests"))
+    return field_types(read_table(spark, data_dir, "index_requests"))
 
 
 INDEX_FIELD_TYPES_SQL = f"""
@@ -142,7 +266,7 @@ def archive_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     that JSON cannot spell are left out of a message.
     """
     topics = FileTopics(spark, scratch_path(spark, "topics"))
-    jams, alerts = (read_spread(spark, data_dir, kind.archive_name) for kind in KINDS)
+    jams, alerts = (read_table(spark, data_dir, kind.archive_name) for kind in KINDS)
     archives.republish(jams, alerts, topics, "archives")
     published = topics.read(*TOPICS).select("topic", F.col("value").cast("string"))
     fields = F.from_json("value", "map<string, string>")

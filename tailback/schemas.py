@@ -8,6 +8,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -16,7 +17,7 @@ from pyspark.sql.types import (
 )
 
 BINARY, BOOLEAN, DATE, DOUBLE = BinaryType(), BooleanType(), DateType(), DoubleType()
-LONG, STRING, TIMESTAMP = LongType(), StringType(), TimestampType()
+INT, LONG, STRING, TIMESTAMP = IntegerType(), LongType(), StringType(), TimestampType()
 
 COMMUNE = ("country", "commune")
 STREET = (*COMMUNE, "streetname")

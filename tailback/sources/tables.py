@@ -8,12 +8,9 @@ from pyspark.sql.types import StructType
 
 from tailback.filesystem import Location
 from tailback.functions.times import utc_date
-from tailback.operators.skew import spread
 from tailback.schemas import TABLES, RecordKind
 
 _LOG = "topic_messages"
-# A file with less than this for each core has too few row groups to keep them all busy.
-_MIN_BYTES_PER_CORE = 8 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,19 +46,14 @@ def read_store(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFram
     return read_table(spark, data_dir, f"{kind.name}_store")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, but in enough tasks to keep all cores busy parsing or writing JSON."""
-    return _spread_if_small(read_table(spark, data_dir, name), data_dir, name)
-
-
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The broker's recorded log, ready to be decoded."""
-    return read_spread(spark, data_dir, _LOG)
+    return read_table(spark, data_dir, _LOG)
 
 
 def stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``read_log``, as a stream."""
-    return _spread_if_small(stream_table(spark, data_dir, _LOG), data_dir, _LOG)
+    return stream_table(spark, data_dir, _LOG)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,11 +76,3 @@ def read_view_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("csv_text"),
     )
-
-
-def _spread_if_small(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    spark = rows.sparkSession
-    table = Location(spark, table_path(data_dir, name))
-    if table.is_file() and table.size() < _MIN_BYTES_PER_CORE * spark.sparkContext.defaultParallelism:
-        return spread(rows.withColumn("_row", F.col("_metadata.row_index")), "_row").drop("_row")
-    return rows

@@ -17,16 +17,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.analytics.counts import kept, window_bounds
+from tailback.analytics.counts import in_windows, kept, window_bounds
 from tailback.defaults import COUNT_WINDOW, LATENESS, SLOW_BELOW_KMH
 from tailback.functions.times import utc_date
 from tailback.maintenance.stores import observation_table, statistics_table
 from tailback.messages import decode
+from tailback.operators.groups import earliest_instant, lookup, stack_counts
 from tailback.schemas import DELIVERY_ORDER, KINDS, RecordKind
+from tailback.session import cached
 from tailback.sinks.external import Store
 from tailback.sinks.tables import KeyedTable
 from tailback.sources.tables import stream_parquet
-from tailback.streaming.state import drop_copies, with_window_clock
+from tailback.streaming.state import first_arrivals, with_window_clock
 from tailback.streaming.workspace import Source, StreamingJob, Workspace
 
 
@@ -64,18 +66,12 @@ class RawIndex(StreamingJob):
         self.kind, self.settings, self.name = kind, settings, kind.raw_name
         workspace.pin(self.name, random_ids=settings.random_ids, partition_by_day=settings.partition_by_day)
 
-    def skip_backlog(self, messages: DataFrame) -> None:
-        """Make a new index begin at the present end of the log. An index that has begun skips nothing."""
-        progress = self.workspace.progress_folder(self.name)
-        if not (progress / "begun").exists():
-            once = Workspace(self.spark, self.workspace.root)
-            with once.running():
-                self._append(once, messages.where(F.lit(False)))
-            (progress / "begun").make_folder()
-
     def start(self, messages: DataFrame) -> None:
-        (self.workspace.progress_folder(self.name) / "begun").make_folder()
-        self._append(self.workspace, messages)
+        rows = decode(messages, self.kind).withColumn("utc_day", utc_date("timestamp"))
+        if self.settings.random_ids:
+            rows = with_random_ids(rows, self.kind)
+        partition_by = ["utc_day"] if self.settings.partition_by_day else []
+        self.workspace.append(rows.select(self.kind.raw_schema.fieldNames()), self.name, partition_by)
 
     def read(self) -> DataFrame:
         return self.workspace.appended(self.name, self.kind.raw_schema)
@@ -83,13 +79,6 @@ class RawIndex(StreamingJob):
     def stream(self) -> DataFrame:
         return stream_parquet(self.spark, self.workspace.path(self.name), self.kind.raw_schema)
 
-    def _append(self, workspace: Workspace, messages: DataFrame) -> None:
-        rows = decode(messages, self.kind).withColumn("utc_day", utc_date("timestamp"))
-        if self.settings.random_ids:
-            rows = with_random_ids(rows, self.kind)
-        partition_by = ["utc_day"] if self.settings.partition_by_day else []
-        workspace.append(rows.select(self.kind.raw_schema.fieldNames()), self.name, partition_by)
-
 
 class TopicJob:
     """The three outputs of one topic: ``raw``, ``table`` (keyed by id and time) and ``statistics``."""
@@ -98,33 +87,44 @@ class TopicJob:
         self.workspace, self.kind, self.settings = workspace, kind, settings
         workspace.pin(kind.statistics_name, window=settings.window)
         self.raw = RawIndex(workspace, kind, settings)
-        self.table = observation_table(workspace.spark, workspace.root, kind, history=not settings.random_ids)
-        self.statistics = statistics_table(workspace.spark, workspace.root, kind)
+        place, by_day = (workspace.spark, workspace.root, kind), settings.partition_by_day
+        self.table = observation_table(*place, history=not settings.random_ids, by_day=by_day)
+        self.statistics = statistics_table(*place, by_day=by_day)
 
     def follow_raw_index(self) -> None:
         """Start the queries that feed on the raw index. Only the counts drop late rows."""
         rows = kept(self.raw.stream(), self.kind, self.settings.slow_below_kmh)
         self.workspace.each_batch(rows, self.kind.topic, self._store_rows)
-        counts = self._running_counts(rows)
-        self.workspace.each_batch(counts, self.kind.statistics_name, self._store_counts, "update")
+        self.workspace.each_batch(self._new_sightings(rows), self.kind.statistics_name, self._store_counts, "update")
         if self.settings.index_store:
             self.workspace.each_batch(self.raw.stream(), f"{self.raw.name}_mirror", self._mirror_raw)
 
-    def _running_counts(self, rows: DataFrame) -> DataFrame:
-        group = ["clock", "window_start", *self.kind.count_keys]
-        sightings = with_window_clock(rows, self.settings.window, self.settings.lateness, held_by="arrived_at")
-        if not self.settings.random_ids:
-            sightings = drop_copies(sightings, [*group, "timestamp"])
-        counts = sightings.groupBy(*group).count()
-        return counts.select(*self.kind.count_keys, "count", *window_bounds(self.settings.window))
+    def _new_sightings(self, rows: DataFrame) -> DataFrame:
+        """The only stateful step: it remembers the sightings of the windows that are still open."""
+        clocked = with_window_clock(rows, self.settings.window, self.settings.lateness, held_by="arrived_at")
+        keys = ["clock", *self.kind.count_keys, "timestamp"]
+        return first_arrivals(clocked.select(keys), keys)
 
     def _store_rows(self, batch: DataFrame, tag: str) -> None:
         commit = self.table.upsert(batch, tag, unique=self.settings.random_ids)
         if store := self.settings.table_store:
             store.write(self.table.changes([commit]).select(self.kind.columns), self.kind.topic, self.table.keys)
 
-    def _store_counts(self, batch: DataFrame, tag: str) -> None:
-        commit = self.statistics.upsert(batch, tag, unique=True)
+    def _store_counts(self, sightings: DataFrame, tag: str) -> None:
+        keys = self.statistics.keys
+        added = in_windows(sightings, self.settings.window).groupBy(keys).count()
+        if self.statistics.is_new():
+            self._upsert_counts(added, tag)
+            return
+        with cached(added):
+            # Closed windows get no sightings, so this skips all but the newest files.
+            is_open = F.col("window_start") >= earliest_instant(added, "window_start")
+            stored = self.statistics.read(lambda rows: lookup(rows.where(is_open), added, keys, "left_semi"))
+            self._upsert_counts(stack_counts(keys, added, stored.select(added.columns)), tag)
+
+    def _upsert_counts(self, counts: DataFrame, tag: str) -> None:
+        counts = counts.select(*self.kind.count_keys, "count", *window_bounds(self.settings.window))
+        commit = self.statistics.upsert(counts, tag, unique=True)
         if store := self.settings.index_store:
             store.write(self.statistics.changes([commit]), self.kind.statistics_name, self.statistics.keys)
 
@@ -135,6 +135,8 @@ class TopicJob:
 class TrafficApplication(StreamingJob):
     """The jobs of both topics, or of some, run as one: if any query fails, all stop."""
 
+    name = "application"
+
     def __init__(
         self, workspace: Workspace, settings: JobSettings = DEFAULT_SETTINGS, kinds: Sequence[RecordKind] = KINDS
     ):
@@ -142,10 +144,16 @@ class TrafficApplication(StreamingJob):
         self.jobs = {kind.topic: TopicJob(workspace, kind, settings) for kind in kinds}
 
     def start(self, messages: Source) -> None:
-        """Start on one stream of all topics, or on a stream each, which saves Kafka reading every topic twice."""
-        for topic, job in self.jobs.items():
-            job.raw.start(messages[topic] if isinstance(messages, Mapping) else messages)
-        self.workspace.catch_up()
+        """Start on one stream of all topics, or on a stream each, which saves Kafka reading every topic twice.
+
+        The counts wait until the raw indices hold the whole backlog, so none of it is late under any rate limit.
+        """
+
+        def start_raw_indices() -> None:
+            for topic, job in self.jobs.items():
+                job.raw.start(messages[topic] if isinstance(messages, Mapping) else messages)
+
+        self.workspace.catch_up(start_raw_indices)
         for job in self.jobs.values():
             job.follow_raw_index()
 
@@ -158,13 +166,13 @@ class TableFeed(StreamingJob):
 
     def __init__(self, workspace: Workspace, kind: RecordKind, table: KeyedTable):
         super().__init__(workspace)
-        self.kind, self.table = kind, table
+        self.kind, self.table, self.name = kind, table, f"{kind.topic}_feed"
 
     def start(self, messages: DataFrame) -> None:
         rows = kept(decode(messages, self.kind), self.kind)
         if self.table.keys == [self.kind.id_column]:
             rows = rows.where(F.col(self.kind.id_column).isNotNull())
-        self.workspace.each_batch(rows.to(self.table.schema), f"{self.kind.topic}_feed", self.table.upsert)
+        self.workspace.each_batch(rows.to(self.table.schema), self.name, self.table.upsert)
 
     def read(self) -> DataFrame:
         return self.table.read().select(self.kind.columns)

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.defaults import LATENESS
-from tailback.functions.times import MILLISECOND, shift
 from tailback.ingest.payloads import observations, parse_bodies
 from tailback.ingest.responses import LISTENER, Listener, last_response
 from tailback.messages import encode
-from tailback.operators.groups import stack
-from tailback.schemas import LONG, TIMESTAMP, schema_of
-from tailback.sinks.tables import AppendTable
+from tailback.schemas import LONG, schema_of
+from tailback.session import cached
+from tailback.sinks.tables import KeyedTable
 from tailback.sources.topics import Topics
-from tailback.streaming.state import clock_time, with_clock
+from tailback.streaming.state import with_clock
 from tailback.streaming.workspace import StreamingJob, Workspace
 
 # Says which response a message came from, on topics that carry headers.
@@ -25,34 +24,50 @@ class ContinuousIngest(StreamingJob):
     """Holds each visit's last feed response, and publishes it once when the visit closes.
 
     A visit closes when visits that began its listening time plus ``grace`` later have been seen.
+    ``final`` declares the waiting captures complete, and so closes every visit not yet published: also
+    one that came too late for the watermark. That moves no clock, so visits added later are still taken.
     """
 
+    name = "ingest"
+
     def __init__(
-        self, workspace: Workspace, topics: Topics, listener: Listener = LISTENER, grace: timedelta = LATENESS
+        self,
+        workspace: Workspace,
+        topics: Topics,
+        listener: Listener = LISTENER,
+        grace: timedelta = LATENESS,
+        final: bool = False,
     ):
         super().__init__(workspace)
-        self.topics, self.listener = topics, listener
-        self._delay = listener.listen_time + grace
-        self._end_marks = AppendTable(self.spark, workspace.path("end_of_input"), schema_of(listen_start=TIMESTAMP))
+        self.topics, self.listener, self.grace, self.final = topics, listener, grace, final
+        path = workspace.path("published_visits")
+        self._published = KeyedTable(self.spark, path, schema_of(visit_id=LONG), ["visit_id"])
 
-    def mark_end_of_input(self, captures: DataFrame) -> None:
-        """Declare the visits in a batch read of the captures complete, so that the newest close too.
+    def start(self, captures: DataFrame) -> None:
+        columns = ["visit_id", "listen_start", "response_seq", "response_ts", "body"]
+        responses = self.workspace.gathered(self.listener.candidates(captures).select(columns), self.name)
+        if self.final:
+            # A batch that an earlier run left half published is completed first.
+            if self.workspace.progress_folder("closing").exists():
+                with self.workspace.backlog_only():
+                    self._close_by_clock(responses)
+            with self.workspace.backlog_only():
+                self.workspace.each_batch(responses, "flushing", self._publish)
+        if not self.final or self.workspace.interval is not None:
+            self._close_by_clock(responses)
 
-        The mark moves the clock just far enough for that; later visits are still taken.
-        """
-        mark = shift(F.max(clock_time("listen_start")), self._delay + MILLISECOND)
-        self._end_marks.append(captures.agg(mark.alias("listen_start")), f"mark-{self._end_marks.next_number()}")
+    def _close_by_clock(self, responses: DataFrame) -> None:
+        clocked = with_clock(responses, "listen_start", self.listener.listen_time + self.grace)
+        self.workspace.each_batch(last_response(clocked, "visit_id", "clock"), "closing", self._publish)
 
-    def start(self, captures: DataFrame) -> None:
-        responses = stack(self.listener.candidates(captures), self._end_marks.stream())
-        responses = with_clock(responses, "listen_start", self._delay)
-        closed = last_response(
-            responses.select("visit_id", "clock", "response_seq", "response_ts", "body"), "visit_id", "clock"
-        )
-        self.workspace.each_batch(closed, "ingest", self._publish)
-
-    def _publish(self, closed: DataFrame, tag: str) -> None:
-        # Rows of one visit that disagree on its start were held apart; only the last is published.
-        visits = last_response(closed.drop("clock"), "visit_id")
-        provenance = PROVENANCE.fieldNames()
-        self.topics.publish(encode(observations(parse_bodies(visits), *provenance), provenance), tag)
+    def _publish(self, responses: DataFrame, tag: str) -> None:
+        with cached(responses.drop("listen_start", "clock")) as closed:
+            ids = closed.select("visit_id")
+            if not self._published.is_new():
+                in_range = F.col("visit_id").between(*ids.agg(F.min("visit_id"), F.max("visit_id")).first())
+                ids = ids.join(self._published.read().where(in_range), "visit_id", "left_anti")
+            # The visits are claimed first, so a replayed batch publishes the same ones.
+            claimed = self._published.changes([self._published.upsert(ids, tag)])
+            visits = last_response(closed.join(claimed, "visit_id", "left_semi"), "visit_id")
+            provenance = PROVENANCE.fieldNames()
+            self.topics.publish(encode(observations(parse_bodies(visits), *provenance), provenance), tag)

@@ -48,7 +48,7 @@ class OnTimeCounts(WindowedJob):
 
     def start(self, messages: DataFrame) -> None:
         jams = in_windows(decode(messages, JAMS).where(is_slow()), self.window)
-        self.workspace.each_batch(jams, self.name, self._process)
+        self.workspace.each_batch(self.workspace.gathered(jams, self.name), self.name, self._process)
 
     def read(self) -> DataFrame:
         return self.table.read()

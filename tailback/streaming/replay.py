@@ -1,6 +1,6 @@
 """Feeding a recorded log to a job in the deliveries in which it once arrived."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +11,13 @@ from tailback.session import scratch_path
 from tailback.streaming.workspace import StreamingJob
 
 
+def arrived_between(messages: DataFrame, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The messages that arrived from ``since`` on and before ``until``. None leaves that end open."""
+    if since:
+        messages = messages.where(messages.arrived_at >= since)
+    return messages.where(messages.arrived_at < until) if until else messages
+
+
 def replay_in_deliveries(job: StreamingJob, messages: DataFrame, period: timedelta) -> None:
     """Give a job one micro-batch per ``period`` of ``arrived_at``, oldest first, and then stop it.
 

@@ -1,12 +1,37 @@
 """The maintenance jobs that can follow their input continuously."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tailback.maintenance.documents import DocumentIndices
 from tailback.maintenance.quarantine import MessageSorter
+from tailback.messages import as_text
+from tailback.schemas import INT, LONG, STRING, schema_of
+from tailback.sinks.external import IndexStore
 from tailback.streaming.workspace import StreamingJob, Workspace
 
 
+class ConsumerGroup(StreamingJob):
+    """Appends each message once, as text, to the log of a ``group``. Every group has its own progress."""
+
+    SCHEMA = schema_of(topic=STRING, partition_no=LONG, offset_no=LONG, run_no=INT, value_text=STRING)
+
+    def __init__(self, workspace: Workspace, group: str = "default"):
+        super().__init__(workspace)
+        self.name = f"consumed_by_{group}"
+
+    def start(self, messages: DataFrame) -> None:
+        runs = self.workspace.progress_folder(self.name) / "runs"
+        runs.make_folder()
+        run_no = len(runs.partitions("run")) + 1
+        (runs / f"run={run_no}").make_folder()
+        self.workspace.append(as_text(messages).withColumn("run_no", F.lit(run_no)), self.name)
+
+    def read(self) -> DataFrame:
+        """Each message's position and text, and the number of the run that consumed it."""
+        return self.workspace.appended(self.name, self.SCHEMA)
+
+
 class Quarantine(StreamingJob):
     """Sorts messages into valid and bad ones as they arrive."""
 
@@ -28,9 +53,9 @@ class Indexer(StreamingJob):
 
     name = "indices"
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, mirror: IndexStore | None = None):
         super().__init__(workspace)
-        self.indices = DocumentIndices(self.spark, workspace.path(self.name))
+        self.indices = DocumentIndices(self.spark, workspace.path(self.name), mirror)
 
     def start(self, requests: DataFrame) -> None:
         self.workspace.each_batch(requests, self.name, self.indices.apply)

@@ -36,17 +36,15 @@ _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 
 
 class WindowedJob(StreamingJob):
-    """A job over epoch-aligned windows that close ``lateness`` after their end."""
-
-    name: str
+    """A job over epoch-aligned windows that close ``lateness`` after their end. No backlog is late."""
 
     def __init__(self, workspace: Workspace, window: timedelta = COUNT_WINDOW, lateness: timedelta = LATENESS):
         super().__init__(workspace)
         workspace.pin(self.name, window=window)
         self.window, self.lateness = window, lateness
 
-    def _clocked(self, observations: DataFrame) -> DataFrame:
-        return with_window_clock(observations, self.window, self.lateness)
+    def _clocked(self, observations: DataFrame, held_by: str | None = None) -> DataFrame:
+        return with_window_clock(self.workspace.gathered(observations, self.name), self.window, self.lateness, held_by)
 
 
 class RunningAreaCounts(WindowedJob):
@@ -61,7 +59,8 @@ class RunningAreaCounts(WindowedJob):
 
     def start(self, messages: DataFrame) -> None:
         group = ["clock", "window_start", *self.kind.area_keys]
-        observations = self._clocked(kept(decode(messages, self.kind), self.kind))
+        columns = [*self.kind.count_keys, "timestamp", "arrived_at", "offset_no"]
+        observations = self._clocked(kept(decode(messages, self.kind), self.kind).select(columns))
         counts = (
             drop_copies(observations, [*group, self.kind.id_column, "timestamp"], keep=["arrived_at"])
             .groupBy(*group)
@@ -88,7 +87,7 @@ class ClosedWindows(WindowedJob):
     def start(self, messages: DataFrame) -> None:
         group = ["clock", "window_start", *JAMS.area_keys]
         figures = (
-            self._clocked(decode(messages, JAMS).where(is_slow()))
+            self._clocked(decode(messages, JAMS).where(is_slow()).select(*JAMS.count_keys, "speedkmh", "timestamp"))
             .groupBy(*group, "idjam", "timestamp")
             .agg(F.min("speedkmh").alias("min_speed"))
             .groupBy(*group)
@@ -123,7 +122,8 @@ class SlidingSpeeds(WindowedJob):
         )
 
     def start(self, messages: DataFrame) -> None:
-        readings = self._clocked(decode(messages, JAMS).where(has_speed())).select("clock", *JAMS.columns)
+        readings = self._clocked(decode(messages, JAMS).where(has_speed()), held_by="arrived_at")
+        readings = readings.select("clock", *JAMS.columns)
         self.workspace.each_batch(first_arrivals(readings, readings.columns), self.name, self._add, "update")
 
     def read(self) -> DataFrame:
@@ -163,8 +163,9 @@ class ClearedAlerts(StreamingJob):
 
     def start(self, messages: DataFrame) -> None:
         sightings = decode(messages, ALERTS).where(present("idalert", "timestamp"))
+        sightings = self.workspace.gathered(sightings.select(*ALERTS.columns, "arrived_at"), self.name)
         cleared = (
-            with_clock(sightings, "timestamp", self.lateness)
+            with_clock(sightings, "timestamp", self.lateness, held_by="arrived_at")
             .groupBy("idalert", F.session_window("clock", interval_text(self.quiet)))
             .agg(F.min("timestamp").alias("first_seen"), F.max(F.struct("timestamp", *self._DETAILS)).alias("last"))
             .select("idalert", "last.*", "first_seen", F.col("last.timestamp").alias("last_seen"))

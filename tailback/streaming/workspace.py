@@ -8,12 +8,17 @@ from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tailback.filesystem import Location
 from tailback.functions.times import interval_text
-from tailback.session import TIME_STATISTICS, is_local, scratch_path, session_settings
+from tailback.session import TIME_STATISTICS, scratch_path, session_settings
+from tailback.sources.tables import stream_parquet
+
+# State partitions are never coalesced and each opens a store, so a caller may want fewer than for batch jobs.
+STATE_PARTITIONS_SETTING = "spark.tailback.statePartitions"
 
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
@@ -70,14 +75,39 @@ class Workspace:
         with session_settings(self.spark, {f"{_STREAMING}.noDataMicroBatches.enabled": str(mode == "append").lower()}):
             self._start(writer.foreachBatch(lambda batch, number: handle(batch, f"{lineage}-{number}")), name)
 
-    def catch_up(self) -> None:
-        """Let the queries started so far finish, if they ever do, before others read their output."""
-        if self.interval is None:
-            self._await_queries()
+    @contextmanager
+    def backlog_only(self) -> Iterator[None]:
+        """The queries that the block starts take what is waiting now, and have stopped when it ends."""
+        interval, others = self.interval, self.queries
+        self.interval, self.queries = None, []
+        try:
+            with self.running():
+                yield
+        finally:
+            self.interval, self.queries = interval, others
+
+    def catch_up(self, start: Callable[[], None]) -> None:
+        """Start some queries, and return once they have worked off the backlog, in however many batches."""
+        with self.backlog_only():
+            start()
+        if self.interval is not None:
+            start()
+
+    def gathered(self, stream: DataFrame, name: str) -> DataFrame:
+        """The stream by way of an inbox, from which the backlog comes as one batch.
+
+        A rate limit cuts a backlog into batches without regard to event time. A watermark that moved
+        between those would take most of the backlog for late.
+        """
+        inbox = f"{name}_inbox"
+        self.catch_up(lambda: self.append(stream, inbox))
+        return stream_parquet(self.spark, self.path(inbox), stream.schema)
 
     def process_available(self) -> None:
         """Wait until the running queries, in the order they were started, have processed all input so far."""
         for query in self.queries:
+            # The first wait may end on a look at the source that began before the newest input came.
+            query.processAllAvailable()
             query.processAllAvailable()
 
     @contextmanager
@@ -112,11 +142,8 @@ class Workspace:
             self.queries.append(writer.queryName(self.path(name)).start())
 
     def _state_partitions(self) -> dict[str, str]:
-        """State partitions are never coalesced, and each opens a store: one machine needs no more than its cores."""
-        if not is_local(self.spark):
-            return {}
-        setting = "spark.sql.shuffle.partitions"
-        return {setting: str(min(int(self.spark.conf.get(setting)), self.spark.sparkContext.defaultParallelism))}
+        wanted = self.spark.conf.get(STATE_PARTITIONS_SETTING, None)
+        return {"spark.sql.shuffle.partitions": wanted} if wanted else {}
 
     def _default_settings(self) -> dict[str, str]:
         """Settings for new queries, wherever the session has made no choice of its own."""
@@ -137,6 +164,8 @@ class Workspace:
 class StreamingJob(ABC):
     """A job that reads one stream and keeps its outputs and progress in a workspace."""
 
+    name: str
+
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
         self.spark = workspace.spark
@@ -147,6 +176,23 @@ class StreamingJob(ABC):
 
     def run(self, source: Source) -> Self:
         """Start the job and wait for it; raises if any of its queries fails."""
+        self._begun().make_folder()
         with self.workspace.running():
             self.start(source)
         return self
+
+    def skip_backlog(self, source: Source) -> None:
+        """Make a new job begin at the present end of its source. A job that has begun skips nothing."""
+        if not self._begun().exists():
+            with self.workspace.backlog_only():
+                self.start(_emptied(source))
+            self._begun().make_folder()
+
+    def _begun(self) -> Location:
+        return self.workspace.progress_folder(self.name) / "begun"
+
+
+def _emptied(source: Source) -> Source:
+    if isinstance(source, Mapping):
+        return {name: _emptied(stream) for name, stream in source.items()}
+    return source.where(F.lit(False))

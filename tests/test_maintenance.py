@@ -1,15 +1,36 @@
 """Maintenance jobs can be repeated."""
 
+import json
+from datetime import date
+
+import pytest
 from pyspark.sql import functions as F
 
+from tailback.filesystem import Location
 from tailback.maintenance import archives, stores
+from tailback.maintenance.curation import CuratedJams
 from tailback.maintenance.documents import DocumentIndices
 from tailback.maintenance.quarantine import MessageSorter
-from tailback.plans.stores import DOCUMENTS_UPSERT_SQL, STATS_BACKFILL_SQL
-from tailback.schemas import KINDS
+from tailback.maintenance.retention import TieredArchive
+from tailback.messages import as_observations
+from tailback.plans.stores import (
+    ARCHIVE_RETENTION_SQL,
+    DOCUMENTS_UPSERT_SQL,
+    LATE_COUNT_CHANGES_SQL,
+    STATS_BACKFILL_SQL,
+    stats_index_repair,
+    stores_reindex,
+)
+from tailback.schemas import JAMS, KINDS
+from tailback.sinks.indices import FileIndices
 from tailback.sinks.tables import AppendTable
 from tailback.sources.tables import read_archive, read_table
-from tests.compare import assert_matches_sql
+from tests.awkward_data import NAN, at, frame, write_tables
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+
+
+def failing(*_):
+    raise OSError("power cut")
 
 
 def test_a_second_catch_up_adds_nothing(spark, awkward_dir, tmp_path):
@@ -37,10 +58,12 @@ def test_a_second_backfill_replaces_the_counts(spark, awkward_dir, tmp_path):
 
 def test_documents_do_not_depend_on_batches_or_their_repeats(spark, awkward_dir, tmp_path):
     requests = read_table(spark, awkward_dir, "index_requests")
-    indices = DocumentIndices(spark, str(tmp_path))
+    mirror = FileIndices(str(tmp_path / "mirror"))
+    indices = DocumentIndices(spark, str(tmp_path), mirror)
     for part in (2, 0, 2, 1):
         indices.apply(requests.where(F.col("request_id") % 3 == part), f"part-{part}")
-    assert_matches_sql(indices.read(), DOCUMENTS_UPSERT_SQL, awkward_dir)
+    assert_matches_sql(indices.read().drop("from_store"), DOCUMENTS_UPSERT_SQL, awkward_dir)
+    assert_same_rows(*(rows.read().select("index_name", "body") for rows in (mirror.documents(spark), indices)))
     assert indices.rejected.read().count() + indices.read().agg(F.sum("version")).first()[0] == requests.count()
     assert {row.index_name for row in indices.read("jams").collect()} == {"jams"}
 
@@ -52,3 +75,76 @@ def test_every_message_lands_in_exactly_one_output(spark, awkward_dir, tmp_path)
     sizes = [sorter.quarantined().count(), *(sorter.valid(kind).count() for kind in KINDS)]
     assert all(sizes) and sum(sizes) == messages.count()
     assert sorter.quarantined().drop("reason").exceptAll(messages).isEmpty()
+
+
+def test_requests_replace_the_documents_made_from_stored_rows(spark, tmp_path):
+    newer = '{"streetName": "Norte", "timestamp": "2025-03-10T12:05:00Z"}'
+    # The last body is broken on purpose.
+    requests = [("a", newer, 9), ("a", "{}", 1), (None, "{}", 2), ("b", '{}],"x":[1', 3)]
+    tables = {
+        "jam_store": [{"idjam": "a"}, {"idjam": "b", "streetname": "Sur", "speedkmh": NAN, "timestamp": at(0, 1999)}],
+        "alert_store": [{"idalert": "a"}],
+        "index_requests": [
+            {"request_id": number, "index_name": "jams", "doc_id": name, "body": body, "sent_at": at(minute)}
+            for number, (name, body, minute) in enumerate(requests)
+        ],
+    }
+    stored = {"idJam": "b", "streetName": "Sur", "timestamp": "2025-03-10T12:00:00.001Z"}
+    expected = [
+        ("jams", "a", True, 0, newer, "Norte", at(5)),
+        ("jams", "b", True, None, json.dumps(stored, separators=",:"), "Sur", at(0, 1000)),
+        ("alerts", "a", True, None, '{"idAlert":"a"}', None, None),
+        ("jams", None, False, 2, "{}", None, None),
+    ]
+    folder, target = write_tables(tmp_path / "data", tables), FileIndices(str(tmp_path / "target"))
+    for _ in range(2):
+        assert_same_rows(stores_reindex(spark, folder, str(tmp_path / "job"), target), expected)
+    assert {(*row[:2], row[4]) for row in expected[:3]} < set(rows_of(target.documents(spark).read()))
+
+
+def test_a_repair_sends_only_what_differs_and_fails_with_its_target(spark, awkward_dir, tmp_path, monkeypatch):
+    sent = stats_index_repair(spark, awkward_dir, str(tmp_path)).toArrow()
+    assert_matches_sql(sent.drop("doc_id"), LATE_COUNT_CHANGES_SQL, awkward_dir)
+    assert len(set(rows_of(sent.select(["topic", "doc_id"])))) == len(sent) > 0
+    monkeypatch.setattr(FileIndices, "write", failing)
+    assert stats_index_repair(spark, awkward_dir, str(tmp_path)).isEmpty()
+    with pytest.raises(OSError, match="power cut"):
+        stats_index_repair(spark, awkward_dir)
+
+
+def test_retention_keeps_the_totals_through_stops_additions_and_repeats(spark, awkward_dir, tmp_path, monkeypatch):
+    observations = as_observations(*(read_archive(spark, awkward_dir, kind) for kind in KINDS))
+    archive = TieredArchive(spark, str(tmp_path))
+    archive.add(observations.where("id IS DISTINCT FROM '1'"), "most")
+    archive.retain(date(2025, 3, 12))
+    archive.add(observations.where("id = '1'"), "stragglers")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Location, "move_to", failing)
+        archive.retain(date(2025, 3, 20))
+    assert archive.daily_totals().agg(F.sum("observations")).first()[0] == observations.count()
+
+    archive.retain(date(2025, 3, 20))
+    files, obsolete = set(tmp_path.rglob("*")), archive.obsolete_folders()
+    archive.retain(date(2025, 3, 20))
+    assert set(tmp_path.rglob("*")) == files
+    assert obsolete and not any(folder in file for file in archive.read().inputFiles() for folder in obsolete)
+    assert_matches_sql(archive.daily_totals(), ARCHIVE_RETENTION_SQL, awkward_dir)
+
+
+def test_gaps_are_filled_from_own_values_and_a_rebuild_replaces_both_outputs(spark, tmp_path):
+    def jam(name, minute, commune, speed, length):
+        return (name, commune, "XA", "Sur", None, speed, length, None if minute is None else at(minute))
+
+    rows = [jam("a", 0, "Alto", 10.0, None), jam("a", 0, "Bajo", NAN, -3.0), jam("a", 1, "", -1.0, 70.0)]
+    rows += [jam("a", 4, "Alto", 30.0, None), jam("b", 0, "Bajo", None, None), jam(None, 0, "Bajo", 1.0, 1.0)]
+    table = CuratedJams(spark, str(tmp_path))
+    for extra in (jam("gone", 0, None, None, None), jam("c", None, None, None, None)):
+        table.rebuild(frame(spark, JAMS.schema, [*rows, extra]))
+    expected = [
+        (*jam("a", 0, "Alto", 10.0, 70.0), "length"),
+        (*jam("a", 1, "Alto", 15.0, 70.0), "commune,speedkmh"),
+        (*jam("a", 4, "Alto", 30.0, 70.0), "length"),
+        (*jam("b", 0, "Bajo", None, None), ""),
+    ]
+    assert_same_rows(table.clean(), expected)
+    assert_same_rows(table.quarantined().select("idjam", "reason"), [(None, "no_id"), ("c", "no_time")])

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tailback.analytics import network
+from tailback.analytics import crawl, network
 from tailback.operators import groups, skew
-from tailback.plans import catalog, equivalent_sql, learning, streets
+from tailback.plans import catalog, equivalent_sql, streets
 from tailback.schemas import JAMS
 from tailback.session import materialize, session_settings, shared_folder, spill_to_table
 from tailback.sources.tables import read_archive
@@ -20,6 +20,7 @@ WITH_HOT_PATH = [
     "alert_incidents",
     "commune_dashboard",
     "congestion_rollup",
+    "jam_archive_curate",
     "jam_lifecycles",
     "jams_area_counts",
     "jams_dedup",
@@ -43,8 +44,9 @@ def test_hot_keys_get_the_same_results(spark, awkward_dir, name, monkeypatch):
     assert_matches_sql(PLANS[name](spark, awkward_dir), equivalent_sql(PLANS[name]), awkward_dir)
 
 
-@pytest.mark.parametrize("plan", [learning.jam_speed_forecast, learning.unusual_traffic_scores])
-def test_hot_keys_get_the_same_scores(spark, awkward_dir, plan, monkeypatch):
+@pytest.mark.parametrize("name", ["jam_speed_forecast", "unusual_traffic_scores", "jam_identity_recovery"])
+def test_hot_keys_get_the_same_scores(spark, awkward_dir, name, monkeypatch):
+    plan = PLANS[name]
     ordinary = rows_of(plan(spark, awkward_dir))
     monkeypatch.setattr(skew, "_hot_keys", half_of_the_keys)
     assert_same_rows(plan(spark, awkward_dir), ordinary)
@@ -107,6 +109,13 @@ def test_filters_and_projections_reach_the_scan(spark, data_dir, capsys, name, p
     assert not any(unread in line for line in lines if line.startswith("ReadSchema"))
 
 
+def test_the_field_census_shuffles_no_body(spark, data_dir, capsys, monkeypatch):
+    monkeypatch.setattr(crawl, "materialize", lambda rows: rows)
+    PLANS["payload_field_census"](spark, data_dir).explain("formatted")
+    shuffles = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in node]
+    assert shuffles and not any("body" in node for node in shuffles)
+
+
 def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert all(configured in path for path in spill_to_table(spark.range(3), "numbers").inputFiles())

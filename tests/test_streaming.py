@@ -9,17 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tailback.maintenance.stores import load_stored_rows, observation_table
-from tailback.plans import application, live
+from tailback.messages import as_text
+from tailback.plans import application, collector, live
 from tailback.plans.shared_sql import JAM_COLUMNS, MESSAGES, WINDOW_BOUNDS
-from tailback.schemas import ALERTS, JAMS, MESSAGE, TABLES, TOPICS
+from tailback.schemas import ALERTS, JAMS, KINDS, MESSAGE, TABLES, TOPICS
 from tailback.sinks.tables import AppendTable
-from tailback.sources.tables import read_archive, read_store, read_table
+from tailback.sources.tables import read_archive, read_store, read_table, table_path
 from tailback.sources.topics import FileTopics
 from tailback.streaming.application import JobSettings, RawIndex, TableFeed, TrafficApplication
 from tailback.streaming.feed import PROVENANCE, ContinuousIngest
 from tailback.streaming.filters import Deduplicator, NewAlerts, SlowerThanUsual
 from tailback.streaming.on_time import OnTimeCounts
-from tailback.streaming.settling import AccidentMatches, JamStateChanges, StreetEpisodes
+from tailback.streaming.revising import AccidentMatches, JamStateChanges, StreetBoard, StreetEpisodes
 from tailback.streaming.windows import ClearedAlerts, ClosedWindows, RunningAreaCounts, SlidingSpeeds
 from tailback.streaming.workspace import Workspace
 from tests.awkward_data import at, frame, message, observation, write_tables
@@ -95,7 +96,16 @@ def table_feed(workspace, folder, history):
     return TableFeed(workspace, JAMS, table)
 
 
+class JamCounts(TrafficApplication):
+    def __init__(self, workspace):
+        super().__init__(workspace, kinds=[JAMS])
+
+    def read(self):
+        return self.jobs["jams"].statistics.read()
+
+
 JOBS = {
+    "counts": (lambda space, _: JamCounts(space), application.JAMS_JOB_SQL),
     "closed": (lambda space, _: ClosedWindows(space), live.STREAM_CLOSED_WINDOWS_SQL),
     "cleared": (lambda space, _: ClearedAlerts(space), live.STREAM_CLEARED_ALERTS_SQL),
     "sliding": (lambda space, _: SlidingSpeeds(space), live.STREAM_SLIDING_SPEED_SQL),
@@ -124,7 +134,7 @@ def test_restarts_between_batches_change_nothing(spark, rig, punctual_dir, name)
     assert_matches_sql(job.read(), sql, punctual_dir)
 
 
-@pytest.mark.parametrize("name", ["sliding", "episodes", "states", "on_time", "new", "history"])
+@pytest.mark.parametrize("name", ["counts", "sliding", "episodes", "states", "on_time", "new", "history"])
 def test_a_crash_after_each_write_loses_and_doubles_nothing(spark, rig, punctual_dir, name, monkeypatch):
     make_job, sql = JOBS[name]
     first, second = in_pieces(spark, punctual_dir, 2)
@@ -281,19 +291,62 @@ def test_a_delivery_of_repeats_updates_no_count(rig):
     assert_same_rows(job.table.read().select("count"), [(2,)])
 
 
-def test_a_sighting_merges_two_open_episodes_and_a_late_one_is_set_aside(rig):
-    def episodes(workspace):
-        return StreetEpisodes(workspace, lateness=timedelta(minutes=30))
+@pytest.mark.parametrize("name", ["episodes", "accidents", "states", "board"])
+def test_revised_results_do_not_depend_on_the_order_of_batches(spark, rig, awkward_dir, name):
+    whole_board = re.sub("AND arrived_at >= '.*?'", "", live.STREAM_STREET_BOARD_SQL)
+    make_job, sql = JOBS.get(name, (lambda space, _: StreetBoard(space), whole_board))
+    messages = rows_of(read_table(spark, awkward_dir, "topic_messages"))
+    Random(0).shuffle(messages)
+    batches = [messages[:900], messages[900:-12], messages[-12:]]
+    assert_matches_sql(rig.run(lambda space: make_job(space, awkward_dir), *batches).read(), sql, awkward_dir)
+
+
+def test_an_old_sighting_merges_two_episodes_and_only_those_are_written(rig):
+    hourly = [("other", 60 * hour, 5) for hour in range(1, 200)]
+    rig.run(StreetEpisodes, jams(("fast", 50, 80)), jams(("a", 0, 9), ("b", 20, 8), *hourly, first_offset=1))
+    job = rig.run(StreetEpisodes, jams(("a", 10, 7), ("a", 0, 9), first_offset=1000))
+    assert rows_of(job.read().where("jams > 1")) == [(*PLACE.values(), at(0), at(20), 3, 2, 7.0)]
+    assert (job.read().count(), job.results.changes().count(), job.sightings.changes().count()) == (200, 203, 203)
+
+
+def test_a_jam_keeps_its_state_however_long_it_is_unseen(rig):
+    month, year = 31 * 24 * 60, 365 * 24 * 60
+    first, second = jams(("a", 0, 5), ("b", year, 5)), jams(("a", month, 5), ("a", month + 1, 50), first_offset=2)
+    changes = rig.run(JamStateChanges, first, second).read().where("idjam = 'a'")
+    assert_same_rows(changes, [("a", at(0), "slow", 5.0, None), ("a", at(month + 1), "flowing", 50.0, at(0))])
+
+
+def test_a_message_dated_far_ahead_costs_no_speed_and_clears_no_alert(rig):
+    def sightings(arrival, *seen):
+        fields = [{"idjam": name, "idalert": name, "speedkmh": 5.0, "timestamp": at(minute)} for name, minute in seen]
+        return [message(kind, 10 * arrival + n, at(arrival), **row) for kind in KINDS for n, row in enumerate(fields)]
 
-    assert rig.run(episodes, jams(("a", 0, 9), ("b", 20, 8))).read().count() == 2
-    job = rig.run(episodes, jams(("a", 10, 7), ("late", -10, 1), first_offset=2))
-    assert rows_of(job.read()) == [(*PLACE.values(), at(0), at(20), 3, 2, 7.0)]
-    assert rows_of(job.late_rows.read().select("idjam")) == [("late",)]
+    for arrival, *seen in [(0, ("a", 0), ("misdated", 500_000)), (5, ("a", 5)), (10, ("a", 10)), (60, ("b", 60))]:
+        speeds, cleared = rig.run(SlidingSpeeds, sightings(arrival, *seen)), rig.run(ClearedAlerts)
+    assert rows_of(speeds.read().groupBy().sum("sightings")) == [(3 * 5,)]
+    assert rows_of(cleared.read().select("idalert", "first_seen", "last_seen")) == [("a", at(0), at(10))]
 
 
-def test_a_first_batch_without_usable_rows_settles_nothing(rig):
-    job = rig.run(StreetEpisodes, jams(("fast", 50, 80)), jams(("slow", 0, 5), first_offset=1))
-    assert job.read().count() == 1
+@pytest.mark.parametrize(
+    ("name", "keeps_running"),
+    [("counts", True), ("sliding", True), ("closed", True), ("cleared", False), ("on_time", False), ("ingest", False)],
+)
+def test_a_rate_limit_makes_nothing_of_an_unordered_backlog_late(spark, awkward_dir, tmp_path, name, keeps_running):
+    table = "captures" if name == "ingest" else "topic_messages"
+    read_table(spark, awkward_dir, table).repartition(4).write.parquet(str(tmp_path / "log"))
+    stream = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "log"))
+    workspace = Workspace(spark, tmp_path / "job", timedelta(0) if keeps_running else None)
+    topics = FileTopics(spark, tmp_path / "topics", PROVENANCE)
+    per_visit = f"SELECT visit_id, topic, messages AS count FROM ({collector.STREAM_FEED_INGEST_SQL})"
+    make_job, sql = JOBS.get(name, (lambda space, _: ContinuousIngest(space, topics, final=True), per_visit))
+    job = make_job(workspace, awkward_dir)
+    with workspace.running():
+        job.start(stream)
+        if keeps_running:
+            workspace.process_available()
+            workspace.stop()
+    result = topics.read(*TOPICS).groupBy("visit_id", "topic").count() if name == "ingest" else job.read()
+    assert_matches_sql(result, sql, awkward_dir)
 
 
 def test_a_visit_is_published_once_when_it_closes(spark, tmp_path):
@@ -306,13 +359,34 @@ def test_a_visit_is_published_once_when_it_closes(spark, tmp_path):
             for visit, minute, seq in responses
         ]
         captures.append(frame(spark, TABLES["captures"], rows), f"batch-{captures.next_number()}")
-        ingest = ContinuousIngest(Workspace(spark, tmp_path / "job"), topics)
-        if final:
-            ingest.mark_end_of_input(captures.read())
-        ingest.run(captures.stream())
+        ContinuousIngest(Workspace(spark, tmp_path / "job"), topics, final=final).run(captures.stream())
         return sorted(rows_of(topics.read(*TOPICS).select("visit_id", "response_seq")))
 
     assert run((1, 0, 0)) == []
     assert run((1, 0, 2), (1, 0, 1), (2, 30, 0)) == [(1, 2)]
     assert run((1, 0, 2), (2, 30, 1), final=True) == [(1, 2), (2, 1)]
-    assert run((2, 30, 1), (3, 31, 0), final=True) == [(1, 2), (2, 1), (3, 0)]
+    assert run((2, 30, 1), (3, 29, 0), (4, 60, 0)) == [(1, 2), (2, 1), (3, 0)]
+    assert run((5, 0, 0), final=True) == [(1, 2), (2, 1), (3, 0), (4, 0), (5, 0)]
+
+
+@pytest.mark.parametrize(
+    ("plan", "sql"),
+    [
+        (collector.stream_feed_ingest, collector.STREAM_FEED_INGEST_SQL),
+        (application.captures_to_stats, application.CAPTURES_TO_STATS_SQL),
+    ],
+    ids=["ingest", "whole chain"],
+)
+def test_a_second_run_takes_visits_from_before_at_and_after_the_newest_once(spark, awkward_dir, tmp_path, plan, sql):
+    captures = read_table(spark, awkward_dir, "captures")
+    for part in (captures.where((captures.visit_id % 2 == 0) & (captures.listen_start <= at(100))), captures):
+        part.write.parquet(table_path(tmp_path, "captures"), mode="append")
+        result = plan(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_matches_sql(result, sql, awkward_dir)
+
+
+def test_a_consumer_group_logs_each_message_once_in_the_run_that_met_it(spark, awkward_dir):
+    log = live.topic_follow(spark, awkward_dir)
+    assert_matches_sql(log.drop("value_text"), live.CONSUMING_RUNS_SQL, awkward_dir)
+    messages = read_table(spark, awkward_dir, "topic_messages")
+    assert_same_rows(log.drop("run_no"), as_text(messages.where(messages.topic.isin(*TOPICS))))
