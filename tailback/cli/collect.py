@@ -23,7 +23,7 @@ def register(commands: options.Commands) -> None:
     parser.add_argument(
         "--grace", type=options.seconds, default=LATENESS, metavar="SECONDS", help="wait so long for a visit's rows"
     )
-    parser.add_argument("--final", action="store_true", help="the captures are complete: close the newest visits too")
+    parser.add_argument("--final", action="store_true", help="the captures are complete: close every open visit")
 
 
 def collect(arguments: Namespace) -> None:
@@ -39,9 +39,7 @@ def collect(arguments: Namespace) -> None:
 def ingest(arguments: Namespace) -> None:
     """Follow a folder of captures, and publish each visit once it has closed."""
     workspace, topics = options.open_workspace(arguments), options.open_topics(arguments)
-    job = ContinuousIngest(workspace, topics, _listener(arguments), arguments.grace)
-    if arguments.final:
-        job.mark_end_of_input(_read_captures(arguments))
+    job = ContinuousIngest(workspace, topics, _listener(arguments), arguments.grace, arguments.final)
     options.run_job(job, stream_parquet(job.spark, arguments.captures, TABLES["captures"]))
 
 

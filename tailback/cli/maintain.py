@@ -14,6 +14,7 @@ from tailback.streaming.upkeep import Indexer
 def register(commands: options.Commands) -> None:
     parser = commands.add("backfill", backfill, options.archive_options, options.counting_options)
     parser.add_argument("--workspace", required=True, help="the workspace of the stopped application")
+    options.elasticsearch_options(parser)
 
     parser = commands.add("catch-up", catch_up, options.topics_options, options.output_options)
     parser.add_argument("--archives", required=True, help="the folder in which this command keeps both archives")
@@ -23,6 +24,7 @@ def register(commands: options.Commands) -> None:
 
     parser = commands.add("index", index, options.job_options, options.output_options)
     parser.add_argument("--requests", required=True, help="Parquet file or folder of index requests")
+    options.elasticsearch_options(parser)
 
     parser = commands.add("compact", compact)
     parser.add_argument("table", help="the folder of a keyed table that no job is writing to")
@@ -33,10 +35,11 @@ def backfill(arguments: Namespace) -> None:
     for bound in filter(None, (arguments.since, arguments.until)):
         if bound.timestamp() % arguments.window.total_seconds():
             arguments.error(f"{bound} lies inside a window, whose count would be replaced by a part of it")
+    mirror = options.open_elasticsearch(arguments)
     for kind in options.chosen_kinds(arguments):
-        table = statistics_table(options.session(), arguments.workspace, kind)
+        table = statistics_table(options.session(), arguments.workspace, kind, by_day=True)
         archive = options.open_archive(arguments, kind)
-        archives.backfill_statistics(table, archive, kind, arguments.slow_below, arguments.window)
+        archives.backfill_statistics(table, archive, kind, arguments.slow_below, arguments.window, mirror)
 
 
 def catch_up(arguments: Namespace) -> None:
@@ -54,7 +57,7 @@ def republish(arguments: Namespace) -> None:
 
 def index(arguments: Namespace) -> None:
     """Follow a folder of index requests, keeping the latest whole document per index and id."""
-    job = Indexer(options.open_workspace(arguments))
+    job = Indexer(options.open_workspace(arguments), options.open_elasticsearch(arguments))
     options.run_job(job, stream_parquet(job.spark, arguments.requests, TABLES["index_requests"]))
     options.deliver(job.read(), arguments)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailback.defaults import COUNT_WINDOW, SLOW_BELOW_KMH
 from tailback.schemas import KINDS, TOPICS, RecordKind
 from tailback.session import build_session
+from tailback.sinks.external import Elasticsearch
 from tailback.sources.tables import read_archive
 from tailback.sources.topics import FileTopics, KafkaTopics, Topics
 from tailback.streaming.monitoring import progress_logged
@@ -74,6 +75,16 @@ def open_topics(arguments: Namespace, starting_offsets: str = "earliest") -> Top
     return FileTopics(session(), address, options=options)
 
 
+def elasticsearch_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--elasticsearch", metavar="NODES", help="mirror the indices there")
+    add_pass_through(parser, "--elasticsearch-option", "for the Elasticsearch connector")
+
+
+def open_elasticsearch(arguments: Namespace) -> Elasticsearch | None:
+    nodes = arguments.elasticsearch
+    return Elasticsearch(nodes, dict(arguments.elasticsearch_option)) if nodes else None
+
+
 def tag_option(parser: ArgumentParser) -> None:
     parser.add_argument("--tag", required=True, help="names this batch; a folder of topics takes each tag once")
 

@@ -10,24 +10,24 @@ from tailback.defaults import LATENESS
 from tailback.maintenance.stores import observation_table
 from tailback.messages import as_text
 from tailback.schemas import ALERTS, JAMS, KINDS, TOPICS, RecordKind
-from tailback.sinks.external import Cassandra, Elasticsearch, create_keyspace_statement, create_table_statement
+from tailback.sinks.external import Cassandra, create_keyspace_statement, create_table_statement
 from tailback.sources.tables import read_archive
-from tailback.sources.topics import FileTopics
+from tailback.sources.topics import FileTopics, Topics
 from tailback.streaming.application import JobSettings, TableFeed, TrafficApplication
 from tailback.streaming.filters import Deduplicator, NewAlerts, SlowerThanUsual
 from tailback.streaming.on_time import OnTimeCounts
-from tailback.streaming.settling import AccidentMatches, JamStateChanges, StreetEpisodes
-from tailback.streaming.upkeep import Quarantine
+from tailback.streaming.revising import AccidentMatches, JamStateChanges, StreetBoard, StreetEpisodes
+from tailback.streaming.upkeep import ConsumerGroup, Quarantine
 from tailback.streaming.windows import ClearedAlerts, ClosedWindows, RunningAreaCounts, SlidingSpeeds
-from tailback.streaming.workspace import StreamingJob, Workspace
+from tailback.streaming.workspace import Source, StreamingJob, Workspace
 
 LIVE_JOBS: dict[str, Callable[[Workspace, Namespace], StreamingJob]] = {
-    "accident-matches": lambda space, given: AccidentMatches(space, given.lateness),
+    "accident-matches": lambda space, given: AccidentMatches(space),
     "alert-counts": lambda space, given: RunningAreaCounts(space, ALERTS, lateness=given.lateness),
     "cleared-alerts": lambda space, given: ClearedAlerts(space, given.lateness),
     "closed-windows": lambda space, given: ClosedWindows(space, lateness=given.lateness),
     "dedup": lambda space, given: Deduplicator(space),
-    "episodes": lambda space, given: StreetEpisodes(space, given.lateness),
+    "episodes": lambda space, given: StreetEpisodes(space),
     "jam-counts": lambda space, given: RunningAreaCounts(space, JAMS, lateness=given.lateness),
     "latest-alerts": lambda space, given: _latest_rows(space, ALERTS),
     "latest-jams": lambda space, given: _latest_rows(space, JAMS),
@@ -36,17 +36,16 @@ LIVE_JOBS: dict[str, Callable[[Workspace, Namespace], StreamingJob]] = {
     "quarantine": lambda space, given: Quarantine(space),
     "sliding-speeds": lambda space, given: SlidingSpeeds(space, lateness=given.lateness),
     "slower-than-usual": lambda space, given: SlowerThanUsual(space, _history(given, JAMS)),
-    "state-changes": lambda space, given: JamStateChanges(space, given.lateness),
+    "state-changes": lambda space, given: JamStateChanges(space),
+    "street-board": lambda space, given: StreetBoard(space),
 }
 
 
 def register(commands: options.Commands) -> None:
-    consuming = (options.topics_options, options.job_options, _lateness_option)
+    consuming = (options.topics_options, options.job_options, _consumer_options)
     parser = commands.add("stream", stream, *consuming, options.counting_options, _table_options)
-    parser.add_argument("--from-latest", action="store_true", help="on the first start, skip what the topics hold")
-    parser.add_argument("--elasticsearch", metavar="NODES", help="mirror the raw indices and the counts there")
+    options.elasticsearch_options(parser)
     parser.add_argument("--cassandra", metavar="HOST", help="mirror the keyed tables there")
-    options.add_pass_through(parser, "--elasticsearch-option", "for the Elasticsearch connector")
     options.add_pass_through(parser, "--cassandra-option", "for the Cassandra connector")
 
     parser = commands.add("watch", watch, *consuming, options.output_options)
@@ -55,34 +54,32 @@ def register(commands: options.Commands) -> None:
 
     commands.add("replay", replay, options.topics_options, options.output_options)
 
+    parser = commands.add("follow", follow, options.topics_options, options.job_options, options.output_options)
+    parser.add_argument("--group", default="default", help="the consumer group, which has its own log and progress")
+
     parser = commands.add("cql", cql, _table_options)
     parser.add_argument("--replicas", type=int, default=1, help="the keyspace's replication factor")
 
 
 def stream(arguments: Namespace) -> None:
     """Stream the topics into raw indices, keyed tables and windowed counts."""
-    nodes, host = arguments.elasticsearch, arguments.cassandra
+    host = arguments.cassandra
     settings = JobSettings(
         slow_below_kmh=arguments.slow_below,
         window=arguments.window,
         lateness=arguments.lateness,
         random_ids=arguments.random_ids,
-        index_store=Elasticsearch(nodes, dict(arguments.elasticsearch_option)) if nodes else None,
+        index_store=options.open_elasticsearch(arguments),
         table_store=Cassandra(host, arguments.keyspace, dict(arguments.cassandra_option)) if host else None,
     )
     application = TrafficApplication(options.open_workspace(arguments), settings, options.chosen_kinds(arguments))
-    topics = options.open_topics(arguments, "latest" if arguments.from_latest else "earliest")
-    subscriptions = {topic: topics.stream(topic) for topic in application.jobs}
-    if arguments.from_latest and isinstance(topics, FileTopics):
-        for topic, job in application.jobs.items():
-            job.raw.skip_backlog(subscriptions[topic])
-    options.run_job(application, subscriptions)
+    _consume(application, arguments, lambda topics: {topic: topics.stream(topic) for topic in application.jobs})
 
 
 def watch(arguments: Namespace) -> None:
     """Run one of the live analyses on the topics, and give its result once it has caught up."""
     job = LIVE_JOBS[arguments.job](options.open_workspace(arguments), arguments)
-    options.run_job(job, options.open_topics(arguments).stream(*TOPICS))
+    _consume(job, arguments, lambda topics: topics.stream(*TOPICS))
     options.deliver(job.read(), arguments)
 
 
@@ -91,6 +88,13 @@ def replay(arguments: Namespace) -> None:
     options.deliver(as_text(options.open_topics(arguments).read(*TOPICS)), arguments)
 
 
+def follow(arguments: Namespace) -> None:
+    """Like replay, but into a log, going on from where the group stopped; with --every it keeps following."""
+    group = ConsumerGroup(options.open_workspace(arguments), arguments.group)
+    options.run_job(group, options.open_topics(arguments).stream(*TOPICS))
+    options.deliver(group.read(), arguments)
+
+
 def cql(arguments: Namespace) -> None:
     """Print the statements that create the Cassandra keyspace and tables."""
     print(create_keyspace_statement(arguments.keyspace, arguments.replicas))
@@ -99,7 +103,16 @@ def cql(arguments: Namespace) -> None:
         print(create_table_statement(arguments.keyspace, kind.topic, kind.schema, keys))
 
 
-def _lateness_option(parser: ArgumentParser) -> None:
+def _consume(job: StreamingJob, arguments: Namespace, subscribe: Callable[[Topics], Source]) -> None:
+    topics = options.open_topics(arguments, "latest" if arguments.from_latest else "earliest")
+    source = subscribe(topics)
+    if arguments.from_latest and isinstance(topics, FileTopics):
+        job.skip_backlog(source)
+    options.run_job(job, source)
+
+
+def _consumer_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--from-latest", action="store_true", help="on the first start, skip what the topics hold")
     parser.add_argument(
         "--lateness", type=options.seconds, default=LATENESS, metavar="SECONDS", help="default %(default)s"
     )

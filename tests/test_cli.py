@@ -103,6 +103,31 @@ def test_starting_from_the_latest_offsets_skips_the_backlog(spark, command, reco
     assert read_archive(spark, tmp_path, JAMS).isEmpty()
 
 
+def test_watching_from_the_latest_offsets_and_following_from_the_first(spark, command, tmp_path):
+    topics, places = FileTopics(spark, tmp_path / "topics"), {"topics": tmp_path / "topics", "workspace": tmp_path / "job"}
+    for offset, commune in enumerate(["before the start", "during the stop"]):
+        sent = message(JAMS, offset, at(0), commune=commune, speedkmh=5.0, timestamp=at(0))
+        topics.restore(frame(spark, MESSAGE, [sent]), f"message-{offset}")
+        counts = command("watch", "jam-counts", from_latest=True, output=True, **places)
+        log = command("follow", output=True, **places)
+    assert rows_of(counts.select("commune")) == [("during the stop",)]
+    assert_same_rows(log.select("offset_no", "run_no"), [(0, 1), (1, 2)])
+    assert_same_rows(command("follow", group="new", output=True, **places).select("run_no"), [(1,), (1,)])
+
+
+def test_a_backfill_and_index_requests_reach_elasticsearch(command, awkward_dir, tmp_path, monkeypatch):
+    sent = {}
+    with monkeypatch.context() as patch:
+        # This stands in for the connector, which needs a server.
+        patch.setattr(DataFrameWriter, "save", lambda writer, **given: sent.update({given["es.resource"]: writer._df}))
+        mirrored = {"workspace": tmp_path, "elasticsearch": "search.example"}
+        command("backfill", data=awkward_dir, only="jams", **mirrored)
+        command("index", requests=table_path(awkward_dir, "index_requests"), **mirrored)
+    counts = command("show", tmp_path / JAMS.statistics_name, output=True)
+    assert_same_rows(sent[JAMS.statistics_name].drop("document_key"), counts)
+    assert {"a", "b"} < {json.loads(text)["document_key"] for (text,) in rows_of(sent["{index_name}"])}
+
+
 @pytest.mark.parametrize("job", LIVE_JOBS)
 def test_every_live_job_can_be_watched(command, recorded_topics, awkward_dir, empty_dir, tmp_path, job):
     history = empty_dir if job == "new-alerts" else awkward_dir
@@ -156,7 +181,7 @@ def test_index_requests_are_applied_once(command, awkward_dir, tmp_path):
     requests = table_path(awkward_dir, "index_requests")
     for _ in range(2):
         documents = command("index", requests=requests, workspace=tmp_path, output=True)
-        assert_matches_sql(documents, stores.DOCUMENTS_UPSERT_SQL, awkward_dir)
+        assert_matches_sql(documents.drop("from_store"), stores.DOCUMENTS_UPSERT_SQL, awkward_dir)
 
 
 def test_the_documented_plans_are_up_to_date(command, capsys):
