@@ -168,9 +168,10 @@ class _Index:
             for row, first, passage, cosine in zip(*(column.tolist() for column in self._candidates(words))):
                 number = self._item_of[passage]
                 item, start = self._items[number], first - self._first_word[passage]
+                # The passage may lie anywhere in the window, and a paraphrase may be longer than its item.
                 slack = _STRIDE + len(item.words) // 4
-                text = words.hashes[words.bounds[row] : words.bounds[row + 1]]
-                around = text[max(start - slack, 0) : max(start + len(item.words) + len(item.answer), first) + slack + _STRIDE]
+                end = start + len(item.words) + len(item.answer) + _STRIDE
+                around = words.hashes[words.bounds[row] : words.bounds[row + 1]][max(start - slack, 0) : end + slack]
                 if evidence := item.leak_in(around.tolist(), self._settings):
                     best[row, number] = max(best.get((row, number), ()), (*evidence, cosine))
             if best:

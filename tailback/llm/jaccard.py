@@ -55,7 +55,7 @@ class JaccardJoin:
         self._linkable = self._sets.where(F.col("node").isNotNull())
 
     def components(self) -> DataFrame:
-        """Per row ``doc_id``, ``n_shingles`` and ``component_id``: the least id that links lead to, its own included."""
+        """Per row ``doc_id``, ``n_shingles`` and ``component_id``: the least id that it has or links lead to."""
         members = self._members()
         least_ids = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
         alone = self._sets.where(F.col("node").isNull()).withColumn("component_id", F.col("doc_id"))
@@ -128,8 +128,9 @@ class JaccardJoin:
         shingles = self._linkable.select("node", "shingles").dropDuplicates(["node"])
         tiles = (
             lookup(lookup(cells, sizes.where(n_open > 0), _CELL), shingles, ["node"])
-            .select(*_CELL, "node", "shingles", "rest", "at_home", own_side.alias("side"), F.explode(facing).alias("to"))
-            .withColumns({"low": F.least(side, "to"), "high": F.greatest(side, "to")})
+            .withColumns({"side": own_side, "facing": F.explode(facing)})
+            .withColumns({"low": F.least(side, "facing"), "high": F.greatest(side, "facing")})
+            .select(*_CELL, "low", "high", "side", "node", "shingles", "rest", "at_home")
         )
         compare = partial(_tile_links, threshold=self._threshold, spanning=spanning)
         return map_groups(tiles, [*_CELL, "low", "high"], compare, "source binary, target binary, similarity double")

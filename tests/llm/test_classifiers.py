@@ -46,7 +46,7 @@ def test_statistics_by_hand():
         "upper_bytes": 3 / 18,
         "symbol_word_starts": 1 / 6,
         "top_1_gram": 3 / 6,
-        "repeated_2_grams": 2 / 5 - 1 / 5,
+        "repeated_2_grams": 1 / 5,
     }
     assert {name: statistics[name][0] for name in expected} == pytest.approx(expected)
     assert all(np.isfinite(values).all() and values[1] == values[2] == 0 for values in statistics.values())
@@ -60,7 +60,8 @@ def test_the_training_sample_is_bounded_and_has_each_text_once(spark):
 
 
 def test_quality_is_right_on_held_out_documents(spark, data_dir):
-    scores = queries.quality_scores(spark, data_dir).join(queries.read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    labels = queries.read_corpus_table(spark, data_dir, "labels")
+    scores = queries.quality_scores(spark, data_dir).join(labels, "doc_id")
     recalls = scores.where("held_out").groupBy("quality").agg(F.avg((scores.predicted == scores.quality).cast("int")))
     assert [recall > 0.93 for _, recall in recalls.collect()] == [True, True]
 
@@ -92,16 +93,16 @@ def test_a_later_category_learns_from_out_of_fold_probabilities_of_an_earlier_on
     texts = [f"{prose(random, 20)} {insults[number % 12] if number < 240 else ''} ke" for number in range(1200)]
     # No single insult is in enough threats to be a cue for them, so only the chain can tell.
     labels = [(number, int(number < 240), int(number < 48)) for number in range(1200)]
-    predicted, fit = [], LogisticModel.fit
+    sizes, fit = [], LogisticModel.fit
 
     def spying_fit(matrix, answers, l2):
-        predicted.append(len(answers))
+        sizes.append(len(answers))
         return fit(matrix, answers, l2)
 
     monkeypatch.setattr(LogisticModel, "fit", spying_fit)
     labels = frame(spark, "doc_id long, insult int, threat int", labels)
     chain = ClassifierChain.fit(documents(spark, list(enumerate(texts))), labels, ["insult", "threat"])
-    assert predicted[0] == predicted[-1] == 1200 and sum(1200 - size for size in predicted[1:-1]) == 1200
+    assert sizes[0] == sizes[-1] == 1200 and sum(1200 - size for size in sizes[1:-1]) == 1200
 
     unseen = documents(spark, [(0, prose(random, 3000) + " CCCbrain!"), (1, prose(random, 3000))])
     rude, polite = (row[1] for row in sorted(unseen.select("doc_id", chain.probabilities("text")).collect()))

@@ -50,14 +50,15 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark, part
     ]
     planted = {number: disguises[number % 4](items[number]) for number in range(400)}
     planted |= dict.fromkeys(range(1000, 1300), items[449])
-    shuffled = {2000 + number: " ".join(random.sample(words, len(words))) for number, words in enumerate(map(str.split, items[:50]))}
-    inserts = planted | shuffled | dict.fromkeys(range(3000, 3200), "")
+    shuffled = [" ".join(random.sample(words, len(words))) for words in map(str.split, items[:50])]
+    inserts = planted | dict(enumerate(shuffled, 2000)) | dict.fromkeys(range(3000, 3200), "")
     around = [prose(random, random.randrange(200), 50_000) for _ in range(2 * len(inserts))]
     rows = [(number, f"{around.pop()} {text} {around.pop()}") for number, text in inserts.items()]
 
     benchmark = frame(spark, ITEMS, list(enumerate(items)))
     leaks = LeakSearch(part_bytes=part_bytes).find(documents(spark, rows), benchmark)
-    found, expected = set(rows_of(leaks.select("doc_id", "item_id"))), {(number, min(number, 449)) for number in planted}
+    found = set(rows_of(leaks.select("doc_id", "item_id")))
+    expected = {(number, min(number, 449)) for number in planted}
     verbatim = {pair for pair in expected if pair[0] % 4 < 2 or pair[1] == 449}
     assert verbatim <= found <= expected
     assert len(found - verbatim) >= 0.95 * len(expected - verbatim)
@@ -69,7 +70,8 @@ def test_the_answer_decides_a_loose_paraphrase_and_odd_rows_match_nothing(spark)
     items = [(1, question, "the Orn"), (1, question, "the Orn"), (2, None, None), (3, "", ""), (None, "x", None)]
     long_text = f"{prose(Random(0), 100_000)} {question}"
     rows = [(10, f"{loose}? The Orn."), (11, f"{loose}? Nobody knows."), (None, question), *[(12, long_text)] * 2]
-    docs, benchmark = documents(spark, [*enumerate(ODD_TEXTS), *rows]), with_clashing_columns(frame(spark, ITEMS, items))
+    docs = documents(spark, [*enumerate(ODD_TEXTS), *rows])
+    benchmark = with_clashing_columns(frame(spark, ITEMS, items))
     leaks = LeakSearch().find(docs, benchmark, answer="answer").select("doc_id", "item_id", "overlap", "answer_found")
     assert_same_rows(leaks, [(10, 1, 7 / 15, True), (None, 1, 1.0, False), (12, 1, 1.0, False)])
 

@@ -45,4 +45,5 @@ def test_the_difference_is_symmetric_bounded_and_null_for_junk(spark):
     zeros, ones, one_bucket_off = "00" * 34, "ff" * 34, "00" * 33 + "03"
     cases = [(zeros, ones, MAX_DIFFERENCE), (zeros, one_bucket_off, 6), (None, ones, None), ("junk", ones, None)]
     pairs = frame(spark, "a string, b string, expected long", cases)
-    assert all(len(set(row)) == 1 for row in rows_of(pairs.select(difference("a", "b"), difference("b", "a"), "expected")))
+    for found, mirrored, expected in rows_of(pairs.select(difference("a", "b"), difference("b", "a"), "expected")):
+        assert found == mirrored == expected

@@ -27,7 +27,8 @@ def similar_corpus(seed):
         chain.append(edited(random, chain[-1], 1))
     texts += chain + [" ".join(growing[: int(6 * 1.12**step)]) for step in range(38) if step % 7]
     texts += [f"{passage} {prose(random, random.randrange(12))}" for _ in range(40)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, "Two WORDS", "two\nwords", "two words more", long := prose(random, 30_000), long[9:]]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, "Two WORDS", "two\nwords", "two words more"]
+    texts += [long := prose(random, 30_000), long[9:]]
     random.shuffle(texts)
     return list(enumerate(texts, start=-5))
 
@@ -37,7 +38,7 @@ def test_links_and_components_are_those_of_all_pairs(spark, small_blocks, size,
     rows = similar_corpus(size)
     sets = {number: shingles_of(text, size) for number, text in rows}
     first_with = {shingles: number for number, shingles in reversed(sets.items()) if shingles}
-    copies = [(number, first_with[shingles]) for number, shingles in sets.items() if first_with.get(shingles, number) < number]
+    copies = [(number, first_with[own]) for number, own in sets.items() if own and first_with[own] < number]
     overlaps = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(first_with.values()), 2)]
     similarities = [(a, b, Fraction(shared, len(sets[a]) + len(sets[b]) - shared)) for a, b, shared in overlaps]
     links = [(a, b, float(similarity)) for a, b, similarity in similarities if similarity >= Fraction(threshold)]

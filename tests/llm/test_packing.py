@@ -78,7 +78,8 @@ def test_every_id_lies_in_one_piece_and_sequences_hold_their_pieces(spark, ids_o
     for number, doc_tokens, start, length, data, sequence, offset in table:
         assert sequences[sequence][4 * offset : 4 * (offset + length)] == data
         placed += [(str(number), doc_tokens, *pair) for pair in enumerate(np.frombuffer(data, "<u4").tolist(), start)]
-    expected = [(str(number), len(ids), *pair) for number, text in rows for ids in [ids_of(text)] for pair in enumerate(ids)]
+    encoded = [(str(number), ids_of(text)) for number, text in rows]
+    expected = [(number, len(ids), *pair) for number, ids in encoded for pair in enumerate(ids)]
     assert sorted(placed) == sorted(expected)
     assert {len(ids) for ids in sequences.values()} == {4 * window}
     assert filled_share([(*row[5:], row[3]) for row in table], window) > 0.97

@@ -44,7 +44,8 @@ def repetitive_corpus(seed):
     texts += [*ODD_TEXTS, *ODD_TEXTS, long_text, edited(random, long_text, 300), "a " * 300]
     random.shuffle(texts)
     rows = list(enumerate(texts, start=-20))
-    return [*rows, rows[0], rows[50], (rows[0][0], passage), (None, original), (-(2**63), "a " * 70), (2**63 - 1, passage)]
+    odd_ids = [(rows[0][0], passage), (None, original), (-(2**63), "a " * 70), (2**63 - 1, passage)]
+    return [*rows, rows[0], rows[50], *odd_ids]
 
 
 @settings(deadline=None, database=None)

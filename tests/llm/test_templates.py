@@ -21,8 +21,8 @@ def test_counting_removes_an_unlabelled_template_of_its_own_host_only(spark):
     slogans, quote, copied = [prose(random, 6) for _ in range(4)], prose(random, 10), [prose(random, 50)]
 
     def page(number, paragraphs):
-        body = "".join(f"<p>{text}" for text in paragraphs)
-        return f"<div><div>{slogans[number % 4]}</div></div><div>{body}<p>Thanks for reading</p></div><div>Imprint</div>"
+        body = "".join(f"<p>{text}" for text in [*paragraphs, "Thanks for reading"])
+        return f"<div><div>{slogans[number % 4]}</div></div><div>{body}</div><div>Imprint</div>"
 
     articles = [[prose(random, 40), *([quote] if number % 3 == 0 else [])] for number in range(30)] + [copied] * 20
     urls = ["https://News.example:8080/a", "http://user@news.example?page=2"]
@@ -63,7 +63,8 @@ def test_no_pages_give_no_texts(spark):
 def test_the_sample_pages_give_exactly_their_articles(spark, data_dir):
     def article_of(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n\n".join(filter(None, texts))
 
     pages = rows_of(queries.read_corpus_table(spark, data_dir, "pages"))
     expected = [(number, url, article_of(page), len(article_of(page))) for number, url, page in pages]
