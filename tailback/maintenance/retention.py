@@ -52,10 +52,10 @@ class TieredArchive:
 
     def daily_totals(self) -> DataFrame:
         """Per kind, commune, day and tier: the stored rows, and figures of the observations that they stand for."""
-        keys = [*COMMUNE, "utc_day", "tier"]
-        days = self.read().groupBy(F.col("topic").alias("kind"), *keys).agg(F.count("*").alias("stored_rows"), *_totals())
+        keys, rows = ["kind", *COMMUNE, "utc_day", "tier"], self.read().withColumnRenamed("topic", "kind")
+        days = rows.groupBy(keys).agg(F.count("*").alias("stored_rows"), *_totals())
         mean_speed = F.try_divide("speed_sum", "speeds").alias("mean_speed")
-        return days.select("kind", *keys, "stored_rows", "observations", "slow", mean_speed)
+        return days.select(*keys, "stored_rows", "observations", "slow", mean_speed)
 
     def obsolete_folders(self) -> list[str]:
         """The folders that passes have taken out of the archive, to be deleted once no reader uses them."""

@@ -226,7 +226,8 @@ distances AS (
         (b.x - a.x) * wide AS dx, (b.y - a.y) * 111200 AS dy,
         if(a = b, 0, least(greatest(-(ax * dx + ay * dy) / (dx * dx + dy * dy), 0), 1)) AS t,
         round(sqrt((ax + t * dx) ^ 2 + (ay + t * dy) ^ 2))::INT AS metres
-    FROM spots JOIN segments ON response_ts BETWEEN first_seen - INTERVAL 10 MINUTE AND first_seen + INTERVAL 10 MINUTE),
+    FROM spots JOIN segments
+        ON response_ts BETWEEN first_seen - INTERVAL 10 MINUTE AND first_seen + INTERVAL 10 MINUTE),
 nearest AS (
     SELECT idalert, x, y, first(id ORDER BY metres, id) AS idjam, min(metres) AS distance_m
     FROM distances WHERE metres <= 250 GROUP BY ALL)

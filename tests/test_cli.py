@@ -104,7 +104,8 @@ def test_starting_from_the_latest_offsets_skips_the_backlog(spark, command, reco
 
 
 def test_watching_from_the_latest_offsets_and_following_from_the_first(spark, command, tmp_path):
-    topics, places = FileTopics(spark, tmp_path / "topics"), {"topics": tmp_path / "topics", "workspace": tmp_path / "job"}
+    places = {"topics": tmp_path / "topics", "workspace": tmp_path / "job"}
+    topics = FileTopics(spark, places["topics"])
     for offset, commune in enumerate(["before the start", "during the stop"]):
         sent = message(JAMS, offset, at(0), commune=commune, speedkmh=5.0, timestamp=at(0))
         topics.restore(frame(spark, MESSAGE, [sent]), f"message-{offset}")

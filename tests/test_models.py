@@ -206,8 +206,9 @@ def test_the_more_absurd_an_hours_speed_the_higher_it_scores(spark):
 def test_speeds_of_any_size_are_learnt_and_a_freak_reading_spoils_nothing(spark):
     usual = {str(jam): 200.0 if jam % 2 else 10.0 for jam in range(40)}
     rows = [{"idjam": jam, "speedkmh": usual[jam], "timestamp": at(minute)} for jam in usual for minute in range(-5, 1)]
-    rows += [{"idjam": "freak", "speedkmh": speed, "timestamp": at(minute)} for minute, speed in [(-9, 10.0), (-8, 1e6)]]
-    actual, predicted = columns(forecast_speeds(frame(spark, JAMS.schema, rows), at(0)), "actual_speed", "predicted_speed")
+    rows += [{"idjam": "freak", "speedkmh": speed, "timestamp": at(n - 9)} for n, speed in enumerate([10.0, 1e6])]
+    forecast = forecast_speeds(frame(spark, JAMS.schema, rows), at(0))
+    actual, predicted = columns(forecast, "actual_speed", "predicted_speed")
     assert predicted == pytest.approx(actual, abs=1)
 
 
@@ -220,7 +221,8 @@ def test_the_volume_forecast_learns_from_all_of_a_long_history(spark):
         for hour in range(24)
     ]
     forecast = forecast_volumes(frame(spark, JAMS.schema, rows), CUT, half_life=timedelta(days=30))
-    assert dict(rows_of(forecast.groupBy("commune").avg("forecast"))) == pytest.approx({"Steady": 1, "Calmed": 1 / 3}, 0.05)
+    levels = dict(rows_of(forecast.groupBy("commune").avg("forecast")))
+    assert levels == pytest.approx({"Steady": 1, "Calmed": 1 / 3}, rel=0.05)
 
 
 def test_every_reading_has_its_place_in_the_delay_index(spark):
