@@ -107,7 +107,8 @@ class AppendTable:
         draft = self._drafts_of_next() / uuid.uuid4().hex
         rows.to(self.schema).write.partitionBy(self.partition_by).parquet(draft.uri)
         draft.move_to(Location(self.spark, self.path_of(commit)))
-        self._commits, self._by_tag[tag] = (*self._commits[: bisect_left(self._commits, commit)], commit), commit
+        self._commits = (*self._commits[: bisect_left(self._commits, commit)], commit)
+        self._by_tag[tag] = commit
         return commit
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
@@ -232,7 +233,7 @@ class KeyedTable:
         """What the given upserts, or all of them, wrote."""
         if commits is None:
             commits = [commit for commit in self._log.commits() if commit.level == 0]
-        return self._log.read(commits)
+        return self._log.read(commits).select(self.schema.fieldNames())
 
     def compact(self) -> None:
         """Merge all commits into one, so that reading needs no shuffle until the next upsert."""

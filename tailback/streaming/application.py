@@ -22,9 +22,8 @@ from tailback.defaults import COUNT_WINDOW, LATENESS, SLOW_BELOW_KMH
 from tailback.functions.times import utc_date
 from tailback.maintenance.stores import observation_table, statistics_table
 from tailback.messages import decode
-from tailback.operators.groups import earliest_instant, lookup, stack_counts
+from tailback.operators.groups import earliest_instant, lookup
 from tailback.schemas import DELIVERY_ORDER, KINDS, RecordKind
-from tailback.session import cached
 from tailback.sinks.external import Store
 from tailback.sinks.tables import KeyedTable
 from tailback.sources.tables import stream_parquet
@@ -37,7 +36,7 @@ class JobSettings:
     """How the application filters and counts, and where it mirrors its outputs.
 
     With ``random_ids`` each message gets a new UUID in place of the feed's id, so nothing counts
-    as a repeat. ``partition_by_day`` lets readers of a raw index skip whole days, at the price of
+    as a repeat. ``partition_by_day`` lets readers of every output skip whole days, at the price of
     more files. ``index_store`` mirrors the raw indices and statistics, ``table_store`` the tables.
     """
 
@@ -67,6 +66,7 @@ class RawIndex(StreamingJob):
         workspace.pin(self.name, random_ids=settings.random_ids, partition_by_day=settings.partition_by_day)
 
     def start(self, messages: DataFrame) -> None:
+        self._begun().make_folder()
         rows = decode(messages, self.kind).withColumn("utc_day", utc_date("timestamp"))
         if self.settings.random_ids:
             rows = with_random_ids(rows, self.kind)
@@ -90,6 +90,9 @@ class TopicJob:
         place, by_day = (workspace.spark, workspace.root, kind), settings.partition_by_day
         self.table = observation_table(*place, history=not settings.random_ids, by_day=by_day)
         self.statistics = statistics_table(*place, by_day=by_day)
+        # The stream adds up in a table of its own, so that it never adds to what a backfill has counted.
+        path, columns, keys = workspace.path(f"{kind.topic}_tally"), self.statistics.schema, self.statistics.keys
+        self._tally = KeyedTable(workspace.spark, path, columns, keys, counters=["count"])
 
     def follow_raw_index(self) -> None:
         """Start the queries that feed on the raw index. Only the counts drop late rows."""
@@ -111,19 +114,14 @@ class TopicJob:
             store.write(self.table.changes([commit]).select(self.kind.columns), self.kind.topic, self.table.keys)
 
     def _store_counts(self, sightings: DataFrame, tag: str) -> None:
-        keys = self.statistics.keys
-        added = in_windows(sightings, self.settings.window).groupBy(keys).count()
-        if self.statistics.is_new():
-            self._upsert_counts(added, tag)
-            return
-        with cached(added):
+        keys, window = self.statistics.keys, self.settings.window
+        increment = self._tally.upsert(in_windows(sightings, window).groupBy(keys).count(), tag, unique=True)
+        counts = added = self._tally.changes([increment])
+        if increment.number:
             # Closed windows get no sightings, so this skips all but the newest files.
             is_open = F.col("window_start") >= earliest_instant(added, "window_start")
-            stored = self.statistics.read(lambda rows: lookup(rows.where(is_open), added, keys, "left_semi"))
-            self._upsert_counts(stack_counts(keys, added, stored.select(added.columns)), tag)
-
-    def _upsert_counts(self, counts: DataFrame, tag: str) -> None:
-        counts = counts.select(*self.kind.count_keys, "count", *window_bounds(self.settings.window))
+            counts = self._tally.read(lambda rows: lookup(rows.where(is_open), added, keys, "left_semi"))
+        counts = counts.select(*self.kind.count_keys, "count", *window_bounds(window))
         commit = self.statistics.upsert(counts, tag, unique=True)
         if store := self.settings.index_store:
             store.write(self.statistics.changes([commit]), self.kind.statistics_name, self.statistics.keys)
@@ -151,12 +149,20 @@ class TrafficApplication(StreamingJob):
 
         def start_raw_indices() -> None:
             for topic, job in self.jobs.items():
-                job.raw.start(messages[topic] if isinstance(messages, Mapping) else messages)
+                job.raw.start(_stream_of(topic, messages))
 
         self.workspace.catch_up(start_raw_indices)
         for job in self.jobs.values():
             job.follow_raw_index()
 
+    def skip_backlog(self, messages: Source) -> None:
+        for topic, job in self.jobs.items():
+            job.raw.skip_backlog(_stream_of(topic, messages))
+
+
+def _stream_of(topic: str, messages: Source) -> DataFrame:
+    return messages[topic] if isinstance(messages, Mapping) else messages
+
 
 class TableFeed(StreamingJob):
     """Upserts a topic straight into a keyed table, without a raw index or counts.

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tailback.analytics import episodes
 from tailback.functions.times import shift
 from tailback.messages import decode, decode_observations
-from tailback.operators.groups import lookup, stack
+from tailback.operators.groups import earliest_instant, lookup, stack
 from tailback.schemas import BOOLEAN, DOUBLE, JAMS, LONG, STREET, STRING, TIMESTAMP, schema_of, text_columns
 from tailback.session import materialize
 from tailback.sinks.tables import KeyedTable
@@ -55,6 +55,10 @@ class RevisingJob(StreamingJob):
     def _may_change(self) -> Column:
         """Of a result next to its group's stretch, whether it is worked out anew."""
 
+    def _may_matter(self, oldest: Column) -> Column:
+        """False for results that no sighting from ``oldest`` on bears on. If true, it is so of all revisions."""
+        return F.lit(True)
+
     def start(self, messages: DataFrame) -> None:
         self.workspace.each_batch(self._select(messages), self.name, self._process)
 
@@ -72,9 +76,11 @@ class RevisingJob(StreamingJob):
     def _revisions(self, new: DataFrame) -> DataFrame:
         time = F.col("timestamp")
         touched = new.groupBy(*self.GROUP).agg(F.min(time).alias("oldest"), F.max(time).alias("newest"))
-        before = materialize(_standing(self.results.read(lambda rows: lookup(rows, touched, self.GROUP, "left_semi"))))
+        # As literals, the outer bounds let both scans skip the files of other times.
+        may_matter = self._may_matter(earliest_instant(new, "timestamp"))
+        before = self.results.read(lambda rows: lookup(rows.where(may_matter), touched, self.GROUP, "left_semi"))
+        before = materialize(_standing(before))
         stretches = materialize(self._stretches(touched, before))
-        # As literals, the outer bounds let the scan skip the files of other times.
         bounds = stretches.agg(F.min(F.unix_micros("since")), F.max(F.unix_micros("until"))).first()
         in_bounds = time.between(*(F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds))
 
@@ -127,6 +133,9 @@ class StreetEpisodes(RevisingJob):
     def _may_change(self) -> Column:
         return F.col("first_seen").between(F.col("since"), F.col("until"))
 
+    def _may_matter(self, oldest: Column) -> Column:
+        return F.col("last_seen") >= shift(oldest, -episodes.EPISODE_GAP)
+
 
 class AccidentMatches(RevisingJob):
     """Joins the two streams: how many slow jams were on an accident's street around the time it was seen."""
@@ -150,6 +159,9 @@ class AccidentMatches(RevisingJob):
         reach = episodes.ACCIDENT_RADIUS
         return F.col("timestamp").between(shift("oldest", -reach), shift("newest", reach))
 
+    def _may_matter(self, oldest: Column) -> Column:
+        return F.col("timestamp") >= shift(oldest, -episodes.ACCIDENT_RADIUS)
+
 
 class JamStateChanges(RevisingJob):
     """Reports when a jam turns slow and when it flows again, however long it was unseen in between."""

@@ -8,6 +8,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tailback.maintenance.archives import backfill_statistics
 from tailback.maintenance.stores import load_stored_rows, observation_table
 from tailback.messages import as_text
 from tailback.plans import application, collector, live
@@ -191,6 +192,13 @@ def test_a_message_dated_far_ahead_closes_no_window_early(rig):
     assert_same_rows(app.jobs["jams"].statistics.read().select("idjam", "count"), [("a", 3), ("misdated", 2)])
 
 
+def test_the_stream_does_not_add_to_what_a_backfill_has_counted(rig):
+    job = rig.run(JamCounts, jams(("a", 1, 5))).jobs["jams"]
+    ahead_of_the_counts = rig.run(lambda workspace: RawIndex(workspace, JAMS), jams(("a", 2, 5), first_offset=1))
+    backfill_statistics(job.statistics, ahead_of_the_counts.read(), JAMS)
+    assert rows_of(rig.run(JamCounts).read().select("count")) == [(2,)]
+
+
 def test_a_random_id_is_the_same_in_all_three_outputs(rig):
     settings = JobSettings(random_ids=True)
     app = rig.run(lambda space: TrafficApplication(space, settings, [JAMS]), jams(("a", 1, 5), ("a", 1, 5)))

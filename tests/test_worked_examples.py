@@ -2,13 +2,17 @@
 
 import json
 
+from tailback.analytics.alerts import accident_black_spots
+from tailback.analytics.crawl import listing_audit
+from tailback.analytics.deliveries import conflicting_copies, throughput
 from tailback.analytics.episodes import last_known
-from tailback.analytics.maps import nearest_jams
+from tailback.analytics.maps import nearest_jams, tile_counts
 from tailback.analytics.network import closure_detours
 from tailback.functions.geo import METRES_PER_DEGREE
-from tailback.schemas import ALERTS, JAMS, TABLES
+from tailback.maintenance.documents import field_types
+from tailback.schemas import ALERTS, JAMS, MESSAGE, TABLES
 from tailback.streaming.revising import StreetBoard
-from tests.awkward_data import at, frame
+from tests.awkward_data import at, frame, message
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -54,3 +58,49 @@ def test_the_board_shows_the_last_ten_minutes_of_a_street(spark):
     ]
     rows = frame(spark, StreetBoard.SIGHTING, [("XA", "Alto", "Sur", *sighting) for sighting in sightings])
     assert rows_of(last_known(rows)) == [("XA", "Alto", "Sur", at(10), 1, 2, 8.0, "HAZARD,POLICE")]
+
+
+def test_reports_of_one_accident_count_once_and_a_quick_second_is_secondary(spark):
+    reports = [("a", 0), ("a", 8), ("same", 15), ("second", 70), ("second", 75), ("much later", 300)]
+    alerts = frame(spark, ALERTS.schema, [(name, "Alto", "XA", "ACCIDENT", "Sur", at(time)) for name, time in reports])
+    assert rows_of(accident_black_spots(alerts)) == [("XA", "Alto", "Sur", 3, 4, 1, 20 * 60_000, at(300))]
+
+
+def test_only_copies_that_differ_are_conflicts(spark):
+    copies = [("equal", 5.0, "Sur"), ("equal", 5.0, "Sur"), ("changed", 5.0, "Sur"), ("changed", 25.0, None)]
+    sent = [
+        message(JAMS, offset, at(offset), idjam=name, speedkmh=speed, streetname=street, timestamp=at(0))
+        for offset, (name, speed, street) in enumerate(copies)
+    ]
+    conflicts = conflicting_copies(frame(spark, MESSAGE, sent))
+    assert rows_of(conflicts) == [("jams", "changed", at(0), 2, "speedkmh,streetname", True, 60_000)]
+
+
+def test_the_peak_rate_is_that_of_the_busiest_minute(spark):
+    arrivals = [(0, 0, b"ab"), (0.5, 0, None), (7, 0, b"c"), (7.2, 1, b"d"), (7.9, 2, b"e")]
+    log = [(at(minute), part, offset, value, "jams") for offset, (minute, part, value) in enumerate(arrivals)]
+    assert rows_of(throughput(frame(spark, MESSAGE, log))) == [("jams", at(0).date(), 5, 5, 2, at(7), 3, 2)]
+
+
+def test_each_view_gets_its_first_problem(spark):
+    cities = {"fine": "A", "unvisited": "AB", "conflicting_city": "AB", "listed_twice": "AA", "unlisted": ""}
+    views = [(1, url, city) for url in cities for city in cities[url]]
+    visits = [(number, url, None, at(0)) for number, url in enumerate(cities) if url != "unvisited"]
+    tables = frame(spark, "file_id long, url string, city string", views), frame(spark, TABLES["captures"], visits)
+    problems = listing_audit(*tables).select("url", "problem")
+    assert_same_rows(problems, [(url, None if url == "fine" else url) for url in cities])
+
+
+def test_a_jam_counts_once_in_each_tile_where_it_has_a_point(spark):
+    points = [("jams", 5.0, -10.0, 10.0), ("jams", 5.0, -20.0, 20.0), ("jams", 5.0, 10.0, -10.0)]
+    points += [("alerts", None, 20.0, -20.0)]
+    schema = "id string, timestamp timestamp, topic string, speedkmh double, longitude double, latitude double"
+    tiles = tile_counts(frame(spark, schema, [("a", at(1), *point) for point in points]), zoom=1)
+    assert_same_rows(tiles, [(1, at(0), 0, 0, 1, 1, 0), (1, at(0), 1, 1, 1, 1, 1)])
+
+
+def test_a_fields_first_type_is_the_mapped_one(spark):
+    bodies = ['{"n": null}', '{"n": "7"}', '{"n": 7}', '{"n": 7.5}']
+    requests = frame(spark, TABLES["index_requests"], [(n, "jams", "a", body, at(n)) for n, body in enumerate(bodies)])
+    expected = [("jams", "n", "string", 1, at(1), "string"), ("jams", "n", "number", 2, at(2), "string")]
+    assert_same_rows(field_types(requests), expected)
