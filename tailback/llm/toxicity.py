@@ -14,17 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import ColumnOrName, total
-from tailback.llm.arrays import distinct, distinct_per_row, list_column, rows_of, values_of
+from tailback.llm.arrays import distinct, distinct_per_row, list_column, mix, rows_of, values_of
 from tailback.llm.documents import labelled_sample
 from tailback.llm.logistic import LogisticModel, SparseMatrix
 from tailback.llm.tasks import lot, staged, text_column
-from tailback.llm.words import ODD_MULTIPLIER, Words, leading_bytes
+from tailback.llm.words import Words, leading_bytes
 from tailback.operators.groups import top_per_group
 
-_STEM_BYTES = (4, 6)
+_STEM_BYTES = (4, 6, 8)
 _PUNCTUATION_BYTES = 2
-# The G statistic that a cue needs; chance reaches it about once in 100,000 cues.
-_MIN_EVIDENCE = 18.0
+# The G statistic that a cue needs; chance reaches it less than once in 1,000 cues.
+_MIN_EVIDENCE = 12.0
+# Abusive texts mostly have several cues. Trained with some hidden, a model learns that one can be enough.
+_DROPOUT = 0.3
+_COPIES = 2
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class ClassifierChain:
         max_rows: int = 20_000,
         max_cues: int = 2_000,
         n_folds: int = 3,
-        l2: float = 0.02,
+        l2: float = 0.3,
     ) -> "ClassifierChain":
         """Learn ``categories``, columns of 0 and 1 in ``labels``, in that order, from at most ``max_rows`` texts.
 
@@ -62,7 +65,8 @@ class ClassifierChain:
         def fit_without(fold: int, category: int) -> LogisticModel:
             own = chosen["cue"][(chosen["fold"] == fold) & (chosen["category"] == category)]
             columns = np.append(cues.isin(own), np.ones(category, bool))
-            return LogisticModel.fit(matrix.masked(folds != fold, columns), answers[folds != fold, category], l2)
+            copies = _with_dropout(matrix.masked(folds != fold, columns), len(cues))
+            return LogisticModel.fit(copies, np.tile(answers[folds != fold, category], _COPIES), l2)
 
         models = [fit_without(n_folds, 0)]
         for category in range(1, len(categories)):
@@ -91,7 +95,7 @@ def _cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     gaps = np.append(words.starts[1:], len(words.data)) - words.ends
     parts = [leading_bytes(words.data, words.starts, np.minimum(words.lengths, size)) for size in _STEM_BYTES]
     parts.append(leading_bytes(words.data, words.ends, np.minimum(gaps, _PUNCTUATION_BYTES)))
-    kinds = [words.hashes, *(((part << 8) | np.uint64(kind)) * ODD_MULTIPLIER for kind, part in enumerate(parts))]
+    kinds = [words.hashes, *(mix(part) + np.uint64(kind) for kind, part in enumerate(parts))]
     return np.column_stack(kinds).ravel().view(np.int64), words.bounds * len(kinds)
 
 
@@ -104,6 +108,15 @@ def _cue_matrix(texts: pa.Array, cues: pd.Index) -> SparseMatrix:
     return SparseMatrix(*np.divmod(cells, max(len(cues), 1)), np.ones(len(cells)), (len(texts), len(cues)))
 
 
+def _with_dropout(matrix: SparseMatrix, n_cues: int) -> SparseMatrix:
+    """Copies of the rows, one below the other, each without some of its cues. Probabilities are never hidden."""
+    lots = np.random.default_rng(0).random((_COPIES, len(matrix.rows)))
+    copies, entries = np.nonzero((lots >= _DROPOUT) | (matrix.columns >= n_cues))
+    n_rows, n_columns = matrix.shape
+    rows = matrix.rows[entries] + copies * n_rows
+    return SparseMatrix(rows, matrix.columns[entries], matrix.values[entries], (_COPIES * n_rows, n_columns))
+
+
 def _telling_cues(sample: DataFrame, n_categories: int, n_folds: int, max_cues: int) -> pd.DataFrame:
     """Each ``cue`` chosen for a ``category`` when a ``fold`` is left out. Fold ``n_folds`` has no rows."""
     counts = [F.count("*").alias("n"), *(F.sum(F.col("labels")[c]).alias(f"n{c}") for c in range(n_categories))]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tailback.llm import queries
+from tailback.llm import queries, toxicity
 from tailback.llm.boosting import Boosting
 from tailback.llm.documents import labelled_sample
 from tailback.llm.logistic import LogisticModel
@@ -96,7 +96,7 @@ def test_a_later_category_learns_from_out_of_fold_probabilities_of_an_earlier_on
     sizes, fit = [], LogisticModel.fit
 
     def spying_fit(matrix, answers, l2):
-        sizes.append(len(answers))
+        sizes.append(len(answers) // toxicity._COPIES)
         return fit(matrix, answers, l2)
 
     monkeypatch.setattr(LogisticModel, "fit", spying_fit)
