@@ -192,8 +192,8 @@ def with_run_start(
         opens = F.when(F.unix_micros(start) <= reached + micros(gap), None).otherwise(F.col(start))
         return spans.withColumn("run_start", opens).withColumn("run_start", F.max("run_start").over(in_order))
     spans = spans.withColumn("_cell", period_no(start, gap))
-    cells = spans.groupBy(*keys, "_cell").agg(F.min(start).alias(start), F.max(end).alias(end))
-    runs = with_run_start(cells, keys, start, end, gap, small_groups=True).drop(start, end)
+    cells = spans.groupBy(*keys, "_cell").agg(F.min(start).alias("_start"), F.max(end).alias("_end"))
+    runs = with_run_start(cells, keys, "_start", "_end", gap, small_groups=True).drop("_start", "_end")
     return lookup(spans, runs, [*keys, "_cell"]).drop("_cell")
 
 
