@@ -102,7 +102,8 @@ class _Router:
             covered += step
         windows = words.window_starts(self.window)
         starts, sizes = runs(least[windows], words.rows[windows])
-        return least[windows[starts]], windows[starts], sizes
+        # Least hashes are small numbers, which would crowd the first buckets unless they were scrambled again.
+        return mix(least[windows[starts]]), windows[starts], sizes
 
     def _holdings(self, rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = Words(rows["text"])

@@ -2,6 +2,8 @@
 
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +12,7 @@ from tailback.llm import queries, substrings
 from tailback.llm.parcels import Census
 from tailback.llm.substrings import remove_repeats
 from tailback.llm.suffix_automaton import SuffixAutomaton, build_automaton
+from tailback.llm.words import Words
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, documents, edited, prose, words_of
 
@@ -70,6 +73,13 @@ def test_colliding_hashes_cost_rounds_but_change_nothing(spark, monkeypatch):
     assert_as_by_brute_force(spark, repetitive_corpus(0)[:100], 8)
 
 
+def test_anchors_fill_their_buckets_evenly():
+    router = substrings._Router(window=50, anchor_words=12, seed=0, census=Census(16, bits=64))
+    anchors, _, _ = router._anchors(Words(pa.array([prose(Random(0), 100_000)])))
+    sizes = np.bincount((anchors >> 60).astype(int), minlength=16)
+    assert sizes.max() < 1.3 * sizes.mean()
+
+
 def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     rows = [(1, "a b c d"), (2, "d e f"), (3, " x\n\na  b c d e f\ty\n"), (4, "z\nb c d\n"), (5, None), (6, "A b c ")]
     result = remove_repeats(documents(spark, rows), 3).select("doc_id", "text", "removed.first", "removed.end")
