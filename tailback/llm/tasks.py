@@ -22,10 +22,12 @@ _BLOCK_BYTES = 4 << 20
 _CHUNK_BYTES = 512 << 10
 _ROW_BYTES = 16
 _LEAST_BYTES_PER_TASK = 256 << 10
+# A batch is held several times over, in the JVM and in Python, and is worked on in chunks anyway.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 _STAGE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     "spark.sql.parquet.columnarReaderBatchSize": "64",
 }
 # Some tables have rows of a megabyte, and by default Parquet looks at a page's size only after 100 rows.
@@ -92,7 +94,7 @@ def text_column(function: Callable[..., pa.Array], result_type: str, text: Colum
         parts = chunk_slices(columns[0])
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
-    _export_package(SparkSession.active())
+    _prepare_workers(SparkSession.active())
     return F.arrow_udf(by_chunk, result_type)(F.make_valid_utf8(text), *more)
 
 
@@ -100,7 +102,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Table]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into tables."""
-    _export_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: (part for table in function(batches) for part in table.to_batches()), schema)
 
 
@@ -108,7 +110,7 @@ def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Turn each group into a table. The caller sees to it that groups are bounded."""
-    _export_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
 
@@ -116,12 +118,17 @@ def map_blocks(
     rows: DataFrame, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Turn the rows that two tables have for each ``block`` into a table."""
-    _export_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.groupBy("block").cogroup(other.groupBy("block")).applyInArrow(lambda a, b: function(a, b), schema)
 
 
-def _export_package(spark: SparkSession) -> None:
-    """Let workers import the library from where this process did. Other machines need ``--py-files``."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep batches small unless the session has chosen a size, and let workers import the library from here.
+
+    Machines that lack this folder need ``--py-files``.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
     environment, home = spark.sparkContext.environment, str(Path(__file__).parents[2])
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     if home not in folders:
