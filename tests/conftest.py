@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tailback.session import build_session
+from tailback.streaming.workspace import STATE_PARTITIONS_SETTING
 from tests.awkward_data import awkward_tables, write_tables
 
 
@@ -13,11 +14,14 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "8",
+        STATE_PARTITIONS_SETTING: "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        # With many plans on little data, most of the time would otherwise go into compiling.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # With many plans on little data, most of the time would otherwise go into compiling and starting chmod.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=vfork"
+        ),
         "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
