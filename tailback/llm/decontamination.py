@@ -215,6 +215,8 @@ class _Item:
     def leak_in(self, text: list[int], settings: LeakSearch) -> tuple[float, bool] | None:
         """The share of the item's words that the text has in order, and whether it has the answer; None if clean."""
         common = self._common_subsequence(text)
+        if common >= max(settings.min_words, settings.min_overlap_with_answer * len(self.words)):
+            common = self._compact_subsequence(text, common)
         if common < settings.min_words:
             return None
         overlap = common / len(self.words)
@@ -231,6 +233,15 @@ class _Item:
             places[word] |= 1 << place
         return places
 
+    def _compact_subsequence(self, text: list[int], at_most: int) -> int:
+        """The longest one in a stretch half as long again as the item. In a longer one, common words would pad it."""
+        size, best = len(self.words) * 3 // 2, 0
+        for start in range(0, len(text), len(self.words) // 8 + 1):
+            best = max(best, self._common_subsequence(text[start : start + size]))
+            if best == at_most or start + size >= len(text):
+                break
+        return best
+
     def _common_subsequence(self, text: list[int]) -> int:
         """The length of the longest one, with a row of the table in one integer (Crochemore and others, 2001)."""
         row = all_ones = (1 << len(self.words)) - 1
