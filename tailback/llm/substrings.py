@@ -3,7 +3,7 @@
 Sending every text through every reference shard would be quadratic, so texts are routed. Each window
 of words has an *anchor*, the least hash of the shorter runs in it, and the first document with that
 anchor is its *owner*. Equal windows have the same owner, and so need only that owner's shard. A window
-that its owner turns out to lack can only repeat another such window; those go round again, each as
+that its owner turns out to lack can only repeat another such window; those are routed again, each as
 its own anchor. Hashes only route: what is removed has been matched word for word.
 """
 

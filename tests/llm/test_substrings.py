@@ -68,7 +68,7 @@ def test_every_repeated_window_goes_and_nothing_else(spark, small_blocks, monkey
     assert_as_by_brute_force(spark, repetitive_corpus(window), window)
 
 
-def test_colliding_hashes_cost_rounds_but_change_nothing(spark, monkeypatch):
+def test_colliding_hashes_cost_passes_but_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(substrings, "Census", lambda n_buckets, bits: Census(n_buckets, 14))
     assert_as_by_brute_force(spark, repetitive_corpus(0)[:100], 8)
 
