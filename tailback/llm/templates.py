@@ -5,7 +5,8 @@ see what occurs once, such as a reader's comment or the menu of a host's only pa
 markup itself declares to be no part of the article goes afterwards.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -19,6 +20,9 @@ from tailback.operators.groups import lookup
 
 _HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]+)"
 _PAGE = ["host", "html_hash"]
+_EXTRACTED = "text string, n_template_blocks long"
+# About 5 MB to send, and 50 MB in a worker.
+_MAX_BROADCAST_SUBTREES = 500_000
 
 
 def extract_main_text(
@@ -55,34 +59,60 @@ def extract_main_text(
     hosts = surveyed.groupBy("host").agg(F.count_distinct("article").alias("host_pages"))
     pervasive = (n_pages >= min_prose_pages) & (n_pages >= min_prose_share * F.col("host_pages"))
     recurring = lookup(recurring.where(n_pages >= min_pages), hosts, ["host"]).withColumn("pervasive", pervasive)
+    recurring = staged(recurring.select("host", "subtree", "pervasive"), "recurring")
+    are_few = recurring.count() <= _MAX_BROADCAST_SUBTREES
+    rows = _remove_by_broadcast(rows, recurring) if are_few else _remove_by_join(rows, recurring, subtrees)
+    return rows.select("page_id", "url", "found.*")
+
+
+def _remove_by_broadcast(pages: DataFrame, recurring: DataFrame) -> DataFrame:
+    """Every task gets all recurring subtrees, so no page is shuffled."""
+    table = recurring.select(F.col("subtree").bitwiseXOR(F.xxhash64("host")).alias("key"), "pervasive").toArrow()
+    is_pervasive = dict(zip(table["key"].to_pylist(), table["pervasive"].to_pylist()))
+
+    def template_of(outline: Outline, host_hash: int) -> set[int]:
+        boxes, prose = _subtrees(outline)
+        recurring_boxes = {digest for digest in boxes if digest ^ host_hash in is_pervasive}
+        return recurring_boxes | {digest for digest in prose if is_pervasive.get(digest ^ host_hash)}
+
+    found = text_column(partial(_extract, template_of), _EXTRACTED, "html", F.xxhash64("host"))
+    return pages.withColumn("found", found)
+
+
+def _remove_by_join(pages: DataFrame, recurring: DataFrame, subtrees: DataFrame) -> DataFrame:
+    """Each page is joined with the list of its own template subtrees."""
     template = lookup(subtrees, recurring, ["host", "subtree"]).where(F.col("pervasive") | ~F.col("is_prose"))
     template = staged(template.groupBy(*_PAGE).agg(F.collect_set("subtree").alias("template")), "templates")
-
-    extracted = text_column(_extract, "text string, n_template_blocks long", "html", "template")
-    rows = lookup(rows, template, _PAGE, "left")
-    return rows.select("page_id", "url", extracted.alias("found")).select("page_id", "url", "found.*")
+    found = text_column(partial(_extract, lambda _, digests: set(digests or ())), _EXTRACTED, "html", "template")
+    return lookup(pages, template, _PAGE, "left").withColumn("found", found)
 
 
 def _survey(pages: pa.Array) -> pa.Array:
-    """Per page a hash of its article, and the digests of its subtrees: those that look like prose, and the others."""
+    """Per page a hash of its article, and its ``_subtrees``."""
     found = []
     for page in pages.to_pylist():
         outline = Outline(page or "")
-        sizes = _prose_sizes(outline)
-        boxes, prose = set(), set()
-        for element in outline.elements:
-            is_prose = element.in_article or element.tag in PROSE_TAGS or _holds_most(element, sizes)
-            (prose if is_prose else boxes).add(element.digest)
         article = xxhash.xxh3_64_intdigest(_main_text(outline, []).encode()) >> 1
-        found.append((article, sorted(boxes - prose), sorted(prose)))
+        found.append((article, *map(sorted, _subtrees(outline))))
     digests = pa.list_(pa.int64())
     return pa.array(found, pa.struct({"article": pa.int64(), "boxes": digests, "prose": digests}))
 
 
-def _extract(pages: pa.Array, templates: pa.Array) -> pa.Array:
+def _subtrees(outline: Outline) -> tuple[set[int], set[int]]:
+    """The digests of the subtrees that do not look like part of an article, and of those that do."""
+    sizes, boxes, prose = _prose_sizes(outline), set(), set()
+    for element in outline.elements:
+        is_prose = element.in_article or element.tag in PROSE_TAGS or _holds_most(element, sizes)
+        (prose if is_prose else boxes).add(element.digest)
+    return boxes - prose, prose
+
+
+def _extract(template_of: Callable[..., set[int]], pages: pa.Array, hints: pa.Array) -> pa.Array:
+    """``template_of`` gives the digests to delete, from a page's outline and its hint."""
     found = []
-    for page, digests in zip(pages.to_pylist(), templates.to_pylist()):
-        outline, digests = Outline(page or ""), set(digests or ())
+    for page, hint in zip(pages.to_pylist(), hints.to_pylist()):
+        outline = Outline(page or "")
+        digests = template_of(outline, hint)
         template = [element for element in outline.elements if element.digest in digests]
         found.append((_main_text(outline, template), sum(_covered(outline, template))))
     return pa.array(found, pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()}))

@@ -4,7 +4,9 @@ import html
 import re
 from random import Random
 
-from tailback.llm import queries
+import pytest
+
+from tailback.llm import queries, templates
 from tailback.llm.templates import extract_main_text
 from tests.awkward_data import frame
 from tests.compare import assert_same_rows, rows_of
@@ -16,7 +18,9 @@ def extracted(spark, pages):
     return extract_main_text(with_clashing_columns(table)).select("page_id", "text")
 
 
-def test_counting_removes_an_unlabelled_template_of_its_own_host_only(spark):
+@pytest.mark.parametrize("broadcast_limit", [1000, 0])
+def test_counting_removes_an_unlabelled_template_of_its_own_host_only(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(templates, "_MAX_BROADCAST_SUBTREES", broadcast_limit)
     random = Random(0)
     slogans, quote, copied = [prose(random, 6) for _ in range(4)], prose(random, 10), [prose(random, 50)]
 
