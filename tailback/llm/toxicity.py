@@ -25,6 +25,8 @@ _STEM_BYTES = (4, 6, 8)
 _PUNCTUATION_BYTES = 2
 # The G statistic that a cue needs; chance reaches it less than once in 1,000 cues.
 _MIN_EVIDENCE = 12.0
+# In a large sample common words reach that too. They tell next to nothing, and would fill the training matrix.
+_MIN_ODDS_RATIO = 2.0
 # Abusive texts mostly have several cues. Trained with some hidden, a model learns that one can be enough.
 _DROPOUT = 0.3
 _COPIES = 2
@@ -141,14 +143,16 @@ def _telling_cues(sample: DataFrame, n_categories: int, n_folds: int, max_cues:
 
 
 def _evidence() -> Column:
-    """The G statistic of a cue that is commoner in a category than outside it; null for any other."""
+    """The G statistic of a cue that is clearly commoner in a category than outside it; null for any other."""
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0.0) for part in (hits, trials - hits))
 
     texts, positives, cued, cued_positives = map(F.col, ("texts", "positives", "cued_texts", "cued_positives"))
     apart = log_likelihood(cued_positives, cued) + log_likelihood(positives - cued_positives, texts - cued)
-    return F.when(cued_positives * texts > cued * positives, 2 * (apart - log_likelihood(positives, texts)))
+    missed, false_alarms = positives - cued_positives, cued - cued_positives
+    is_commoner = cued_positives * (texts - cued - missed) > _MIN_ODDS_RATIO * missed * false_alarms
+    return F.when(is_commoner, 2 * (apart - log_likelihood(positives, texts)))
 
 
 def _training_matrix(
