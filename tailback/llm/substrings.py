@@ -63,7 +63,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     spans = spans.groupBy(*IDENTITY).agg(F.array_sort(F.collect_set(F.struct("first", "end"))).alias("spans"))
     rows = lookup(rows, staged(spans, "repeats"), IDENTITY, "left")
     remains = text_column(_cut_out, _REMAINS, "row.text", "spans")
-    return rows.select("doc_id", remains.alias("remains"), "row").select("doc_id", "remains.*", "row")
+    # A caller's filter would be pushed through a projection, and cut each text again in a second Python worker.
+    return rows.select("doc_id", F.inline(F.array(remains)), "row")
 
 
 def _repeated_spans(rows: DataFrame, window: int) -> DataFrame:
