@@ -6,6 +6,7 @@ on out-of-fold probabilities, which are as unreliable as those that it will get
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,6 @@ from tailback.llm.documents import labelled_sample
 from tailback.llm.logistic import LogisticModel, SparseMatrix
 from tailback.llm.tasks import lot, staged, text_column
 from tailback.llm.words import Words, leading_bytes
-from tailback.operators.groups import top_per_group
 
 _STEM_BYTES = (4, 6, 8)
 _PUNCTUATION_BYTES = 2
@@ -135,11 +135,17 @@ def _telling_cues(sample: DataFrame, n_categories: int, n_folds: int, max_cues:
             *(F.lit(sum(s[column] for s in sizes if s.fold != fold)).alias(name) for column, name in names.items()),
         )
 
-    tables = F.array(*(table(fold, category) for fold in range(n_folds + 1) for category in range(n_categories)))
+    models = list(product(range(n_folds + 1), range(n_categories)))
+    tables = F.array(*(table(fold, category) for fold, category in models))
     scored = per_fold.groupBy("cue").agg(tables.alias("tables")).select("cue", F.inline("tables"))
-    telling = scored.withColumn("evidence", _evidence()).where(F.col("evidence") >= _MIN_EVIDENCE)
-    best = top_per_group(telling, ["fold", "category"], [F.desc("evidence"), "cue"], max_cues)
-    return best.select("fold", "category", "cue").toArrow().to_pandas()
+    scored = scored.select("fold", "category", "cue", _evidence().alias("evidence"))
+    telling = staged(scored.where(F.col("evidence") >= _MIN_EVIDENCE), "cues")
+    best = []
+    # A window would sort all of a model's cues in one task. With a limit, each task sends only its best.
+    for fold, category in models:
+        own = telling.where((F.col("fold") == fold) & (F.col("category") == category))
+        best += own.orderBy(F.desc("evidence"), "cue").drop("evidence").take(max_cues)
+    return pd.DataFrame(best, columns=["fold", "category", "cue"], dtype=np.int64)
 
 
 def _evidence() -> Column:
