@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.columns import present, total
 from tailback.operators.groups import broadcast_if_few, lookup, stack, top_per_group, with_group_aggregates
-from tailback.session import materialize, materialize_measured, spill_to_table
+from tailback.session import materialize, materialize_measured, materialize_partitioned, spill_to_table
 
 # Finished searches are set aside this often, so that a few long chains do not drag all others along.
 _PASSES_PER_SWEEP = 6
@@ -138,27 +138,41 @@ def _shortcuts(links: DataFrame, graph: Sequence[str]) -> Iterator[DataFrame]:
         yield paths.select(links.columns)
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int, damping: float, edges_per_task: int = 250_000) -> DataFrame:
     """``node`` and ``score`` after exactly ``iterations`` steps of PageRank over edges with a ``weight``.
 
     Nodes without outgoing edges spread their score over all nodes, so scores always sum to 1.
+
+    The edges are partitioned once, so a step shuffles only scores and their partial sums. Those that leave
+    a hub are split into lots of about ``edges_per_task``, and each lot gets a copy of the hub's score.
     """
-    shares = with_group_aggregates(edges, ["source"], F.sum("weight").alias("outflow"))
+    n_lots = F.ceil(F.count("*") / edges_per_task).alias("n_lots")
     shares = materialize(
-        shares.select(F.col("source").alias("node"), "target", (F.col("weight") / F.col("outflow")).alias("share"))
+        with_group_aggregates(edges, ["source"], F.sum("weight").alias("outflow"), n_lots).select(
+            F.col("source").alias("node"),
+            "n_lots",
+            F.pmod(F.xxhash64("target"), F.col("n_lots")).alias("lot"),
+            "target",
+            (F.col("weight") / F.col("outflow")).alias("share"),
+        )
     )
-    nodes = materialize(shares.select(F.explode(F.array("node", "target")).alias("node")).distinct())
-    size = max(nodes.count(), 1)
+    own_lots, received = F.max("n_lots").alias("n_lots"), total("inflow").alias("inflow")
+    ends = stack(shares.select("node", "n_lots"), shares.select(F.col("target").alias("node")))
+    nodes = materialize(ends.groupBy("node").agg(own_lots))
+    size, n_tasks = max(nodes.count(), 1), shares.count() // edges_per_task + 1
+    shares = materialize_partitioned(shares.drop("n_lots"), ["node", "lot"], n_tasks)
+
     resting = nodes.withColumn("inflow", F.lit(0.0))
     scores = nodes.withColumn("score", F.lit(1.0 / size))
+    each_lot = F.explode(F.sequence(F.lit(0), F.col("n_lots") - 1)).alias("lot")
     sent = [F.col("target").alias("node"), (F.col("score") * F.col("share") * damping).alias("inflow")]
-    received = total("inflow").alias("inflow")
     for _ in range(iterations):
-        flows = shares.join(broadcast_if_few(scores, size), "node").select(sent).unionByName(resting)
-        inflows, flowed = materialize_measured(flows.groupBy("node").agg(received), received)
+        senders = broadcast_if_few(scores.select("node", each_lot, "score"), size + n_tasks)
+        flows = stack(shares.join(senders, ["node", "lot"]).select(sent), resting)
+        inflows, flowed = materialize_measured(flows.groupBy("node").agg(received, own_lots), received)
         # Whatever did not flow along an edge, by damping or from a dead end, is spread evenly.
-        scores = inflows.select("node", (F.col("inflow") + (1.0 - flowed) / size).alias("score"))
-    return scores
+        scores = inflows.select("node", "n_lots", (F.col("inflow") + (1.0 - flowed) / size).alias("score"))
+    return scores.drop("n_lots")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

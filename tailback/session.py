@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -71,6 +71,13 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, f
     return materialize(rows.observe(observation, measure.alias("measure"))), observation.get["measure"]
 
 
+def materialize_partitioned(rows: DataFrame, keys: Sequence[str], n_partitions: int) -> DataFrame:
+    """``materialize``, partitioned and sorted by ``keys``, so that no later join on them moves these rows."""
+    # An adaptive plan does not tell a checkpoint how its output is partitioned.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return materialize(rows.repartition(n_partitions, *keys).sortWithinPartitions(*keys))
+
+
 def spill_to_table(rows: DataFrame, label: str) -> DataFrame:
     """Like ``materialize``, but as Parquet: readers prune columns, and joins are planned by its true size."""
     path = scratch_path(rows.sparkSession, label)

@@ -2,16 +2,18 @@
 
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tailback.analytics import crawl, network
-from tailback.operators import groups, skew
+from tailback.operators import graphs, groups, skew
 from tailback.plans import catalog, equivalent_sql, streets
 from tailback.schemas import JAMS
-from tailback.session import materialize, session_settings, shared_folder, spill_to_table
+from tailback.session import materialize, materialize_measured, session_settings, shared_folder, spill_to_table
 from tailback.sources.tables import read_archive
+from tests.awkward_data import frame
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 PLANS = catalog()
@@ -81,6 +83,30 @@ def test_a_hot_key_is_split_when_group_aggregates_are_joined_back(spark, capsys)
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_page_rank_splits_a_hub_and_shuffles_no_edges_in_a_step(spark, capsys, monkeypatch):
+    edges = [(0, node, node) for node in range(1, 60)] + [(node, node // 2, 1) for node in range(1, 40)]
+    weights = np.zeros((60, 60))
+    for source, target, weight in edges:
+        weights[source, target] = weight
+    weights[40:] = 1
+    expected = np.full(60, 1 / 60)
+    for _ in range(3):
+        expected = 0.85 * expected @ (weights / weights.sum(axis=1, keepdims=True)) + 0.15 / 60
+
+    def explained(rows, measure):
+        rows.explain("formatted")
+        return materialize_measured(rows, measure)
+
+    monkeypatch.setattr(graphs, "materialize_measured", explained)
+    monkeypatch.setattr(groups, "_MAX_BROADCAST_ROWS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        links = frame(spark, "source long, target long, weight long", edges)
+        scores = dict(rows_of(graphs.page_rank(links, iterations=3, damping=0.85, edges_per_task=16)))
+    assert scores == pytest.approx(dict(enumerate(expected)))
+    shuffles = [node for node in capsys.readouterr().out.split("\n\n") if ") Exchange\n" in node]
+    assert shuffles and not any("share#" in node for node in shuffles)
+
+
 def test_top_per_group_limits_before_the_shuffle(spark, capsys):
     groups.top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 10).explain()
     assert "10, Partial" in capsys.readouterr().out
