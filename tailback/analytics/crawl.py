@@ -64,8 +64,10 @@ def field_census(captures: DataFrame, listener: Listener = LISTENER) -> DataFram
         .agg(F.count("*").alias("records"), F.count_if(F.coalesce("no", F.lit(0)) == 0).alias("led"))
     )
     # Dividing by the number of copies counts each response once, and no body has to be shuffled.
+    copies = responses.groupBy(response).agg(F.count("*").alias("copies"))
+    # Spark sizes exploded rows by the compressed bodies they came from, and would broadcast millions of them.
     counts = materialize(
-        lookup(per_response, responses.groupBy(response).agg(F.count("*").alias("copies")), response)
+        lookup(per_response, copies.hint("merge"), response)
         .groupBy("kind", "field_name", "sql_type")
         .agg(*(F.sum(F.expr(f"{name} div copies")).alias(name) for name in ("records", "led")))
     )

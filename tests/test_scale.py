@@ -142,6 +142,18 @@ def test_the_field_census_shuffles_no_body(spark, data_dir, capsys, monkeypatch)
     assert shuffles and not any("body" in node for node in shuffles)
 
 
+def test_the_field_census_broadcasts_no_responses(spark, data_dir, capsys, monkeypatch):
+    def explained(rows):
+        saved = materialize(rows)
+        rows.explain()
+        return saved
+
+    monkeypatch.setattr(crawl, "materialize", explained)
+    PLANS["payload_field_census"](spark, data_dir)
+    plan = capsys.readouterr().out
+    assert "visit_id" in plan and "Broadcast" not in plan
+
+
 def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert all(configured in path for path in spill_to_table(spark.range(3), "numbers").inputFiles())
