@@ -8,7 +8,7 @@ held against the benchmark's passages. The documents are only scanned, never shu
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -30,7 +30,8 @@ _STRIDE = 16
 _WINDOW = 2 * _STRIDE
 # An item without an answer is taken for a cloze, whose answer is its closing words.
 _CLOZE_WORDS = 4
-_PASSAGES_PER_TASK = 2_000
+# Each task of the SVD sends a whole basis, so it should read several times as much text.
+_PASSAGES_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,8 @@ class LeakSearch:
     the item's words in order, or ``min_overlap_with_answer`` of them and also the answer, or ``min_run``
     of them in a row. Fewer than ``min_words`` words in common are taken for chance.
 
-    The latent space has ``rank`` dimensions. It is fitted to the benchmark's passages and a sample of about
-    ``sample_passages`` from the corpus. A benchmark is searched for in parts of about ``part_bytes``.
+    The latent space has ``rank`` dimensions. It is fitted to the benchmark's passages and to every passage
+    of the corpus, copies included. A benchmark is searched for in parts of about ``part_bytes``.
     """
 
     rank: int = 128
@@ -53,7 +54,6 @@ class LeakSearch:
     min_overlap_with_answer: float = 0.4
     min_run: int = 13
     min_words: int = 6
-    sample_passages: int = 10_000
     part_bytes: int = 200_000
 
     def find(self, docs: DataFrame, benchmark: DataFrame, answer: str | None = None) -> DataFrame:
@@ -85,17 +85,17 @@ class LeakSearch:
         frequencies, (n_docs, n_words) = counts[:-2], counts[-2:]
         idf = 1 + np.log((n_docs + 1) / (frequencies + 1))
 
-        # Together the sampled passages weigh as much as the benchmark's: enough to set common words apart.
-        n_passages = max(n_words / _WINDOW, n_docs, 1)
-        one_in = math.ceil(n_passages / self.sample_passages)
-        own = part.tf_idf(part.items["text"], idf, 1.0)
-        weigh = partial(part.tf_idf, idf=idf, norm=math.sqrt(min(len(own) * one_in / n_passages, 1)))
-        sample = texts.where(lot(one_in, "text_hash") == 0).select("text").distinct()
-        schema = "columns array<long>, values array<double>"
-        rows = map_partitions(sample, lambda batches: (weigh(chunk["text"]) for chunk in chunks(batches)), schema)
-        rows = rows.union(texts.sparkSession.createDataFrame(own))
-        rows = staged(rows.repartition(math.ceil(n_passages / one_in / _PASSAGES_PER_TASK)), "tf-idf")
-        vectors = right_singular_vectors(rows, len(part.terms), self.rank).T * idf[:, None]
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+            return (part.tf_idf(rows["text"], idf, rows["norm"].to_numpy()) for rows in chunks(batches))
+
+        # Together the corpus's passages weigh as much as the benchmark's: enough to set common words apart.
+        spark, n_passages = texts.sparkSession, max(n_words / _WINDOW, n_docs, 1)
+        norm = math.sqrt(min(len(part.tf_idf(part.items["text"], idf, None)) / n_passages, 1))
+        n_tasks = max(math.ceil(n_passages / _PASSAGES_PER_TASK), spark.sparkContext.defaultParallelism)
+        corpus = texts.select("text", F.lit(norm).alias("norm")).coalesce(n_tasks)
+        own = spark.createDataFrame(part.items.select(["text"])).withColumn("norm", F.lit(1.0)).coalesce(1)
+        directions = right_singular_vectors(corpus.union(own), len(part.terms), self.rank, make_rows=weigh)
+        vectors = directions.T * idf[:, None]
         return np.ascontiguousarray(np.pad(vectors, ((0, 1), (0, 0))), np.float32)
 
 
@@ -128,16 +128,16 @@ class _Benchmark:
             counts[-2:] += len(rows), len(words.starts)
         yield pa.table({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    def tf_idf(self, texts: ArrowColumn, idf: np.ndarray, norm: float | None) -> pa.Table:
-        """A sparse row for each passage of the texts, scaled to the length ``norm`` if one is given."""
+    def tf_idf(self, texts: ArrowColumn, idf: np.ndarray, norms: np.ndarray | None) -> pa.Table:
+        """A sparse row for each passage of the texts, scaled to its text's length in ``norms`` if those are given."""
         words = Words.normalized(texts)
-        numbers, (_, _, lengths) = self.term_numbers(words), _passages(words.counts)
+        numbers, (owners, _, lengths) = self.term_numbers(words), _passages(words.counts)
         cells = np.sort((np.repeat(np.arange(len(lengths)), lengths) * len(idf) + numbers)[numbers >= 0])
         starts, repeats = runs(cells)
         passages, columns = np.divmod(cells[starts], len(idf))
         values, bounds = repeats * idf[columns], np.searchsorted(passages, np.arange(len(lengths) + 1))
-        if norm:
-            values *= norm / np.sqrt(reduce_rows(values**2, bounds))[passages]
+        if norms is not None:
+            values *= norms[owners][passages] / np.sqrt(reduce_rows(values**2, bounds))[passages]
         return pa.table({"columns": list_column(columns, bounds), "values": list_column(values, bounds)})
 
 
@@ -215,6 +215,9 @@ class _Item:
     def leak_in(self, text: list[int], settings: LeakSearch) -> tuple[float, bool] | None:
         """The share of the item's words that the text has in order, and whether it has the answer; None if clean."""
         common = self._common_subsequence(text)
+        least_overlap = min(settings.min_overlap, settings.min_overlap_with_answer)
+        if common < settings.min_run and common / len(self.words) < least_overlap:
+            return None
         if common >= max(settings.min_words, settings.min_overlap_with_answer * len(self.words)):
             common = self._compact_subsequence(text, common)
         if common < settings.min_words:

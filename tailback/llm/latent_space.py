@@ -1,28 +1,33 @@
 """A randomised singular value decomposition (Halko, Martinsson and Tropp, 2011) of rows spread over a cluster."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tailback.llm.arrays import binary_column, bytes_of, rows_of, values_of
-from tailback.llm.logistic import SparseMatrix
+from tailback.llm.arrays import Grouping, binary_column, bytes_of, distinct, rows_of, values_of
 from tailback.llm.tasks import map_groups, map_partitions
 
+RowMaker = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Table | pa.RecordBatch]]
+
 _OVERSAMPLING = 10
+_ROWS_AT_ONCE = 4_096
 
 
-def right_singular_vectors(rows: DataFrame, n_columns: int, rank: int, n_passes: int = 2) -> np.ndarray:
+def right_singular_vectors(
+    rows: DataFrame, n_columns: int, rank: int, n_passes: int = 2, make_rows: RowMaker = iter
+) -> np.ndarray:
     """Up to ``rank`` leading right singular vectors, one per row, of sparse rows with ``columns`` and ``values``.
 
     Each pass multiplies a basis by the matrix and its transpose on the executors. Only the basis, whose
-    size does not depend on the number of rows, comes back to be made orthonormal.
+    size does not depend on the number of rows, comes back to be made orthonormal. A matrix that is too
+    large to store can be derived from the batches of another table in each pass, by ``make_rows``.
     """
     product = np.random.default_rng(0).standard_normal((min(rank + _OVERSAMPLING, n_columns), n_columns), np.float32)
     for _ in range(n_passes):
         basis = _orthonormal(product)
-        product = _times_gram_matrix(basis, rows)
+        product = _times_gram_matrix(basis, rows, make_rows)
     _, rotation = np.linalg.eigh(product @ basis.T)
     return rotation.T[::-1][:rank] @ basis
 
@@ -35,17 +40,30 @@ def _orthonormal(vectors: np.ndarray) -> np.ndarray:
     return ((directions[:, real] / np.sqrt(energies[real])).T @ vectors).astype(np.float32)
 
 
-def _times_gram_matrix(basis: np.ndarray, rows: DataFrame) -> np.ndarray:
+def _add_product(sums: np.ndarray, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, by: np.ndarray) -> None:
+    """Add the product of a sparse matrix and a dense one. Rows with equally many entries are multiplied together."""
+    grouping = Grouping(rows)
+    for size in distinct(grouping.sizes):
+        alike = np.flatnonzero(grouping.sizes == size)
+        entries = grouping.members(alike).reshape(-1, size)
+        sums[grouping.keys[alike]] += (values[entries][:, None] @ by.take(columns[entries], axis=0))[:, 0]
+
+
+def _times_gram_matrix(basis: np.ndarray, rows: DataFrame, make_rows: RowMaker) -> np.ndarray:
     n_vectors, n_columns = basis.shape
+    by_column = np.ascontiguousarray(basis.T)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-        product = np.zeros(basis.shape, np.float32)
-        for batch in batches:
-            columns, bounds = values_of(batch["columns"])
-            matrix = SparseMatrix(rows_of(bounds), columns, values_of(batch["values"])[0], (len(batch), n_columns))
-            for vector, result in zip(basis, product):
-                result += matrix.transposed().times(matrix.times(vector))
-        values = binary_column(product.ravel(), np.arange(n_vectors + 1) * n_columns)
+        product = np.zeros_like(by_column)
+        for batch in make_rows(batches):
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                block = batch.slice(start, _ROWS_AT_ONCE)
+                columns, bounds = values_of(block["columns"])
+                numbers, weights = rows_of(bounds), values_of(block["values"])[0].astype(np.float32)
+                projected = np.zeros((len(block), n_vectors), np.float32)
+                _add_product(projected, numbers, columns, weights, by_column)
+                _add_product(product, columns, numbers, weights, projected)
+        values = binary_column(product.T.ravel(), np.arange(n_vectors + 1) * n_columns)
         yield pa.table({"vector": np.arange(n_vectors), "values": values})
 
     def add_up(parts: pa.Table) -> pa.Table:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tailback.llm import decontamination, queries
 from tailback.llm.decontamination import LeakSearch
+from tailback.llm.documents import identified
 from tailback.llm.latent_space import right_singular_vectors
 from tests.awkward_data import frame
 from tests.compare import assert_same_rows, rows_of
@@ -76,6 +77,16 @@ def test_the_answer_decides_a_loose_paraphrase_and_odd_rows_match_nothing(spark)
     assert_same_rows(leaks, [(10, 1, 7 / 15, True), (None, 1, 1.0, False), (12, 1, 1.0, False)])
 
 
+def test_every_document_shapes_the_latent_space(spark):
+    items = [" ".join(f"{letter}{number}" for number in range(12)) for letter in "abcdefghijklmnopqrst"]
+    words = [item.split()[0] for item in items]
+    docs = documents(spark, list(enumerate([*words, *(f"filler{number}" for number in range(30_000))])))
+    part = decontamination._Benchmark(frame(spark, ITEMS, list(enumerate(items))).toArrow())
+    vectors = LeakSearch()._term_vectors(identified(docs).drop("row"), part)
+    # Each item adds a dimension, and so does each of the few documents that have one of its words.
+    assert vectors.shape[1] == len(items) + len(words)
+
+
 def test_empty_tables_have_no_leaks(spark):
     text = prose(Random(0), 30)
     assert LeakSearch().find(documents(spark, []), frame(spark, ITEMS, [(1, text)])).collect() == []
