@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from tailback.llm import decontamination, queries
 from tailback.llm.decontamination import LeakSearch
 from tailback.llm.documents import identified
@@ -99,3 +100,19 @@ def test_the_sample_corpus_is_flagged_where_it_holds_an_item(spark, data_dir):
     result = rows_of(queries.benchmark_leaks(spark, data_dir))
     flagged = {number for number, contaminated, *_ in result if contaminated}
     assert len(result) == len(docs) and holders and holders <= flagged and len(flagged) <= 1.1 * len(holders) + 1
+
+
+def test_the_pipeline_fits_its_latent_space_to_all_documents(spark, tmp_path, monkeypatch):
+    item = prose(Random(0), 30)
+    frame(spark, ITEMS, [(1, item)]).drop("answer").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = documents(spark, list(enumerate([item, *(f"filler{number}" for number in range(30_000))])))
+    fitted = []
+
+    def counted(rows, *given, **named):
+        fitted.append(rows.count())
+        return right_singular_vectors(rows, *given, **named)
+
+    monkeypatch.setattr(decontamination, "right_singular_vectors", counted)
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert sorted(rows_of(kept.select("doc_id"))) == [(number,) for number in range(1, 30_001)]
+    assert fitted == [30_002]
