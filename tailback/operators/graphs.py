@@ -1,22 +1,41 @@
 """Graph algorithms as joins and aggregations over edge tables with the columns ``source`` and ``target``.
 
 They gather no neighbourhood into a list, and every pass is saved in the shared folder, so a
-hub costs no more than its edges and a lost executor repeats at most one pass.
+hub costs no more than its edges and a lost executor repeats at most one pass. Only path searches
+take a graph into a task, and only one whose counted size is within a limit.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import count, islice
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import present, total
-from tailback.operators.groups import broadcast_if_few, lookup, stack, top_per_group, with_group_aggregates
+from tailback.operators import dijkstra
+from tailback.operators.groups import (
+    broadcast_if_few,
+    lookup,
+    stack,
+    stack_counts,
+    top_per_group,
+    with_group_aggregates,
+)
 from tailback.session import materialize, materialize_measured, materialize_partitioned, spill_to_table
 
 # Finished searches are set aside this often, so that a few long chains do not drag all others along.
 _PASSES_PER_SWEEP = 6
+# A graph with more links than this setting says is searched by joins. A task needs some 600 bytes a link.
+MAX_TASK_LINKS_SETTING = "spark.tailback.maxLinksPerTask"
+_MAX_TASK_LINKS = 500_000
+# A search without a goal may give a row for every node, so far fewer of those share a copy of their graph.
+_SEARCHES_PER_LOT = 8
+_GOALS_PER_LOT = 4_000
+
+# The searches travel with their tasks, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(dijkstra)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -76,14 +95,51 @@ def cheapest_paths(
     graph. Gives every reachable ``node`` with its least ``cost`` and the least ``origin`` at that cost. If
     one of the search columns is a ``goal`` node, only that is given, and no dearer path is followed.
 
+    The searches of a graph are dealt into lots, and each lot meets a copy of the links in a task, so only
+    links and results are ever shuffled. Graphs that are too large for a task are searched by joins.
+    """
+    limit = int(links.sparkSession.conf.get(MAX_TASK_LINKS_SETTING, str(_MAX_TASK_LINKS)))
+    links = spill_to_table(links.where(present(*graph, "cost") & (F.col("source") != F.col("target"))), "links")
+    origins = origins.where(present("node", goal or "node")).select(*graph, *search, "node")
+    origins = spill_to_table(origins.distinct(), "origins")
+    rows = stack(origins, links.select(*graph, "source", "target", "cost"))
+    searches = origins.select(*graph, *search).distinct().groupBy(*graph).agg(F.count("*").alias("n_searches"))
+    sizes = stack_counts(graph, searches, links.groupBy(*graph).agg(F.count("*").alias("n_links")))
+    sizes = spill_to_table(sizes.where(F.col("n_searches") > 0), "graph-sizes")
+    in_tasks = _search_in_tasks(lookup(rows, sizes.where(F.col("n_links") <= limit), graph), graph, search, goal)
+    large = sizes.where(F.col("n_links") > limit).select(*graph)
+    if large.isEmpty():
+        return in_tasks
+    links, origins = (lookup(part, large, graph, "left_semi") for part in (links, origins))
+    return stack(in_tasks, _search_by_joins(links, origins, graph, search, goal))
+
+
+def _search_in_tasks(rows: DataFrame, graph: Sequence[str], search: Sequence[str], goal: str | None) -> DataFrame:
+    """``cheapest_paths`` over links and origins in one table, each with its graph's ``n_searches``."""
+    n_lots = F.ceil(F.col("n_searches") / (_GOALS_PER_LOT if goal else _SEARCHES_PER_LOT))
+    own_lot, all_lots = F.array(F.pmod(F.xxhash64(*graph, *search), n_lots)), F.sequence(F.lit(0), n_lots - 1)
+    fields = rows.select(*graph, *search, "node", "cost", F.col("node").alias("origin")).schema
+    return (
+        rows.withColumn("lot", F.explode(F.when(present("node"), own_lot).otherwise(all_lots)))
+        .drop("n_searches", "n_links")
+        .groupBy(*graph, "lot")
+        .applyInArrow(lambda lot: dijkstra.search_graph(lot, graph, search, goal), fields.toNullable())
+    )
+
+
+def _search_by_joins(
+    links: DataFrame, origins: DataFrame, graph: Sequence[str], search: Sequence[str], goal: str | None
+) -> DataFrame:
+    """``cheapest_paths`` for graphs of any size.
+
     Each pass extends the paths that the last one improved. Graphs that take more than a few passes get
     shortcuts by pointer jumping, twice as long with each pass, so a chain takes a logarithmic number of
     passes. A shortcut is a true path, so it changes no result.
     """
     searches, node = [*graph, *search], F.col("node")
-    routes = spill_to_table(links.where(F.col("source") != F.col("target")), "links")
+    routes = spill_to_table(links, "links")
     start = [F.lit(0).cast(links.schema["cost"].dataType).alias("cost"), node.alias("origin")]
-    best = materialize(origins.select(*searches, node, *start, F.lit(True).alias("improved")).distinct())
+    best = materialize(origins.select(*searches, node, *start, F.lit(True).alias("improved")))
     extended = [F.col("target").alias("node"), (F.col("so_far") + F.col("cost")).alias("cost"), "origin", "improved"]
     finished, shortcuts = [], iter(())
     for number in count(1):
