@@ -146,8 +146,9 @@ def _search_by_joins(
         frontier = best.where("improved").withColumnsRenamed({"node": "source", "cost": "so_far"})
         if goal:
             limits = best.where(node == F.col(goal)).select(*searches, F.col("cost").alias("limit"))
-            frontier = lookup(frontier, limits, searches, "left").where("limit IS NULL OR so_far < limit")
-        offers = frontier.join(routes, [*graph, "source"]).select(*searches, *extended)
+            frontier = lookup(frontier, limits.hint("merge"), searches, "left").where("limit IS NULL OR so_far < limit")
+        # A broadcast would send one side through the application again in every pass.
+        offers = frontier.join(routes.hint("merge"), [*graph, "source"]).select(*searches, *extended)
         best, n_improved = materialize_measured(
             stack(best.withColumn("improved", F.lit(False)), offers)
             .groupBy("node", *searches)

@@ -49,3 +49,17 @@ def test_long_paths_are_found_in_graphs_too_large_for_a_task(spark, monkeypatch)
     with session_settings(spark, {graphs.MAX_TASK_LINKS_SETTING: "0"}):
         test_operators.test_short_searches_survive_next_to_one_around_a_long_cycle(spark)
         test_operators.test_long_chains_a_hub_and_a_cycle_take_few_passes_and_match_dijkstra(spark, monkeypatch)
+
+
+def test_no_pass_of_a_search_by_joins_broadcasts(spark, capsys, monkeypatch):
+    def explained(rows, measure):
+        rows.explain()
+        return materialize_measured(rows, measure)
+
+    monkeypatch.setattr(graphs, "materialize_measured", explained)
+    links = frame(spark, LINKS, [("g", 0, 1), ("g", 1, 2)]).drop("cost")
+    with session_settings(spark, {graphs.MAX_TASK_LINKS_SETTING: "1"}):
+        reached = graphs.nearest_origins(links, frame(spark, "graph string, node long", [("g", 0)]), ["graph"], [])
+    assert_same_rows(reached.select("node", "hops"), [(0, 0), (1, 1), (2, 2)])
+    plans = capsys.readouterr().out
+    assert "Join" in plans and "Broadcast" not in plans
