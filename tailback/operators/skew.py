@@ -1,8 +1,9 @@
 """Treating the few hot keys of a table apart from the many ordinary ones."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.operators.groups import lookup
@@ -15,6 +16,9 @@ _BUCKETS = 1 << 12
 # A key with no more rows than this setting says is never worth a plan of its own.
 MIN_HOT_ROWS_SETTING = "spark.tailback.minHotKeyRows"
 _MIN_HOT_ROWS = 25_000
+# Every step of a chain holds its task's rows in memory, together up to a kilobyte for each.
+ROWS_PER_TASK_SETTING = "spark.tailback.rowsPerTask"
+_ROWS_PER_TASK = 400_000
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], transform: Transform, if_hot: Transform | None = None) -> DataFrame:
@@ -25,12 +29,20 @@ def per_group(rows: DataFrame, keys: Sequence[str], transform: Transform, if_hot
     unpartitioned, so that each step combines and shuffles them on its own, finer key. They go
     through ``if_hot`` where ``transform`` itself has a step that takes a group whole.
 
-    Finding the hot keys costs a scan of the key columns, so ``rows`` should be cheap to read.
+    The number of partitions follows the number of rows, so a larger table gets more tasks, not larger ones.
+    Counting rows and finding the hot keys costs a scan of the key columns, so ``rows`` should be cheap to read.
     """
-    is_hot = _hot_keys(rows, keys)
+    counts = dict(rows.groupBy(_bucket(keys)).count().collect())
+    size, is_hot = sum(counts.values()), _hot_keys(_hot_buckets(rows.sparkSession, counts), keys)
     if is_hot is None:
-        return transform(rows.repartition(*keys))
-    return transform(rows.where(~is_hot).repartition(*keys)).unionByName((if_hot or transform)(rows.where(is_hot)))
+        return transform(_partitioned(rows, keys, size))
+    ordinary = transform(_partitioned(rows.where(~is_hot), keys, size))
+    return ordinary.unionByName((if_hot or transform)(rows.where(is_hot)))
+
+
+def distinct_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``distinct`` in tasks of a fixed size. The ``keys`` are columns that are cheap to read and spread the rows."""
+    return per_group(rows, keys, lambda part: part.distinct())
 
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], limit: int, small: Transform, large: Transform) -> DataFrame:
@@ -51,13 +63,30 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A test for keys that may hold over half a shuffle partition's fair share of the rows; None if there are none."""
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
-    counts = dict(rows.groupBy(bucket).count().collect())
+def _partitioned(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Partition at most ``size`` rows by the keys. Those that one task could take are left to adaptive execution."""
+    n_tasks = math.ceil(size / _rows_per_task(rows.sparkSession))
+    if n_tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+
+
+def _hot_buckets(spark: SparkSession, counts: Mapping[int, int]) -> list[int]:
+    """The buckets whose keys may hold over half of a task's rows, or of a shuffle partition's fair share."""
     size = sum(counts.values())
-    conf = rows.sparkSession.conf
-    fair_share = size / int(conf.get("spark.sql.shuffle.partitions"))
-    limit = max(size / _BUCKETS + fair_share / 2, int(conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))))
-    hot = [number for number, count in counts.items() if count > limit]
-    return bucket.isin(hot) if hot else None
+    fair_share = min(size / int(spark.conf.get("spark.sql.shuffle.partitions")), _rows_per_task(spark))
+    limit = max(size / _BUCKETS + fair_share / 2, int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS))))
+    return [number for number, count in counts.items() if count > limit]
+
+
+def _hot_keys(buckets: list[int], keys: Sequence[str]) -> Column | None:
+    """A test for the keys in the hot buckets; None if there are none."""
+    return _bucket(keys).isin(buckets) if buckets else None
