@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.columns import floor_div
 from tailback.operators.scans import with_running_sum
-from tailback.operators.skew import per_group
+from tailback.operators.skew import distinct_rows, per_group
 
 # Bands about 3% wide: fine enough to spread a group, and fewer than 50,000 over all doubles.
 _BANDS_PER_E_FOLD = 32
@@ -45,7 +45,8 @@ def rank_distinct_rows(
     """``rank_values`` with exact repeats of a row counting once. All but hot groups take one shuffle."""
 
     def rank(part: DataFrame, small_groups: bool = False) -> DataFrame:
-        return rank_values(part.distinct(), keys, value, *aggregates, split_by=split_by, small_groups=small_groups)
+        distinct = part.distinct() if small_groups else distinct_rows(part, [*keys, value])
+        return rank_values(distinct, keys, value, *aggregates, split_by=split_by, small_groups=small_groups)
 
     return per_group(rows, keys, partial(rank, small_groups=True), if_hot=rank)
 

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tailback.analytics import tracks
+from tailback.analytics import speeds, tracks
 from tailback.operators import skew
 from tailback.session import session_settings
 
@@ -33,3 +33,9 @@ def test_tracks_are_chained_in_tasks_of_a_fixed_size(jams, capsys):
     result = tracks.with_tracks(jams)
     assert fewest_tasks(result, "idjam", capsys) >= N_TASKS
     assert result.count() == N_ROWS
+
+
+@pytest.mark.parametrize("min_hot_rows", ["100", "25000"])
+def test_hot_and_ordinary_streets_are_rated_in_tasks_of_a_fixed_size(spark, jams, capsys, min_hot_rows):
+    with session_settings(spark, {skew.MIN_HOT_ROWS_SETTING: min_hot_rows}):
+        assert fewest_tasks(speeds.street_reliability(jams), "_rest", capsys) >= N_TASKS
