@@ -8,7 +8,9 @@ from tailback.functions.times import hour_of_day, iso_weekday, utc_date
 from tailback.functions.traffic import has_length, has_speed, is_slow
 from tailback.operators.groups import lookup, slim
 from tailback.operators.quantiles import interpolated, mean, nearest_rank, rank_distinct_rows
+from tailback.operators.skew import distinct_rows, per_group
 from tailback.schemas import COMMUNE, STREET
+from tailback.session import spill_to_table
 
 
 def weekly_profile(jams: DataFrame) -> DataFrame:
@@ -91,19 +93,25 @@ def daily_delay(jams: DataFrame) -> DataFrame:
     of the ``sightings``; ``standstills``, and those ``unmeasured`` for want of a speed or length, add no time.
     """
     is_moving = has_speed() & (F.col("speedkmh") > 0)
-    of_streets = street_reliability(jams).select(*STREET, "p85_speed")
+    of_streets = spill_to_table(street_reliability(jams).select(*STREET, "p85_speed"), "street-speeds")
     of_communes = (
         rank_distinct_rows(slim(jams.where(is_moving), *COMMUNE, "speedkmh"), COMMUNE, "speedkmh")
         .groupBy(*COMMUNE)
         .agg(interpolated("speedkmh", 85).alias("commune_speed"))
     )
-    readings = slim(jams, *STREET, "timestamp", "speedkmh", "length").distinct()
+    # One shuffle by street serves both to drop the repeats and to meet the street's good speed.
+    readings = per_group(
+        slim(jams, *STREET, "timestamp", "speedkmh", "length"),
+        STREET,
+        lambda rows: rows.distinct().join(of_streets.hint("shuffle_hash"), list(STREET), "left"),
+        if_hot=lambda rows: lookup(distinct_rows(rows, ["timestamp"]), of_streets, STREET, "left"),
+    )
     good_speed, length = F.coalesce("p85_speed", "commune_speed"), F.when(is_moving & has_length(), F.col("length"))
     good_time = F.sum(F.try_divide(3.6 * length, good_speed))
     delay = total(F.greatest(F.try_divide(3.6 * length, "speedkmh") - F.try_divide(3.6 * length, good_speed), F.lit(0)))
     standstills = F.count_if(F.col("speedkmh") == 0)
     return (
-        lookup(lookup(readings, of_streets, STREET, "left"), of_communes, COMMUNE, "left")
+        lookup(readings, spill_to_table(of_communes, "commune-speeds"), COMMUNE, "left")
         .groupBy(*COMMUNE, utc_date("timestamp").alias("utc_day"))
         .agg(
             F.count("*").alias("sightings"),

@@ -39,3 +39,7 @@ def test_tracks_are_chained_in_tasks_of_a_fixed_size(jams, capsys):
 def test_hot_and_ordinary_streets_are_rated_in_tasks_of_a_fixed_size(spark, jams, capsys, min_hot_rows):
     with session_settings(spark, {skew.MIN_HOT_ROWS_SETTING: min_hot_rows}):
         assert fewest_tasks(speeds.street_reliability(jams), "_rest", capsys) >= N_TASKS
+
+
+def test_delays_are_summed_in_tasks_of_a_fixed_size(jams, capsys):
+    assert fewest_tasks(speeds.daily_delay(jams), "length", capsys) >= N_TASKS
