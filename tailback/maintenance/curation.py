@@ -61,11 +61,14 @@ def curate(jams: DataFrame) -> DataFrame:
     fillable = ("commune", *_READINGS)
     names = (F.when(F.col(name).isNull() & present(f"likely_{name}"), name) for name in fillable)
     filled = {name: F.coalesce(name, f"likely_{name}") for name in fillable}
-    return (
-        lookup(observations, majorities, street, "left")
-        .withColumns({**filled, "filled_fields": F.concat_ws(",", *names)})
-        .select(*JAMS.columns, "filled_fields")
+    placed = per_group(
+        observations,
+        street,
+        lambda rows: rows.join(majorities.hint("shuffle_hash"), street, "left"),
+        if_hot=lambda rows: lookup(rows, majorities, street, "left"),
     )
+    completed = placed.withColumns({**filled, "filled_fields": F.concat_ws(",", *names)})
+    return completed.select(*JAMS.columns, "filled_fields")
 
 
 def _with_estimates(jams: DataFrame, small_groups: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailback.analytics import speeds, tracks
+from tailback.maintenance.curation import curate
 from tailback.operators import skew
 from tailback.session import session_settings
 
@@ -43,3 +44,7 @@ def test_hot_and_ordinary_streets_are_rated_in_tasks_of_a_fixed_size(spark, jams
 
 def test_delays_are_summed_in_tasks_of_a_fixed_size(jams, capsys):
     assert fewest_tasks(speeds.daily_delay(jams), "length", capsys) >= N_TASKS
+
+
+def test_communes_are_filled_in_tasks_of_a_fixed_size(jams, capsys):
+    assert fewest_tasks(curate(jams), "idjam", capsys) >= N_TASKS
