@@ -48,3 +48,7 @@ def test_delays_are_summed_in_tasks_of_a_fixed_size(jams, capsys):
 
 def test_communes_are_filled_in_tasks_of_a_fixed_size(jams, capsys):
     assert fewest_tasks(curate(jams), "idjam", capsys) >= N_TASKS
+
+
+def test_usual_speeds_are_found_in_tasks_of_a_fixed_size(jams, capsys):
+    assert fewest_tasks(speeds.usual_speeds(jams), "_rest", capsys) >= N_TASKS
