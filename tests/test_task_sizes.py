@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tailback.analytics import speeds, tracks
+from tailback.analytics import congestion, speeds, tracks
 from tailback.maintenance.curation import curate
 from tailback.operators import skew
 from tailback.session import session_settings
@@ -52,3 +52,7 @@ def test_communes_are_filled_in_tasks_of_a_fixed_size(jams, capsys):
 
 def test_usual_speeds_are_found_in_tasks_of_a_fixed_size(jams, capsys):
     assert fewest_tasks(speeds.usual_speeds(jams), "_rest", capsys) >= N_TASKS
+
+
+def test_lifecycles_are_condensed_in_tasks_of_a_fixed_size(jams, capsys):
+    assert fewest_tasks(congestion.lifecycles(jams), "_rest", capsys) >= N_TASKS
