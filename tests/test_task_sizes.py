@@ -56,3 +56,7 @@ def test_usual_speeds_are_found_in_tasks_of_a_fixed_size(jams, capsys):
 
 def test_lifecycles_are_condensed_in_tasks_of_a_fixed_size(jams, capsys):
     assert fewest_tasks(congestion.lifecycles(jams), "_rest", capsys) >= N_TASKS
+
+
+def test_weekly_profiles_are_ranked_in_tasks_of_a_fixed_size(jams, capsys):
+    assert fewest_tasks(speeds.weekly_profile(jams), "_rest", capsys) >= N_TASKS
