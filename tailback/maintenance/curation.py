@@ -61,6 +61,8 @@ def curate(jams: DataFrame) -> DataFrame:
     fillable = ("commune", *_READINGS)
     names = (F.when(F.col(name).isNull() & present(f"likely_{name}"), name) for name in fillable)
     filled = {name: F.coalesce(name, f"likely_{name}") for name in fillable}
+    # Joined straight from their aggregation, the majorities would impose its number of partitions on the rows.
+    majorities = spill_to_table(majorities, "majorities")
     placed = per_group(
         observations,
         street,
