@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import present
@@ -27,14 +27,26 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return lookup(identified(docs), unwanted.select(IDENTITY), IDENTITY, "left_anti").select("row.*")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_rows: int) -> DataFrame:
-    """``text`` and the label ``columns`` of at most ``max_rows`` distinct texts, chosen by the hash of their ids.
+def labelled_texts(docs: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``text`` and the label ``columns`` of every distinct text that has labels.
 
     Rows with a null label are left out, and where the labels of a text disagree the greatest counts.
     """
-    greatest = [F.max(F.col(name).cast("int")).alias(name) for name in columns]
+    return _texts_of(docs, labels.where(present(*columns)).groupBy("doc_id").agg(*_greatest(columns)), columns)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_rows: int) -> DataFrame:
+    """Like ``labelled_texts``, for at most ``max_rows`` texts, chosen by the hash of their ids."""
     known = labels.where(present(*columns)).join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = known.groupBy("doc_id").agg(*greatest).orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-    one_per_id = texts.groupBy("doc_id").agg(F.max("text").alias("text"), *greatest)
-    return one_per_id.groupBy("text").agg(*greatest)
+    chosen = known.groupBy("doc_id").agg(*_greatest(columns)).orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    return _texts_of(docs, F.broadcast(chosen), columns)
+
+
+def _texts_of(docs: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(labels, "doc_id")
+    one_per_id = texts.groupBy("doc_id").agg(F.max("text").alias("text"), *_greatest(columns))
+    return one_per_id.groupBy("text").agg(*_greatest(columns))
+
+
+def _greatest(columns: Sequence[str]) -> list[Column]:
+    return [F.max(F.col(name).cast("int")).alias(name) for name in columns]

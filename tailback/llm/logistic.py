@@ -1,12 +1,16 @@
-"""Logistic regression on a sparse matrix that fits in memory."""
+"""Logistic regression on a sparse matrix, whole in memory or in blocks of rows spread over a cluster."""
 
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+from pyspark import RDD, StorageLevel
 
-from tailback.llm.boosting import log_odds, sigmoid
+from tailback.llm.boosting import sigmoid
+
+_Measure = Callable[["SparseMatrix", np.ndarray], np.ndarray]
 
 _MAX_STEPS = 150
 _REMEMBERED_STEPS = 8
@@ -48,17 +52,29 @@ class LogisticModel:
     @classmethod
     def fit(cls, matrix: SparseMatrix, labels: np.ndarray, l2: float) -> "LogisticModel":
         """Minimise the log loss plus an L2 penalty, which draws the model towards the share of label 1."""
-        prior = log_odds(labels)
-        matrix = matrix.with_column(np.ones(len(labels)))
-        transposed = matrix.transposed()
+        return cls._fit(lambda measure: measure(matrix, labels), l2)
+
+    @classmethod
+    def fit_blocks(cls, blocks: RDD[tuple[SparseMatrix, np.ndarray]], l2: float) -> "LogisticModel":
+        """``fit`` to the rows of all blocks, each a matrix and its labels. A step collects one gradient per task."""
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return cls._fit(lambda measure: blocks.map(lambda block: measure(*block)).sum(), l2)
+        finally:
+            blocks.unpersist()
+
+    @classmethod
+    def _fit(cls, add_up: Callable[[_Measure], np.ndarray], l2: float) -> "LogisticModel":
+        sums = add_up(_column_sums)
+        n_rows, n_positive = sums[-2:]
+        prior = float(np.log((n_positive + 0.5) / (n_rows - n_positive + 0.5)))
         # Common and rare columns converge alike once they are brought to a similar scale.
-        scale = (transposed.times(np.ones(len(labels))) + 1) ** -0.25
+        scale = (sums[:-1] + 1) ** -0.25
 
         def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
             weights = point * scale
-            margins = matrix.times(weights) + prior
-            loss = np.sum(np.logaddexp(0, margins) - labels * margins) + 0.5 * l2 * np.sum(weights**2)
-            return loss, (transposed.times(sigmoid(margins) - labels) + l2 * weights) * scale
+            found = add_up(partial(_gradient_and_loss, weights=weights, prior=prior))
+            return found[-1] + 0.5 * l2 * np.sum(weights**2), (found[:-1] + l2 * weights) * scale
 
         weights = _minimize(loss_and_gradient, np.zeros(len(scale))) * scale
         return cls(weights[:-1], prior + weights[-1])
@@ -67,6 +83,18 @@ class LogisticModel:
         return sigmoid(matrix.times(self.weights) + self.bias)
 
 
+def _column_sums(matrix: SparseMatrix, labels: np.ndarray) -> np.ndarray:
+    """The sum of each column, then the number of rows, and that of those with label 1."""
+    return np.append(matrix.transposed().times(np.ones(len(labels))), [len(labels), labels.sum()])
+
+
+def _gradient_and_loss(matrix: SparseMatrix, labels: np.ndarray, weights: np.ndarray, prior: float) -> np.ndarray:
+    """The gradient by the ``weights``, of which the last is the bias, and then the log loss itself."""
+    margins = matrix.times(weights[:-1]) + weights[-1] + prior
+    errors, loss = sigmoid(margins) - labels, np.sum(np.logaddexp(0, margins) - labels * margins)
+    return np.append(matrix.transposed().times(errors), [errors.sum(), loss])
+
+
 def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
     """L-BFGS with backtracking, for a strictly convex objective."""
     history = deque(maxlen=_REMEMBERED_STEPS)

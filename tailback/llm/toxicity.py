@@ -4,19 +4,21 @@ Each model sees the cues in a text and the probabilities of the categories befor
 on out-of-fold probabilities, which are as unreliable as those that it will get on new texts.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import ColumnOrName, total
-from tailback.llm.arrays import distinct, distinct_per_row, list_column, mix, rows_of, values_of
-from tailback.llm.documents import labelled_sample
+from tailback.llm.arrays import distinct, distinct_per_row, list_column, mix
+from tailback.llm.documents import labelled_texts
 from tailback.llm.logistic import LogisticModel, SparseMatrix
 from tailback.llm.tasks import lot, staged, text_column
 from tailback.llm.words import Words, leading_bytes
@@ -25,11 +27,12 @@ _STEM_BYTES = (4, 6, 8)
 _PUNCTUATION_BYTES = 2
 # The G statistic that a cue needs; chance reaches it less than once in 1,000 cues.
 _MIN_EVIDENCE = 12.0
-# In a large sample common words reach that too. They tell next to nothing, and would fill the training matrix.
+# Among many texts common words reach that too. They tell next to nothing, and would fill the training matrix.
 _MIN_ODDS_RATIO = 2.0
 # Abusive texts mostly have several cues. Trained with some hidden, a model learns that one can be enough.
 _DROPOUT = 0.3
 _COPIES = 2
+_EMPTY_BLOCK = Row(block=0, cues=[], sizes=[], labels=[], folds=[])
 
 
 @dataclass(frozen=True)
@@ -46,37 +49,42 @@ class ClassifierChain:
         docs: DataFrame,
         labels: DataFrame,
         categories: Sequence[str],
-        max_rows: int = 20_000,
+        block_entries: int = 500_000,
         max_cues: int = 2_000,
         n_folds: int = 3,
         l2: float = 0.3,
     ) -> "ClassifierChain":
-        """Learn ``categories``, columns of 0 and 1 in ``labels``, in that order, from at most ``max_rows`` texts.
+        """Learn ``categories``, columns of 0 and 1 in ``labels``, in that order, from every labelled text.
 
-        Spark finds each model's ``max_cues`` most telling cues in its own training folds, and only their
-        occurrences are collected. Copies of a text count once, and rows with a null label not at all.
-        Without labelled rows, every probability is 0.5.
+        Spark finds each model's ``max_cues`` most telling cues in its own training folds. Their occurrences
+        stay on the executors in blocks of about ``block_entries`` texts and occurrences together, unless one
+        block holds them all. Copies of a text count once, and rows with a null label not at all. Without
+        labelled rows, every probability is 0.5.
         """
-        sample = labelled_sample(docs, labels, categories, max_rows)
-        sample = sample.select("text", F.array(*categories).alias("labels"), lot(n_folds, "text").alias("fold"))
-        sample = staged(sample, "labelled")
-        chosen = _telling_cues(sample, len(categories), n_folds, max_cues)
+        texts = labelled_texts(docs, labels, categories)
+        texts = texts.select("text", F.array(*categories).alias("labels"), lot(n_folds, "text").alias("fold"))
+        texts = staged(texts, "labelled")
+        chosen = _telling_cues(texts, len(categories), n_folds, max_cues)
         cues = pd.Index(distinct(chosen["cue"].to_numpy()))
-        matrix, answers, folds = _training_matrix(sample, cues, len(categories))
-
-        def fit_without(fold: int, category: int) -> LogisticModel:
-            own = chosen["cue"][(chosen["fold"] == fold) & (chosen["category"] == category)]
-            columns = np.append(cues.isin(own), np.ones(category, bool))
-            copies = _with_dropout(matrix.masked(folds != fold, columns), len(cues))
-            return LogisticModel.fit(copies, np.tile(answers[folds != fold, category], _COPIES), l2)
-
-        models = [fit_without(n_folds, 0)]
-        for category in range(1, len(categories)):
-            out_of_fold = np.zeros(len(folds))
-            for fold in range(n_folds):
-                out_of_fold[folds == fold] = fit_without(fold, category - 1).predict(matrix)[folds == fold]
-            matrix = matrix.with_column(out_of_fold)
-            models.append(fit_without(n_folds, category))
+        rows = staged(_training_rows(texts, cues), "training-rows")
+        n_blocks = max(math.ceil(rows.agg(total(F.size("cues") + 1)).first()[0] / block_entries), 1)
+        blocks = _in_blocks(rows, n_blocks)
+        if n_blocks == 1:
+            only_block = blocks.first() or _EMPTY_BLOCK
+        else:
+            spread_blocks = blocks.rdd.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+
+        def fit_without(fold: int, earlier: Sequence[Sequence[LogisticModel]]) -> LogisticModel:
+            own = cues.isin(chosen["cue"][(chosen["fold"] == fold) & (chosen["category"] == len(earlier))])
+            examples = partial(_examples, own_cues=own, left_out=fold, earlier=earlier)
+            if n_blocks == 1:
+                return LogisticModel.fit(*examples(only_block), l2)
+            return LogisticModel.fit_blocks(spread_blocks.map(examples), l2)
+
+        models, by_fold = [fit_without(n_folds, [])], []
+        for _ in categories[1:]:
+            by_fold.append([fit_without(fold, by_fold) for fold in range(n_folds)])
+            models.append(fit_without(n_folds, by_fold))
         return cls(tuple(categories), cues, tuple(models))
 
     def probabilities(self, text: ColumnOrName) -> Column:
@@ -110,21 +118,37 @@ def _cue_matrix(texts: pa.Array, cues: pd.Index) -> SparseMatrix:
     return SparseMatrix(*np.divmod(cells, max(len(cues), 1)), np.ones(len(cells)), (len(texts), len(cues)))
 
 
-def _with_dropout(matrix: SparseMatrix, n_cues: int) -> SparseMatrix:
+def _examples(
+    block: Row, own_cues: np.ndarray, left_out: int, earlier: Sequence[Sequence[LogisticModel]]
+) -> tuple[SparseMatrix, np.ndarray]:
+    """A block's matrix and answers for the category after the ``earlier`` ones, each of which has a model per fold."""
+    folds, columns, sizes = (np.array(block[name], np.int64) for name in ("folds", "cues", "sizes"))
+    rows = np.repeat(np.arange(len(folds)), sizes)
+    matrix = SparseMatrix(rows, columns, np.ones(len(columns)), (len(folds), len(own_cues)))
+    for models in earlier:
+        predicted = np.array([model.predict(matrix) for model in models])
+        matrix = matrix.with_column(predicted[folds, np.arange(len(folds))])
+    answers = np.array([labels[len(earlier)] for labels in block["labels"]], np.int64)
+    matrix = matrix.masked(folds != left_out, np.append(own_cues, np.ones(len(earlier), bool)))
+    return _with_dropout(matrix, len(own_cues), block["block"]), np.tile(answers[folds != left_out], _COPIES)
+
+
+def _with_dropout(matrix: SparseMatrix, n_cues: int, seed: int) -> SparseMatrix:
     """Copies of the rows, one below the other, each without some of its cues. Probabilities are never hidden."""
-    lots = np.random.default_rng(0).random((_COPIES, len(matrix.rows)))
+    lots = np.random.default_rng(seed).random((_COPIES, len(matrix.rows)))
     copies, entries = np.nonzero((lots >= _DROPOUT) | (matrix.columns >= n_cues))
     n_rows, n_columns = matrix.shape
     rows = matrix.rows[entries] + copies * n_rows
     return SparseMatrix(rows, matrix.columns[entries], matrix.values[entries], (_COPIES * n_rows, n_columns))
 
 
-def _telling_cues(sample: DataFrame, n_categories: int, n_folds: int, max_cues: int) -> pd.DataFrame:
+def _telling_cues(labelled: DataFrame, n_categories: int, n_folds: int, max_cues: int) -> pd.DataFrame:
     """Each ``cue`` chosen for a ``category`` when a ``fold`` is left out. Fold ``n_folds`` has no rows."""
     counts = [F.count("*").alias("n"), *(F.sum(F.col("labels")[c]).alias(f"n{c}") for c in range(n_categories))]
-    sizes = sample.groupBy("fold").agg(*counts).collect()
+    sizes = labelled.groupBy("fold").agg(*counts).collect()
     cue_lists = text_column(lambda texts: list_column(*distinct_per_row(*_cues(texts))), "array<long>", "text")
-    per_fold = sample.select("fold", "labels", F.explode(cue_lists).alias("cue")).groupBy("cue", "fold").agg(*counts)
+    ones = [F.lit(1).alias("n"), *(F.col("labels")[c].alias(f"n{c}") for c in range(n_categories))]
+    occurrences = labelled.select("fold", *ones, F.explode(cue_lists).alias("cue"))
 
     def table(fold: int, category: int) -> Column:
         names = {"n": "texts", f"n{category}": "positives"}
@@ -137,7 +161,7 @@ def _telling_cues(sample: DataFrame, n_categories: int, n_folds: int, max_cues:
 
     models = list(product(range(n_folds + 1), range(n_categories)))
     tables = F.array(*(table(fold, category) for fold, category in models))
-    scored = per_fold.groupBy("cue").agg(tables.alias("tables")).select("cue", F.inline("tables"))
+    scored = occurrences.groupBy("cue").agg(tables.alias("tables")).select("cue", F.inline("tables"))
     scored = scored.select("fold", "category", "cue", _evidence().alias("evidence"))
     telling = staged(scored.where(F.col("evidence") >= _MIN_EVIDENCE), "cues")
     best = []
@@ -161,17 +185,29 @@ def _evidence() -> Column:
     return F.when(is_commoner, 2 * (apart - log_likelihood(positives, texts)))
 
 
-def _training_matrix(
-    sample: DataFrame, cues: pd.Index, n_categories: int
-) -> tuple[SparseMatrix, np.ndarray, np.ndarray]:
-    """The sample's cues, labels and folds, in an order that does not depend on its partitions."""
+def _training_rows(labelled: DataFrame, cues: pd.Index) -> DataFrame:
+    """Each text's cues, labels and fold, and its ``place`` in an order that does not depend on the partitions."""
 
     def cue_numbers(texts: pa.Array) -> pa.Array:
         matrix = _cue_matrix(texts, cues)
         return list_column(matrix.columns.astype(np.int32), np.searchsorted(matrix.rows, np.arange(len(texts) + 1)))
 
     numbers = text_column(cue_numbers, "array<int>", "text").alias("cues")
-    table = sample.select(numbers, "labels", "fold", F.xxhash64("text").alias("place")).toArrow().sort_by("place")
-    columns, bounds = values_of(table["cues"])
-    matrix = SparseMatrix(rows_of(bounds), columns.astype(np.int64), np.ones(len(columns)), (len(table), len(cues)))
-    return matrix, values_of(table["labels"])[0].reshape(-1, n_categories), table["fold"].to_numpy()
+    return labelled.select(F.xxhash64("text").alias("place"), numbers, "labels", "fold")
+
+
+def _in_blocks(rows: DataFrame, n_blocks: int) -> DataFrame:
+    """A row per ``block`` of texts: all their ``cues``, how many each has in ``sizes``, ``labels`` and ``folds``."""
+    return (
+        rows.select(lot(n_blocks, "place").cast("int").alias("block"), F.struct("*").alias("text"))
+        .repartitionById(n_blocks, "block")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list("text")).alias("texts"))
+        .select(
+            "block",
+            F.flatten("texts.cues").alias("cues"),
+            F.transform("texts.cues", lambda own: F.size(own)).alias("sizes"),
+            F.col("texts.labels").alias("labels"),
+            F.col("texts.fold").alias("folds"),
+        )
+    )

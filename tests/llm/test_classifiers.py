@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tailback.llm import queries, toxicity
 from tailback.llm.boosting import Boosting
 from tailback.llm.documents import labelled_sample
-from tailback.llm.logistic import LogisticModel
+from tailback.llm.logistic import LogisticModel, SparseMatrix
 from tailback.llm.quality import QualityClassifier, text_statistics
 from tailback.llm.toxicity import ClassifierChain
 from tests.awkward_data import frame
@@ -108,3 +109,43 @@ def test_a_later_category_learns_from_out_of_fold_probabilities_of_an_earlier_on
     rude, polite = (row[1] for row in sorted(unseen.select("doc_id", chain.probabilities("text")).collect()))
     assert rude.insult > 0.95 and 0.1 < rude.threat < 0.3
     assert polite.insult < 0.05 and polite.threat < 0.02
+
+
+def test_the_pipeline_learns_toxicity_from_every_labelled_text(spark, tmp_path):
+    # Each made-up insult is in just two texts, the least that makes it a cue.
+    number = F.col("doc_id")
+    insult = F.when(number < 400, F.md5((number % 200).cast("string")))
+    docs = spark.range(40_000).toDF("doc_id").withColumn("text", F.concat_ws(" ", insult, F.sha1(F.hex(number))))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), (number < 400).cast("int").alias("toxic"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert tuple(kept.agg(F.min("doc_id"), F.count("*")).first()) == (400, 39_600)
+
+
+def test_a_chain_too_large_for_one_block_learns_from_all_blocks(spark, monkeypatch):
+    docs = documents(spark, [(number, f"{number} {'numbskull' if number < 60 else ''}") for number in range(300)])
+    labels = docs.select("doc_id", *((F.col("doc_id") < 60).cast("int").alias(name) for name in ("rude", "toxic")))
+    sizes = []
+
+    def counted(blocks, l2):
+        examples = blocks.collect()
+        sizes.append([len(answers) // toxicity._COPIES for _, answers in examples])
+        return LogisticModel.fit(*examples[0], l2)
+
+    monkeypatch.setattr(LogisticModel, "fit_blocks", counted)
+    ClassifierChain.fit(docs, labels, ["rude", "toxic"], block_entries=200, n_folds=2)
+    assert sum(sizes[0]) == sum(sizes[1] + sizes[2]) == sum(sizes[3]) == 300 and max(sizes[0]) < 200
+
+
+def test_a_model_of_blocks_is_that_of_the_whole_matrix(spark):
+    def sparse(dense):
+        return SparseMatrix(*np.nonzero(dense), dense[dense != 0], dense.shape)
+
+    random = np.random.default_rng(0)
+    rows = random.random((600, 5)) * (random.random((600, 5)) < 0.4)
+    labels = (rows @ [3, -2, 1, 0, 0] + random.normal(size=600) > 1).astype(int)
+    blocks = [(sparse(rows[part]), labels[part]) for part in np.array_split(np.argsort(labels), 3)]
+    spread = LogisticModel.fit_blocks(spark.sparkContext.parallelize(blocks, 4), 0.3)
+    whole = LogisticModel.fit(sparse(rows), labels, 0.3)
+    assert [*spread.weights, spread.bias] == pytest.approx([*whole.weights, whole.bias])
