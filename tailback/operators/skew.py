@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailback.functions.columns import total
 from tailback.operators.groups import lookup
 from tailback.session import spill_to_table
 
@@ -19,6 +20,9 @@ _MIN_HOT_ROWS = 25_000
 # Every step of a chain holds its task's rows in memory, together up to a kilobyte for each.
 ROWS_PER_TASK_SETTING = "spark.tailback.rowsPerTask"
 _ROWS_PER_TASK = 400_000
+# How much of a lookup table one task holds, and what a row of it takes beside its keys.
+_LOOKUP_BYTES = 32 << 20
+_LOOKUP_ROW_BYTES = 64
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], transform: Transform, if_hot: Transform | None = None) -> DataFrame:
@@ -45,6 +49,19 @@ def distinct_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return per_group(rows, keys, lambda part: part.distinct())
 
 
+def hash_join(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of a batch or stream to a stored ``table`` with text ``keys``. Null keys match nothing.
+
+    ``rows`` are never sorted or held, so neither a long backlog nor a hot key takes memory. A task holds
+    only a share of fixed size of the ``table``, which is scanned once to measure it, and broadcast if small.
+    """
+    size = table.agg(total(F.octet_length(F.concat_ws("", *keys)) + _LOOKUP_ROW_BYTES)).first()[0]
+    if size <= _LOOKUP_BYTES:
+        return rows.join(F.broadcast(table), list(keys))
+    n_tasks = max(math.ceil(size / _LOOKUP_BYTES), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(n_tasks, *keys).join(table.repartition(n_tasks, *keys).hint("shuffle_hash"), list(keys))
+
+
 def by_group_size(rows: DataFrame, keys: Sequence[str], limit: int, small: Transform, large: Transform) -> DataFrame:
     """Give ``small`` the groups of at most ``limit`` rows, which it may gather into arrays, and ``large`` the rest."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))

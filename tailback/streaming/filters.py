@@ -7,7 +7,8 @@ from tailback.analytics.speeds import usual_speeds
 from tailback.functions.columns import present
 from tailback.functions.traffic import has_speed
 from tailback.messages import decode, decode_observations
-from tailback.operators.groups import lookup, stack
+from tailback.operators.groups import stack
+from tailback.operators.skew import hash_join
 from tailback.schemas import (
     ALERTS,
     DELIVERY,
@@ -96,7 +97,7 @@ class SlowerThanUsual(StreamingJob):
     def start(self, messages: DataFrame) -> None:
         if not self._usual.commits():
             self._usual.append(usual_speeds(self.archive), "archive")
-        jams = lookup(decode(messages, JAMS).where(has_speed() & present(*STREET)), self._usual.read(), STREET)
+        jams = hash_join(decode(messages, JAMS).where(has_speed() & present(*STREET)), self._usual.read(), STREET)
         flagged = jams.where(F.col("speedkmh") < F.col("usual_speed") * self.ratio)
         self.workspace.append(flagged.to(self.SCHEMA), self.name)
 

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tailback.analytics import congestion, speeds, tracks
 from tailback.maintenance.curation import curate
 from tailback.operators import skew
+from tailback.plans import live
 from tailback.session import session_settings
+from tailback.streaming.workspace import Workspace
+from tests.compare import assert_matches_sql
 
 N_ROWS, N_TASKS = 6_000, 30
 
@@ -60,3 +63,19 @@ def test_lifecycles_are_condensed_in_tasks_of_a_fixed_size(jams, capsys):
 
 def test_weekly_profiles_are_ranked_in_tasks_of_a_fixed_size(jams, capsys):
     assert fewest_tasks(speeds.weekly_profile(jams), "_rest", capsys) >= N_TASKS
+
+
+def test_messages_are_not_sorted_to_meet_many_usual_speeds(spark, data_dir, capsys, monkeypatch):
+    append = Workspace.append
+
+    def explained(workspace, stream, name):
+        stream.explain()
+        append(workspace, stream, name)
+
+    monkeypatch.setattr(Workspace, "append", explained)
+    monkeypatch.setattr(skew, "_LOOKUP_BYTES", 2_000)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = live.stream_speed_vs_usual(spark, data_dir)
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert_matches_sql(result, live.STREAM_SPEED_VS_USUAL_SQL, data_dir)
