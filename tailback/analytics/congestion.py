@@ -37,13 +37,17 @@ _COMMUNE_HOUR = (*COMMUNE, "hour_start")
 def lifecycles(jams: DataFrame) -> DataFrame:
     """One row per jam: when it began and ended, how slow and long it got, and where it was last."""
     timed = jams.where(present("idjam", "timestamp"))
-    return per_group(slim(timed, "idjam", "timestamp", "speedkmh", "length", "streetname"), ["idjam"], _lifecycles)
+    return per_group(
+        slim(timed, "idjam", "timestamp", "speedkmh", "length", "streetname"),
+        ["idjam"],
+        lambda rows: _lifecycles(_sightings(rows)),
+        if_hot=lambda rows: _lifecycles(per_group(rows, ["idjam", "timestamp"], _sightings)),
+    )
 
 
-def _lifecycles(jams: DataFrame) -> DataFrame:
+def _sightings(jams: DataFrame) -> DataFrame:
     speed = F.when(has_speed(), F.col("speedkmh"))
-    newest_street = F.when(present("streetname"), F.struct(-F.unix_micros("timestamp"), "streetname"))
-    sightings = (
+    return (
         jams.distinct()
         .groupBy("idjam", "timestamp")
         .agg(
@@ -55,6 +59,10 @@ def _lifecycles(jams: DataFrame) -> DataFrame:
             F.min("streetname").alias("streetname"),
         )
     )
+
+
+def _lifecycles(sightings: DataFrame) -> DataFrame:
+    newest_street = F.when(present("streetname"), F.struct(-F.unix_micros("timestamp"), "streetname"))
     return sightings.groupBy("idjam").agg(
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),

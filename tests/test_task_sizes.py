@@ -26,6 +26,15 @@ def jams(spark):
         yield spark.range(N_ROWS).select(*names, *readings, F.timestamp_seconds(number * 100).alias("timestamp"))
 
 
+@pytest.fixture
+def hot_jams(spark, jams):
+    """All rows are of one jam, on one street, within one hour."""
+    name = F.substring(F.concat(F.lit("a"), "idjam"), 1, 1)
+    same = dict.fromkeys(["idjam", "country", "commune", "streetname"], name)
+    with session_settings(spark, {skew.MIN_HOT_ROWS_SETTING: "100"}):
+        yield jams.withColumns({**same, "timestamp": F.timestamp_millis(F.unix_seconds("timestamp"))})
+
+
 def fewest_tasks(result, column, capsys):
     """The least number of partitions among the shuffles that carry the column."""
     result.explain("formatted")
@@ -79,3 +88,9 @@ def test_messages_are_not_sorted_to_meet_many_usual_speeds(spark, data_dir, caps
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
     assert_matches_sql(result, live.STREAM_SPEED_VS_USUAL_SQL, data_dir)
+
+
+def test_a_hot_jam_is_condensed_in_tasks_of_a_fixed_size(hot_jams, capsys):
+    result = congestion.lifecycles(hot_jams)
+    assert fewest_tasks(result, "timestamp", capsys) >= N_TASKS
+    assert [row.sightings for row in result.collect()] == [N_ROWS]
