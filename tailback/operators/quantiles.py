@@ -7,17 +7,17 @@ Spark's ``percentile`` holds all distinct values of a group in the memory of one
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.columns import floor_div
 from tailback.operators.scans import with_running_sum
-from tailback.operators.skew import distinct_rows, per_group
+from tailback.operators.skew import count_tasks, distinct_rows, per_group
 
 # Bands about 3% wide: fine enough to spread a group, and fewer than 50,000 over all doubles.
 _BANDS_PER_E_FOLD = 32
+_BANDS_PER_TASK = 8
 
 
 def rank_values(
@@ -34,9 +34,8 @@ def rank_values(
     computed along the way, so that the caller needs no second pass for them. Each group is ranked
     in narrow bands of values, unless the caller vouches for ``small_groups``.
     """
-    counted = rows.groupBy(*keys, value, *split_by).agg(F.count("*").alias("copies"), *aggregates)
-    band = None if small_groups else F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
-    return with_running_sum(counted, keys, [value], band, F.when(F.col(value).isNotNull(), F.col("copies")))
+    counted = _count_values(rows, [*keys, value, *split_by], aggregates)
+    return _rank_counted(counted, keys, value, None if small_groups else _band(value))
 
 
 def rank_distinct_rows(
@@ -44,11 +43,20 @@ def rank_distinct_rows(
 ) -> DataFrame:
     """``rank_values`` with exact repeats of a row counting once. All but hot groups take one shuffle."""
 
-    def rank(part: DataFrame, small_groups: bool = False) -> DataFrame:
-        distinct = part.distinct() if small_groups else distinct_rows(part, [*keys, value])
-        return rank_values(distinct, keys, value, *aggregates, split_by=split_by, small_groups=small_groups)
+    def count(distinct: DataFrame) -> DataFrame:
+        return _count_values(distinct, [*keys, value, *split_by], aggregates)
 
-    return per_group(rows, keys, partial(rank, small_groups=True), if_hot=rank)
+    def rank_hot(part: DataFrame) -> DataFrame:
+        counted = per_group(
+            part,
+            [*keys, value],
+            lambda rare: count(rare.distinct()),
+            if_hot=lambda common: count(distinct_rows(common, common.columns)),
+        )
+        n_tasks = count_tasks(part.sparkSession, part.count())
+        return _rank_counted(counted, keys, value, _band(value, n_tasks), n_tasks)
+
+    return per_group(rows, keys, lambda part: _rank_counted(count(part.distinct()), keys, value, None), if_hot=rank_hot)
 
 
 def nearest_rank(value: str, percent: int) -> Column:
@@ -70,3 +78,19 @@ def interpolated(value: str, percent: int) -> Column:
 def mean(value: str) -> Column:
     """The mean of the original values."""
     return F.sum(F.col(value).cast("double") * F.col("copies")) / F.max("group_sum")
+
+
+def _count_values(rows: DataFrame, columns: Sequence[str], aggregates: Sequence[Column]) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"), *aggregates)
+
+
+def _band(value: str, n_tasks: int = 1) -> Column:
+    """Bands get narrower where there would otherwise be too few for every task to have several."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * max(_BANDS_PER_E_FOLD, _BANDS_PER_TASK * n_tasks))
+
+
+def _rank_counted(
+    counted: DataFrame, keys: Sequence[str], value: str, band: Column | None, min_tasks: int = 1
+) -> DataFrame:
+    copies = F.when(F.col(value).isNotNull(), F.col("copies"))
+    return with_running_sum(counted, keys, [value], band, copies, min_tasks)

@@ -33,13 +33,21 @@ def with_previous(
         .withColumn("_value", F.lag("_value").over(_across_buckets(keys)))
         .where(F.col("_value").isNotNull())
     )
-    return _scan(rows, seeds, {name: F.lag("_value").over(_within_bucket(keys, order))})
+    return _scan(_seeded(rows, seeds), {name: F.lag("_value").over(_within_bucket(keys, order))})
 
 
 def with_running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | None, value: ColumnOrName
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: Column | None,
+    value: ColumnOrName,
+    min_tasks: int = 1,
 ) -> DataFrame:
-    """Add ``running_sum``, the sum of ``value`` up to and including the row, and ``group_sum``."""
+    """Add ``running_sum``, the sum of ``value`` up to and including the row, and ``group_sum``.
+
+    The buckets are dealt to at least ``min_tasks`` tasks.
+    """
     if bucket is None:
         group = Window.partitionBy(*keys).orderBy(*order)
         sums = {"running_sum": F.sum(value).over(_so_far(group)), "group_sum": F.sum(value).over(_whole(group))}
@@ -54,7 +62,10 @@ def with_running_sum(
     )
     so_far = _so_far(_within_bucket(keys, order))
     sums = {"running_sum": F.sum("_value").over(so_far), "group_sum": F.max("_all").over(so_far)}
-    return _scan(rows, seeds, sums).drop("_all")
+    seeded = _seeded(rows, seeds)
+    if min_tasks > 1:
+        seeded = seeded.repartition(max(min_tasks, rows.sparkSession.sparkContext.defaultParallelism), "_bucket", *keys)
+    return _scan(seeded, sums).drop("_all")
 
 
 def with_nearest_known(
@@ -101,8 +112,11 @@ def _within_bucket(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy("_bucket", *keys).orderBy(F.desc("_seed"), *order)
 
 
-def _scan(rows: DataFrame, seeds: DataFrame, outputs: dict[str, Column]) -> DataFrame:
-    seeded = rows.withColumn("_seed", F.lit(False)).unionByName(
+def _seeded(rows: DataFrame, seeds: DataFrame) -> DataFrame:
+    return rows.withColumn("_seed", F.lit(False)).unionByName(
         seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True
     )
+
+
+def _scan(seeded: DataFrame, outputs: dict[str, Column]) -> DataFrame:
     return seeded.withColumns(outputs).where(~F.col("_seed")).drop("_seed", "_bucket", "_value")

@@ -80,9 +80,14 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
 
 
+def count_tasks(spark: SparkSession, size: int) -> int:
+    """How many tasks it takes to hold ``size`` rows."""
+    return math.ceil(size / _rows_per_task(spark))
+
+
 def _partitioned(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     """Partition at most ``size`` rows by the keys. Those that one task could take are left to adaptive execution."""
-    n_tasks = math.ceil(size / _rows_per_task(rows.sparkSession))
+    n_tasks = count_tasks(rows.sparkSession, size)
     if n_tasks <= 1:
         return rows.repartition(*keys)
     return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)

@@ -94,3 +94,10 @@ def test_a_hot_jam_is_condensed_in_tasks_of_a_fixed_size(hot_jams, capsys):
     result = congestion.lifecycles(hot_jams)
     assert fewest_tasks(result, "timestamp", capsys) >= N_TASKS
     assert [row.sightings for row in result.collect()] == [N_ROWS]
+
+
+def test_a_hot_hour_is_ranked_in_tasks_of_a_fixed_size(hot_jams, capsys):
+    result = speeds.weekly_profile(hot_jams)
+    assert fewest_tasks(result, "_seed", capsys) >= N_TASKS
+    median = hot_jams.agg(F.median("speedkmh")).first()[0]
+    assert result.select("sightings", "median_speed").collect() == [(N_ROWS, median)]
