@@ -1,16 +1,23 @@
 """Selecting and identifying documents, whatever other columns they have."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.functions.columns import present
+from tailback.functions.columns import fingerprint, present
+from tailback.llm.tasks import lot
 from tailback.operators.groups import lookup
 
 # With the text's hash, results find their way back to the right row even where ids are null or repeated.
 IDENTITY = ["doc_id", "text_hash"]
 
+# A Bloom filter with rows of 64 bits. Until its rows run out, it lets some 3% of other ids through.
+_IDS_PER_FILTER_ROW = 8
+_BITS_PER_ID = 4
+_MAX_FILTER_ROWS = 500_000
+
 
 def identified(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash`` and ``text``, and the whole original ``row`` as a struct."""
@@ -31,8 +38,15 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, columns: Sequence[str]) -
     """``text`` and the label ``columns`` of every distinct text that has labels.
 
     Rows with a null label are left out, and where the labels of a text disagree the greatest counts.
+    Labelled texts are shuffled once, and most others not at all.
     """
-    return _texts_of(docs, labels.where(present(*columns)).groupBy("doc_id").agg(*_greatest(columns)), columns)
+    known = labels.where(present(*columns)).select("doc_id", *columns)
+    texts = _maybe_labelled(docs, known).groupBy("doc_id").agg(F.max(F.coalesce("text", F.lit(""))).alias("text"))
+    # Copies meet by fingerprint, so both joins read the same shuffle of the texts. The first is an outer join,
+    # or Spark would copy any filter on the labels' ids to its side alone, and shuffle that side separately.
+    marked = texts.select("doc_id", fingerprint("text").alias("_fingerprint")).join(known, "doc_id", "left")
+    one_per_text = marked.groupBy("_fingerprint").agg(F.min("doc_id").alias("doc_id"), *_greatest(columns))
+    return texts.join(one_per_text.where(present(*columns)), "doc_id").select("text", *columns)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str], max_rows: int) -> DataFrame:
@@ -42,6 +56,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, columns: Sequence[str],
     return _texts_of(docs, F.broadcast(chosen), columns)
 
 
+def _maybe_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of every labelled document and of some others, found without moving any text.
+
+    The labels may be too many to broadcast, so a Bloom filter of their ids, whose size is bounded, goes instead.
+    """
+    n_rows = min(labels.count() // _IDS_PER_FILTER_ROW + 1, _MAX_FILTER_ROWS)
+    # Equal ids hash alike only if they have the same type.
+    doc_id = F.col("doc_id").cast(docs.select("doc_id").union(labels.select("doc_id")).schema[0].dataType)
+    places = [lot(64, doc_id, F.lit(seed)).cast("int") for seed in range(_BITS_PER_ID)]
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.lit(1).cast("long"), p) for p in places))
+    row = lot(n_rows, doc_id)
+    bloom_filter = labels.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("bits"))
+    passes = (row == F.col("row")) & (bits.bitwiseAND(F.col("bits")) == bits)
+    return docs.select("doc_id", "text").where(present("doc_id")).join(F.broadcast(bloom_filter), passes, "left_semi")
+
+
 def _texts_of(docs: DataFrame, labels: DataFrame, columns: Sequence[str]) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(labels, "doc_id")
     one_per_id = texts.groupBy("doc_id").agg(F.max("text").alias("text"), *_greatest(columns))
