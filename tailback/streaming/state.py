Keep each sighting of stream_count_updates in one state store

Symptom: stream_count_updates took 603 CPU seconds a GB to count alerts over 0.04 GB of messages.
Evidence: Its two de-duplication stages took 54% of the JVM time. The first, there only to spread a flood of copies, stored and expired every sighting in RocksDB to remove under 1% of the rows.
Fix: Each batch drops its own copies on the way into the inbox, with a map-side step and no state, so one de-duplication store is enough. Older workspaces of jam-counts and alert-counts cannot be resumed and are refused; their inbox now has a folder per batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1164 -> 913 s, shuffle 0.47 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2136 -> 1675 s, shuffle 2.19 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.59 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1171 -> 893 s, shuffle 0.47 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -67,11 +67,10 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def drop_copies(stream: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), lanes: int = 256) -> DataFrame:
+def drop_copies(rows: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The distinct ``keys``, each with the ``keep`` columns of one copy, in a form that an aggregate may follow.
 
-    Streaming de-duplication has no map-side step, so a flood of copies of one message would all
-    go to one task. They are first thinned out in ``lanes`` chosen by offset.
+    On a stream this has no map-side step, so a flood of copies of one message would all go to one
+    task. On a batch it has, so apply it to each batch first, as the ``thin`` of ``Workspace.gathered``.
     """
-    in_lanes = stream.select(*keys, *keep, F.pmod(F.xxhash64("offset_no"), F.lit(lanes)).alias("_lane"))
-    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+    return rows.select(*keys, *keep).dropDuplicates(list(keys))

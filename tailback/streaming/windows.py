@@ -29,7 +29,7 @@ from tailback.schemas import (
 from tailback.session import session_settings
 from tailback.sinks.tables import KeyedTable
 from tailback.streaming.state import PROMPT_WATERMARK, drop_copies, first_arrivals, with_clock, with_window_clock
-from tailback.streaming.workspace import StreamingJob, Workspace
+from tailback.streaming.workspace import BatchFilter, StreamingJob, Workspace
 
 # Merges sessions before the shuffle; otherwise every row of a hot key would go to one task.
 _MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -43,8 +43,8 @@ class WindowedJob(StreamingJob):
         workspace.pin(self.name, window=window)
         self.window, self.lateness = window, lateness
 
-    def _clocked(self, observations: DataFrame, held_by: str | None = None) -> DataFrame:
-        return with_window_clock(self.workspace.gathered(observations, self.name), self.window, self.lateness, held_by)
+    def _clocked(self, rows: DataFrame, held_by: str | None = None, thin: BatchFilter | None = None) -> DataFrame:
+        return with_window_clock(self.workspace.gathered(rows, self.name, thin), self.window, self.lateness, held_by)
 
 
 class RunningAreaCounts(WindowedJob):
@@ -59,8 +59,9 @@ class RunningAreaCounts(WindowedJob):
 
     def start(self, messages: DataFrame) -> None:
         group = ["clock", "window_start", *self.kind.area_keys]
-        columns = [*self.kind.count_keys, "timestamp", "arrived_at", "offset_no"]
-        observations = self._clocked(kept(decode(messages, self.kind), self.kind).select(columns))
+        sighting = [*self.kind.count_keys, "timestamp"]
+        decoded = kept(decode(messages, self.kind), self.kind).select(*sighting, "arrived_at")
+        observations = self._clocked(decoded, thin=partial(drop_copies, keys=sighting, keep=["arrived_at"]))
         counts = (
             drop_copies(observations, [*group, self.kind.id_column, "timestamp"], keep=["arrived_at"])
             .groupBy(*group)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from tailback.filesystem import Location
 from tailback.functions.times import interval_text
 from tailback.session import TIME_STATISTICS, scratch_path, session_settings
+from tailback.sinks.tables import AppendTable
 from tailback.sources.tables import stream_parquet
 
 # State partitions are never coalesced and each opens a store, so a caller may want fewer than for batch jobs.
@@ -24,6 +25,7 @@ _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
 BatchHandler = Callable[[DataFrame, str], object]
+BatchFilter = Callable[[DataFrame], DataFrame]
 # A job's input: one stream, or for the application also one per topic.
 Source = DataFrame | Mapping[str, DataFrame]
 
@@ -93,15 +95,24 @@ class Workspace:
         if self.interval is not None:
             start()
 
-    def gathered(self, stream: DataFrame, name: str) -> DataFrame:
+    def gathered(self, stream: DataFrame, name: str, thin: BatchFilter | None = None) -> DataFrame:
         """The stream by way of an inbox, from which the backlog comes as one batch.
 
         A rate limit cuts a backlog into batches without regard to event time. A watermark that moved
         between those would take most of the backlog for late.
+
+        ``thin`` removes rows from each batch on its way in. It sees a plain DataFrame, so it needs no state store.
         """
         inbox = f"{name}_inbox"
-        self.catch_up(lambda: self.append(stream, inbox))
-        return stream_parquet(self.spark, self.path(inbox), stream.schema)
+        if thin is None:
+            self.catch_up(lambda: self.append(stream, inbox))
+            return stream_parquet(self.spark, self.path(inbox), stream.schema)
+        table = AppendTable(self.spark, self.path(inbox), stream.schema.toNullable())
+        # Where the file sink has left its log, Spark reads no other files, so new batches would go unseen.
+        if (table.folder / "_spark_metadata").exists():
+            raise ValueError(f"{self.path(inbox)} was started with whole batches; use a new workspace to thin them")
+        self.catch_up(lambda: self.each_batch(stream, inbox, lambda batch, tag: table.append(thin(batch), tag)))
+        return table.stream()
 
     def process_available(self) -> None:
         """Wait until the running queries, in the order they were started, have processed all input so far."""

@@ -105,8 +105,13 @@ class JamCounts(TrafficApplication):
         return self.jobs["jams"].statistics.read()
 
 
+AREA_COUNTS_SQL = f"""
+SELECT max(delivery_day) AS delivery_day, typealert, country, max(count) AS count, window_start, window_end
+FROM ({live.STREAM_COUNT_UPDATES_SQL}) GROUP BY ALL"""
+
 JOBS = {
     "counts": (lambda space, _: JamCounts(space), application.JAMS_JOB_SQL),
+    "areas": (lambda space, _: RunningAreaCounts(space, ALERTS), AREA_COUNTS_SQL),
     "closed": (lambda space, _: ClosedWindows(space), live.STREAM_CLOSED_WINDOWS_SQL),
     "cleared": (lambda space, _: ClearedAlerts(space), live.STREAM_CLEARED_ALERTS_SQL),
     "sliding": (lambda space, _: SlidingSpeeds(space), live.STREAM_SLIDING_SPEED_SQL),
@@ -135,7 +140,7 @@ def test_restarts_between_batches_change_nothing(spark, rig, punctual_dir, name)
     assert_matches_sql(job.read(), sql, punctual_dir)
 
 
-@pytest.mark.parametrize("name", ["counts", "sliding", "episodes", "states", "on_time", "new", "history"])
+@pytest.mark.parametrize("name", ["counts", "areas", "sliding", "episodes", "states", "on_time", "new", "history"])
 def test_a_crash_after_each_write_loses_and_doubles_nothing(spark, rig, punctual_dir, name, monkeypatch):
     make_job, sql = JOBS[name]
     first, second = in_pieces(spark, punctual_dir, 2)
@@ -299,6 +304,48 @@ def test_a_delivery_of_repeats_updates_no_count(rig):
     assert_same_rows(job.table.read().select("count"), [(2,)])
 
 
+def test_a_flood_of_copies_reaches_the_state_as_one_row_in_one_store(rig):
+    rig.send(jams(*[("a", 1, 5)] * 500, ("b", 2, 5)))
+    job = RunningAreaCounts(rig.workspace, JAMS)
+    with rig.workspace.running():
+        job.start(rig.topics.stream(*TOPICS))
+        (counting,) = rig.workspace.queries
+    (batch,) = counting.recentProgress
+    stores = {store.operatorName: store.numRowsUpdated for store in batch.stateOperators}
+    assert (batch.numInputRows, len(batch.stateOperators), stores["dedupe"]) == (2, 2, 2)
+    assert rows_of(job.updates().select("count")) == [(2,)]
+
+
+def test_running_counts_take_nulls_as_equal_and_ignore_broken_and_late_messages(rig):
+    def delivery(day, *seen):
+        rows = [{"idalert": name, "typealert": kind, "timestamp": time} for name, kind, time in seen]
+        return [message(ALERTS, 10 * day + number, at(day * 24 * 60), **row) for number, row in enumerate(rows)]
+
+    nameless, typed, untimed = (None, None, at(1)), ("a", "", at(1)), ("a", "", None)
+    # These corrupted values are made up for the test.
+    broken = [row | {"value": value} for row, value in zip(delivery(1, *[typed] * 3), [None, b"", b'{"idAlert":'])]
+    job = rig.run(
+        lambda workspace: RunningAreaCounts(workspace, ALERTS),
+        delivery(0, nameless, nameless, ("", None, at(1)), typed, untimed),
+        broken,
+        delivery(2, nameless, (None, None, at(2)), typed, ("a", "JAM", at(15))),
+        delivery(3, ("late", None, at(4)), ("a", "jam", at(5))),
+    )
+    expected = [(0, None, 2, 0), (0, "", 1, 0), (2, None, 3, 0), (2, "JAM", 1, 15), (3, "jam", 1, 5)]
+    assert_same_rows(
+        job.updates().drop("window_end"),
+        [(at(day * 24 * 60).date(), kind, None, count, at(minute)) for day, kind, count, minute in expected],
+    )
+
+
+def test_running_counts_refuse_an_inbox_in_which_they_would_miss_new_batches(rig):
+    rig.send(jams(("a", 1, 5)))
+    job = RunningAreaCounts(rig.workspace, JAMS)
+    rig.workspace.gathered(rig.topics.stream(*TOPICS), job.name)
+    with pytest.raises(ValueError, match="use a new workspace"):
+        job.run(rig.topics.stream(*TOPICS))
+
+
 @pytest.mark.parametrize("name", ["episodes", "accidents", "states", "board"])
 def test_revised_results_do_not_depend_on_the_order_of_batches(spark, rig, awkward_dir, name):
     whole_board = re.sub("AND arrived_at >= '.*?'", "", live.STREAM_STREET_BOARD_SQL)
