@@ -5,6 +5,7 @@ are interpolated absolute discounting, over single words with additive smoothing
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -51,6 +52,43 @@ def ngrams(tokens: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndar
         keys, within = arc_keys(heads, labels), (within & (last_words != _END))[:-1]
 
 
+class Paths(NamedTuple):
+    """Runs of arcs. Each leaves one of the ``heads`` and reads as many of its ``labels`` as its length says.
+
+    All paths that contain a given arc have the same key in ``homes``.
+    """
+
+    homes: np.ndarray
+    heads: np.ndarray
+    lengths: np.ndarray
+    labels: list[np.ndarray]
+
+
+def ngram_paths(tokens: np.ndarray, order: int, busy_words: np.ndarray) -> Iterator[Paths]:
+    """Paths that hold every n-gram of 2 to ``order`` words once; for an order of 1, every word.
+
+    The n-grams that begin at one word are one path, at home with that word. The ``busy_words``, given
+    by their keys, would fill their homes, so each arc that follows only such words has its own.
+    """
+    *_, (heads, labels) = ngrams(tokens, min(order, 2))
+    if order == 1:
+        yield Paths(arc_keys(heads, labels), heads, np.ones(len(heads), np.uint32), [labels])
+        return
+    labels = labels.astype(np.uint32)
+    # Words with one label share their arcs, so they have to be busy together.
+    busy = pd.Index(arc_keys(tokens, _NO_LABEL) & _LABEL_BITS).isin(busy_words & _LABEL_BITS)
+    text_ends = np.flatnonzero(tokens == _END) + 1
+    starts, after_busy = np.arange(len(tokens)), np.roll(busy, 1)
+    left = np.minimum(np.repeat(text_ends, np.diff(text_ends, prepend=0)) - starts, order - 1).astype(np.uint32)
+    while len(starts):
+        homes = np.where(after_busy, arc_keys(heads, labels[starts]), heads)
+        lengths = np.where(after_busy & busy[starts], 1, left)
+        steps = [np.where(step < lengths, labels.take(starts + step, mode="clip"), 0) for step in range(order - 1)]
+        yield Paths(homes, heads, lengths, steps)
+        cut = lengths < left
+        heads, starts, left, after_busy = homes[cut], starts[cut] + 1, left[cut] - 1, after_busy[cut]
+
+
 class BackoffAutomaton:
     """The arcs of a model that some texts can reach: their keys, counts and their targets' failure weights.
 

@@ -6,7 +6,7 @@ shards for the arcs that it can reach, and runs the automaton that they form.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,16 @@ from pyspark.sql import functions as F
 
 from tailback.functions.columns import total
 from tailback.llm.arrays import Grouping, distinct, reduce_rows
-from tailback.llm.backoff_automaton import DISCOUNT, ROOT_KEY, BackoffAutomaton, arc_keys, ngrams, token_stream
+from tailback.llm.backoff_automaton import (
+    DISCOUNT,
+    ROOT_KEY,
+    BackoffAutomaton,
+    Paths,
+    arc_keys,
+    ngram_paths,
+    ngrams,
+    token_stream,
+)
 from tailback.llm.documents import identified
 from tailback.llm.parcels import block_of, pack, parcel_schema, per_entry, unpack
 from tailback.llm.tasks import block_bytes, chunks, count_blocks, lot, map_blocks, map_groups, map_partitions, staged
@@ -26,6 +35,10 @@ _ARCS = parcel_schema("key", "count", "failure_weight")
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 # A request names an arc by this part of its key. The answer has whole keys, so a chance match does no harm.
 _TAG_BITS = np.uint64(0xFFFFFFFF)
+# A word is busy if the corpus has it more than once per so many bytes of one block: about 5% of a shard's words.
+_BYTES_PER_BUSY_WORD = 128
+_MAX_BUSY_WORDS = 100_000
+_NO_WORDS = np.empty(0, np.uint64)
 
 
 @dataclass(frozen=True)
@@ -47,8 +60,9 @@ class NgramModel:
         """
         texts = identified(docs).select("text")
         n_shards = count_blocks(texts)
-        # One length at a time, so that only one of the large shuffles is on disk.
-        parts = [_frequent_ngrams(texts, length, min_count, n_shards) for length in range(order, 0, -1)]
+        parts = [_frequent_ngrams(texts, 1, min_count, n_shards, _NO_WORDS)]
+        if order > 1:
+            parts.append(_frequent_ngrams(texts, order, min_count, n_shards, _busy_words(parts[0])))
         shards = map_groups(stack(*parts), ["block"], _build_shard, f"{_ARCS}, n_tokens long, n_words long")
         shards = staged(shards, "ngram-model")
         n_tokens, n_words = shards.agg(total("n_tokens"), total("n_words")).first()
@@ -74,26 +88,60 @@ class NgramModel:
         return staged(map_blocks(blocks, arcs, score, _SCORES), "scores")
 
 
-def _frequent_ngrams(texts: DataFrame, length: int, min_count: int, n_shards: int) -> DataFrame:
+def _frequent_ngrams(texts: DataFrame, order: int, min_count: int, n_shards: int, busy_words: np.ndarray) -> DataFrame:
+    """Count the arcs of ``ngram_paths``, so that an n-gram travels inside the longer one that it begins."""
     size = block_bytes(texts.sparkSession)
+    steps = [f"label_{step}" for step in range(max(order - 1, 1))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        report = partial(_count_paths, steps=steps, n_shards=n_shards)
         for rows in chunks(batches, size):
-            *_, (heads, labels) = ngrams(token_stream(rows["text"])[0], length)
-            arcs = Grouping(arc_keys(heads, labels))
-            yield pack(_shards(arcs.keys, n_shards), 0, head=arcs.any(heads), label=arcs.any(labels), count=arcs.sizes)
+            yield from map(report, ngram_paths(token_stream(rows["text"])[0], order, busy_words))
 
-    counts = map_partitions(texts, count, parcel_schema("head", "label", "count"))
-    add_up = partial(_add_up, single_words=length == 1, min_count=min_count, n_shards=n_shards)
+    def add_up(parcels: pa.Table) -> pa.Table:
+        beginnings = (steps[:length] for length in range(1, len(steps) + 1))
+        return pa.concat_tables(_add_up(parcels, taken, order == 1, min_count, n_shards) for taken in beginnings)
+
+    counts = map_partitions(texts, count, parcel_schema("head", "length", *steps, "count"))
+    if order > 1:
+        # A shard gets all lengths at once, so there are tasks enough for each length, and for each shard.
+        n_tasks = len(steps) * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = counts.repartition(max(n_tasks, n_shards), "block")
     return staged(map_groups(counts, ["block"], add_up, parcel_schema("key", "count", "leaving", "n_arcs")), "ngrams")
 
 
-def _add_up(parcels: pa.Table, single_words: bool, min_count: int, n_shards: int) -> pa.Table:
-    """The ``count`` of each arc that is kept; and for each state, how many of these leave it and how often."""
-    heads = unpack(parcels, "head")
-    arcs = Grouping(arc_keys(heads, unpack(parcels, "label")))
-    counts = arcs.reduce(unpack(parcels, "count"))
-    kept = counts >= (1 if single_words else min_count)
+def _busy_words(words: DataFrame) -> np.ndarray:
+    """The keys of the words that begin too many n-grams for one shard."""
+    limit = block_bytes(words.sparkSession) // _BYTES_PER_BUSY_WORD
+
+    def over_limit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for parcels in batches:
+            keys, counts = (unpack(parcels, field).astype(np.int64) for field in ("key", "count"))
+            yield pa.table({"key": keys, "count": counts}).filter(counts > limit)
+
+    busy = map_partitions(words, over_limit, "key long, count long").orderBy(F.desc("count")).limit(_MAX_BUSY_WORDS)
+    return busy.toArrow()["key"].to_numpy().astype(np.uint64)
+
+
+def _count_paths(paths: Paths, steps: list[str], n_shards: int) -> pa.Table:
+    alike = Grouping(reduce(arc_keys, [*paths.labels, paths.lengths], paths.heads))
+    homes = alike.any(paths.homes)
+    # This order also puts equal heads side by side, where the shuffle's compression removes them.
+    by_home = np.argsort(homes)
+    fields = {"head": paths.heads, "length": paths.lengths, **dict(zip(steps, paths.labels))}
+    fields = {name: alike.any(values)[by_home] for name, values in fields.items()}
+    return pack(_shards(homes[by_home], n_shards), 0, **fields, count=alike.sizes[by_home])
+
+
+def _add_up(parcels: pa.Table, steps: list[str], single_words: bool, min_count: int, n_shards: int) -> pa.Table:
+    """The ``count`` of each arc that is kept; and for each state, how many of these leave it and how often.
+
+    The arcs are those that the paths take in the last of these ``steps``.
+    """
+    heads = reduce(arc_keys, (unpack(parcels, step) for step in steps[:-1]), unpack(parcels, "head"))
+    arcs = Grouping(arc_keys(heads, unpack(parcels, steps[-1])))
+    counts = arcs.reduce((unpack(parcels, "length") >= len(steps)) * unpack(parcels, "count"))
+    kept = counts >= (1 if single_words else max(min_count, 1))
     counts = counts[kept]
     states = Grouping(np.full(len(counts), ROOT_KEY) if single_words else arcs.any(heads)[kept])
     keys = np.concatenate([arcs.keys[kept], states.keys])

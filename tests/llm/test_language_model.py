@@ -1,4 +1,4 @@
-"""The sharded automaton against a model made of dictionaries."""
+"""The sharded automaton against a model made of dictionaries. All texts are made up for the tests."""
 
 import zlib
 from collections import Counter
@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tailback.llm import queries
+from tailback.llm import language_model, queries
 from tailback.llm.backoff_automaton import DISCOUNT
 from tailback.llm.language_model import NgramModel
 from tests.compare import rows_of
@@ -63,6 +63,34 @@ def test_scores_are_those_of_the_plain_model(spark, small_blocks, order, min_cou
         assert sum(plain.probability((*history, word)) for word in [*plain.words, "unknown"]) == pytest.approx(1)
 
 
+@pytest.mark.parametrize(("order", "min_count", "max_busy_words"), [(1, 3, 9), (2, 2, 0), (3, 0, 2)])
+def test_null_empty_and_repeated_rows_count_whichever_words_are_busy(
+    spark, small_blocks, monkeypatch, order, min_count, max_busy_words
+):
+    monkeypatch.setattr(language_model, "_MAX_BUSY_WORDS", max_busy_words)
+    rows = [(1, None), (1, ""), (None, "ke"), (2, "ke ke li"), (3, " li\tke  mo ke ")] * 100 + [(4, "mo nu")]
+    plain = PlainModel([text for _, text in rows], order, min_count)
+    model = NgramModel.fit(documents(spark, rows), order, min_count)
+    scores = sorted((str(number), figures) for number, *figures in rows_of(model.score(documents(spark, rows[-11:]))))
+    expected = sorted((str(number), plain.scores(text)) for number, text in rows[-11:])
+    assert scores == [(number, pytest.approx(figures, rel=1e-6)) for number, figures in expected]
+
+
+def test_a_word_sends_one_entry_for_its_ngrams_and_a_hot_pair_fills_no_shard(spark, small_blocks, monkeypatch):
+    random, map_groups, entries = Random(0), language_model.map_groups, Counter()
+    texts = [" ".join(f"ke li {random.random():.6f} {random.random():.6f}" for _ in range(50)) for _ in range(90)]
+
+    def measured(parcels, *arguments):
+        if "head" in parcels.columns:
+            entries.update(dict(rows_of(parcels.groupBy("block").sum("size"))))
+        return map_groups(parcels, *arguments)
+
+    monkeypatch.setattr(language_model, "map_groups", measured)
+    model = NgramModel.fit(documents(spark, list(enumerate(texts))))
+    assert entries.total() < 1.05 * (model.n_tokens + model.n_words)
+    assert model.n_shards > 10 and max(entries.values()) < 1.5 * entries.total() / model.n_shards
+
+
 def test_a_model_of_nothing_gives_every_text_probability_one(spark):
     model = NgramModel.fit(documents(spark, []))
     assert rows_of(model.score(documents(spark, [(1, "some words")]))) == [(1, 3, 0, 0.0, 0.0)]
