Shuffle the readings of alert_speed_impact once

Symptom: alert_speed_impact wrote 308 MB of shuffle and read 320 MB for 0.04 GB of archives.
Evidence: Every reading was shuffled three times: to drop repeats (86 MB), to add up each instant (78 MB) and to sweep each quarter hour (89 MB).
Fix: All three steps now share one shuffle by street and quarter hour, and quarter hours that no alert asks about are dropped right after it. Hot keys are still folded before that shuffle, and the number of tasks follows the rows. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 386 -> 332 s, shuffle 3.25 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.99 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 604 -> 453 MB; at 6 GB of input CPU 1375 -> 1344 s, shuffle 19.56 -> 9.35 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 5.91 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 383 -> 430 s, shuffle 4.05 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 1.08 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 638 -> 419 MB.

@@ -14,7 +14,7 @@ from tailback.operators.quantiles import interpolated, mean, rank_values
 from tailback.operators.skew import per_group
 from tailback.operators.temporal import with_latest_event, with_run_start, with_sums_around
 from tailback.schemas import ALERTS, COMMUNE, STREET
-from tailback.session import materialize
+from tailback.session import materialize, spill_to_table
 
 
 def durations(alerts: DataFrame) -> DataFrame:
@@ -119,13 +119,14 @@ def speed_impact(alerts: DataFrame, jams: DataFrame, span: timedelta = 15 * MINU
     )
     readings = jams.where(present(*STREET, "timestamp") & has_speed()).withColumn("street", street_key()).drop(*STREET)
     summed = with_sums_around(
-        appearances.withColumn("street", street_key()),
-        slim(readings, "street", "timestamp", "speedkmh").distinct(),
+        spill_to_table(appearances, "appearances").withColumn("street", street_key()),
+        slim(readings, "street", "timestamp", "speedkmh"),
         ["street"],
         probe_time=F.col("first_seen"),
         event_time=F.col("timestamp"),
         span=span,
         value=F.col("speedkmh"),
+        identity=["_rest"],
     )
     figures = []
     for side in ("before", "after"):

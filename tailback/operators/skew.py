@@ -44,6 +44,26 @@ def per_group(rows: DataFrame, keys: Sequence[str], transform: Transform, if_hot
     return ordinary.unionByName((if_hot or transform)(rows.where(is_hot)))
 
 
+def fold_hot_keys(rows: DataFrame, keys: Sequence[str], fold: Transform) -> DataFrame:
+    """Make rows fit for windows over the ``keys``: ``fold`` shrinks those of hot keys, and all others stay as they are.
+
+    Only hot keys thus pay for a shuffle ahead of the windows' own. As with ``per_group``, a larger table
+    gets more tasks, and ``rows`` should be cheap to read. List the cheapest key first: each further one
+    is computed only for the rows that are hot by those before it.
+    """
+    spark, size, is_hot = rows.sparkSession, 0, F.lit(True)
+    for depth in range(1, len(keys) + 1):
+        counts = dict(rows.where(is_hot).groupBy(_bucket(keys[:depth])).count().collect())
+        size, still_hot = max(size, sum(counts.values())), _hot_keys(_hot_buckets(spark, counts), keys[:depth])
+        if still_hot is None:
+            break
+        is_hot &= still_hot
+    else:
+        rows = rows.where(~is_hot).unionByName(fold(rows.where(is_hot)), allowMissingColumns=True)
+    n_tasks = count_tasks(spark, size)
+    return rows.repartition(n_tasks, *keys) if n_tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else rows
+
+
 def distinct_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``distinct`` in tasks of a fixed size. The ``keys`` are columns that are cheap to read and spread the rows."""
     return per_group(rows, keys, lambda part: part.distinct())

@@ -2,7 +2,7 @@
 
 A range join on a busy key pairs every probe with every event near it. These operators put probes
 and events on one timeline instead, reduce it to one row per key and instant, and sweep it in
-blocks of one or a few ranges. Work is linear, and no task sees more of a key than the distinct
+blocks of one or a few ranges. Work is linear, and no task sees more of a hot key than the distinct
 instants of one block.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tailback.functions.columns import floor_div, total
 from tailback.functions.times import micros, period_no
 from tailback.operators.groups import lookup
+from tailback.operators.skew import fold_hot_keys
 from tailback.session import materialize
 
 # In an as-of join, only the events of a block's last range are copied into the next block.
@@ -61,11 +62,15 @@ def with_sums_around(
     event_time: Column,
     span: timedelta,
     value: Column,
+    identity: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``count_before`` and ``sum_before`` over [t - span, t), and ``*_after`` over [t, t + span).
 
     Each range is the tail of one block plus the head of the next. Sums are only ever added, so an
     extreme value outside a range cannot cancel the digits of those inside.
+
+    If ``identity`` names columns, events that agree in those and in keys, time and value count once.
+    That saves the shuffle of a ``distinct``. Both tables are read more than once, so should be cheap to read.
     """
     width = micros(span)
     probes = probes.withColumn("_at", F.unix_micros(probe_time))
@@ -76,14 +81,12 @@ def with_sums_around(
     )
     head = _in_block(keys, "_at").rowsBetween(Window.unboundedPreceding, -1)
     timeline = (
-        events.select(*keys, F.unix_micros(event_time).alias("_at"), value.alias("_value"))
+        events.select(*keys, F.unix_micros(event_time).alias("_at"), value.alias("sum"), *identity)
         .unionByName(edges, allowMissingColumns=True)
-        .groupBy(*keys, "_at")
-        .agg(F.count("_value").alias("count"), F.sum("_value").alias("sum"), F.bit_or("_edges").alias("_edges"))
         .withColumn("_block", floor_div("_at", width))
     )
     measures = ("count", "sum")
-    swept = timeline.withColumns(
+    swept = _probed_instants(timeline, keys, identity).withColumns(
         {f"{measure}_head": F.sum(measure).over(head) for measure in measures}
         | {f"{measure}_tail": F.sum(measure).over(_from_here(keys)) for measure in measures}
     )
@@ -197,6 +200,38 @@ def with_run_start(
     return lookup(spans, runs, [*keys, "_cell"]).drop("_cell")
 
 
+def _probed_instants(timeline: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """The ``count``, ``sum`` and ``_edges`` of each instant, in the blocks that hold the edge of some range.
+
+    These are windows rather than aggregates, so that they share one shuffle and sort with the sweep.
+    """
+    totals = {"count": F.sum("count"), "sum": F.sum("sum"), "_edges": F.bit_or("_edges")}
+
+    def fold(rows: DataFrame) -> DataFrame:
+        instants = (rows.distinct() if identity else rows).groupBy(*keys, "_block", "_at")
+        return instants.agg(*(figure.alias(name) for name, figure in totals.items()))
+
+    by_event = Window.partitionBy(*keys, "_block").orderBy("_at", "sum", *identity)
+    needed = F.count("_edges").over(by_event.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) > 0
+    if identity:
+        needed &= _first_of_ties(by_event) | F.col("_edges").isNotNull()
+    by_time = _in_block(keys, "_at")
+    instant = by_time.rangeBetween(Window.currentRow, Window.currentRow)
+    per_instant = {name: figure.over(instant) for name, figure in totals.items()}
+    return (
+        fold_hot_keys(timeline.withColumn("count", F.col("sum").isNotNull().cast("long")), ["_block", *keys], fold)
+        .withColumn("_needed", needed)
+        .where("_needed")
+        .withColumns(per_instant | {"_first": _first_of_ties(by_time)})
+        .where("_first")
+        .select(*keys, "_block", "_at", *totals)
+    )
+
+
+def _first_of_ties(window: WindowSpec) -> Column:
+    return F.row_number().over(window) == F.rank().over(window)
+
+
 def _in_block(keys: Sequence[str], order: Column | str) -> WindowSpec:
     return Window.partitionBy(*keys, "_block").orderBy(order)
 

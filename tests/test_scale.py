@@ -20,6 +20,7 @@ PLANS = catalog()
 WITH_HOT_PATH = [
     "accident_black_spots",
     "alert_incidents",
+    "alert_speed_impact",
     "commune_dashboard",
     "congestion_rollup",
     "jam_archive_curate",
