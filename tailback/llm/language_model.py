@@ -1,7 +1,8 @@
 """Scoring texts with an n-gram model that is learnt from a whole corpus and never held in one place.
 
 The model is a table of shards, each with the arcs of a range of keys. A block of texts asks the
-shards for the arcs that it can reach, and runs the automaton that they form.
+shards for the arcs that it can reach, and runs the automaton that they form. A fixed number of the
+commonest arcs, which most blocks would ask for, are broadcast instead.
 """
 
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ from tailback.llm.parcels import block_of, pack, parcel_schema, per_entry, unpac
 from tailback.llm.tasks import block_bytes, chunks, count_blocks, lot, map_blocks, map_groups, map_partitions, staged
 from tailback.operators.groups import stack
 
-_ARCS = parcel_schema("key", "count", "failure_weight")
+_ARC_FIELDS = ("key", "count", "failure_weight")
+_ARCS = parcel_schema(*_ARC_FIELDS)
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 # A request names an arc by this part of its key. The answer has whole keys, so a chance match does no harm.
 _TAG_BITS = np.uint64(0xFFFFFFFF)
@@ -39,6 +42,9 @@ _TAG_BITS = np.uint64(0xFFFFFFFF)
 _BYTES_PER_BUSY_WORD = 128
 _MAX_BUSY_WORDS = 100_000
 _NO_WORDS = np.empty(0, np.uint64)
+# At most 5 MB, whatever the size of the corpus. Their parcels are addressed to every block.
+_MAX_COMMON_ARCS = 250_000
+_EVERY_BLOCK = -1
 
 
 @dataclass(frozen=True)
@@ -46,6 +52,7 @@ class NgramModel:
     """A backoff model over words between ASCII white space, with A to Z in lower case, and each text's end."""
 
     shards: DataFrame
+    common_arcs: Broadcast
     n_shards: int
     order: int
     n_tokens: int
@@ -63,10 +70,13 @@ class NgramModel:
         parts = [_frequent_ngrams(texts, 1, min_count, n_shards, _NO_WORDS)]
         if order > 1:
             parts.append(_frequent_ngrams(texts, order, min_count, n_shards, _busy_words(parts[0])))
-        shards = map_groups(stack(*parts), ["block"], _build_shard, f"{_ARCS}, n_tokens long, n_words long")
+        build = partial(_build_shard, n_common=_MAX_COMMON_ARCS // n_shards)
+        shards = map_groups(stack(*parts), ["block"], build, f"{_ARCS}, n_tokens long, n_words long")
         shards = staged(shards, "ngram-model")
         n_tokens, n_words = shards.agg(total("n_tokens"), total("n_words")).first()
-        return cls(shards, n_shards, order, n_tokens, n_words)
+        is_common = F.col("block") == _EVERY_BLOCK
+        common_arcs = docs.sparkSession.sparkContext.broadcast(shards.where(is_common).toArrow())
+        return cls(shards.where(~is_common), common_arcs, n_shards, order, n_tokens, n_words)
 
     def score(self, docs: DataFrame, waves: int = 3) -> DataFrame:
         """Per row ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of its whole text.
@@ -82,9 +92,10 @@ class NgramModel:
         return stack(*(self._score_blocks(blocks.where(F.col("block") % waves == wave)) for wave in range(waves)))
 
     def _score_blocks(self, blocks: DataFrame) -> DataFrame:
-        ask = partial(_request_arcs, order=self.order, n_shards=self.n_shards)
+        shared = {"common": self.common_arcs, "order": self.order}
+        ask = partial(_request_arcs, **shared, n_shards=self.n_shards)
         arcs = map_blocks(self.shards, map_groups(blocks, ["block"], ask, parcel_schema("tag")), _send_arcs, _ARCS)
-        score = partial(_score_block, order=self.order, n_tokens=self.n_tokens, n_words=self.n_words)
+        score = partial(_score_block, **shared, n_tokens=self.n_tokens, n_words=self.n_words)
         return staged(map_blocks(blocks, arcs, score, _SCORES), "scores")
 
 
@@ -155,20 +166,26 @@ def _add_up(parcels: pa.Table, steps: list[str], single_words: bool, min_count:
     )
 
 
-def _build_shard(parcels: pa.Table) -> pa.Table:
+def _build_shard(parcels: pa.Table, n_common: int) -> pa.Table:
+    """A parcel of the shard's ``n_common`` most frequent arcs, and one of the rest."""
     arcs = Grouping(unpack(parcels, "key"))
     counts, leaving, n_arcs = (arcs.reduce(unpack(parcels, field)) for field in ("count", "leaving", "n_arcs"))
     is_root = arcs.keys == ROOT_KEY
     left_over = np.divide(counts - leaving + DISCOUNT * n_arcs, counts, out=np.ones(len(counts)), where=~is_root)
     weights = np.log10(left_over).astype(np.float32).view(np.uint32)
-    shard = pack(np.full(len(counts), block_of(parcels)), 0, key=arcs.keys, count=counts, failure_weight=weights)
+    ranked = np.argsort(counts, kind="stable")[::-1]
+    blocks = np.where(np.arange(len(counts)) < n_common, _EVERY_BLOCK, block_of(parcels))
+    shard = pack(blocks, 0, key=arcs.keys[ranked], count=counts[ranked], failure_weight=weights[ranked])
     for name, values in (("n_tokens", leaving), ("n_words", n_arcs)):
-        shard = shard.append_column(name, pa.array([int(values[is_root].sum())]))
+        shard = shard.append_column(name, pa.array([int(values[is_root].sum()), 0][: len(shard)]))
     return shard
 
 
-def _request_arcs(rows: pa.Table, order: int, n_shards: int) -> pa.Table:
-    keys = (arc_keys(*parts) for parts in ngrams(token_stream(rows["text"])[0], order))
+def _request_arcs(rows: pa.Table, common: Broadcast, order: int, n_shards: int) -> pa.Table:
+    def uncommon(keys: np.ndarray) -> np.ndarray:
+        return keys[~pd.Index(keys, copy=False).isin(unpack(common.value, "key"))]
+
+    keys = (uncommon(arc_keys(*parts)) for parts in ngrams(token_stream(rows["text"])[0], order))
     wanted = distinct(np.concatenate([distinct((_shards(part, n_shards) << 32) | (part & _TAG_BITS)) for part in keys]))
     return pack(wanted >> 32, block_of(rows), tag=wanted & _TAG_BITS)
 
@@ -178,14 +195,20 @@ def _send_arcs(shard: pa.Table, requests: pa.Table) -> pa.Table:
     tags = pd.Index(by_tag.keys).get_indexer(unpack(requests, "tag"))
     askers, tags = per_entry(requests, "sender")[tags >= 0], tags[tags >= 0]
     arcs = by_tag.members(tags)
-    fields = {field: unpack(shard, field)[arcs] for field in ("key", "count", "failure_weight")}
+    fields = {field: unpack(shard, field)[arcs] for field in _ARC_FIELDS}
     return pack(np.repeat(askers, by_tag.sizes[tags]), 0, **fields)
 
 
-def _score_block(rows: pa.Table, arcs: pa.Table, order: int, n_tokens: int, n_words: int) -> pa.Table:
-    failure_weights = unpack(arcs, "failure_weight").astype(np.uint32).view(np.float32)
-    automaton = BackoffAutomaton(unpack(arcs, "key"), unpack(arcs, "count"), failure_weights, n_tokens, n_words)
+def _score_block(
+    rows: pa.Table, arcs: pa.Table, common: Broadcast, order: int, n_tokens: int, n_words: int
+) -> pa.Table:
+    def known(field: str) -> np.ndarray:
+        return np.concatenate([unpack(common.value, field), unpack(arcs, field)])
+
+    # Splitting the texts takes the most memory, so it is done before the automaton is built.
     tokens, bounds = token_stream(rows["text"])
+    failure_weights = known("failure_weight").astype(np.uint32).view(np.float32)
+    automaton = BackoffAutomaton(known("key"), known("count"), failure_weights, n_tokens, n_words)
     counts = automaton.word_counts(tokens)
     scores = {
         "doc_id": rows["doc_id"],

@@ -18,6 +18,12 @@ from tests.llm.corpora import ODD_TEXTS, assert_matches_sql, documents, lower_wo
 END = " "
 
 
+@pytest.fixture(autouse=True)
+def few_common_arcs(monkeypatch):
+    """Leaves most arcs of even a small model in its shards."""
+    monkeypatch.setattr(language_model, "_MAX_COMMON_ARCS", 300)
+
+
 class PlainModel:
     def __init__(self, texts, order, min_count):
         self.order = order
@@ -91,6 +97,25 @@ def test_a_word_sends_one_entry_for_its_ngrams_and_a_hot_pair_fills_no_shard(spa
     assert model.n_shards > 10 and max(entries.values()) < 1.5 * entries.total() / model.n_shards
 
 
+def test_common_arcs_are_bounded_are_not_shuffled_and_change_no_score(spark, small_blocks, monkeypatch):
+    random, map_blocks, entries, scores = Random(0), language_model.map_blocks, Counter(), {}
+    texts = [prose(random, 150, 30) for _ in range(100)] + ODD_TEXTS
+    docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[1])])
+
+    def measured(rows, parcels, *arguments):
+        entries[language_model._MAX_COMMON_ARCS] += sum(size for (size,) in rows_of(parcels.select("size")))
+        return map_blocks(rows, parcels, *arguments)
+
+    monkeypatch.setattr(language_model, "map_blocks", measured)
+    for limit in (0, 500, 100_000):
+        monkeypatch.setattr(language_model, "_MAX_COMMON_ARCS", limit)
+        model = NgramModel.fit(docs)
+        scores[limit] = Counter(rows_of(model.score(docs)))
+        assert sum(model.common_arcs.value["size"].to_pylist()) <= limit
+    assert scores[0] == scores[500] == scores[100_000]
+    assert entries[500] < 0.8 * entries[0]
+
+
 def test_a_model_of_nothing_gives_every_text_probability_one(spark):
     model = NgramModel.fit(documents(spark, []))
     assert rows_of(model.score(documents(spark, [(1, "some words")]))) == [(1, 3, 0, 0.0, 0.0)]
